@@ -16,16 +16,16 @@ def normal_form(name: Column) -> Column:
     return F.trim(F.regexp_replace(fold(name), r"\p{IsWhite_Space}+", " "))
 
 
-def wildcard_keys(name: Column) -> Column:
-    """One key for each way to put a wildcard in place of, or between, the name's code points.
+def wildcard_slots(name: Column) -> Column:
+    """The places for one wildcard: even slots lie between the name's code points, odd ones replace one."""
+    return F.sequence(F.lit(0), 2 * F.length(name))
 
-    Two names share a key exactly when they are at most one edit apart. A key is a 128-bit digest of the text
-    on either side of the wildcard, so its size does not depend on the name's.
-    """
 
-    def key(slot: Column) -> Column:
-        before = F.left(name, F.shiftright(slot, 1))
-        after = F.substr(name, F.shiftright(slot + 1, 1) + 1)
-        return F.struct(F.xxhash64(before, after).alias("high"), F.xxhash64(slot, after, before).alias("low"))
+def wildcard_key(name: Column, slot: Column) -> list[Column]:
+    """A 128-bit digest, in two columns, of the text on either side of the wildcard.
 
-    return F.transform(F.sequence(F.lit(0), 2 * F.length(name)), key)
+    Two names have a key in common exactly when they are at most one edit apart.
+    """
+    before = F.left(name, F.shiftright(slot, 1))
+    after = F.substr(name, F.shiftright(slot + 1, 1) + 1)
+    return [F.xxhash64(before, after).alias("key_high"), F.xxhash64(F.lit(1), after, before).alias("key_low")]

@@ -28,6 +28,22 @@ _RECENCY = 0.8
 _SPIKE_FACTOR = 5.0
 
 
+@dataclass(frozen=True)
+class DemandHistory:
+    """The shop's ``total`` units per ``date``, and each ``product``'s ``units`` per ``month_index``."""
+
+    days: DataFrame
+    months: DataFrame
+
+
+def summarize_demand(lines: DataFrame) -> DemandHistory:
+    """All that the model needs of the sales lines, so that fitting and backtesting need not read them again."""
+    dated, units = dated_product_lines(lines), F.zeroifnull(F.sum("quantity_sold"))
+    days = dated.groupBy("date").agg(units.alias("total"))
+    months = dated.groupBy("product", month_index("date").alias("month_index")).agg(units.alias("units"))
+    return DemandHistory(materialize(days), materialize(months))
+
+
 def _extrapolate(past: dict[int, float], future: dict[int, float]):
     """A function from each product's months and units to its forecasts, given the shop's trade per month."""
     months, trade = np.array(list(past)), np.array(list(past.values()))
@@ -54,60 +70,58 @@ def _extrapolate(past: dict[int, float], future: dict[int, float]):
     return extrapolate
 
 
-def _monthly_trade(past: DataFrame, cutoff: dt.date, ahead: range) -> dict[int, float]:
+def _monthly_trade(history: DemandHistory, cutoff: dt.date, ahead: range) -> dict[int, float]:
     """The shop's expected units in each month with sales before the cutoff, and in the months ``ahead``."""
-    days = materialize(past.groupBy("date").agg(F.sum("quantity_sold").alias("total")))
-    calendar = fit_trading_calendar(days, cutoff)
-    traded = days.select(F.trunc("date", "month").alias("first")).distinct()
+    calendar = fit_trading_calendar(history.days, cutoff)
+    traded = history.days.filter(F.col("date") < cutoff).select(F.trunc("date", "month").alias("first")).distinct()
     behind = traded.select(F.explode(F.sequence("first", F.last_day("first"))).alias("date"))
     start, end = first_day_of(ahead.start), first_day_of(ahead.stop)
-    dates = behind.filter(F.col("date") < cutoff).union(dates_from(past.sparkSession, start, (end - start).days))
+    dates = behind.filter(F.col("date") < cutoff).union(dates_from(behind.sparkSession, start, (end - start).days))
     expected = F.greatest(F.sum(calendar.expected(F.col("date"))), F.lit(1e-9))
     return dict(sorted(dates.groupBy(month_index("date")).agg(expected).collect()))
 
 
-def monthly_units(lines: DataFrame) -> DataFrame:
-    by_month = dated_product_lines(lines).groupBy("product", month_index("date").alias("month_index"))
-    return by_month.agg(F.sum("quantity_sold").alias("units"))
-
-
-def expected_units(lines: DataFrame, cutoff: dt.date, n_months: int) -> DataFrame:
+def expected_units(history: DemandHistory, cutoff: dt.date, n_months: int) -> DataFrame:
     """``product``, ``month_index`` and ``expected`` units for the ``n_months`` whole months from the cutoff.
 
-    Nothing from the cutoff on is read, and products without an earlier line get no forecast.
+    The cutoff must begin a month or lie beyond the history. Nothing from it on is used, and products without an
+    earlier line get no forecast.
     """
-    past = dated_product_lines(lines).filter(F.col("date") < cutoff)
     first = month_index_of(cutoff - dt.timedelta(days=1)) + 1
-    trade = _monthly_trade(past, cutoff, range(first, first + n_months))
+    trade = _monthly_trade(history, cutoff, range(first, first + n_months))
     extrapolate = _extrapolate(
         past={month: units for month, units in trade.items() if month < first},
         future={month: units for month, units in trade.items() if month >= first},
     )
-    # A product's history has one entry per month, however much of it was sold.
-    history = F.collect_list(F.struct("month_index", F.zeroifnull("units").alias("units")))
+    # A product's series has one entry per month, however much of it was sold.
     return (
-        monthly_units(past)
+        history.months.filter(F.col("month_index") < first)
         .groupBy("product")
-        .agg(history.alias("history"))
-        .select("product", F.posexplode(extrapolate("history.month_index", "history.units")))
+        .agg(F.collect_list(F.struct("month_index", "units")).alias("series"))
+        .select("product", F.posexplode(extrapolate("series.month_index", "series.units")))
         .select("product", (F.col("pos") + first).alias("month_index"), F.round("col", 4).alias("expected"))
     )
 
 
+def require_month_start(cutoff: dt.date) -> None:
+    if cutoff.day != 1:
+        raise ValueError(f"The cutoff must be the first day of a month, not {cutoff}.")
+
+
 def demand_forecast(lines: DataFrame, cutoff: dt.date, n_months: int = 3) -> DataFrame:
     """Forecast units beside the actual ones and, as a yardstick, those of the last month before the cutoff."""
-    last_month = month_index_of(cutoff) - 1
-    actual = monthly_units(lines.filter(F.col("date") >= first_day_of(last_month)))
-    baseline = actual.filter(F.col("month_index") == last_month).select("product", F.col("units").alias("last"))
+    require_month_start(cutoff)
+    history = summarize_demand(lines)
+    last_month = history.months.filter(F.col("month_index") == month_index_of(cutoff) - 1)
     return (
-        expected_units(lines, cutoff, n_months)
-        .join(baseline, "product", "left")
-        .join(actual, ["product", "month_index"], "left")
+        expected_units(history, cutoff, n_months)
+        .join(last_month.select("product", F.col("units").alias("last_units")), "product", "left")
+        .join(history.months, ["product", "month_index"], "left")
         .select(
             "product",
             *year_and_month(F.col("month_index")),
             F.zeroifnull("units").alias("actual_units"),
-            F.zeroifnull("last").alias("baseline_units"),
+            F.zeroifnull("last_units").alias("baseline_units"),
             F.col("expected").alias("forecast_units"),
         )
     )
@@ -134,15 +148,13 @@ class DemandSpread:
         return F.exp(location + scale * float(np.log(q / (1 - q))))
 
 
-def learn_spread(lines: DataFrame, cutoff: dt.date, n_months: int, summed: bool) -> DemandSpread:
+def learn_spread(history: DemandHistory, cutoff: dt.date, n_months: int, summed: bool) -> DemandSpread:
     """Measure the forecast's error on the last ``n_months`` before the cutoff, month by month or ``summed``.
 
     Slow sellers reveal the part that is chance. What remains for fast sellers is drift in their popularity.
     """
-    end = month_index_of(cutoff)
-    start = first_day_of(end - n_months)
-    actual = monthly_units(lines.filter((F.col("date") >= start) & (F.col("date") < first_day_of(end))))
-    outcomes = expected_units(lines, start, n_months).join(actual, ["product", "month_index"], "left")
+    forecast = expected_units(history, first_day_of(month_index_of(cutoff) - n_months), n_months)
+    outcomes = forecast.join(history.months, ["product", "month_index"], "left")
     if summed:
         outcomes = outcomes.groupBy("product").agg(F.sum("expected").alias("expected"), F.sum("units").alias("units"))
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.cooccurrence import basket_lines, frequent_pairs, index_baskets
+from tillbook.operators.cooccurrence import frequent_pairs, index_baskets, purchases
 from tillbook.operators.frames import broadcast_if_small
 
 # Sharing fewer baskets than this is no evidence that two products belong together.
@@ -17,7 +17,7 @@ def recommend(sales: DataFrame, n: int = 5, min_orders: int = 10) -> DataFrame:
 
     Those most often bought with it come first, and the shop's best sellers fill any places that are left.
     """
-    baskets = index_baskets(basket_lines(sales), min_orders)
+    baskets = index_baskets(sales, min_orders)
     both_ways = F.explode(F.create_map("item_a", "item_b", "item_b", "item_a")).alias("item", "partner")
     companions = frequent_pairs(baskets.contents, _MIN_SHARED_BASKETS).select(both_ways, "n_orders")
     # Item numbers rise with popularity. One more than n is needed, since a best seller cannot offer itself.
@@ -26,20 +26,19 @@ def recommend(sales: DataFrame, n: int = 5, min_orders: int = 10) -> DataFrame:
         "item", F.explode("partners").alias("partner"), F.lit(0).alias("n_orders")
     )
     position = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_orders"), F.desc("partner")))
-    offers = (
+    candidates = (
         companions.unionByName(fillers.filter(F.col("item") != F.col("partner")))
         .groupBy("item", "partner")
         .agg(F.max("n_orders").alias("n_orders"))
-        .withColumn("position", position)
-        .filter(F.col("position") <= n)
     )
-    named = baskets.named(baskets.named(offers, "item", product="product"), "partner", recommended="product")
-    return named.select("product", "position", "recommended")
+    offers = baskets.named(candidates, "partner", recommended="product").withColumn("position", position)
+    best = baskets.named(offers.filter(F.col("position") <= n), "item", product="product")
+    return best.select("product", "position", "recommended")
 
 
 def count_uptake(offers: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``test_orders``: the baskets in ``sales`` that hold both the product and the recommended one."""
-    offers, contents = broadcast_if_small(offers), basket_lines(sales)
+    offers, contents = broadcast_if_small(offers), purchases(sales).distinct()
     taken = (
         contents.join(offers, "product")
         .join(contents.toDF("sale_id", "recommended"), ["sale_id", "recommended"], "left_semi")

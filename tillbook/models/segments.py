@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.demand import MONTHS, units_by_month_of_year
+from tillbook.operators.frames import shuffle_partitions
 from tillbook.session import materialize
 
 # k-means can settle in a poor optimum, so it is started once from each of these seeds and the best fit is kept.
@@ -35,7 +36,7 @@ def seasonal_segments(lines: DataFrame, k: int = 5, min_units: int = 100) -> Dat
         .withColumn("units", units)
         .filter(F.col("units") >= min_units)
         .select("product", "units", F.transform("monthly_units", lambda n: n / F.col("units")).alias("profile"))
-        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "product")
+        .repartition(shuffle_partitions(lines), "product")
         .sortWithinPartitions("product")
     )
     members = _cluster(profiles, k)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import LOW_STOCK_SHARE, is_low
-from tillbook.functions.periods import first_day_of, month_index_of, year_and_month
-from tillbook.models.product_demand import expected_units, learn_spread
+from tillbook.functions.periods import month_index_of, year_and_month
+from tillbook.models.product_demand import expected_units, learn_spread, require_month_start, summarize_demand
 from tillbook.operators.frames import union_all
 from tillbook.operators.reports import by_product
 from tillbook.operators.stock import current_stock, is_complete_revision, units_by_product
@@ -22,16 +22,15 @@ def low_stock_risk(
     The risk is the chance that demand covers the units still needed to get there, learned only from lines
     before the cutoff. ``became_low`` tells what then happened, as far as the lines go.
     """
-    if cutoff.day != 1:
-        raise ValueError(f"The cutoff must be the first day of a month, not {cutoff}.")
-    horizon = first_day_of(month_index_of(cutoff) + n_months)
+    require_month_start(cutoff)
+    history, first = summarize_demand(lines), month_index_of(cutoff)
     sold = by_product(
-        lines.filter(F.col("date") < horizon),
-        F.sum(F.when(F.col("date") < cutoff, F.col("quantity_sold"))).alias("by_cutoff"),
-        F.sum("quantity_sold").alias("by_horizon"),
+        history.months.filter(F.col("month_index") < first + n_months),
+        F.sum(F.when(F.col("month_index") < first, F.col("units"))).alias("by_cutoff"),
+        F.sum("units").alias("by_horizon"),
     )
-    demand = by_product(expected_units(lines, cutoff, n_months), F.round(F.sum("expected"), 4).alias("expected"))
-    spread = learn_spread(lines, cutoff, n_months, summed=True)
+    demand = by_product(expected_units(history, cutoff, n_months), F.round(F.sum("expected"), 4).alias("expected"))
+    spread = learn_spread(history, cutoff, n_months, summed=True)
     needed = (F.ceil(F.col("stock_quantity") * threshold) - F.col("by_cutoff")).cast("double")
     return (
         stock.filter(F.col("stock_quantity") > 0)
@@ -74,14 +73,15 @@ def optimal_stock_levels(
     """
     if as_of is None:
         as_of = lines.agg(F.coalesce(F.date_add(F.max("date"), 1), F.current_date())).first()[0]
-    spread = learn_spread(lines, as_of, n_months, summed=False)
+    history = summarize_demand(lines.filter(F.col("date") < as_of))
+    spread = learn_spread(history, as_of, n_months, summed=False)
     expected, recommended = F.col("expected"), F.col("recommended_stock")
     level = F.round(spread.quantile(shortage_cost / (shortage_cost + 1), expected)).cast("bigint")
 
     months = Window.partitionBy("product").orderBy("month_index")
     sold_earlier = F.round(F.sum(expected).over(months) - expected).cast("bigint")
     return (
-        expected_units(lines, as_of, n_months)
+        expected_units(history, as_of, n_months)
         .join(_on_hand(lines, stock, revisions, as_of), "product")
         .withColumn("recommended_stock", level)
         .withColumn("shortfall", recommended + sold_earlier - F.col("on_hand"))

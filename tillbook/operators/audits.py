@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import drop_copies, drop_empty_rows, empty_to_null, is_blank_row, is_header_row
+from tillbook.operators.frames import shuffle_partitions
 from tillbook.schemas import EXTRACT_HEADERS, ORDER_CELLS
 
 COPIES_PER_CHUNK = 10_000
@@ -50,12 +51,11 @@ def surplus_copies(raw: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> DataFr
 
     Lines are counted first and written out again in chunks, so no task has to produce every copy of one line.
     """
-    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
         _count_copies(drop_empty_rows(raw))
         .filter(F.col("copies") > 1)
         .withColumn("first", F.explode(F.sequence(F.lit(2), "copies", F.lit(chunk_size))))
-        .repartition(tasks, *ORDER_CELLS, "first")
+        .repartition(shuffle_partitions(raw), *ORDER_CELLS, "first")
     )
     last = F.least(F.col("first") + (chunk_size - 1), F.col("copies"))
     return chunks.withColumn("copy", F.explode(F.sequence("first", last))).select(*ORDER_CELLS)

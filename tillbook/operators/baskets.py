@@ -7,25 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
-from tillbook.operators.cooccurrence import (
-    basket_lines,
-    count_baskets,
-    frequent_pairs,
-    frequent_sets,
-    index_baskets,
-)
+from tillbook.operators.cooccurrence import count_baskets, frequent_pairs, frequent_sets, index_baskets
 
 
 def products_bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs found in at least ``min_orders`` baskets. ``lift`` is how many times more often than by chance."""
-    lines = basket_lines(sales)
-    baskets = index_baskets(lines, min_orders)
+    baskets = index_baskets(sales, min_orders)
     pairs = frequent_pairs(baskets.contents, min_orders)
     pairs = baskets.named(pairs, "item_a", rarer="product", n_rarer="n_orders")
     pairs = baskets.named(pairs, "item_b", commoner="product", n_commoner="n_orders")
     in_order = F.col("rarer") < F.col("commoner")
     n_rarer, n_commoner = F.col("n_rarer"), F.col("n_commoner")
-    observed = F.col("n_orders").cast("double") * count_baskets(lines).scalar()
+    observed = F.col("n_orders").cast("double") * count_baskets(sales).scalar()
     return pairs.select(
         F.least("rarer", "commoner").alias("product_a"),
         F.greatest("rarer", "commoner").alias("product_b"),
@@ -40,9 +33,8 @@ def frequent_product_sets(
     sales: DataFrame, min_orders: int = 10, min_share: Decimal = Decimal("0.0002")
 ) -> DataFrame:
     """Every set of products that is in at least ``min_orders`` baskets and ``min_share`` of all baskets."""
-    lines = basket_lines(sales)
-    n_baskets = count_baskets(lines).first()[0]
-    baskets = index_baskets(lines, max(min_orders, math.ceil(min_share * n_baskets)))
+    n_baskets = count_baskets(sales).first()[0]
+    baskets = index_baskets(sales, max(min_orders, math.ceil(min_share * n_baskets)))
     members = frequent_sets(baskets).withColumn("item", F.explode("items"))
     return (
         baskets.named(members, "item", product="product")
@@ -60,7 +52,7 @@ def product_families(
     Two products are linked if the baskets with both number at least ``min_orders`` and make up at least
     ``min_overlap`` of the baskets with either.
     """
-    baskets = index_baskets(basket_lines(sales), min_orders=1)
+    baskets = index_baskets(sales, min_orders=1)
     pairs = frequent_pairs(baskets.contents, min_orders)
     pairs = baskets.named(baskets.named(pairs, "item_a", n_a="n_orders"), "item_b", n_b="n_orders")
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_orders")

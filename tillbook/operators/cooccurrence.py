@@ -1,7 +1,8 @@
 """Counting the products, pairs and larger sets that orders have in common.
 
 An order's basket is the set of products that it holds with a positive quantity. All counts are exact and
-baskets of every size take part, yet no basket is ever gathered into one row or paired off in one task.
+baskets of every size take part, yet the work for one key is bounded: only baskets of up to ``TILE_SIZE``
+products are handled whole.
 """
 
 from dataclasses import dataclass
@@ -37,30 +38,41 @@ class Baskets:
         return rows.join(self.catalog.select(F.col("item").alias(item), *wanted), item)
 
 
-def basket_lines(sales: DataFrame) -> DataFrame:
-    """One row per basket and product in it."""
-    bought = sales.filter(F.isnotnull("product") & (F.col("quantity_sold") > 0))
-    return bought.select("sale_id", "product").distinct()
+def purchases(sales: DataFrame) -> DataFrame:
+    """``sale_id`` and ``product`` of the lines that put something in a basket."""
+    return sales.filter(F.isnotnull("product") & (F.col("quantity_sold") > 0)).select("sale_id", "product")
 
 
-def count_baskets(lines: DataFrame) -> DataFrame:
-    return lines.agg(F.count_distinct("sale_id"))
+def count_baskets(sales: DataFrame) -> DataFrame:
+    return purchases(sales).agg(F.count_distinct("sale_id"))
 
 
-def index_baskets(lines: DataFrame, min_orders: int) -> Baskets:
-    """Number the products of :func:`basket_lines`, dropping those too rare to be in any frequent set."""
-    catalog = broadcast_if_small(
-        lines.groupBy("product")
-        .agg(F.count("*").alias("n_orders"))
-        .filter(F.col("n_orders") >= min_orders)
-        .orderBy("n_orders", F.desc("product"))
-        .withColumn("item", F.monotonically_increasing_id())
+def index_baskets(sales: DataFrame, min_orders: int) -> Baskets:
+    """Number the products, dropping at once those with too few lines to be in ``min_orders`` baskets."""
+    bought = purchases(sales)
+    numbers = broadcast_if_small(
+        bought.groupBy("product")
+        .count()
+        .filter(F.col("count") >= min_orders)
+        .orderBy("count", F.desc("product"))
+        .select("product", F.monotonically_increasing_id().alias("item"))
     )
-    return Baskets(catalog, materialize(lines.join(catalog, "product").select("sale_id", "item")), min_orders)
+    contents = materialize(bought.join(numbers, "product").select("sale_id", "item").distinct())
+    counts = contents.groupBy("item").agg(F.count("*").alias("n_orders"))
+    catalog = materialize(counts.filter(F.col("n_orders") >= min_orders).join(numbers, "item"))
+    return Baskets(catalog, contents, min_orders)
 
 
-def _count_in_tiles(contents: DataFrame, tile_size: int) -> DataFrame:
-    """Count pairs through a join whose every key covers just two tiles of one basket."""
+def _pairs_of_small_baskets(contents: DataFrame) -> DataFrame:
+    baskets = contents.groupBy("sale_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    return baskets.select("items", F.posexplode("items").alias("index", "item_a")).select(
+        "item_a", F.explode(later_items).alias("item_b")
+    )
+
+
+def _pairs_of_bulk_baskets(contents: DataFrame, tile_size: int) -> DataFrame:
+    """Pairs from a join whose every key covers just two tiles of one basket."""
     n_tiles = F.ceil(F.col("size") / tile_size)
     tiled = contents.select(
         "sale_id",
@@ -70,27 +82,26 @@ def _count_in_tiles(contents: DataFrame, tile_size: int) -> DataFrame:
     )
     left = tiled.toDF("sale_id", "item_a", "tile_a", "tile_b")
     right = tiled.toDF("sale_id", "item_b", "tile_b", "tile_a")
-    return (
-        left.join(right.hint("merge"), ["sale_id", "tile_a", "tile_b"])
-        .filter(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("n_orders"))
-    )
+    pairs = left.join(right.hint("merge"), ["sale_id", "tile_a", "tile_b"])
+    return pairs.filter(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
 
 
-def _find_in_set_aside(pairs: DataFrame, set_aside: DataFrame, bulk: DataFrame, min_orders: int) -> DataFrame:
-    """One row for each set-aside basket that holds a pair which could still reach ``min_orders``."""
+def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, bulk: DataFrame, min_orders: int) -> DataFrame:
+    """Complete the counts of those pairs that their products' set-aside baskets could make frequent."""
     per_item = set_aside.groupBy("item").agg(F.collect_list("sale_id"))
-    to_check = F.array_union("aside_a", "aside_b")
-    members = bulk.select("sale_id", "item")
+    to_search = F.array_union("aside_a", "aside_b")
+    members = bulk.select("sale_id", "item", F.lit(True))
+    holds_both = F.col("holds_a") & F.col("holds_b")
     return (
-        pairs.join(per_item.toDF("item_a", "aside_a"), "item_a")
-        .join(per_item.toDF("item_b", "aside_b"), "item_b")
-        .filter(F.col("n_orders") + F.size(to_check) >= min_orders)
-        .select("item_a", "item_b", F.explode(to_check).alias("sale_id"))
-        .join(members.toDF("sale_id", "item_a"), ["sale_id", "item_a"], "left_semi")
-        .join(members.toDF("sale_id", "item_b"), ["sale_id", "item_b"], "left_semi")
-        .select("item_a", "item_b", F.lit(1).alias("n_orders"))
+        pairs.join(per_item.toDF("item_a", "aside_a"), "item_a", "left")
+        .join(per_item.toDF("item_b", "aside_b"), "item_b", "left")
+        .filter(F.col("n_orders") + F.zeroifnull(F.array_size(to_search)) >= min_orders)
+        .select("item_a", "item_b", "n_orders", F.explode_outer(to_search).alias("sale_id"))
+        .join(members.toDF("sale_id", "item_a", "holds_a"), ["sale_id", "item_a"], "left")
+        .join(members.toDF("sale_id", "item_b", "holds_b"), ["sale_id", "item_b"], "left")
+        .filter(holds_both | (F.col("n_orders") >= min_orders))
+        .groupBy("item_a", "item_b")
+        .agg((F.max("n_orders") + F.count_if(holds_both)).alias("n_orders"))
     )
 
 
@@ -103,20 +114,23 @@ def frequent_pairs(contents: DataFrame, min_orders: int, tile_size: int = TILE_S
     every such pair, and the set-aside ones need only be searched for pairs that are already known.
     """
     sizes = contents.groupBy("sale_id").agg(F.count("*").alias("size"))
-    sized = materialize(contents.join(sizes.filter(F.col("size") > 1), "sale_id"))
-    is_bulk = F.col("size") > tile_size
-    bulk = sized.filter(is_bulk)
+    bulk_sizes = broadcast_if_small(sizes.filter(F.col("size") > tile_size))
+    occurrences = _pairs_of_small_baskets(contents.join(bulk_sizes, "sale_id", "left_anti"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("item_a", "item_b").agg(F.count("*").alias("n_orders"))
+
+    if bulk_sizes.isEmpty():
+        return counted(occurrences).filter(F.col("n_orders") >= min_orders)
+
+    bulk = materialize(contents.join(bulk_sizes, "sale_id"))
     largest_first = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "sale_id"))
     set_aside = materialize(
         bulk.withColumn("place", largest_first).filter(F.col("place") <= min(min_orders - 1, _MOST_SET_ASIDE))
     )
-    remaining = sized.filter(~is_bulk).unionByName(bulk.join(set_aside, ["sale_id", "item"], "left_anti"))
-    pairs = _count_in_tiles(remaining, tile_size)
-    if not set_aside.isEmpty():
-        pairs = materialize(pairs)
-        found = pairs.unionByName(_find_in_set_aside(pairs, set_aside, bulk, min_orders))
-        pairs = found.groupBy("item_a", "item_b").agg(F.sum("n_orders").alias("n_orders"))
-    return pairs.filter(F.col("n_orders") >= min_orders)
+    remaining = bulk.join(set_aside, ["sale_id", "item"], "left_anti")
+    pairs = counted(occurrences.unionByName(_pairs_of_bulk_baskets(remaining, tile_size)))
+    return _add_set_aside(pairs, set_aside, bulk, min_orders).filter(F.col("n_orders") >= min_orders)
 
 
 def frequent_sets(baskets: Baskets) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ordering import with_running_totals
-from tillbook.operators.profiling import numeric_columns, offset_from, value_counts
+from tillbook.operators.profiling import numeric_columns, offset_from
+from tillbook.session import materialize
 
 
 def _per_pair(
@@ -49,31 +50,32 @@ def pearson_correlations(rows: DataFrame) -> DataFrame:
 
 
 def _centred_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column's distinct values, and each partner column, twice the rank's distance from the middle.
+    """One row per distinct value of one column, the other columns being null, with its ``ranks``.
 
-    Tied rows share the average of their positions, which follows from the running count alone.
+    These give, among the rows shared with each partner column, twice the rank's distance from the middle. Tied
+    rows share the average of their positions, which follows from the running count alone.
     """
-    shared = [f"n_with_{partner}" for partner in columns]
-    counts = value_counts(rows, columns, **{name: F.count(partner) for name, partner in zip(shared, columns)})
-    summed = with_running_totals(counts, shared, order=["value"], by=["column_name"])
+    shared = {partner: f"n_with_{partner}" for partner in columns}
+    counts = (
+        rows.groupingSets([[column] for column in columns], *columns)
+        .agg(F.grouping_id().alias("_column"), *[F.count(partner).alias(n) for partner, n in shared.items()])
+        .dropna(how="all", subset=list(columns))
+    )
+    summed = with_running_totals(counts, list(shared.values()), order=columns, by=["_column"])
     ranks = [
         (2 * F.col(f"running_{n}") - F.col(n) - F.col(f"overall_{n}")).cast("double").alias(partner)
-        for n, partner in zip(shared, columns)
+        for partner, n in shared.items()
     ]
-    return summed.select("column_name", "value", F.struct(*ranks).alias("ranks"))
+    return summed.select(*columns, F.struct(*ranks).alias("ranks"))
 
 
 def spearman_correlations(rows: DataFrame) -> DataFrame:
     """Spearman's ``rho`` for each pair of numeric columns. Distinct values are ranked, never single rows."""
     columns = numeric_columns(rows)
-    ranks = _centred_ranks(rows, columns)
+    ranks = materialize(_centred_ranks(rows, columns))
     ranked = rows.groupBy(*columns).agg(F.count("*").alias("_weight"))
     for column in columns:
-        own = ranks.filter(F.col("column_name") == column).select(
-            F.col("value").try_cast(rows.schema[column].dataType).alias(column),
-            F.col("ranks").alias(f"{column}_ranks"),
-        )
-        ranked = ranked.join(own, column, "left")
+        ranked = ranked.join(ranks.select(column, F.col("ranks").alias(f"{column}_ranks")), column, "left")
 
     def measures(a: str, b: str) -> list[Column]:
         weight = F.when(F.isnotnull(a) & F.isnotnull(b), F.col("_weight"))

@@ -36,10 +36,19 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return lookup.hint("broadcast" if size <= limit_bytes else "merge")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition stops adaptive execution from merging partitions by their size in bytes, which
+    misleads where rows compress unusually well or are about to be multiplied.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores."""
+    """Give every core an equal share of a small input. One with more splits than cores is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.names import normal_form, wildcard_keys
+from tillbook.functions.names import normal_form, wildcard_key, wildcard_slots
+from tillbook.operators.frames import spread
+from tillbook.operators.ordering import sort_evenly
 from tillbook.operators.stock import units_by_product
 from tillbook.session import materialize
 
+_KEY = ["key_high", "key_low"]
+
+
+def _keyed(names: DataFrame, identity: str) -> DataFrame:
+    slots = names.withColumn("slot", F.explode(wildcard_slots(F.col("normal"))))
+    return slots.select(identity, *wildcard_key(F.col("normal"), F.col("slot")))
+
 
 def match_unstocked_names(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """For each sold name that the stock list lacks, the nearest listed name at most one edit away.
@@ -16,19 +25,28 @@ def match_unstocked_names(sales: DataFrame, stock: DataFrame) -> DataFrame:
     most one candidate per key however many names resemble each other, and no match is missed.
     """
     normal = normal_form(F.col("product")).alias("normal")
-    unlisted = materialize(units_by_product(sales).join(stock, "product", "left_anti").select("*", normal))
-    listed = materialize(stock.select("product", normal))
-
-    def smallest_name(names: DataFrame, key: str, alias: str) -> DataFrame:
-        return names.groupBy(key).agg(F.min("product").alias(alias))
-
-    key = F.explode(wildcard_keys(F.col("normal"))).alias("key")
-    same = unlisted.join(smallest_name(listed, "normal", "same"), "normal", "left")
-    wanted = same.filter(F.isnull("same")).select("normal").distinct().select("normal", key)
-    candidates = wanted.join(smallest_name(listed.select("product", key), "key", "product"), "key")
-    return same.join(smallest_name(candidates, "normal", "near"), "normal", "left").select(
-        "product",
-        "total_quantity_sold",
-        F.coalesce("same", "near").alias("matched_product"),
-        F.when(F.isnotnull("same"), 0).when(F.isnotnull("near"), 1).alias("distance"),
+    # Numbers that rise with the names stand in for them, which keeps the many keyed rows small.
+    listed = materialize(
+        sort_evenly(stock.select("product", normal), [F.col("product")]).select(
+            F.col("product").alias("matched_product"), "normal", F.monotonically_increasing_id().alias("number")
+        )
+    )
+    unlisted = materialize(
+        units_by_product(sales)
+        .join(stock, "product", "left_anti")
+        .select("*", normal)
+        .join(listed.groupBy("normal").agg(F.min("number").alias("same")), "normal", "left")
+    )
+    near = (
+        _keyed(spread(unlisted.filter(F.isnull("same"))), "product")
+        .join(_keyed(listed, "number").groupBy(*_KEY).agg(F.min("number").alias("number")).hint("merge"), _KEY)
+        .groupBy("product")
+        .agg(F.min("number").alias("near"))
+    )
+    distance = F.when(F.isnotnull("same"), 0).when(F.isnotnull("near"), 1)
+    return (
+        unlisted.join(near, "product", "left")
+        .withColumn("number", F.coalesce("same", "near"))
+        .join(listed.drop("normal"), "number", "left")
+        .select("product", "total_quantity_sold", "matched_product", distance.alias("distance"))
     )

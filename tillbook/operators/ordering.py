@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import join_on_equal
+from tillbook.operators.frames import join_on_equal, shuffle_partitions
 from tillbook.session import materialize
 
 # Sales lines have no key, so every column takes part in breaking ties.
@@ -24,7 +24,12 @@ def ascending(columns: Sequence[str]) -> list[Column]:
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort globally. Ties are split by the partition they came from, so a mass of equal rows is spread too."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows), *order, "_origin")
+        .sortWithinPartitions(*order)
+        .drop("_origin")
+    )
 
 
 def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillbook.functions.measures import share
-from tillbook.operators.cleaning import empty_to_null
 from tillbook.operators.ordering import exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The sketch misplaces a quantile by at most 1 / _SKETCH_ACCURACY of the rows, far less than a bracket's width.
+_SKETCH_ACCURACY = 10_000
+_BRACKET_WIDTH = 0.001
+
 # Stands in for a column name where a figure describes whole rows.
 WHOLE_ROW = "*"
 
@@ -40,19 +43,6 @@ def offset_from(column: str, origin: int | float | Decimal | None) -> Column:
     return F.coalesce(F.try_subtract(value, start).cast("double"), value.cast("double") - start)
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], **counts: Column) -> DataFrame:
-    """``column_name`` and ``value`` for the non-null values of columns that share a common type.
-
-    Each value comes with its number of rows, ``n``, unless other named ``counts`` are asked for.
-    """
-    counts = counts or {"n": F.count("*")}
-    figures = F.struct(*[count.alias(name) for name, count in counts.items()])
-    counted = rows.groupingSets([[column] for column in columns], *columns).agg(figures.alias("_counts"))
-    name = F.coalesce(*[F.when(F.isnotnull(column), column) for column in columns])
-    named = counted.select(name.alias("column_name"), F.coalesce(*columns).alias("value"), "_counts.*")
-    return named.filter(F.isnotnull("column_name"))
-
-
 def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
 
@@ -67,8 +57,8 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def _text_counts(rows: DataFrame) -> DataFrame:
-    columns = text_columns(rows)
-    return value_counts(empty_to_null(rows, columns), columns)
+    cells = rows.unpivot([], text_columns(rows), "column_name", "value").filter(F.col("value") != "")
+    return cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
 def describe_text(rows: DataFrame) -> DataFrame:
@@ -90,34 +80,63 @@ def top_values(rows: DataFrame, n: int = 10) -> DataFrame:
     return ranked.filter(F.col("position") <= n)
 
 
-def _ranges(rows: DataFrame) -> dict[str, tuple]:
-    """The smallest and the largest value of each numeric column."""
-    extremes = rows.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in numeric_columns(rows)])
-    return extremes.first().asDict()
+def _coarsened(value: Column, brackets: Sequence[float]) -> Column:
+    """Keep values inside the ascending brackets (low, high, low, high, ...) and move the others to an edge.
+
+    No two values change places, so a quantile that lies inside a bracket stays exactly what it was.
+    """
+    result = F.when(value.isNotNull(), brackets[-1])
+    for low, high in reversed(list(zip(brackets[::2], brackets[1::2]))):
+        result = F.when(value <= high, F.greatest(value, F.lit(low))).otherwise(result)
+    return result
 
 
 def describe_numeric(rows: DataFrame) -> DataFrame:
-    """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    columns, ranges = numeric_columns(rows), _ranges(rows)
+    """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles.
+
+    A first pass brackets each quartile with a sketch whose error has a guaranteed bound. Only the values inside
+    the brackets, under one in a hundred, then need to be told apart, shuffled and ordered.
+    """
+    columns = numeric_columns(rows)
+    doubles = {column: F.col(column).cast("double") for column in columns}
+    edges = [q + side * _BRACKET_WIDTH for q in QUARTILES.values() for side in (-1, 1)]
+    first_pass = rows.agg(
+        *[
+            F.struct(
+                F.count(column).alias("n"),
+                F.min(column).alias("lowest"),
+                F.percentile_approx(doubles[column], edges, _SKETCH_ACCURACY).alias("brackets"),
+            ).alias(column)
+            for column in columns
+        ]
+    ).first()
+
+    def near_quartiles(column: str) -> Column:
+        if first_pass[column].n < _SKETCH_ACCURACY:
+            return doubles[column]
+        return _coarsened(doubles[column], first_pass[column].brackets)
+
+    cells = rows.unpivot([], [near_quartiles(column).alias(column) for column in columns], "column_name", "value")
+    counts = cells.filter(F.isnotnull("value")).groupBy("column_name", "value").agg(F.count("*").alias("n"))
     moments = per_column(
         rows,
         columns,
         n=F.count,
-        mean=lambda column: F.avg(F.col(column).cast("double")),
-        std=lambda column: F.stddev_samp(offset_from(column, ranges[column][0])),
-        min=lambda column: F.min(column).cast("double"),
-        max=lambda column: F.max(column).cast("double"),
+        mean=lambda column: F.avg(doubles[column]),
+        std=lambda column: F.stddev_samp(offset_from(column, first_pass[column].lowest)),
+        min=lambda column: F.min(doubles[column]),
+        max=lambda column: F.max(doubles[column]),
     )
-    quartiles = exact_quantiles(value_counts(rows, columns), ["column_name"], QUARTILES)
-    return moments.join(quartiles, "column_name", "left").select(
+    return moments.join(exact_quantiles(counts, ["column_name"], QUARTILES), "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", *QUARTILES, "max"
     )
 
 
 def histograms(rows: DataFrame, bins: int = 10) -> DataFrame:
     """Equal-width bins of each numeric column. A bin excludes its upper edge, except for the last one."""
+    ranges = rows.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in numeric_columns(rows)])
     counters = []
-    for column, (lowest, highest) in _ranges(rows).items():
+    for column, (lowest, highest) in ranges.first().asDict().items():
         if lowest is None:
             continue
         count = bins if highest > lowest else 1

@@ -1,6 +1,6 @@
 """What each streaming job has stored after a replay of all checkout messages, with a restart halfway."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +17,7 @@ from tillbook.streaming.replay import in_any_order, in_arrival_order, replay
 from tillbook.streaming.runner import Streams
 
 
-def _stored_by(
-    job: Callable, spark: SparkSession, data_dir: str, *other_feeds: Sequence[DataFrame], **arguments
-) -> DataFrame:
+def _stored_by(job: Callable, spark: SparkSession, data_dir: str, *other_feeds: DataFrame, **arguments) -> DataFrame:
     messages = in_arrival_order(read_table(spark, data_dir, "sale_messages"))
     return replay(job, messages, *other_feeds, folder=f"{scratch_folder(spark)}/table", **arguments).read()
 

@@ -33,6 +33,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist."""
+    file_system, destination = _locate(spark, target)
+    if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths that are equal or nested, so that replacing an output can never destroy an input."""
     folders = sorted(qualified(spark, path).rstrip("/") + "/" for path in paths)

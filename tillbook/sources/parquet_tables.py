@@ -113,16 +113,17 @@ class MergeTable:
             changed_keys = changed_keys.distinct()
             affected = changes.unionByName(join_on_equal(self.read(), changed_keys, self.keys, "left_semi"))
         touched = self._partitions_of(affected)
-        if touched:
-            kept = join_on_equal(self.read(touched), changed_keys, self.keys, "left_anti")
-            kept.unionByName(changes).write.parquet(f"{self.folder}/staged", mode="overwrite")
-            files.write_note(self.spark, f"{self.folder}/pending", json.dumps(touched))
-            self.recover()
+        if not any(files.exists(self.spark, f"{self.folder}/data/part={part}") for part in touched):
+            self.overwrite_partitions(changes)
+            return touched
+
+        kept = join_on_equal(self.read(touched), changed_keys, self.keys, "left_anti")
+        staged = store(kept.unionByName(changes), f"{self.folder}/staged")
+        emptied = set(touched) - set(self._partitions_of(staged)) if keys_can_move else set()
+        files.write_note(self.spark, f"{self.folder}/pending", json.dumps({"emptied": sorted(emptied)}))
+        self.recover()
         return touched
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
-
     def recover(self) -> None:
         """Move staged rows into the table, if any are waiting. Call it before basing changes on :meth:`read`."""
         pending = files.read_note(self.spark, f"{self.folder}/pending")
@@ -130,6 +131,9 @@ class MergeTable:
             return
         staged = self.spark.read.schema(self.schema).parquet(f"{self.folder}/staged")
         self.overwrite_partitions(staged)
-        for emptied in set(json.loads(pending)) - set(self._partitions_of(staged)):
-            staged.limit(0).write.parquet(f"{self.folder}/data/part={emptied}", mode="overwrite")
+        for part in json.loads(pending)["emptied"]:
+            staged.limit(0).write.parquet(f"{self.folder}/data/part={part}", mode="overwrite")
         files.write_note(self.spark, f"{self.folder}/pending", "")
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())

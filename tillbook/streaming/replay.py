@@ -4,45 +4,50 @@ The tables are delivered in instalments. The job drains each one and stops, and
 checkpoints, just as it would be after a deployment or a failure.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import spread
 from tillbook.session import scratch_folder
+from tillbook.sources import files
 from tillbook.streaming.runner import Streams
 
 Result = TypeVar("Result")
 
+INSTALMENTS = 2
 
-def _split(rows: DataFrame, is_early: Column) -> list[DataFrame]:
-    return [rows.filter(is_early), rows.filter(~is_early.eqNullSafe(True))]
 
+def in_arrival_order(messages: DataFrame) -> DataFrame:
+    """Assign every message to an ``instalment``, cutting at about the median time of arrival."""
+    middle = messages.agg(F.percentile_approx("broker_time", 0.5, 100)).scalar()
+    return spread(messages).withColumn("instalment", F.when(F.col("broker_time") <= middle, 0).otherwise(1))
 
-def in_arrival_order(messages: DataFrame) -> list[DataFrame]:
-    """Two instalments that hold every message, cut in the middle of the time that they span."""
-    first, last = F.min("broker_time"), F.max("broker_time")
-    middle = messages.agg((first + (last - first) / 2).cast("string")).first()[0]
-    return _split(messages, F.col("broker_time") <= F.lit(middle).cast("timestamp_ntz"))
 
+def in_any_order(rows: DataFrame, key: str) -> DataFrame:
+    """Assign every row to an ``instalment``, for jobs whose result does not depend on order."""
+    return spread(rows).withColumn("instalment", F.when(F.xxhash64(key) < 0, 0).otherwise(1))
 
-def in_any_order(rows: DataFrame, key: str) -> list[DataFrame]:
-    """Two instalments that hold every row, for jobs whose result does not depend on order."""
-    return _split(rows, F.xxhash64(key) < 0)
 
-
-def replay(job: Callable[..., Result], *feeds: Sequence[DataFrame], **arguments) -> Result:
+def replay(job: Callable[..., Result], *feeds: DataFrame, **arguments) -> Result:
     """Call ``job(streams, *one stream per feed, **arguments)`` for each instalment; return its last result."""
-    spark = feeds[0][0].sparkSession
-    folder = scratch_folder(spark)
-    for instalment in zip(*feeds, strict=True):
-        inputs = []
-        for index, rows in enumerate(instalment):
-            spread(rows).write.parquet(f"{folder}/feed_{index}", mode="append")
-            inputs.append(spark.readStream.schema(rows.schema).parquet(f"{folder}/feed_{index}"))
-        cores = spark.sparkContext.defaultParallelism
+    spark = feeds[0].sparkSession
+    folder, cores = scratch_folder(spark), spark.sparkContext.defaultParallelism
+    for index, feed in enumerate(feeds):
+        feed.write.parquet(f"{folder}/waiting/{index}", partitionBy="instalment")
+
+    def deliver(index: int, instalment: int) -> DataFrame:
+        waiting, landed = f"{folder}/waiting/{index}/instalment={instalment}", f"{folder}/landed/{index}"
+        files.make_folder(spark, landed)
+        if files.exists(spark, waiting):
+            files.move(spark, waiting, f"{landed}/{instalment}")
+        schema = feeds[index].drop("instalment").schema
+        return spark.readStream.schema(schema).parquet(landed, recursiveFileLookup=True)
+
+    for instalment in range(INSTALMENTS):
+        inputs = [deliver(index, instalment) for index in range(len(feeds))]
         with Streams(spark, f"{folder}/checkpoints", interval=None, state_partitions=cores) as streams:
             result = job(streams, *inputs, **arguments)
     return result
