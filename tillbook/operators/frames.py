@@ -22,7 +22,7 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a flat lookup table, measure it, and mark it for broadcast only if it is within the limit.
 
     A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits.
@@ -33,7 +33,7 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return lookup.hint("broadcast" if size <= limit_bytes else "merge")
+    return lookup.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
