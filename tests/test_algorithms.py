@@ -117,3 +117,15 @@ def test_unlisted_names_keep_their_units(spark, awkward_dir):
     listed = {name for name, _ in rows_of(read_table(spark, awkward_dir, "opening_stock"))}
     expected = [(name, units[name], *match) for name, *match in _nearest_names(set(units), listed)]
     assert_rows(stock_queries.match_unstocked_names(spark, awkward_dir), expected)
+
+
+def test_misspelt_sales_count_for_the_listed_product(spark, awkward_dir):
+    units = dict(rows_of(stock_queries.units_by_product(spark, awkward_dir)))
+    stock = dict(rows_of(read_table(spark, awkward_dir, "opening_stock")))
+    misspelt = Counter()
+    for name, listed, _ in _nearest_names(set(units), set(stock)):
+        misspelt[listed] += units[name]
+    sold = {name: units.get(name, 0) + misspelt[name] for name in stock if name in units or name in misspelt}
+    expected = [(name, stock[name], n, misspelt[name], stock[name] - n) for name, n in sold.items()]
+    assert misspelt["Socks"] > 0
+    assert_rows(stock_queries.corrected_stock_position(spark, awkward_dir), expected)

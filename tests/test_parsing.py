@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, payload, rows_of, sale, table
+from tests.support import assert_matches_sql, assert_rows, at, payload, rows_of, sale, table
 from tillbook.functions.cells import integer_value, price_value, sale_time_value
+from tillbook.operators import extracts
 from tillbook.operators.events import decode_events, encode_events
-from tillbook.operators.extracts import union_extracts
+from tillbook.queries.extracts import INFERRED_TYPES_SQL
 from tillbook.schemas import EXTRACT_HEADERS, SALES
 from tillbook.sources.tables import read_table
 
@@ -38,7 +39,10 @@ def test_cells_are_read_strictly(spark, read, expected):
     assert dict(rows_of(cells.select("cell", read(F.col("cell"))))) == expected
 
 
-def test_extracts_are_split_as_the_csv_module_splits_them(spark, awkward_dir):
+@pytest.mark.parametrize("large_file_bytes", [0, 10**9])
+def test_extracts_are_split_as_the_csv_module_splits_them(spark, awkward_dir, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(extracts, "LARGE_FILE_BYTES", large_file_bytes)
+    monkeypatch.setattr(extracts, "LINES_PER_PIECE", 7)
     files = read_table(spark, awkward_dir, "extract_files")
     expected = []
     for name, text in rows_of(files):
@@ -46,7 +50,8 @@ def test_extracts_are_split_as_the_csv_module_splits_them(spark, awkward_dir):
         for line in lines[1:]:
             cells = dict(zip(lines[0], line))
             expected.append((name, *[cells.get(header) or None for header in [*EXTRACT_HEADERS.values(), "Till"]]))
-    assert_rows(union_extracts(files), expected)
+    assert_rows(extracts.union_extracts(files), expected)
+    assert_matches_sql(extracts.infer_column_types(files), INFERRED_TYPES_SQL, awkward_dir)
 
 
 def _decode(spark, payloads):

@@ -73,6 +73,14 @@ def test_an_output_may_not_enclose_the_extracts(spark, tmp_path):
         prepare_sales(spark, extracts, str(tmp_path), f"{tmp_path}-quarantine")
 
 
+@pytest.mark.parametrize("target", ["", "stock.csv"])
+def test_a_path_that_is_not_an_earlier_output_is_not_replaced(spark, tmp_path, target):
+    write_small_shop(tmp_path)
+    with pytest.raises(FileExistsError):
+        seed_stock(table(spark, SALES, [sale(1, "Hat")]), str(tmp_path / target))
+    assert (tmp_path / "stock.csv").is_file()
+
+
 def test_seeding_again_replaces_the_stock_file(spark, tmp_path):
     sales = table(spark, SALES, [sale(1, ' Belt, 32" ', 1200), sale(2, ""), sale(3, None, 9000)])
     seed_stock(sales, str(tmp_path))

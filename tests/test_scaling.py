@@ -73,6 +73,21 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
         assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 60_000, numPartitions=6).select(key, F.xxhash64("id").alias("noise"))
+    lookup = frames.broadcast_if_small(rows.groupBy("key").count())
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with session.temporary_settings(spark, scaled_down):
+        totals = rows.join(lookup, "key").groupBy("key").agg(F.max("noise"), F.max("count"))
+        totals.collect()
+        assert "SortMergeJoin(skew=true)" in plan_of(totals)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert session.scratch_folder(spark).startswith(session.shared_folder(spark))
     assert session.scratch_folder(spark) != session.scratch_folder(spark)

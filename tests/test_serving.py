@@ -68,7 +68,7 @@ def test_a_fresh_catalog_finds_the_stored_rows(spark, catalog_tables, stock, tmp
 
 
 def test_rows_that_a_retried_task_inserted_twice_are_written_again(spark, tmp_path, monkeypatch):
-    database = embedded_database(spark, str(tmp_path))
+    database = DatabaseTables(spark, embedded_database(spark, str(tmp_path)).url)
     database.create()
     insert, repeats = DatabaseTables._insert, [2, 1]
 

@@ -41,6 +41,7 @@ REPORTS = {
         reports.revenue_concentration,
         reports.order_value_by_month,
         reports.daily_sales_trend,
+        reports.return_rates,
     )
 }
 

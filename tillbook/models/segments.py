@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.demand import MONTHS, units_by_month_of_year
-from tillbook.operators.frames import shuffle_partitions
 from tillbook.session import materialize
 
 # k-means can settle in a poor optimum, so it is started once from each of these seeds and the best fit is kept.
 _SEEDS = (1, 2)
 _MOST_ITERATIONS = 100
 
+_FEWEST_TASKS = 4
+_PRODUCTS_PER_TASK = 250_000
+
 
 def _cluster(profiles: DataFrame, k: int) -> DataFrame:
-    if profiles.isEmpty():
+    n_products = profiles.count()
+    if n_products == 0:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    # The seeding samples rows by position. A layout that depends on the data alone makes a rerun give the same
+    # segments, even on another cluster.
+    layout = profiles.repartition(_FEWEST_TASKS + n_products // _PRODUCTS_PER_TASK, "product")
+    points = materialize(layout.sortWithinPartitions("product").withColumn("features", array_to_vector("profile")))
     learner = KMeans(k=k, predictionCol="segment", maxIter=_MOST_ITERATIONS)
     fits = [learner.setSeed(seed).fit(points) for seed in _SEEDS]
     return min(fits, key=lambda fit: round(fit.summary.trainingCost, 6)).transform(points)
@@ -30,14 +36,11 @@ def seasonal_segments(lines: DataFrame, k: int = 5, min_units: int = 100) -> Dat
     the segment's refill calendar is a poor fit.
     """
     units = F.aggregate("monthly_units", F.lit(0).cast("bigint"), lambda total, month: total + month)
-    # The seeding samples rows by position, so a fixed layout is what makes a rerun give the same segments.
     profiles = materialize(
         units_by_month_of_year(lines.filter(F.col("quantity_sold") > 0))
         .withColumn("units", units)
         .filter(F.col("units") >= min_units)
         .select("product", "units", F.transform("monthly_units", lambda n: n / F.col("units")).alias("profile"))
-        .repartition(shuffle_partitions(lines), "product")
-        .sortWithinPartitions("product")
     )
     members = _cluster(profiles, k)
     centre = F.array(*[F.avg(F.col("profile")[month - 1]) for month in MONTHS])

@@ -14,15 +14,16 @@ from tillbook.operators.ordering import with_running_totals
 from tillbook.operators.profiling import numeric_columns, offset_from
 from tillbook.session import materialize
 
+# The sums behind a rank correlation, each given by the powers to which it raises the two ranks.
+_RANK_POWERS = {"n": (0, 0), "xy": (1, 1), "xx": (2, 0), "yy": (0, 2)}
 
-def _per_pair(
-    rows: DataFrame, columns: Sequence[str], measures: Callable[[str, str], list[Column]]
-) -> DataFrame:
+
+def _per_pair(rows: DataFrame, columns: Sequence[str], measures: Callable[[str, str], list[Column]]) -> DataFrame:
     figures = [
         F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *measures(a, b))
         for a, b in combinations(columns, 2)
     ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return rows.select(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def _coefficient(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
@@ -70,17 +71,30 @@ def _centred_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def spearman_correlations(rows: DataFrame) -> DataFrame:
-    """Spearman's ``rho`` for each pair of numeric columns. Distinct values are ranked, never single rows."""
+    """Spearman's ``rho`` for each pair of numeric columns. Distinct values are ranked, never single rows.
+
+    The columns are summed out one after another: a column's ranks are multiplied into the sums of its pairs, and
+    the table is then grouped by the columns that remain. So a value that most rows share, such as a quantity of
+    one, never brings those rows together in a join.
+    """
     columns = numeric_columns(rows)
     ranks = materialize(_centred_ranks(rows, columns))
-    ranked = rows.groupBy(*columns).agg(F.count("*").alias("_weight"))
-    for column in columns:
-        ranked = ranked.join(ranks.select(column, F.col("ranks").alias(f"{column}_ranks")), column, "left")
+    sums = {
+        f"{name}_{a}_{b}": {a: (b, power_a), b: (a, power_b)}
+        for a, b in combinations(columns, 2)
+        for name, (power_a, power_b) in _RANK_POWERS.items()
+    }
+    partial = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    for index, column in enumerate(columns):
+        terms = []
+        for name, factors in sums.items():
+            partner, power = factors.get(column, (None, None))
+            factor = F.lit(1) if partner is None else F.pow(F.col("ranks")[partner], power)
+            terms.append(F.sum(F.col(name if index else "_copies") * factor).alias(name))
+        partial = partial.join(ranks.select(column, "ranks"), column, "left").groupBy(columns[index + 1 :]).agg(*terms)
 
     def measures(a: str, b: str) -> list[Column]:
-        weight = F.when(F.isnotnull(a) & F.isnotnull(b), F.col("_weight"))
-        x, y = F.col(f"{a}_ranks")[b], F.col(f"{b}_ranks")[a]
-        rho = _coefficient(F.sum(weight * x * y), F.sum(weight * x * x), F.sum(weight * y * y))
-        return [F.zeroifnull(F.sum(weight)).alias("n"), rho.alias("rho")]
+        n, *moments = [F.col(f"{name}_{a}_{b}") for name in _RANK_POWERS]
+        return [F.zeroifnull(n).cast("bigint").alias("n"), _coefficient(*moments).alias("rho")]
 
-    return _per_pair(ranked, columns, measures)
+    return _per_pair(partial, columns, measures)

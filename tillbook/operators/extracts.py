@@ -9,19 +9,32 @@ from pyspark.sql import functions as F
 from tillbook.functions.cells import integer_value, is_number, iso_time_value
 from tillbook.functions.csv_text import split_cells, split_lines, unquote
 from tillbook.operators.cleaning import empty_to_null
-from tillbook.operators.frames import compute_once
+from tillbook.operators.frames import compute_once, shuffle_partitions
 from tillbook.schemas import EXTRACT_HEADERS, OPTIONAL_EXTRACT_HEADERS
 
+LARGE_FILE_BYTES = 1_000_000
+LINES_PER_PIECE = 2_000
+
 _KNOWN_HEADERS = EXTRACT_HEADERS | OPTIONAL_EXTRACT_HEADERS
 
 
-def _header_and_body(files: DataFrame) -> DataFrame:
-    lines = compute_once(files, {"lines": split_lines(F.col("csv_text"))})
-    return lines.select(
-        "file_name",
-        F.transform(split_cells(F.get("lines", 0)), unquote).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("body"),
-    )
+def _header_and_body(files: DataFrame, distinct_lines: bool = False) -> DataFrame:
+    """Rows of a file's ``header`` cells and ``body`` lines. Only large files are shuffled, in several pieces."""
+    body = F.slice("lines", 2, F.size("lines"))
+
+    def split(chosen: DataFrame) -> DataFrame:
+        return compute_once(chosen, {"lines": split_lines(F.col("csv_text"))}).select(
+            "file_name",
+            F.transform(split_cells(F.get("lines", 0)), unquote).alias("header"),
+            (F.array_distinct(body) if distinct_lines else body).alias("body"),
+        )
+
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    starts = F.sequence(F.lit(1), F.greatest(F.size("body"), F.lit(1)), F.lit(LINES_PER_PIECE))
+    pieces = F.posexplode(F.transform(starts, lambda start: F.slice("body", start, LINES_PER_PIECE)))
+    large = split(files.filter(is_large)).select("file_name", "header", pieces.alias("piece", "body"))
+    spread_out = large.repartition(shuffle_partitions(files), "file_name", "piece").drop("piece")
+    return split(files.filter(~is_large)).unionByName(spread_out)
 
 
 def union_extracts(files: DataFrame, distinct_within_file: bool = False) -> DataFrame:
@@ -31,11 +44,10 @@ def union_extracts(files: DataFrame, distinct_within_file: bool = False) -> Data
     file's repeated lines at once, which spares a later deduplication from shuffling them.
     """
     positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in _KNOWN_HEADERS.values()])
-    body = F.array_distinct("body") if distinct_within_file else F.col("body")
     lines = (
-        _header_and_body(files)
+        _header_and_body(files, distinct_within_file)
         .withColumn("positions", positions)
-        .select("file_name", "positions", F.explode(body).alias("line"))
+        .select("file_name", "positions", F.explode("body").alias("line"))
     )
     cells = compute_once(lines, {"cells": split_cells(F.col("line"))})
     aligned = [

@@ -22,18 +22,22 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a flat table, which should be materialized, against the limit for broadcasts."""
+    row_bytes = F.lit(8 * (len(rows.columns) + 1))
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a flat lookup table, measure it, and mark it for broadcast only if it is within the limit.
+    """Compute a lookup table, measure it, and mark it for broadcast only if it is within the limit.
 
     A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits.
     """
     lookup = materialize(lookup)
-    row_bytes = F.lit(8 * (len(lookup.columns) + 1))
-    for field in lookup.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return lookup.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
+    return lookup.hint("broadcast" if fits_broadcast(lookup) else "merge")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import units_sold
 from tillbook.functions.names import normal_form, wildcard_key, wildcard_slots
-from tillbook.operators.frames import spread
+from tillbook.operators.frames import spread, union_all
 from tillbook.operators.ordering import sort_evenly
-from tillbook.operators.stock import units_by_product
+from tillbook.operators.reports import by_product
+from tillbook.operators.stock import join_stock, units_by_product, with_remaining
 from tillbook.session import materialize
 
 _KEY = ["key_high", "key_low"]
@@ -26,27 +28,37 @@ def match_unstocked_names(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """
     normal = normal_form(F.col("product")).alias("normal")
     # Numbers that rise with the names stand in for them, which keeps the many keyed rows small.
-    listed = materialize(
-        sort_evenly(stock.select("product", normal), [F.col("product")]).select(
-            F.col("product").alias("matched_product"), "normal", F.monotonically_increasing_id().alias("number")
-        )
-    )
+    listed = sort_evenly(stock.select(F.col("product").alias("name"), normal), [F.col("name")])
+    listed = materialize(listed.withColumn("number", F.monotonically_increasing_id()))
     unlisted = materialize(
         units_by_product(sales)
         .join(stock, "product", "left_anti")
         .select("*", normal)
-        .join(listed.groupBy("normal").agg(F.min("number").alias("same")), "normal", "left")
+        .join(listed.groupBy("normal").agg(F.min("name").alias("same")), "normal", "left")
     )
+    smallest = F.min("number").alias("number")
     near = (
         _keyed(spread(unlisted.filter(F.isnull("same"))), "product")
-        .join(_keyed(listed, "number").groupBy(*_KEY).agg(F.min("number").alias("number")).hint("merge"), _KEY)
+        .join(_keyed(listed, "number").groupBy(*_KEY).agg(smallest).hint("merge"), _KEY)
         .groupBy("product")
-        .agg(F.min("number").alias("near"))
+        .agg(smallest)
+        .join(listed.select("number", F.col("name").alias("near")), "number")
+    )
+    return unlisted.join(near, "product", "left").select(
+        "product",
+        "total_quantity_sold",
+        F.coalesce("same", "near").alias("matched_product"),
+        F.when(F.isnotnull("same"), 0).when(F.isnotnull("near"), 1).alias("distance"),
     )
-    distance = F.when(F.isnotnull("same"), 0).when(F.isnotnull("near"), 1)
-    return (
-        unlisted.join(near, "product", "left")
-        .withColumn("number", F.coalesce("same", "near"))
-        .join(listed.drop("normal"), "number", "left")
-        .select("product", "total_quantity_sold", "matched_product", distance.alias("distance"))
+
+
+def corrected_stock_position(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """A stock position in which ``misspelt_units``, sold under a matched name, count for the listed product."""
+    totals = materialize(units_by_product(sales).toDF("product", "quantity_sold"))
+    misspelt = match_unstocked_names(totals, stock).select(
+        F.col("matched_product").alias("product"),
+        F.col("total_quantity_sold").alias("quantity_sold"),
+        F.col("total_quantity_sold").alias("misspelt_units"),
     )
+    recovered = F.zeroifnull(F.sum("misspelt_units")).alias("misspelt_units")
+    return with_remaining(join_stock(by_product(union_all([totals, misspelt]), units_sold(), recovered), stock))

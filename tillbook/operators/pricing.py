@@ -1,4 +1,4 @@
-"""Usual prices, mis-keyed prices, and how demand answers to price."""
+"""Usual prices, mis-keyed prices, what stock is worth, and how demand answers to price."""
 
 from decimal import Decimal
 
@@ -9,6 +9,8 @@ from tillbook.functions.measures import revenue, share
 from tillbook.operators.demand import dated_product_lines
 from tillbook.operators.frames import broadcast_if_small
 from tillbook.operators.ordering import exact_quantiles
+from tillbook.operators.stock import days_of_cover
+from tillbook.schemas import REVENUE
 
 # Slopes this close to zero are floating-point noise.
 _FLAT_SLOPE = 1e-6
@@ -34,6 +36,21 @@ def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     )
 
 
+def overstock_value(lines: DataFrame, stock: DataFrame, horizon_days: int = 365) -> DataFrame:
+    """The stock that will outlast ``horizon_days`` at the pace of the last such period, and the money in it.
+
+    ``surplus_value`` is at the product's usual price, and null for a product that never had one.
+    """
+    surplus = F.col("remaining") - F.greatest("recent_units", F.lit(0))
+    return (
+        days_of_cover(lines, stock, horizon_days)
+        .select("product", "last_sold", surplus.alias("surplus_units"))
+        .filter(F.col("surplus_units") > 0)
+        .join(usual_prices(lines), "product", "left")
+        .withColumn("surplus_value", (F.col("surplus_units") * F.col("usual_price")).cast(REVENUE))
+    )
+
+
 def price_elasticity(
     lines: DataFrame, min_months: int = 12, min_price_ratio: Decimal = Decimal("1.01")
 ) -> DataFrame:

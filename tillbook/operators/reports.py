@@ -157,6 +157,28 @@ def daily_sales_trend(lines: DataFrame, trailing_days: int = TRAILING_DAYS) -> D
     )
 
 
+def return_rates(lines: DataFrame) -> DataFrame:
+    """Per product, the units that went out and came back, which net totals hide, and the money refunded."""
+    quantity = F.col("quantity_sold")
+    bought, returned = F.sum(F.greatest(quantity, F.lit(0))), F.sum(F.greatest(-quantity, F.lit(0)))
+    return by_product(
+        lines,
+        bought.alias("units_bought"),
+        returned.alias("units_returned"),
+        F.zeroifnull(revenue(F.when(quantity < 0, -F.col("sales")))).alias("refunds"),
+        share(returned, bought).alias("return_rate"),
+    )
+
+
+def trading_hours(sales: DataFrame) -> DataFrame:
+    """Lines, units and revenue by ``weekday`` (1 is Monday) and ``hour``: when the tills must not be down.
+
+    It needs the time of day, so it reads prepared sales or the backup rather than the serving table.
+    """
+    hours = [(F.weekday("sale_date") + 1).alias("weekday"), F.hour("sale_date").alias("hour")]
+    return sales.filter(F.isnotnull("sale_date")).groupBy(*hours).agg(line_count(), units_sold(), revenue())
+
+
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, orders, units and revenue per day, month, year and overall, for each product and for all (null).
 

@@ -19,8 +19,8 @@ from tillbook.functions.measures import (
     units_sold,
 )
 from tillbook.operators.cleaning import empty_to_null
+from tillbook.operators.frames import broadcast_if_small
 from tillbook.operators.reports import by_product
-from tillbook.session import materialize
 
 DEFAULT_OPENING_STOCK = 31_000
 STOCK_LEVEL_STEP = 1_000
@@ -28,8 +28,8 @@ RECENT_DAYS = 28
 
 
 def checked_stock_list(stock: DataFrame) -> DataFrame:
-    """Read a stock list once, and refuse it if it repeats a product, whose sales would then count twice."""
-    stock = materialize(stock.select("product", "stock_quantity"))
+    """Read and measure a stock list once. Refuse it if it repeats a product, whose sales would count twice."""
+    stock = broadcast_if_small(stock.select("product", "stock_quantity"))
     repeated = by_product(stock, line_count()).filter(F.col("n_lines") > 1).first()
     if repeated is not None:
         raise ValueError(f"The stock list has {repeated.n_lines} rows for {repeated.product!r}.")

@@ -8,13 +8,14 @@ Undated lines have no place on a timeline and are ignored.
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import LOW_STOCK_SHARE, is_low, revenue
 from tillbook.functions.periods import month_index, year_and_month
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import fits_broadcast, union_all
 from tillbook.operators.stock import is_complete_revision
+from tillbook.session import materialize
 
 
 def _movements(sales: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
@@ -36,6 +37,10 @@ def _movements(sales: DataFrame, revisions: DataFrame | None = None) -> DataFram
     return movements.withColumn("month_index", month_index("at"))
 
 
+def _earlier_months() -> WindowSpec:
+    return Window.partitionBy("product").orderBy("month_index").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _ledger(movements: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per listed product and month with movements. ``stock_quantity`` is as the month began."""
     months = movements.groupBy("product", "month_index").agg(
@@ -44,7 +49,7 @@ def _ledger(movements: DataFrame, stock: DataFrame) -> DataFrame:
         F.max_by("revised_to", F.when(F.isnotnull("revised_to"), F.col("at"))).alias("last_revision"),
         F.min("revised_to").alias("lowest_revision"),
     )
-    earlier = Window.partitionBy("product").orderBy("month_index").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier_months()
     return (
         months.join(stock, "product")
         .withColumns(
@@ -60,12 +65,15 @@ def _ledger(movements: DataFrame, stock: DataFrame) -> DataFrame:
 
 def _moments(movements: DataFrame, months: DataFrame, *measures: Column) -> DataFrame:
     """``units_to_date`` and the ``stock_quantity`` in force at each moment of the given ledger months."""
-    moments = movements.groupBy("product", "month_index", "at").agg(
+    month = ["product", "month_index"]
+    opening = materialize(months.select(*month, "units_before", "stock_quantity"))
+    if fits_broadcast(opening):
+        movements = movements.join(F.broadcast(opening), month, "left_semi")
+    moments = movements.groupBy(*month, "at").agg(
         F.zeroifnull(F.sum("units")).alias("net_units"), F.max("revised_to").alias("revised_to"), *measures
     )
-    opening = months.select("product", "month_index", "units_before", "stock_quantity")
-    so_far = Window.partitionBy("product", "month_index").orderBy("at")
-    return moments.join(opening, ["product", "month_index"]).withColumns(
+    so_far = Window.partitionBy(*month).orderBy("at")
+    return moments.join(opening, month).withColumns(
         {
             "units_to_date": F.col("units_before") + F.sum("net_units").over(so_far),
             "stock_quantity": F.coalesce(F.last("revised_to", True).over(so_far), "stock_quantity"),
@@ -110,9 +118,13 @@ def month_end_stock(sales: DataFrame, stock: DataFrame, revisions: DataFrame) ->
 def stockout_times(sales: DataFrame, stock: DataFrame, threshold: Decimal = LOW_STOCK_SHARE) -> DataFrame:
     """When each product first ran low and first sold out. Later returns undo neither."""
     movements = _movements(sales)
-    critical_months = _ledger(movements, stock).filter(
-        is_low(F.col("units_at_most"), threshold) | (F.col("units_at_most") >= F.col("stock_quantity"))
-    )
+    highest_close = F.max("units_to_date").over(_earlier_months())
+
+    def may_first_reach(level: Decimal) -> Column:
+        return is_low(F.col("units_at_most"), level) & ~is_low(F.col("highest_close"), level).eqNullSafe(True)
+
+    ledger = _ledger(movements, stock).withColumn("highest_close", highest_close)
+    critical_months = ledger.filter(may_first_reach(threshold) | may_first_reach(Decimal(1)))
     total = F.col("units_to_date")
     when_low = F.when(is_low(total, threshold), F.col("at"))
     return (

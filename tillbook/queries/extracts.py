@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import audits, cleaning, extracts
 from tillbook.operators.frames import spread
 from tillbook.schemas import ORDER_CELLS
-from tillbook.session import scratch_folder
 from tillbook.sources import csv_files
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import export_csv, read_table
 
 
 def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +15,7 @@ def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order lines, after a trip through a folder of CSV extracts."""
-    folder = f"{scratch_folder(spark)}/extracts"
-    csv_files.write_extracts(_raw_orders(spark, data_dir), folder)
-    return csv_files.read_extracts(spark, folder).select(*ORDER_CELLS)
+    return csv_files.read_extracts(spark, export_csv(spark, data_dir, "raw_orders")).select(*ORDER_CELLS)
 
 
 ORDER_CELLS_SQL = """

@@ -8,17 +8,14 @@ from tillbook.operators import events
 from tillbook.plans import preparation
 from tillbook.queries.preparation import SALES_FILE_SQL
 from tillbook.session import scratch_folder
-from tillbook.sources import csv_files
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import export_csv, read_table
 from tillbook.sources.topics import FolderTopic
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages published from the sales history as a prepared file, each with the values that it holds."""
-    folder = scratch_folder(spark)
-    topic = FolderTopic(f"{folder}/topic")
-    csv_files.write_sales(read_table(spark, data_dir, "sale_history"), f"{folder}/sales")
-    preparation.publish_events(spark, f"{folder}/sales", topic)
+    topic = FolderTopic(f"{scratch_folder(spark)}/topic")
+    preparation.publish_events(spark, export_csv(spark, data_dir, "sale_history"), topic)
     delivered = topic.read(spark).withColumn("message", payloads.payload_text(F.col("payload")))
     return events.decode_events(delivered, keep=["message"])
 

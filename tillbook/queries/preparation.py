@@ -11,7 +11,7 @@ from tillbook.queries.extracts import ALIGNED_LINES_SQL, ORDER_LINES_SQL, drop_h
 from tillbook.schemas import SALE_HEADERS
 from tillbook.session import scratch_folder
 from tillbook.sources import csv_files
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import export_csv, read_table
 from tillbook.streaming.extracts import prepare_landing_files
 from tillbook.streaming.replay import in_any_order, replay
 
@@ -79,9 +79,8 @@ SELECT *, try_cast(quantity_sold * each_price::DECIMAL(19, 2) AS DECIMAL(18, 2))
 
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared sales file that the preparation job makes from the raw order lines as CSV extracts."""
-    folder = scratch_folder(spark)
-    csv_files.write_extracts(read_table(spark, data_dir, "raw_orders"), f"{folder}/extracts")
-    preparation.prepare_sales(spark, f"{folder}/extracts", f"{folder}/sales", f"{folder}/quarantine")
+    folder, extracts = scratch_folder(spark), export_csv(spark, data_dir, "raw_orders")
+    preparation.prepare_sales(spark, extracts, f"{folder}/sales", f"{folder}/quarantine")
     return csv_files.read_sales(spark, f"{folder}/sales")
 
 
@@ -144,9 +143,7 @@ SELECT sale_id, product, quantity_sold, each_price, sale_date, sales FROM ({TYPE
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales history, after a trip through a prepared sales file."""
-    path = f"{scratch_folder(spark)}/sales"
-    csv_files.write_sales(read_table(spark, data_dir, "sale_history"), path)
-    return csv_files.read_sales(spark, path)
+    return csv_files.read_sales(spark, export_csv(spark, data_dir, "sale_history"))
 
 
 SALES_FILE_SQL = """

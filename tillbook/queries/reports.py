@@ -235,6 +235,36 @@ FROM summed
 """
 
 
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units bought and returned, and the money refunded."""
+    return reports.return_rates(read_table(spark, data_dir, "sale_history"))
+
+
+RETURN_RATES_SQL = """
+SELECT product, coalesce(sum(quantity_sold) FILTER (quantity_sold > 0), 0)::BIGINT AS units_bought,
+       coalesce(-sum(quantity_sold) FILTER (quantity_sold < 0), 0)::BIGINT AS units_returned,
+       coalesce(-sum(sales) FILTER (quantity_sold < 0), 0)::DECIMAL(28, 2) AS refunds,
+       units_returned / nullif(units_bought, 0) AS return_rate
+FROM sale_history
+WHERE product IS NOT NULL
+GROUP BY product
+"""
+
+
+def trading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and revenue for each hour of the week."""
+    return reports.trading_hours(read_table(spark, data_dir, "sale_history"))
+
+
+TRADING_HOURS_SQL = """
+SELECT isodow(sale_date)::INT AS weekday, hour(sale_date)::INT AS hour, count(*) AS n_lines,
+       sum(quantity_sold)::BIGINT AS total_quantity_sold, sum(sales)::DECIMAL(28, 2) AS total_sales
+FROM sale_history
+WHERE sale_date IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def product_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's units by month of the year, and its peak month."""
     return demand.product_seasonality(calendar_parts(spark, data_dir))
@@ -285,14 +315,15 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_outliers(read_table(spark, data_dir, "sale_history"))
 
 
-PRICE_OUTLIERS_SQL = """
-WITH usual AS (
-    SELECT product, list(each_price ORDER BY each_price)[(count(*) + 1) // 2] AS usual_price
-    FROM sale_history
-    WHERE each_price > 0
-    GROUP BY product
-)
-SELECT * FROM sale_history JOIN usual USING (product)
+USUAL_PRICES_SQL = """
+SELECT product, list(each_price ORDER BY each_price)[(count(*) + 1) // 2] AS usual_price
+FROM sale_history
+WHERE each_price > 0
+GROUP BY product
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+SELECT * FROM sale_history JOIN ({USUAL_PRICES_SQL}) USING (product)
 WHERE each_price > 3 * usual_price OR 3 * each_price < usual_price
 """
 

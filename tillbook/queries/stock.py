@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import matching, stock, stock_timeline
+from tillbook.operators import matching, pricing, stock, stock_timeline
 from tillbook.operators.frames import conform_to_schema
 from tillbook.plans import maintenance, preparation
-from tillbook.queries.reports import CALENDAR_LINES_SQL, PRODUCT_TOTALS_SQL, calendar_parts
+from tillbook.queries.reports import CALENDAR_LINES_SQL, PRODUCT_TOTALS_SQL, USUAL_PRICES_SQL, calendar_parts
 from tillbook.schemas import STOCK_HEADERS, STOCK_LIST
 from tillbook.session import scratch_folder
 from tillbook.sources import csv_files
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import export_csv, read_table
 
 
 def _sales_and_stock(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +35,7 @@ GROUP BY ALL
 def join_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity of every sales line of a listed product, beside that product's opening stock."""
     sales, listed = _sales_and_stock(spark, data_dir)
-    return stock.join_stock(sales.select("product", "quantity_sold"), listed)
+    return stock.join_stock(sales.select("product", "quantity_sold"), stock.checked_stock_list(listed))
 
 
 STOCKED_LINES_SQL = """
@@ -86,8 +86,7 @@ SEEDED_STOCK_SQL = "SELECT DISTINCT product, 31000::BIGINT AS stock_quantity FRO
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock list, after a trip through a CSV file that is read without a declared schema."""
-    path = f"{scratch_folder(spark)}/stock"
-    csv_files.write_stock(read_table(spark, data_dir, "opening_stock"), path)
+    path = export_csv(spark, data_dir, "opening_stock")
     return conform_to_schema(csv_files.read_inferred(spark, path).toDF(*STOCK_HEADERS), STOCK_LIST)
 
 
@@ -174,6 +173,25 @@ GROUP BY product, stock_quantity
 """
 
 
+def overstock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock beyond a year's sales, and the money that is tied up in it."""
+    return pricing.overstock_value(*_sales_and_stock(spark, data_dir))
+
+
+OVERSTOCK_VALUE_SQL = f"""
+WITH surplus AS (
+    SELECT product, max(date) FILTER (quantity_sold > 0) AS last_sold,
+           (stock_quantity - coalesce(sum(quantity_sold), 0)
+                           - greatest(sum(quantity_sold) FILTER (date > latest - 365), 0))::BIGINT AS surplus_units
+    FROM opening_stock LEFT JOIN (SELECT *, max(date) OVER () AS latest FROM ({CALENDAR_LINES_SQL})) USING (product)
+    GROUP BY product, stock_quantity
+)
+SELECT *, (surplus_units * usual_price)::DECIMAL(28, 2) AS surplus_value
+FROM surplus LEFT JOIN ({USUAL_PRICES_SQL}) USING (product)
+WHERE surplus_units > 0
+"""
+
+
 def stock_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stock list after all refills and recounts were applied to it."""
     folder = scratch_folder(spark)
@@ -270,3 +288,8 @@ SELECT * EXCLUDE (refilled) FROM refills WHERE refill_no > 0
 def match_unstocked_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed product that each unlisted name probably stands for."""
     return matching.match_unstocked_names(*_sales_and_stock(spark, data_dir))
+
+
+def corrected_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units sold and remaining, once sales under misspelt names are counted too."""
+    return matching.corrected_stock_position(*_sales_and_stock(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.events import decode_events
 from tillbook.operators.lines import sales_lines
-from tillbook.operators.stock import join_stock
+from tillbook.operators.stock import checked_stock_list, join_stock
 from tillbook.queries.messages import DECODED_MESSAGES_SQL, EVENTS_SQL
 from tillbook.queries.reports import CALENDAR_COLUMNS_SQL
 from tillbook.queries.stock import CURRENT_STOCK_SQL
@@ -40,10 +40,11 @@ EVENT_LINES_SQL = f"SELECT * EXCLUDE (sale_date), {CALENDAR_COLUMNS_SQL} FROM ({
 
 def stream_join_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity of every checkout event of a listed product, beside that product's opening stock."""
+    listed = checked_stock_list(_stock(spark, data_dir))
 
     def join(streams: Streams, messages: DataFrame, folder: str):
         events = decode_events(messages, ["product", "quantity_sold"])
-        return ingest.append_stream(streams, "stocked_events", join_stock(events, _stock(spark, data_dir)), folder)
+        return ingest.append_stream(streams, "stocked_events", join_stock(events, listed), folder)
 
     return _stored_by(join, spark, data_dir)
 
@@ -78,7 +79,7 @@ WHERE len(missing) > 0 OR sales <> quantity_sold * each_price::DECIMAL(19, 2)
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock totals that start from the history and go on with live sales, replayed orders counted once."""
     inputs = {"history": read_table(spark, data_dir, "sale_history"), "stock": _stock(spark, data_dir)}
-    return _stored_by(stock.continue_from_history, spark, data_dir, **inputs).drop("last_batch")
+    return _stored_by(stock.continue_from_history, spark, data_dir, **inputs).drop("load_id")
 
 
 CONTINUED_STOCKS_SQL = f"""

@@ -17,30 +17,23 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply unless the deployment has chosen its own.
-_PREFERRED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Split a skewed join even where that costs the next step a shuffle.
+_PREFERRED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(app_name: str = "tillbook", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that splits skewed joins and keeps streaming state off the heap."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config(map={**_STARTUP_SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
-    deployed = spark.sparkContext.getConf()
-    for key, value in _PREFERRED_SETTINGS.items():
-        if not deployed.contains(key):
-            spark.conf.set(key, value)
+    """Start a session that always splits skewed joins and clears away checkpoints that are no longer needed."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in unless_configured(spark, _PREFERRED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the deployment has not chosen a value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -45,6 +45,7 @@ def _read(
 
 
 def _write(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
+    files.require_replaceable(rows.sparkSession, path)
     cells = rows.select(*[F.col(column).cast("string").alias(header) for column, header in headers.items()])
     cells.write.option("maxRecordsPerFile", ROWS_PER_PART).csv(
         path,

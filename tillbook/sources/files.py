@@ -1,7 +1,13 @@
 """Folders and small bookkeeping files on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark puts in an output folder: data parts, its own bookkeeping and partition folders.
+_OUTPUT_ENTRY = re.compile(r"part-|_SUCCESS|_temporary|\.spark-staging|\w+=")
+_ENTRIES_INSPECTED = 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,6 +54,17 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{inner} must not be, or lie inside, {outer}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output, so that a mistyped one destroys nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+        return
+    entries = file_system.listLocatedStatus(location)
+    for _ in range(_ENTRIES_INSPECTED):
+        if entries.hasNext() and not _OUTPUT_ENTRY.match(name := entries.next().getPath().getName()):
+            raise FileExistsError(f"{path} holds {name}, so it is not an earlier output and will not be replaced.")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or ``None`` if there is no such file."""
     file_system, location = _locate(spark, path)

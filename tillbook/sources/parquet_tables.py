@@ -1,31 +1,34 @@
 """Plain Parquet tables that are safe to write twice, as a rerun or a repeated micro-batch will do."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillbook.operators.frames import join_on_equal
+from tillbook.operators.frames import broadcast_if_small, join_on_equal
 from tillbook.session import materialize
 from tillbook.sources import files
 
 PRODUCT_BUCKETS = 16
 
 
-def read_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    if not files.exists(spark, folder):
+def read_or_empty(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
+    """The rows in those of the folders that exist."""
+    existing = [folder for folder in folders if files.exists(spark, folder)]
+    if not existing:
         return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return spark.read.schema(schema).parquet(*existing).select(*schema.names)
 
 
 def store(rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Replace the table in ``folder`` with ``rows``, and return it as stored."""
+    files.require_replaceable(rows.sparkSession, folder)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy=list(partitions) or None)
-    return read_or_empty(rows.sparkSession, folder, rows.schema)
+    return read_or_empty(rows.sparkSession, rows.schema, folder)
 
 
 def by_month(date: Column | str) -> Column:
@@ -46,10 +49,10 @@ class SnapshotTable:
     schema: StructType
 
     def replace(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).write.parquet(self.folder, mode="overwrite")
+        store(rows.select(*self.schema.names), self.folder)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.folder, self.schema)
+        return read_or_empty(self.spark, self.schema, self.folder)
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class AppendTable:
 
     def read(self, load_id: str | None = None) -> DataFrame:
         folder = self.folder if load_id is None else f"{self.folder}/load_id={load_id}"
-        return read_or_empty(self.spark, folder, self.schema)
+        return read_or_empty(self.spark, self.schema, folder)
 
 
 @dataclass(frozen=True)
@@ -82,10 +85,10 @@ class MergeTable:
     keys: Sequence[str]
     partition: Column
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        stored = StructType([*self.schema, StructField("part", IntegerType())])
-        rows = read_or_empty(self.spark, f"{self.folder}/data", stored)
-        return (rows if partitions is None else rows.filter(F.col("part").isin(list(partitions)))).drop("part")
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        if partitions is None:
+            return read_or_empty(self.spark, self.schema, f"{self.folder}/data")
+        return read_or_empty(self.spark, self.schema, *map(self._folder_of, partitions))
 
     def create(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless an earlier run has done so."""
@@ -99,7 +102,7 @@ class MergeTable:
         writer = placed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/data", mode="overwrite", partitionBy="part")
 
-    def merge(self, changes: DataFrame, keys_can_move: bool = False) -> list[int]:
+    def merge(self, changes: DataFrame, keys_can_move: bool = False) -> set[int]:
         """Replace all stored rows that share a key with ``changes``, and return the partitions touched.
 
         Set ``keys_can_move`` if a row's partition does not follow from its key. The key columns of the whole
@@ -107,19 +110,19 @@ class MergeTable:
         """
         self.recover()
         changes = materialize(changes.select(*self.schema.names))
-        changed_keys = changes.select(*self.keys)
-        affected = changes
+        replaced, touched = changes, self._partitions_of(changes)
         if keys_can_move:
-            changed_keys = changed_keys.distinct()
-            affected = changes.unionByName(join_on_equal(self.read(), changed_keys, self.keys, "left_semi"))
-        touched = self._partitions_of(affected)
-        if not any(files.exists(self.spark, f"{self.folder}/data/part={part}") for part in touched):
+            stored_keys = self.read().select(*self.keys, self.partition.alias("part"))
+            matches = join_on_equal(stored_keys, changes.select(*self.keys).distinct(), self.keys, "left_semi")
+            replaced = broadcast_if_small(matches.distinct())
+            touched |= {row.part for row in replaced.select("part").distinct().collect()}
+        if not any(files.exists(self.spark, self._folder_of(part)) for part in touched):
             self.overwrite_partitions(changes)
             return touched
 
-        kept = join_on_equal(self.read(touched), changed_keys, self.keys, "left_anti")
+        kept = join_on_equal(self.read(touched), replaced.select(*self.keys), self.keys, "left_anti")
         staged = store(kept.unionByName(changes), f"{self.folder}/staged")
-        emptied = set(touched) - set(self._partitions_of(staged)) if keys_can_move else set()
+        emptied = touched - self._partitions_of(staged) if keys_can_move else set()
         files.write_note(self.spark, f"{self.folder}/pending", json.dumps({"emptied": sorted(emptied)}))
         self.recover()
         return touched
@@ -132,8 +135,11 @@ class MergeTable:
         staged = self.spark.read.schema(self.schema).parquet(f"{self.folder}/staged")
         self.overwrite_partitions(staged)
         for part in json.loads(pending)["emptied"]:
-            staged.limit(0).write.parquet(f"{self.folder}/data/part={part}", mode="overwrite")
+            staged.limit(0).write.parquet(self._folder_of(part), mode="overwrite")
         files.write_note(self.spark, f"{self.folder}/pending", "")
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+
+    def _folder_of(self, part: int) -> str:
+        return f"{self.folder}/data/part={part}"

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
+from tillbook.operators.frames import spread
+from tillbook.session import scratch_folder
+from tillbook.sources import csv_files
 
 TABLES = {
     "raw_orders": schemas.RAW_ORDERS,
@@ -13,6 +16,19 @@ TABLES = {
     "stock_revisions": schemas.STOCK_REVISIONS,
 }
 
+_CSV_WRITERS = {
+    "raw_orders": csv_files.write_extracts,
+    "sale_history": csv_files.write_sales,
+    "opening_stock": csv_files.write_stock,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Copy a table, rows unchanged, to a scratch folder in its CSV format, and return that folder."""
+    folder = f"{scratch_folder(spark)}/{name}"
+    _CSV_WRITERS[name](spread(read_table(spark, data_dir, name)), folder)
+    return folder

@@ -70,6 +70,8 @@ class FolderTopic:
         return spark.read.text(self.folder).select(F.col("value").cast("binary").alias("payload"))
 
     def publish(self, messages: DataFrame, replace: bool = False) -> None:
+        if replace:
+            files.require_replaceable(messages.sparkSession, self.folder)
         messages.select("message").write.mode("overwrite" if replace else "append").text(self.folder)
 
 

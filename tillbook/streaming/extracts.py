@@ -14,7 +14,7 @@ def prepare_landing_files(streams: Streams, files: DataFrame, folder: str, quara
     """Append each order line that no earlier file held to a table of prepared sales, or to the quarantine.
 
     A line can come again months later, so nothing is ever forgotten. The state holds a 32-byte digest per line
-    rather than its text; keep it in RocksDB, as ``build_session`` does.
+    rather than its text.
     """
     prepared = AppendTable(streams.spark, folder, SALES)
     rejected = AppendTable(streams.spark, quarantine, REJECTED_LINES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.session import temporary_settings
+from tillbook.session import temporary_settings, unless_configured
 from tillbook.sources import files
 from tillbook.sources.parquet_tables import read_or_empty
 from tillbook.sources.topics import Topic
@@ -18,6 +18,15 @@ DEFAULT_INTERVAL = "5 seconds"
 STARTS = ("earliest", "latest")
 
 _POLL_SECONDS = 1
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# State grows with the catalog, and for landing files with the lines seen, so it is kept off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -42,7 +51,7 @@ class CarriedRows:
     schema: StructType
 
     def before(self, batch: Batch) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/{(batch.number - 1) % 2}", self.schema)
+        return read_or_empty(self.spark, self.schema, f"{self.folder}/{(batch.number - 1) % 2}")
 
     def save(self, batch: Batch, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.parquet(f"{self.folder}/{batch.number % 2}", mode="overwrite")
@@ -76,7 +85,9 @@ class Streams:
         self.spark = spark
         self.checkpoints = checkpoints
         self._trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        self._settings = unless_configured(spark, _STATE_SETTINGS)
+        if state_partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> "Streams":
@@ -121,7 +132,9 @@ class Streams:
         def deliver(rows: DataFrame, number: int) -> None:
             # The query's id lasts as long as its checkpoint, so a fresh start cannot overwrite older loads.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, number, f"stream_{query_id.replace('-', '')}_{number}"))
+            # Spark turns adaptive execution off for stateful streams, but what ``handle`` does is batch work.
+            with temporary_settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                handle(Batch(rows, number, f"stream_{query_id.replace('-', '')}_{number}"))
 
         self.start(name, stream.writeStream.outputMode(mode).foreachBatch(deliver))
 

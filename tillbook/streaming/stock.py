@@ -20,8 +20,6 @@ from tillbook.sources.parquet_tables import MergeTable, by_product_bucket
 from tillbook.sources.serving import ServingTables
 from tillbook.streaming.runner import Batch, Streams, cached
 
-_BEFORE_FIRST_BATCH = -1
-
 
 def _store_order_ids(history: DataFrame, folder: str) -> DataFrame:
     """The history's order ids, written once and sorted, so that a lookup by range skips most of the files."""
@@ -60,7 +58,7 @@ def continue_from_history(
         F.col("total_quantity_sold").alias("history_units"),
         F.lit(0).cast("bigint").alias("live_units"),
         "total_quantity_sold",
-        F.lit(_BEFORE_FIRST_BATCH).cast("bigint").alias("last_batch"),
+        F.lit("history").alias("load_id"),
     )
     table = MergeTable(streams.spark, folder, backfilled.schema, ["product"], by_product_bucket())
     table.create(backfilled)
@@ -74,14 +72,14 @@ def continue_from_history(
     def add(batch: Batch) -> None:
         with cached(batch.rows) as events:
             sold = stock_position(_not_yet_counted(events, counted_orders), stock)
-            stored = table.read().select("product", "history_units", "live_units", "last_batch")
+            stored = table.read().select("product", "history_units", "live_units", "load_id")
             table.merge(
                 stored.join(sold, "product", "right")
-                .filter(F.isnull("last_batch") | (F.col("last_batch") < batch.number))
+                .filter(~F.col("load_id").eqNullSafe(batch.load_id))
                 .fillna(0)
                 .withColumn("live_units", F.col("live_units") + F.col("total_quantity_sold"))
                 .withColumn("total_quantity_sold", F.col("history_units") + F.col("live_units"))
-                .withColumn("last_batch", F.lit(batch.number).cast("bigint"))
+                .withColumn("load_id", F.lit(batch.load_id))
             )
         publish()
 
