@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[3]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             # Tiny tables would otherwise collapse into one partition and hide mistakes at partition borders.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -9,15 +9,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, payload, rows_of, run_sql, table
+from tests.support import assert_rows, at, payload, rows_of, run_sql, sale, table
 from tillbook.models.anomalies import unusual_orders
+from tillbook.models.segments import seasonal_segments
 from tillbook.models.stocking import optimal_stock_levels
 from tillbook.operators.events import decode_events
+from tillbook.operators.lines import with_calendar
 from tillbook.queries import models
 from tillbook.queries.baskets import BASKETS_SQL
-from tillbook.queries.reports import calendar_parts
-from tillbook.schemas import MESSAGES
-from tillbook.sources.tables import read_table
+from tillbook.schemas import MESSAGES, SALES
+from tillbook.sources.tables import read_sales_lines, read_table
 
 MONTHLY_UNITS = """
     SELECT product, year(sale_date) AS year, month(sale_date) AS month, sum(quantity_sold)::BIGINT AS units
@@ -88,7 +89,8 @@ def test_risk_ranks_products_that_ran_low_above_the_rest(spark, sample_dir, tmp_
 
 def test_recommended_stock_costs_less_than_repeating_last_year(spark, sample_dir):
     stock, revisions = read_table(spark, sample_dir, "opening_stock"), read_table(spark, sample_dir, "stock_revisions")
-    plan = optimal_stock_levels(calendar_parts(spark, sample_dir), stock, revisions, dt.date(2023, 7, 1), 6).toPandas()
+    lines = read_sales_lines(spark, sample_dir)
+    plan = optimal_stock_levels(lines, stock, revisions, as_of=dt.date(2023, 7, 1), n_months=6).toPandas()
     units = {row[:3]: row[3] for row in rows_of(run_sql(MONTHLY_UNITS, sample_dir))}
     sold, last_year = [
         np.array([units.get((product, year, month), 0) for product, month in zip(plan["product"], plan.month)])
@@ -121,6 +123,11 @@ def test_segments_are_tight_stable_and_repeatable(spark, sample_dir):
     assert_rows(models.seasonal_segments(spark, sample_dir), rows_of(segments))
 
 
+def test_fewer_distinct_profiles_than_segments(spark):
+    lines = with_calendar(table(spark, SALES, [sale(1, "Hat", 100), sale(2, "Cap", 300), sale(3, "Kite", 99)]))
+    assert_rows(seasonal_segments(lines), [("Hat", 100, 0, 0.0), ("Cap", 300, 0, 0.0)])
+
+
 def test_recommendations_beat_offering_the_best_sellers(spark, sample_dir, tmp_path):
     offers = rows_of(models.basket_recommendations(spark, sample_dir))
     popular = f"""

@@ -24,7 +24,8 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     # segments, even on another cluster.
     layout = profiles.repartition(_FEWEST_TASKS + n_products // _PRODUCTS_PER_TASK, "product")
     points = materialize(layout.sortWithinPartitions("product").withColumn("features", array_to_vector("profile")))
-    learner = KMeans(k=k, predictionCol="segment", maxIter=_MOST_ITERATIONS)
+    # Unlike the block solver, the row solver copes with fewer than k distinct profiles.
+    learner = KMeans(k=k, predictionCol="segment", maxIter=_MOST_ITERATIONS, solver="row")
     fits = [learner.setSeed(seed).fit(points) for seed in _SEEDS]
     return min(fits, key=lambda fit: round(fit.summary.trainingCost, 6)).transform(points)
 

@@ -50,14 +50,16 @@ def surplus_copies(raw: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> DataFr
     """A non-blank line that was seen n times, n - 1 times.
 
     Lines are counted first and written out again in chunks, so no task has to produce every copy of one line.
+    Chunks grow with the square root of the count, which keeps both their size and their number manageable.
     """
+    step = F.greatest(F.lit(chunk_size), F.ceil(F.sqrt("copies")))
     chunks = (
         _count_copies(drop_empty_rows(raw))
         .filter(F.col("copies") > 1)
-        .withColumn("first", F.explode(F.sequence(F.lit(2), "copies", F.lit(chunk_size))))
+        .withColumn("first", F.explode(F.sequence(F.lit(2), "copies", step)))
         .repartition(shuffle_partitions(raw), *ORDER_CELLS, "first")
     )
-    last = F.least(F.col("first") + (chunk_size - 1), F.col("copies"))
+    last = F.least(F.col("first") + step - 1, F.col("copies"))
     return chunks.withColumn("copy", F.explode(F.sequence("first", last))).select(*ORDER_CELLS)
 
 

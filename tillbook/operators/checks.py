@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import revenue
+from tillbook.functions.measures import line_count, revenue, summed_totals, units_sold
 from tillbook.operators.frames import join_on_equal
 
 
@@ -13,3 +13,15 @@ def store_totals(backup: DataFrame, lines: DataFrame, stocks: DataFrame) -> Data
     served = lines.groupBy("product").agg(F.count("*").alias("sales_rows"), revenue())
     both = join_on_equal(archived, served, ["product"], "left").fillna(0, ["sales_rows"])
     return both.join(stocks, "product", "left")
+
+
+def monthly_stocked_sales(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Lines, units and revenue per month, and how many of those units ``stocks`` accounts for."""
+    stocked_units = F.sum(F.when(F.col("stocked"), F.col("total_quantity_sold")))
+    return (
+        lines.groupBy("year", "month", "product")
+        .agg(line_count(), units_sold(), revenue())
+        .join(stocks.select("product", F.lit(True).alias("stocked")), "product", "left")
+        .groupBy("year", "month")
+        .agg(*summed_totals(), stocked_units.alias("stocked_quantity_sold"))
+    )

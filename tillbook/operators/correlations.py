@@ -38,7 +38,7 @@ def pearson_correlations(rows: DataFrame) -> DataFrame:
     lowest = rows.agg(*[F.min(F.when(F.isnotnull(b), F.col(a))) for a, b in sides]).first()
     centred = rows.select(
         *[
-            F.when(F.isnotnull(b), offset_from(a, origin)).alias(f"{a}_with_{b}")
+            F.when(F.isnotnull(b), offset_from(a, F.lit(origin))).alias(f"{a}_with_{b}")
             for (a, b), origin in zip(sides, lowest)
         ]
     )

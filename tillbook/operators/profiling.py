@@ -37,12 +37,18 @@ def per_column(rows: DataFrame, columns: Sequence[str], **measures: Callable[[st
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def offset_from(column: str, origin: int | float | Decimal | None) -> Column:
+def offset_from(column: str, origin: Column) -> Column:
     """``column - origin`` as a double. Subtracting first keeps neighbouring 64-bit values apart."""
-    value, start = F.col(column), F.lit(origin or 0)
+    value, start = F.col(column), F.zeroifnull(origin)
     return F.coalesce(F.try_subtract(value, start).cast("double"), value.cast("double") - start)
 
 
+def _for_every_column(columns: Sequence[str], described: DataFrame) -> DataFrame:
+    """Add a row of nulls for each column that had no values to describe."""
+    names = described.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    return names.join(described, "column_name", "left")
+
+
 def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
 
@@ -69,8 +75,7 @@ def describe_text(rows: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_unique"), commonest.alias("top"), F.max("n").alias("freq"))
     )
-    names = rows.sparkSession.tvf.explode(F.lit(text_columns(rows))).toDF("column_name")
-    return names.join(described, "column_name", "left").fillna(0, ["n", "n_unique"])
+    return _for_every_column(text_columns(rows), described).fillna(0, ["n", "n_unique"])
 
 
 def top_values(rows: DataFrame, n: int = 10) -> DataFrame:
@@ -98,37 +103,47 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
     the brackets, under one in a hundred, then need to be told apart, shuffled and ordered.
     """
     columns = numeric_columns(rows)
-    doubles = {column: F.col(column).cast("double") for column in columns}
     edges = [q + side * _BRACKET_WIDTH for q in QUARTILES.values() for side in (-1, 1)]
-    first_pass = rows.agg(
-        *[
-            F.struct(
-                F.count(column).alias("n"),
-                F.min(column).alias("lowest"),
-                F.percentile_approx(doubles[column], edges, _SKETCH_ACCURACY).alias("brackets"),
-            ).alias(column)
-            for column in columns
-        ]
-    ).first()
-
-    def near_quartiles(column: str) -> Column:
-        if first_pass[column].n < _SKETCH_ACCURACY:
-            return doubles[column]
-        return _coarsened(doubles[column], first_pass[column].brackets)
-
-    cells = rows.unpivot([], [near_quartiles(column).alias(column) for column in columns], "column_name", "value")
-    counts = cells.filter(F.isnotnull("value")).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    moments = per_column(
+    first_pass = per_column(
         rows,
         columns,
         n=F.count,
-        mean=lambda column: F.avg(doubles[column]),
-        std=lambda column: F.stddev_samp(offset_from(column, first_pass[column].lowest)),
-        min=lambda column: F.min(doubles[column]),
-        max=lambda column: F.max(doubles[column]),
+        brackets=lambda column: F.percentile_approx(F.col(column).cast("double"), edges, _SKETCH_ACCURACY),
+    )
+
+    def cell(column: str, n: int, brackets: list[float] | None) -> Column:
+        exact = F.col(column).cast("double")
+        # Deviations from about the median are small enough for their squares to be summed without cancellation.
+        middle = F.lit(brackets[len(edges) // 2] if n else 0).try_cast(rows.schema[column].dataType)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            (exact if n < _SKETCH_ACCURACY else _coarsened(exact, brackets)).alias("value"),
+            exact.alias("exact"),
+            offset_from(column, middle).alias("offset"),
+        )
+
+    counts = (
+        rows.select(F.inline(F.array(*[cell(*summary) for summary in first_pass.collect()])))
+        .filter(F.isnotnull("value"))
+        .groupBy("column_name", "value")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("exact").alias("total"),
+            F.sum("offset").alias("offsets"),
+            F.sum(F.pow("offset", 2)).alias("squares"),
+            F.min("exact").alias("min"),
+            F.max("exact").alias("max"),
+        )
     )
-    return moments.join(exact_quantiles(counts, ["column_name"], QUARTILES), "column_name", "left").select(
-        "column_name", "n", "mean", "std", "min", *QUARTILES, "max"
+    n = F.sum("n")
+    variance = F.try_divide(F.greatest(F.sum("squares") - F.pow(F.sum("offsets"), 2) / n, F.lit(0)), n - 1)
+    moments = [n.alias("n"), (F.sum("total") / n).alias("mean"), F.sqrt(variance).alias("std")]
+    extremes = [F.min("min").alias("min"), F.max("max").alias("max")]
+    described = exact_quantiles(counts, ["column_name"], QUARTILES, also=moments + extremes)
+    return (
+        _for_every_column(columns, described)
+        .fillna(0, ["n"])
+        .select("column_name", "n", "mean", "std", "min", *QUARTILES, "max")
     )
 
 

@@ -9,15 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import (
-    LOW_STOCK_SHARE,
-    is_low,
-    line_count,
-    revenue,
-    share,
-    summed_totals,
-    units_sold,
-)
+from tillbook.functions.measures import LOW_STOCK_SHARE, is_low, line_count, revenue, share, units_sold
 from tillbook.operators.cleaning import empty_to_null
 from tillbook.operators.frames import broadcast_if_small
 from tillbook.operators.reports import by_product
@@ -78,18 +70,6 @@ def product_status(lines: DataFrame, position: DataFrame) -> DataFrame:
     return position.join(by_product(lines, line_count(), revenue()), "product")
 
 
-def monthly_stocked_sales(lines: DataFrame, position: DataFrame) -> DataFrame:
-    """Lines, units and revenue per month, and how many of those units a :func:`stock_position` accounts for."""
-    stocked_units = F.sum(F.when(F.col("stocked"), F.col("total_quantity_sold")))
-    return (
-        lines.groupBy("year", "month", "product")
-        .agg(line_count(), units_sold(), revenue())
-        .join(position.select("product", F.lit(True).alias("stocked")), "product", "left")
-        .groupBy("year", "month")
-        .agg(*summed_totals(), stocked_units.alias("stocked_quantity_sold"))
-    )
-
-
 def stock_list_gaps(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """What a stock position hides: listed products that never sold, and sold products that are not listed."""
     sold = by_product(sales, line_count(), units_sold(), revenue())

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import anomalies, product_demand, recommendations, segments, stocking, trading_calendar
 from tillbook.operators.events import decode_events
-from tillbook.queries.reports import calendar_parts
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_sales_lines, read_table
 
 LAST_QUARTER = dt.date(2023, 10, 1)
 LAST_HALF_YEAR = dt.date(2023, 7, 1)
@@ -15,34 +14,34 @@ LAST_HALF_YEAR = dt.date(2023, 7, 1)
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly units in the last quarter of 2023, forecast from the time before."""
-    return product_demand.demand_forecast(calendar_parts(spark, data_dir), LAST_QUARTER)
+    return product_demand.demand_forecast(read_sales_lines(spark, data_dir), LAST_QUARTER)
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue in the last quarter of 2023, forecast from the time before."""
-    return trading_calendar.daily_revenue_forecast(calendar_parts(spark, data_dir), LAST_QUARTER, n_days=92)
+    return trading_calendar.daily_revenue_forecast(read_sales_lines(spark, data_dir), LAST_QUARTER, n_days=92)
 
 
 def low_stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability, as of mid-2023, that each product will be low on stock by the end of the year."""
     stock = read_table(spark, data_dir, "opening_stock")
-    return stocking.low_stock_risk(calendar_parts(spark, data_dir), stock, LAST_HALF_YEAR)
+    return stocking.low_stock_risk(read_sales_lines(spark, data_dir), stock, LAST_HALF_YEAR)
 
 
 def optimal_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product to hold and to order in each of the twelve months after the last sale."""
     stock, revisions = read_table(spark, data_dir, "opening_stock"), read_table(spark, data_dir, "stock_revisions")
-    return stocking.optimal_stock_levels(calendar_parts(spark, data_dir), stock, revisions)
+    return stocking.optimal_stock_levels(read_sales_lines(spark, data_dir), stock, revisions)
 
 
 def seasonal_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of products that sell at the same times of year."""
-    return segments.seasonal_segments(calendar_parts(spark, data_dir))
+    return segments.seasonal_segments(read_sales_lines(spark, data_dir))
 
 
 def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products to offer with each product, learned up to mid-2023 and tested on later orders."""
-    return recommendations.basket_recommendations(calendar_parts(spark, data_dir), LAST_HALF_YEAR)
+    return recommendations.basket_recommendations(read_sales_lines(spark, data_dir), LAST_HALF_YEAR)
 
 
 def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ SELECT *,
            THEN try_cast(price_each AS DECIMAL(12, 2))
        END AS each_price,
        CASE
-           WHEN order_date SIMILAR TO ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *' THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S')
+           WHEN order_date SIMILAR TO ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *'
+               THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S')
            WHEN order_date SIMILAR TO ' *\d\d/\d\d/\d{4} \d\d:\d\d *' THEN try_strptime(order_date, '%m/%d/%Y %H:%M')
            WHEN order_date SIMILAR TO ' *\d\d/\d\d/\d\d \d\d:\d\d *'
                THEN try_strptime(regexp_replace(order_date, '/(\d\d) ', '/20\1 '), '%m/%d/%Y %H:%M')

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import demand, lines, pricing, reports
 from tillbook.plans import summaries
 from tillbook.session import scratch_folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_sales_lines, read_table
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line with its date, day, month and year."""
-    return lines.with_calendar(read_table(spark, data_dir, "sale_history"))
+    return read_sales_lines(spark, data_dir)
 
 
 # The calendar columns of a row that has a ``sale_date``.
@@ -42,7 +42,7 @@ SELECT * FROM ({SALES_LINES_SQL}) WHERE year IN (2022, 2023) AND month IN (4, 12
 
 def total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue."""
-    return reports.total_sales(calendar_parts(spark, data_dir))
+    return reports.total_sales(read_sales_lines(spark, data_dir))
 
 
 TOTAL_SALES_SQL = "SELECT sum(sales)::DECIMAL(28, 2) AS total_sales FROM sale_history"
@@ -50,7 +50,7 @@ TOTAL_SALES_SQL = "SELECT sum(sales)::DECIMAL(28, 2) AS total_sales FROM sale_hi
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day."""
-    return reports.daily_sales(calendar_parts(spark, data_dir))
+    return reports.daily_sales(read_sales_lines(spark, data_dir))
 
 
 DAILY_SALES_SQL = f"""
@@ -60,7 +60,7 @@ SELECT date, sum(sales)::DECIMAL(28, 2) AS total_sales FROM ({CALENDAR_LINES_SQL
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month."""
-    return reports.monthly_sales(calendar_parts(spark, data_dir))
+    return reports.monthly_sales(read_sales_lines(spark, data_dir))
 
 
 MONTHLY_SALES_SQL = f"""
@@ -70,7 +70,7 @@ SELECT year, month, sum(sales)::DECIMAL(28, 2) AS total_sales FROM ({CALENDAR_LI
 
 def yearly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per year."""
-    return reports.yearly_sales(calendar_parts(spark, data_dir))
+    return reports.yearly_sales(read_sales_lines(spark, data_dir))
 
 
 YEARLY_SALES_SQL = f"""
@@ -80,7 +80,7 @@ SELECT year, sum(sales)::DECIMAL(28, 2) AS total_sales FROM ({CALENDAR_LINES_SQL
 
 def product_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products, ranked by revenue."""
-    return reports.product_revenue_ranking(calendar_parts(spark, data_dir))
+    return reports.product_revenue_ranking(read_sales_lines(spark, data_dir))
 
 
 PRODUCT_TOTALS_SQL = """
@@ -99,7 +99,7 @@ FROM ({PRODUCT_TOTALS_SQL})
 
 def product_units_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products, ranked by units sold."""
-    return reports.product_units_ranking(calendar_parts(spark, data_dir))
+    return reports.product_units_ranking(read_sales_lines(spark, data_dir))
 
 
 UNITS_RANKING_SQL = f"""
@@ -110,7 +110,7 @@ FROM ({PRODUCT_TOTALS_SQL})
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with the highest revenue in each month."""
-    return reports.top_products_by_month(calendar_parts(spark, data_dir))
+    return reports.top_products_by_month(read_sales_lines(spark, data_dir))
 
 
 MONTHLY_PRODUCT_SALES_SQL = f"""
@@ -129,7 +129,7 @@ QUALIFY sales_rank = 1
 
 def product_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly revenue against the month before and the same month a year earlier."""
-    return reports.product_sales_growth(calendar_parts(spark, data_dir))
+    return reports.product_sales_growth(read_sales_lines(spark, data_dir))
 
 
 SALES_GROWTH_SQL = f"""
@@ -146,7 +146,7 @@ LEFT JOIN months y ON y.product = now.product AND y.n = now.n - 12
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of lines, orders, units and revenue for every period and product."""
-    return summaries.refresh_sales_cube(calendar_parts(spark, data_dir), f"{scratch_folder(spark)}/cube")
+    return summaries.refresh_sales_cube(read_sales_lines(spark, data_dir), f"{scratch_folder(spark)}/cube")
 
 
 SALES_CUBE_SQL = f"""
@@ -167,13 +167,13 @@ HAVING product IS NOT NULL OR grouping(product) = 1
 def approx_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders per day, month, year and overall, from stored daily summaries."""
     folder = f"{scratch_folder(spark)}/order_sketches"
-    summaries.refresh_order_sketches(calendar_parts(spark, data_dir), folder)
+    summaries.refresh_order_sketches(read_sales_lines(spark, data_dir), folder)
     return summaries.estimate_order_counts(spark, folder)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed as A, B or C by their cumulative share of revenue."""
-    return reports.revenue_concentration(calendar_parts(spark, data_dir))
+    return reports.revenue_concentration(read_sales_lines(spark, data_dir))
 
 
 ABC_CLASSES_SQL = f"""
@@ -193,7 +193,7 @@ FROM (
 
 def order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, size and value of whole orders per month."""
-    return reports.order_value_by_month(calendar_parts(spark, data_dir))
+    return reports.order_value_by_month(read_sales_lines(spark, data_dir))
 
 
 ORDER_VALUES_SQL = """
@@ -212,7 +212,7 @@ GROUP BY ALL
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue against its recent average, with unusually strong and weak days flagged."""
-    return reports.daily_sales_trend(calendar_parts(spark, data_dir))
+    return reports.daily_sales_trend(read_sales_lines(spark, data_dir))
 
 
 DAILY_TREND_SQL = f"""
@@ -267,7 +267,7 @@ GROUP BY ALL
 
 def product_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's units by month of the year, and its peak month."""
-    return demand.product_seasonality(calendar_parts(spark, data_dir))
+    return demand.product_seasonality(read_sales_lines(spark, data_dir))
 
 
 SEASONALITY_SQL = f"""
@@ -288,7 +288,7 @@ FROM years
 
 def smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current daily demand, by exponential smoothing of its whole history."""
-    return demand.smoothed_demand(calendar_parts(spark, data_dir))
+    return demand.smoothed_demand(read_sales_lines(spark, data_dir))
 
 
 SMOOTHED_DEMAND_SQL = f"""
@@ -330,7 +330,7 @@ WHERE each_price > 3 * usual_price OR 3 * each_price < usual_price
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's monthly units respond to its price."""
-    return pricing.price_elasticity(calendar_parts(spark, data_dir))
+    return pricing.price_elasticity(read_sales_lines(spark, data_dir))
 
 
 PRICE_ELASTICITY_SQL = f"""

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import matching, pricing, stock, stock_timeline
 from tillbook.operators.frames import conform_to_schema
 from tillbook.plans import maintenance, preparation
-from tillbook.queries.reports import CALENDAR_LINES_SQL, PRODUCT_TOTALS_SQL, USUAL_PRICES_SQL, calendar_parts
+from tillbook.queries.reports import CALENDAR_LINES_SQL, PRODUCT_TOTALS_SQL, USUAL_PRICES_SQL
 from tillbook.schemas import STOCK_HEADERS, STOCK_LIST
 from tillbook.session import scratch_folder
 from tillbook.sources import csv_files
-from tillbook.sources.tables import export_csv, read_table
+from tillbook.sources.tables import export_csv, read_sales_lines, read_table
 
 
 def _sales_and_stock(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return calendar_parts(spark, data_dir), read_table(spark, data_dir, "opening_stock")
+    return read_sales_lines(spark, data_dir), read_table(spark, data_dir, "opening_stock")
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.operators.frames import spread
+from tillbook.operators.lines import with_calendar
 from tillbook.session import scratch_folder
 from tillbook.sources import csv_files
 
@@ -27,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales history with its calendar columns."""
+    return with_calendar(read_table(spark, data_dir, "sale_history"))
+
+
 def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     """Copy a table, rows unchanged, to a scratch folder in its CSV format, and return that folder."""
     folder = f"{scratch_folder(spark)}/{name}"

@@ -10,6 +10,7 @@ from tillbook.operators.events import dead_letters, decode_events
 from tillbook.operators.lines import fits_serving_tables, sales_lines
 from tillbook.operators.stock import checked_stock_list, join_stock, units_by_product
 from tillbook.plans.backfill import load_sales
+from tillbook.session import materialize
 from tillbook.sources import csv_files
 from tillbook.sources.backup import Backup
 from tillbook.sources.parquet_tables import AppendTable
@@ -51,10 +52,13 @@ def keep_stocks(streams: Streams, messages: DataFrame, stock: DataFrame, serving
     """
     stock = checked_stock_list(stock).filter(fits_serving_tables())
     serving.create()
+
+    def replace(batch: Batch) -> None:
+        # State is saved only as it is read to the end, which a join with an empty list would skip.
+        serving.replace_stocks(join_stock(materialize(batch.rows), stock))
+
     totals = units_by_product(decode_events(messages, ["product", "quantity_sold"]))
-    streams.each_batch(
-        "stocks", totals, lambda batch: serving.replace_stocks(join_stock(batch.rows, stock)), mode="complete"
-    )
+    streams.each_batch("stocks", totals, replace, mode="complete")
     return serving
 
 

@@ -120,14 +120,15 @@ class Streams:
         return topic.subscribe(self.spark, None if since == "earliest" else int(since))
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.queryName(name).option("checkpointLocation", f"{self.checkpoints}/{name}")
+        checkpoint = f"{self.checkpoints}/{name}"
+        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
         with temporary_settings(self.spark, self._settings):
             self._queries.append(writer.trigger(**self._trigger).start())
 
     def each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[Batch], object], mode: str = "append"
     ) -> None:
-        """Call ``handle`` with every micro-batch. Calling it twice with one batch must do no harm."""
+        """Call ``handle`` with every micro-batch. It must read all rows, and do no harm if a batch comes twice."""
 
         def deliver(rows: DataFrame, number: int) -> None:
             # The query's id lasts as long as its checkpoint, so a fresh start cannot overwrite older loads.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import units_sold
 from tillbook.operators.events import decode_events
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import broadcast_if_small, union_all
 from tillbook.operators.lines import fits_serving_tables
 from tillbook.operators.reports import by_product
 from tillbook.operators.stock import (
@@ -30,11 +30,15 @@ def _store_order_ids(history: DataFrame, folder: str) -> DataFrame:
 
 
 def _not_yet_counted(events: DataFrame, counted_orders: DataFrame) -> DataFrame:
-    """The events' units per order and product, without the orders in ``counted_orders``."""
-    lowest, highest = events.agg(F.min("sale_id"), F.max("sale_id")).first()
+    """The events' units per order and product, without the orders in ``counted_orders``.
+
+    The batch's ids are sent to the stored ones, so an ordinary batch never shuffles the history.
+    """
+    orders = broadcast_if_small(events.select("sale_id").distinct())
+    lowest, highest = orders.agg(F.min("sale_id"), F.max("sale_id")).first()
     candidates = counted_orders.filter(F.col("sale_id").between(F.lit(lowest), F.lit(highest)))
     lines = events.groupBy("sale_id", "product").agg(F.sum("quantity_sold").alias("quantity_sold"))
-    return lines.join(candidates, "sale_id", "left_anti")
+    return lines.join(candidates.join(orders, "sale_id", "left_semi"), "sale_id", "left_anti")
 
 
 def continue_from_history(
