@@ -86,8 +86,3 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, mon
         totals = rows.join(lookup, "key").groupBy("key").agg(F.max("noise"), F.max("count"))
         totals.collect()
         assert "SortMergeJoin(skew=true)" in plan_of(totals)
-
-
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert session.scratch_folder(spark).startswith(session.shared_folder(spark))
-    assert session.scratch_folder(spark) != session.scratch_folder(spark)

@@ -81,6 +81,16 @@ def test_rows_that_a_retried_task_inserted_twice_are_written_again(spark, tmp_pa
     assert_rows(database.sales().select("sale_id"), [(4,), (5,), (6,)])
 
 
+def test_a_failed_replacement_leaves_the_old_stock_totals_and_the_definition(spark, tmp_path):
+    database = embedded_database(spark, str(tmp_path))
+    database.create()
+    database._execute('ALTER TABLE stocks ADD CONSTRAINT never_negative CHECK ("stock_quantity" >= 0)')
+    database.replace_stocks(table(spark, STOCKS_TABLE, [("Hat", 10, 4)]))
+    with pytest.raises(Exception, match="NEVER_NEGATIVE"):
+        database.replace_stocks(table(spark, STOCKS_TABLE, [("Cap", -1, 0)]))
+    assert_rows(database.stocks(), [("Hat", 10, 4)])
+
+
 def test_a_rebuild_replaces_damaged_tables_and_only_reads_the_backup(spark, catalog_tables, stock, tmp_path):
     table(spark, SALES, FIRST).write.parquet(str(tmp_path / "backup"))
     files = {file: file.read_bytes() for file in (tmp_path / "backup").iterdir()}

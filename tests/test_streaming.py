@@ -6,9 +6,12 @@ The messages, the failures and the broker's address are made up for these tests.
 import datetime as dt
 import os
 import time
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import assert_matches_sql, assert_rows, at, payload, rows_of, table
 from tests.test_queries_match_sql import STATEMENTS
@@ -159,20 +162,27 @@ def test_a_return_lets_a_product_without_new_sales_take_the_lead(run_batch):
     assert_rows(ranking.select("product", "sales_rank"), [("Cap", 1)])
 
 
-def test_kafka_options_and_records(spark):
-    topic = KafkaTopic("broker.invalid:9092", "checkouts", {"maxOffsetsPerTrigger": "1000"})
-    assert topic.source_options(None) == {
-        "kafka.bootstrap.servers": "broker.invalid:9092",
-        "subscribe": "checkouts",
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "1000",
-    }
-    assert topic.source_options(1234)["startingTimestamp"] == "1234"
-    assert topic.sink_options().items() >= {"topic": "checkouts", "kafka.acks": "all"}.items()
-
-    records = spark.sql(
-        "SELECT NULL AS key, X'7B7D' AS value, 2 AS partition, 7L AS offset, TIMESTAMP '2024-01-01' AS timestamp"
-    )
-    messages = KafkaTopic.as_messages(records)
+KAFKA = KafkaTopic("broker.invalid:9092", "checkouts", {"kafka.security.protocol": "SSL"})
+KAFKA_CONNECTION = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", **KAFKA.options}
+
+
+def test_what_the_kafka_connector_is_asked_to_read(spark, monkeypatch):
+    record = "SELECT NULL AS key, X'7B7D' AS value, 2 AS partition, 7L AS offset, TIMESTAMP '2024-01-01' AS timestamp"
+    load = Mock(return_value=spark.sql(record))
+    monkeypatch.setattr(DataStreamReader, "load", load)
+
+    messages = KAFKA.subscribe(spark)
+    load.assert_called_with(**KAFKA_CONNECTION, subscribe="checkouts", startingOffsets="earliest")
     assert messages.schema.simpleString() == MESSAGES.simpleString()
     assert_rows(messages, [(2, 7, at("2024-01-01"), b"{}")])
+
+    KAFKA.subscribe(spark, since_millis=1234)
+    start = {"startingTimestamp": "1234", "startingOffsetsByTimestampStrategy": "latest"}
+    load.assert_called_with(**KAFKA_CONNECTION, subscribe="checkouts", **start)
+
+
+def test_what_the_kafka_connector_is_asked_to_write(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: saved.append((writer._df.columns, options)))
+    KAFKA.publish(spark.createDataFrame([("{}",)], "message string"))
+    assert saved == [(["value"], {**KAFKA_CONNECTION, "topic": "checkouts", "kafka.acks": "all"})]

@@ -16,10 +16,10 @@ from tillbook.plans import backfill, chain, maintenance, preparation
 from tillbook.plans.summaries import refresh_dashboard
 from tillbook.schemas import STOCK_REVISIONS
 from tillbook.session import build_session
-from tillbook.sources import csv_files
+from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
 from tillbook.sources.database import DatabaseTables
-from tillbook.sources.serving import CatalogTables, ServingTables
+from tillbook.sources.serving import CatalogTables, ServingTables, open_existing
 from tillbook.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, Topic
 from tillbook.streaming import extracts, ingest, monitors, stock, summaries
 from tillbook.streaming.runner import DEFAULT_INTERVAL, STARTS, Streams
@@ -46,16 +46,19 @@ REPORTS = {
 }
 
 # Streaming jobs that need nothing but the messages and a folder for their table.
-WATCHES = {
+SALES_WATCHES = {
     "daily_sales": summaries.keep_daily_sales,
     "top_products": summaries.keep_top_products,
     "sliding_demand": summaries.keep_sliding_demand,
     "best_sellers": summaries.keep_best_sellers,
+}
+FEED_WATCHES = {
     "feed_health": summaries.keep_feed_health,
     "feed_outages": monitors.record_outages,
     "first_sendings": monitors.drop_resends,
     "dead_letters": ingest.keep_dead_letters,
 }
+WATCHES = SALES_WATCHES | FEED_WATCHES
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -122,9 +125,15 @@ _OPTIONS = {
         "query": {"choices": named_queries(), "metavar": "QUERY", "help": "see the list command"},
         "--data": {"required": True, "help": "folder of the shop's Parquet tables"},
     },
-    "output": {"--output": {"help": "new folder for the whole result (Parquet); default: show the first rows"}},
+    "output": {
+        "--output": {"help": "new folder for the whole result (Parquet)"},
+        "--rows": {"type": int, "default": 50, "help": "rows to show if there is no output; default: %(default)s"},
+    },
 }
 
+# Options that name files or folders. No two of them may overlap, since a job replaces some and reads others.
+_PATHS = "extracts sales_file stock_file revisions quarantine table topic backup serving checkpoints".split()
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -150,13 +159,22 @@ def _backup(args: argparse.Namespace) -> Backup:
     return Backup(args.backup, args.backup_format, dict(args.backup_option))
 
 
+def _messages(streams: Streams, args: argparse.Namespace, with_offsets: bool = False) -> DataFrame:
+    topic = _topic(args)
+    if with_offsets and isinstance(topic, FolderTopic):
+        raise ValueError("This job needs offsets and broker times, which only Kafka or an archive of it has.")
+    return streams.subscribe(topic, args.start)
+
+
 def _serving(spark: SparkSession, args: argparse.Namespace) -> ServingTables:
     if args.serving.startswith("jdbc:"):
-        tables = DatabaseTables(spark, args.serving, dict(args.jdbc_option))
-    else:
-        tables = CatalogTables(spark, args.serving, args.database)
-    tables.create()
-    return tables
+        return DatabaseTables(spark, args.serving, dict(args.jdbc_option))
+    return CatalogTables(spark, args.serving, args.database)
+
+
+def _paths(args: argparse.Namespace) -> list[str]:
+    given = filter(None, [getattr(args, option, None) for option in _PATHS])
+    return [path.removeprefix("archive:") for path in given if not path.startswith(("kafka://", "jdbc:"))]
 
 
 def _interval(args: argparse.Namespace) -> str | None:
@@ -189,7 +207,7 @@ def _publish_events(spark, args):
 @_command("create-tables", "serving")
 def _create_tables(spark, args):
     """Create the serving tables if they are absent."""
-    _serving(spark, args)
+    _serving(spark, args).create()
 
 
 @_command("backfill", "sales", "stock", "serving", "quarantine", "append")
@@ -221,13 +239,13 @@ def _dashboard(spark, args):
 @_command("report", "report", "serving", "period", "output")
 def _report(spark, args):
     """Run one revenue report on the sales table for a period."""
-    return REPORTS[args.report](filter_period(_serving(spark, args).sales(), _period(args)))
+    return REPORTS[args.report](filter_period(open_existing(_serving(spark, args)).sales(), _period(args)))
 
 
 @_command("low-stock", "serving", "output")
 def _low_stock(spark, args):
     """List the products in the stocks table that are nearly or fully sold out."""
-    return low_stock(_serving(spark, args).stocks())
+    return low_stock(open_existing(_serving(spark, args)).stocks())
 
 
 @_command("rebuild", "backup", "stock", "serving", "quarantine")
@@ -263,7 +281,7 @@ def _revise_stock(spark, args):
 def _watch(spark, args):
     """Keep one summary or check of the checkout stream current in a table."""
     with Streams(spark, args.checkpoints, _interval(args)) as streams:
-        WATCHES[args.watch](streams, streams.subscribe(_topic(args), args.start), args.table)
+        WATCHES[args.watch](streams, _messages(streams, args, with_offsets=args.watch in FEED_WATCHES), args.table)
 
 
 @_command("watch-low-stock", "topic", "stock", "table", "stream", "start")
@@ -271,7 +289,7 @@ def _watch_low_stock(spark, args):
     """Raise one alert per product when live sales take it to nine tenths of its stock."""
     listed = csv_files.read_stock(spark, args.stock_file)
     with Streams(spark, args.checkpoints, _interval(args)) as streams:
-        monitors.raise_low_stock_alerts(streams, streams.subscribe(_topic(args), args.start), listed, args.table)
+        monitors.raise_low_stock_alerts(streams, _messages(streams, args, with_offsets=True), listed, args.table)
 
 
 @_command("watch-revised-stock", "topic", "revisions", "stock", "table", "stream", "start")
@@ -280,7 +298,7 @@ def _watch_revised_stock(spark, args):
     listed = csv_files.read_stock(spark, args.stock_file)
     revisions = spark.readStream.schema(STOCK_REVISIONS).parquet(args.revisions)
     with Streams(spark, args.checkpoints, _interval(args)) as streams:
-        messages = streams.subscribe(_topic(args), args.start)
+        messages = _messages(streams, args)
         stock.keep_revised_stock(streams, messages, revisions, listed, args.table)
 
 
@@ -289,7 +307,7 @@ def _continue_stocks(spark, args):
     """Keep the stocks table current with the prepared history and live sales together."""
     history, listed = csv_files.read_sales(spark, args.sales_file), csv_files.read_stock(spark, args.stock_file)
     with Streams(spark, args.checkpoints, _interval(args)) as streams:
-        messages = streams.subscribe(_topic(args), args.start)
+        messages = _messages(streams, args)
         stock.continue_from_history(streams, messages, history, listed, args.table, _serving(spark, args))
 
 
@@ -326,10 +344,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:30}{inspect.getdoc(query)}")
         return
-    result = args.run(SparkSession.getActiveSession() or build_session(f"tillbook {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"tillbook {args.command}")
+    files.require_apart(spark, *_paths(args))
+    result = args.run(spark, args)
     if result is None:
         return
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        # Results lead with their key, except for rankings, which end with it.
+        is_ranking = result.columns[-1] == "position"
+        result.orderBy("position" if is_ranking else result.columns).show(args.rows, truncate=False)

@@ -8,7 +8,7 @@ from tillbook.operators.ordering import TIME_ORDER, ascending, sort_evenly
 from tillbook.operators.stock import DEFAULT_OPENING_STOCK, with_opening_stock
 from tillbook.sources import csv_files, files
 from tillbook.sources.parquet_tables import store
-from tillbook.sources.topics import FolderTopic, KafkaTopic
+from tillbook.sources.topics import Topic
 
 
 class RejectedLinesError(ValueError):
@@ -47,6 +47,6 @@ def seed_stock(sales: DataFrame, stock_file: str, quantity: int | None = DEFAULT
     csv_files.write_stock(with_opening_stock(sales, quantity), stock_file)
 
 
-def publish_events(spark: SparkSession, sales_file: str, topic: KafkaTopic | FolderTopic) -> None:
+def publish_events(spark: SparkSession, sales_file: str, topic: Topic) -> None:
     """Publish every prepared line as one keyless JSON message, and return once all are delivered."""
     topic.publish(encode_events(csv_files.read_sales(spark, sales_file)))

@@ -6,12 +6,12 @@ from tillbook.operators.lines import Period, filter_period
 from tillbook.operators.reports import dashboard_charts, sales_cube
 from tillbook.operators.sketches import daily_order_sketches, order_counts
 from tillbook.sources.parquet_tables import store
-from tillbook.sources.serving import ServingTables
+from tillbook.sources.serving import ServingTables, open_existing
 
 
 def refresh_dashboard(serving: ServingTables, period: Period = Period()) -> DataFrame:
     """The data of every chart, from the serving tables as they stand."""
-    serving.create()
+    open_existing(serving)
     return dashboard_charts(serving.sales(), serving.stocks(), period)
 
 

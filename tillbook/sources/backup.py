@@ -21,6 +21,10 @@ class Backup:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.folder is None and self.format in ("parquet", "json"):
+            raise ValueError(f"A {self.format} backup needs a folder.")
+
     def writer(self, events: DataFrame) -> DataStreamWriter:
         writer = events.writeStream.format(self.format).options(**self.options)
         return writer if self.folder is None else writer.option("path", self.folder)

@@ -91,15 +91,17 @@ class MergeTable:
         return read_or_empty(self.spark, self.schema, *map(self._folder_of, partitions))
 
     def create(self, rows: DataFrame) -> None:
-        """Fill the table with its first rows, unless an earlier run has done so."""
+        """Fill the table with its first rows, unless an earlier run has done so.
+
+        They are not shuffled, so a large input should come roughly in partition order, as prepared sales do.
+        """
         if not files.exists(self.spark, f"{self.folder}/created"):
-            self.overwrite_partitions(rows)
+            store(self._placed(rows), f"{self.folder}/data", partitions=["part"])
             files.write_note(self.spark, f"{self.folder}/created", "")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall. Rebalancing splits a large one over many tasks."""
-        placed = rows.select(*self.schema.names, self.partition.alias("part")).hint("rebalance", "part")
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer = self._placed(rows).hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/data", mode="overwrite", partitionBy="part")
 
     def merge(self, changes: DataFrame, keys_can_move: bool = False) -> set[int]:
@@ -138,6 +140,9 @@ class MergeTable:
             staged.limit(0).write.parquet(self._folder_of(part), mode="overwrite")
         files.write_note(self.spark, f"{self.folder}/pending", "")
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self.partition.alias("part"))
+
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 

@@ -86,5 +86,8 @@ class ArchivedTopic:
         stream = spark.readStream.schema(MESSAGES).options(**self.options).parquet(self.folder)
         return _landed_since(stream, since_millis)
 
+    def publish(self, messages: DataFrame) -> None:
+        raise ValueError("An archive is read-only. Publish to Kafka or to a folder of JSON lines.")
+
 
 Topic = KafkaTopic | FolderTopic | ArchivedTopic
