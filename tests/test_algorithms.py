@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, sale, table
+from tillbook.operators.baskets import frequent_product_sets
 from tillbook.operators.components import connected_components
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.correlations import pearson_correlations, spearman_correlations
@@ -72,9 +73,16 @@ def test_pair_counts_are_exact_whatever_is_set_aside(spark, min_orders, tile_siz
     assert_rows(pairs, expected)
 
 
+def test_every_subset_of_a_large_frequent_set_is_found(spark):
+    names = list("abcdefghijk")
+    sales = [sale(order, name) for order in range(10) for name in names] + [sale(0, "a"), sale(10, "a", -1)]
+    subsets = [subset for size in range(1, 12) for subset in itertools.combinations(names, size)]
+    assert_rows(frequent_product_sets(table(spark, SALES, sales)), [(list(s), len(s), 10) for s in subsets])
+
+
 def test_components_follow_long_chains(spark):
     shuffled = random.Random(2).sample(range(100, 160), 60)
-    groups = [list(range(60)), shuffled, [200, 201, 202, 200], [300, 300]]
+    groups = [list(range(1000, 6000)), shuffled, [200, 201, 202, 200], [300, 300]]
     links = [link for group in groups for link in itertools.pairwise(group)]
     expected = [(node, min(group)) for group in groups for node in set(group) - {min(group)}]
     assert_rows(connected_components(spark.createDataFrame(links + links[:5], "a bigint, b bigint")), expected)

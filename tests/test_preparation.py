@@ -7,11 +7,14 @@ import pytest
 from tests.small_shop import HEADER, write_small_shop
 from tests.support import assert_rows, at, rows_of, sale, table
 from tillbook.operators.audits import audit_stages, surplus_copies
+from tillbook.operators.extracts import union_extracts
 from tillbook.plans import maintenance
 from tillbook.plans.preparation import RejectedLinesError, prepare_sales, seed_stock
-from tillbook.schemas import RAW_ORDERS, SALES, STOCK_LIST, STOCK_REVISIONS
+from tillbook.schemas import ORDER_CELLS, RAW_ORDERS, SALES, STOCK_LIST, STOCK_REVISIONS
+from tillbook.session import temporary_settings
 from tillbook.sources import csv_files
 from tillbook.sources.parquet_tables import MergeTable
+from tillbook.sources.tables import read_table
 
 
 def _written_lines(folder: Path, header: str) -> list[str]:
@@ -67,6 +70,24 @@ def test_reordered_columns_are_refused_or_aligned_but_never_swapped(spark, tmp_p
     assert_rows(aligned, [("1", "Hat", "2", "30", "01/05/19 08:46", None, "odd.csv")])
 
 
+def test_mixed_layouts_are_aligned_even_when_files_are_split(spark, awkward_dir, tmp_path):
+    texts = read_table(spark, awkward_dir, "extract_files")
+    for name, text in rows_of(texts):
+        (tmp_path / name).write_bytes(text.encode())
+    expected = rows_of(union_extracts(texts).select(*ORDER_CELLS, "file_name"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert_rows(csv_files.read_extracts(spark, str(tmp_path), mixed_layouts=True), expected)
+
+
+def test_sales_from_another_tool_are_read_at_cents_or_refused(spark, tmp_path):
+    header = "Sale_ID,Product,Quantity_Sold,Each_Price,Sale_Date,Sales"
+    (tmp_path / "good.csv").write_text(f"{header}\n1,Cable,3,11.95,2019-01-05 08:46:00,35.849999999999994\n")
+    (tmp_path / "bad.csv").write_text(f"{header}\n1,Cable,three,11.95,2019-01-05 08:46:00,35.85\n")
+    assert_rows(csv_files.read_sales(spark, f"{tmp_path}/good.csv"), [sale(1, "Cable", 3, "11.95", "2019-01-05 08:46")])
+    with pytest.raises(Exception, match="bad.csv"):
+        csv_files.read_sales(spark, f"{tmp_path}/bad.csv").collect()
+
+
 def test_an_output_may_not_enclose_the_extracts(spark, tmp_path):
     extracts, _ = write_small_shop(tmp_path)
     with pytest.raises(ValueError, match="must not be, or lie inside"):
@@ -144,8 +165,8 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, tmp_path):
     newer = [("Hat", 30, 2, at("2024-02-01")), ("Kite", 7, 4, at("2024-01-01"))]
     older = [("Hat", 20, 3, at("2024-01-01")), ("Hat", 25, 1, at("2024-02-01")), ("Cap", None, 5, at("2024-03-01"))]
     opening = table(spark, STOCK_LIST, [("Hat", 10), ("Cap", 10)])
-    for revisions in (newer, older):
+    for revisions in (newer, older, older, newer):
         stock_list = maintenance.open_stock_list(opening, str(tmp_path / "stock"))
         maintenance.apply_stock_revisions(table(spark, STOCK_REVISIONS, revisions), stock_list, str(tmp_path / "bad"))
         assert_rows(stock_list.read(), [*newer, ("Cap", 10, None, None)])
-    assert_rows(spark.read.parquet(str(tmp_path / "bad")), [older[2]])
+    assert_rows(spark.read.parquet(str(tmp_path / "bad")).drop("load_id"), [older[2]])

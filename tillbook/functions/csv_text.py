@@ -21,3 +21,7 @@ def split_cells(line: Column) -> Column:
 def unquote(cell: Column) -> Column:
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
+def header_names(line: Column) -> Column:
+    return F.transform(split_cells(line), unquote)

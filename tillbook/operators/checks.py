@@ -1,4 +1,4 @@
-"""Cross-checks between the stores that the live job keeps."""
+"""Cross-checks between stores that should agree."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +25,10 @@ def monthly_stocked_sales(lines: DataFrame, stocks: DataFrame) -> DataFrame:
         .groupBy("year", "month")
         .agg(*summed_totals(), stocked_units.alias("stocked_quantity_sold"))
     )
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A row count and a checksum that do not depend on the order of the rows."""
+    digest = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
+    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(20,0)"))).first()
+    return f"{count}_rows_{int(total or 0) % 2**64:016x}"

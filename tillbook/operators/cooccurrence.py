@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import broadcast_if_small, union_all
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_as_table
 
 # Baskets with more products than this are bulk baskets, and are cut into tiles of about this size.
 TILE_SIZE = 64
@@ -22,10 +22,10 @@ _MOST_SET_ASIDE = 16
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets reduced to the products that are in at least ``min_orders`` of them.
+    """Baskets in which item numbers, rising with a product's number of lines, stand in for the names.
 
-    ``catalog`` holds ``item``, ``product`` and ``n_orders``, where item numbers stand in for the names and rise
-    from the rarest product to the commonest. ``contents`` holds ``sale_id`` and ``item``.
+    ``contents`` holds ``sale_id`` and ``item``. ``catalog`` holds ``item``, ``product`` and ``n_orders`` for the
+    products that are in at least ``min_orders`` baskets.
     """
 
     catalog: DataFrame
@@ -158,7 +158,7 @@ def frequent_sets(baskets: Baskets) -> DataFrame:
         overlap = len(levels) - 1
         heads = levels[-1].select("items", F.slice("items", 2, overlap).alias("overlap"))
         tails = levels[-1].select(F.slice("items", 1, overlap).alias("overlap"), F.array_max("items").alias("item"))
-        holders = materialize(extend(holders, heads.join(tails, "overlap").drop("overlap")))
+        holders = materialize_as_table(extend(holders, heads.join(tails, "overlap").drop("overlap")))
         counts = holders.groupBy("items").agg(F.count("*").alias("n_orders"))
-        levels.append(materialize(counts.filter(F.col("n_orders") >= baskets.min_orders)))
+        levels.append(materialize_as_table(counts.filter(F.col("n_orders") >= baskets.min_orders)))
     return union_all(levels)

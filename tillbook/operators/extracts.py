@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.cells import integer_value, is_number, iso_time_value
-from tillbook.functions.csv_text import split_cells, split_lines, unquote
+from tillbook.functions.csv_text import header_names, split_cells, split_lines, unquote
 from tillbook.operators.cleaning import empty_to_null
 from tillbook.operators.frames import compute_once, shuffle_partitions
 from tillbook.schemas import EXTRACT_HEADERS, OPTIONAL_EXTRACT_HEADERS
@@ -25,7 +25,7 @@ def _header_and_body(files: DataFrame, distinct_lines: bool = False) -> DataFram
     def split(chosen: DataFrame) -> DataFrame:
         return compute_once(chosen, {"lines": split_lines(F.col("csv_text"))}).select(
             "file_name",
-            F.transform(split_cells(F.get("lines", 0)), unquote).alias("header"),
+            header_names(F.get("lines", 0)).alias("header"),
             (F.array_distinct(body) if distinct_lines else body).alias("body"),
         )
 

@@ -1,18 +1,25 @@
 """Upkeep of stored data: merging corrections into it, and compacting the backup."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import revenue
-from tillbook.operators.cleaning import clean_sales
+from tillbook.operators.checks import fingerprint
+from tillbook.operators.cleaning import clean_sales, rejected_lines
 from tillbook.operators.frames import union_all
 from tillbook.operators.lines import with_calendar
 from tillbook.operators.stock import checked_stock_list, current_stock, is_complete_revision
-from tillbook.plans.preparation import quarantine_rejected_lines
 from tillbook.schemas import SALE_COLUMNS, STOCK_REVISIONS
+from tillbook.session import materialize
 from tillbook.sources import files
 from tillbook.sources.backup import Backup
-from tillbook.sources.parquet_tables import MergeTable, by_month, by_product_bucket, store
+from tillbook.sources.parquet_tables import AppendTable, MergeTable, by_month, by_product_bucket, store
+
+
+def _add_to_quarantine(rows: DataFrame, quarantine: str) -> None:
+    """Name the load after its contents, so that a rerun adds nothing and earlier runs' rows stay."""
+    rows = materialize(rows)
+    AppendTable(rows.sparkSession, quarantine, rows.schema).append(rows, fingerprint(rows))
 
 
 def open_history(history: DataFrame, folder: str) -> MergeTable:
@@ -29,7 +36,7 @@ def merge_new_extracts(raw: DataFrame, history: MergeTable, quarantine: str) ->
     A correction may change a line's date, so matches are looked for in every month. Only the months that gain
     or lose a line are rewritten.
     """
-    quarantine_rejected_lines(raw, quarantine)
+    _add_to_quarantine(rejected_lines(raw), quarantine)
     history.merge(clean_sales(raw).withColumn("origin", F.lit("extract")), keys_can_move=True)
 
 
@@ -43,19 +50,13 @@ def open_stock_list(opening: DataFrame, folder: str) -> MergeTable:
 
 def apply_stock_revisions(revisions: DataFrame, stock_list: MergeTable, quarantine: str) -> None:
     """Bring the stored list up to date. An older revision never replaces a newer one, in whatever run it comes."""
-    store(revisions.filter(~is_complete_revision()), quarantine)
+    _add_to_quarantine(revisions.filter(~is_complete_revision()), quarantine)
     complete = revisions.filter(is_complete_revision())
     stock_list.recover()
     stored = stock_list.read().join(complete.select("product").distinct(), "product", "left_semi")
     stock_list.merge(current_stock(union_all([stored, complete])))
 
 
-def _fingerprint(events: DataFrame) -> Row:
-    """A count and a checksum that do not depend on the order of the events."""
-    digest = F.xxhash64(*SALE_COLUMNS, *[F.isnull(column) for column in SALE_COLUMNS])
-    return events.agg(F.count("*").alias("events"), F.sum(digest.cast("decimal(20,0)")).alias("checksum")).first()
-
-
 def compact_backup(spark: SparkSession, backup: Backup, target: str) -> DataFrame:
     """Copy the backup to few large files in one folder per month, verify the copy, and describe its folders.
 
@@ -65,7 +66,7 @@ def compact_backup(spark: SparkSession, backup: Backup, target: str) -> DataFram
     events = backup.read(spark)
     months = with_calendar(events).select(*SALE_COLUMNS, "year", "month")
     compacted = store(months.hint("rebalance", "year", "month"), target, partitions=["year", "month"])
-    before, after = _fingerprint(events), _fingerprint(compacted)
+    before, after = fingerprint(events), fingerprint(compacted.select(*SALE_COLUMNS))
     if before != after:
         raise RuntimeError(f"The copy in {target} differs from the backup: {after} instead of {before}.")
     return compacted.groupBy("year", "month").agg(

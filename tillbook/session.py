@@ -78,3 +78,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a loop that joins its own results many-to-many.
+
+    A checkpoint keeps its plan's size estimate, and each such join multiplies the estimates, until the planner
+    spends its time on huge numbers. A written table starts again from its real size.
+    """
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,22 +8,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from tillbook.operators.extracts import union_extracts
-from tillbook.schemas import (
-    EXTRACT_HEADERS,
-    ORDER_CELLS,
-    RAW_ORDERS,
-    SALE_HEADERS,
-    SALES,
-    STOCK_HEADERS,
-    STOCK_LIST,
-)
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tillbook.functions.csv_text import header_names
+from tillbook.operators.frames import broadcast_if_small
+from tillbook.schemas import EXTRACT_HEADERS, ORDER_CELLS, RAW_ORDERS, SALE_HEADERS, SALES, STOCK_HEADERS, STOCK_LIST
 from tillbook.sources import files
 
 ROWS_PER_PART = 2_000_000
 
+_FILE = "_metadata.file_path"
+
 
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     # Parts that Spark wrote are small enough to read whole, which lets cells hold line breaks. Any other file
@@ -57,32 +52,48 @@ def _write(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     )
 
 
-def _as_extract_files(texts: DataFrame) -> DataFrame:
-    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("csv_text"))
-
-
-def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``csv_text`` for each file in the folder."""
-    return _as_extract_files(spark.read.text(folder, wholetext=True))
+def _read_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ``file``, where its header puts each order cell, counting from 1, or 0 if it lacks that cell."""
+    opening_lines = spark.read.text(folder).filter((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    return (
+        opening_lines.select(F.col(_FILE).alias("file"), "value", F.monotonically_increasing_id().alias("number"))
+        .groupBy("file")
+        .agg(header_names(F.min_by("value", "number")).alias("header"))
+        .select("file", *[F.array_position("header", name).alias(cell) for cell, name in EXTRACT_HEADERS.items()])
+    )
 
 
-def watch_extract_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_extract_files`, as a stream of the files that land in the folder."""
-    return _as_extract_files(spark.readStream.text(folder, wholetext=True))
+def _read_aligned(spark: SparkSession, folder: str) -> DataFrame:
+    """Read cells by position, then pick them out by the layout of their file."""
+    layouts = broadcast_if_small(_read_layouts(spark, folder))
+    width = layouts.agg(F.max(F.greatest(*ORDER_CELLS))).first()[0] or 1
+    by_position = StructType([StructField(f"cell_{index}", StringType()) for index in range(width)])
+    lines = _reader(spark, folder).csv(folder, by_position, enforceSchema=True)
+    cells = F.array(*by_position.names)
+    return (
+        lines.select("*", F.col(_FILE).alias("file"), F.col("_metadata.file_name").alias("source_file"))
+        .join(layouts, "file")
+        .select(*[F.get(cells, F.col(cell).cast("int") - 1).alias(cell) for cell in ORDER_CELLS], "source_file")
+    )
 
 
 def read_extracts(spark: SparkSession, folder: str, mixed_layouts: bool = False) -> DataFrame:
     """The lines of all extracts in the folder as six text cells and ``source_file``.
 
     By default a file whose header differs from the standard one is refused. With ``mixed_layouts`` each file's
-    columns are aligned by name instead, for which every file must fit in one task.
+    columns are aligned by name instead, at the cost of a pass that finds the headers.
     """
     if mixed_layouts:
-        lines = union_extracts(read_extract_files(spark, folder))
-        return lines.select(*ORDER_CELLS, F.col("file_name").alias("source_file"))
+        return _read_aligned(spark, folder)
     return _read(spark, folder, EXTRACT_HEADERS, RAW_ORDERS, "PERMISSIVE")
 
 
+def watch_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with one row of ``file_name`` and ``csv_text`` for each file that lands in the folder."""
+    texts = spark.readStream.text(folder, wholetext=True)
+    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("csv_text"))
+
+
 def write_extracts(raw: DataFrame, folder: str) -> None:
     _write(raw, folder, EXTRACT_HEADERS)
 
