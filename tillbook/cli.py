@@ -13,13 +13,14 @@ from tillbook.operators import reports
 from tillbook.operators.lines import Period, filter_period
 from tillbook.operators.stock import DEFAULT_OPENING_STOCK, low_stock
 from tillbook.plans import backfill, chain, maintenance, preparation
-from tillbook.plans.summaries import refresh_dashboard
+from tillbook.plans.summaries import plan_refills, refresh_dashboard, refresh_sales_cube
 from tillbook.schemas import STOCK_REVISIONS
 from tillbook.session import build_session
 from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
 from tillbook.sources.database import DatabaseTables
 from tillbook.sources.serving import CatalogTables, ServingTables, open_existing
+from tillbook.sources.tables import CSV_FORMATS, import_csv
 from tillbook.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, Topic
 from tillbook.streaming import extracts, ingest, monitors, stock, summaries
 from tillbook.streaming.runner import DEFAULT_INTERVAL, STARTS, Streams
@@ -121,10 +122,9 @@ _OPTIONS = {
     "period": {"--years": _NUMBERS, "--months": _NUMBERS, "--days": _NUMBERS},
     "report": {"report": {"choices": REPORTS}},
     "watch": {"watch": {"choices": WATCHES}},
-    "query": {
-        "query": {"choices": named_queries(), "metavar": "QUERY", "help": "see the list command"},
-        "--data": {"required": True, "help": "folder of the shop's Parquet tables"},
-    },
+    "query": {"query": {"choices": named_queries(), "metavar": "QUERY", "help": "see the list command"}},
+    "import": {"name": {"choices": CSV_FORMATS}, "csv": {"help": "the CSV file or folder"}},
+    "data": {"--data": {"required": True, "help": "folder of the shop's Parquet tables"}},
     "output": {
         "--output": {"help": "new folder for the whole result (Parquet)"},
         "--rows": {"type": int, "default": 50, "help": "rows to show if there is no output; default: %(default)s"},
@@ -248,6 +248,18 @@ def _low_stock(spark, args):
     return low_stock(open_existing(_serving(spark, args)).stocks())
 
 
+@_command("refill-plan", "serving", "output")
+def _refill_plan(spark, args):
+    """Show each month's best sellers and whether they need refilling."""
+    return plan_refills(_serving(spark, args))
+
+
+@_command("refresh-cube", "serving", "table")
+def _refresh_cube(spark, args):
+    """Store revenue, units and orders for every period and product."""
+    refresh_sales_cube(open_existing(_serving(spark, args)).sales(), args.table)
+
+
 @_command("rebuild", "backup", "stock", "serving", "quarantine")
 def _rebuild(spark, args):
     """Restore the serving tables from the event backup."""
@@ -319,7 +331,13 @@ def _watch_extracts(spark, args):
         extracts.prepare_landing_files(streams, landing, args.table, args.quarantine)
 
 
-@_command("query", "query", "output")
+@_command("import-table", "import", "data")
+def _import_table(spark, args):
+    """Turn extracts, prepared sales or a stock file into a table for the ready-made queries."""
+    import_csv(spark, args.data, args.name, args.csv)
+
+
+@_command("query", "query", "data", "output")
 def _query(spark, args):
     """Run a ready-made query on a folder of Parquet tables."""
     return named_queries()[args.query](spark, args.data)

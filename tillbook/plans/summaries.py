@@ -1,10 +1,12 @@
-"""Stored summaries from which the dashboard answers without reading the sales lines again."""
+"""What the dashboard shows, and the stored summaries that spare it from reading the sales lines again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.lines import Period, filter_period
 from tillbook.operators.reports import dashboard_charts, sales_cube
 from tillbook.operators.sketches import daily_order_sketches, order_counts
+from tillbook.operators.stock_timeline import refill_plan
 from tillbook.sources.parquet_tables import store
 from tillbook.sources.serving import ServingTables, open_existing
 
@@ -15,6 +17,13 @@ def refresh_dashboard(serving: ServingTables, period: Period = Period()) -> Data
     return dashboard_charts(serving.sales(), serving.stocks(), period)
 
 
+def plan_refills(serving: ServingTables) -> DataFrame:
+    """Each month's best sellers and whether they need refilling, from the serving tables as they stand."""
+    open_existing(serving)
+    sales = serving.sales().withColumn("sale_date", F.col("date").cast("timestamp_ntz"))
+    return refill_plan(sales, serving.stocks().select("product", "stock_quantity"))
+
+
 def refresh_sales_cube(lines: DataFrame, folder: str) -> DataFrame:
     """Replace the stored cube. It is partitioned by grain, so a yearly chart never opens the daily rows."""
     return store(sales_cube(lines), folder, partitions=["grain"])

@@ -1,5 +1,7 @@
 """The shop's input tables, each stored as ``<data_dir>/<name>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
@@ -7,6 +9,7 @@ from tillbook.operators.frames import spread
 from tillbook.operators.lines import with_calendar
 from tillbook.session import scratch_folder
 from tillbook.sources import csv_files
+from tillbook.sources.parquet_tables import store
 
 TABLES = {
     "raw_orders": schemas.RAW_ORDERS,
@@ -17,10 +20,11 @@ TABLES = {
     "stock_revisions": schemas.STOCK_REVISIONS,
 }
 
-_CSV_WRITERS = {
-    "raw_orders": csv_files.write_extracts,
-    "sale_history": csv_files.write_sales,
-    "opening_stock": csv_files.write_stock,
+# The tables that also exist as CSV files, each with its reader and writer.
+CSV_FORMATS = {
+    "raw_orders": (partial(csv_files.read_extracts, mixed_layouts=True), csv_files.write_extracts),
+    "sale_history": (csv_files.read_sales, csv_files.write_sales),
+    "opening_stock": (csv_files.read_stock, csv_files.write_stock),
 }
 
 
@@ -33,8 +37,15 @@ def read_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_calendar(read_table(spark, data_dir, "sale_history"))
 
 
+def import_csv(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
+    """Replace a table with the contents of the matching CSV file or folder."""
+    read, _ = CSV_FORMATS[name]
+    store(read(spark, path), f"{data_dir}/{name}.parquet")
+
+
 def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     """Copy a table, rows unchanged, to a scratch folder in its CSV format, and return that folder."""
+    _, write = CSV_FORMATS[name]
     folder = f"{scratch_folder(spark)}/{name}"
-    _CSV_WRITERS[name](spread(read_table(spark, data_dir, name)), folder)
+    write(spread(read_table(spark, data_dir, name)), folder)
     return folder

@@ -103,7 +103,8 @@ class Streams:
 
     def stop(self) -> None:
         for query in self._queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
     def subscribe(self, topic: Topic, start: str = "earliest") -> DataFrame:
         """The topic's messages, from the ``earliest`` or from the ``latest`` when the job first ran.
