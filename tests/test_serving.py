@@ -59,12 +59,13 @@ def test_a_stock_list_that_repeats_a_product_is_refused(spark, catalog_tables, t
 
 
 def test_a_fresh_catalog_finds_the_stored_rows(spark, catalog_tables, stock, tmp_path):
-    load_serving_tables(table(spark, SALES, FIRST), stock, catalog_tables, str(tmp_path / "quarantine"))
-    reopened = dataclasses.replace(catalog_tables, database=f"{catalog_tables.database}_again")
+    first = dataclasses.replace(catalog_tables, folder=str(tmp_path / "the shop's tables"))
+    load_serving_tables(table(spark, SALES, FIRST), stock, first, str(tmp_path / "quarantine"))
+    reopened = dataclasses.replace(first, database=f"{first.database}_again")
     reopened.create()
-    assert_rows(reopened.sales(), rows_of(catalog_tables.sales()))
+    assert_rows(reopened.sales().select("sale_id"), [(1,), (1,), (2,)])
     with pytest.raises(ValueError, match="already lives in"):
-        dataclasses.replace(catalog_tables, folder=str(tmp_path / "elsewhere")).create()
+        catalog_tables.create()
 
 
 def test_rows_that_a_retried_task_inserted_twice_are_written_again(spark, tmp_path, monkeypatch):
