@@ -13,6 +13,7 @@ from tests.support import assert_rows, at, payload, rows_of, run_sql, sale, tabl
 from tillbook.models.anomalies import unusual_orders
 from tillbook.models.segments import seasonal_segments
 from tillbook.models.stocking import optimal_stock_levels
+from tillbook.models.trading_calendar import daily_revenue_forecast
 from tillbook.operators.events import decode_events
 from tillbook.operators.lines import with_calendar
 from tillbook.queries import models
@@ -68,6 +69,12 @@ def test_revenue_forecast_beats_the_recent_average(spark, sample_dir, tmp_path):
     assert_rows(blind.drop("actual_sales"), rows_of(forecast.drop_columns("actual_sales")))
 
 
+def test_an_opening_rush_is_not_extrapolated_as_a_trend(spark):
+    opening = [sale(day, "Hat", 1 + day**2, time=at("2001-01-01") + dt.timedelta(day)) for day in range(60)]
+    forecast = daily_revenue_forecast(with_calendar(table(spark, SALES, opening)), models.LAST_QUARTER, 7).toPandas()
+    assert forecast.forecast_sales.between(0, 60**2).all()
+
+
 def test_risk_ranks_products_that_ran_low_above_the_rest(spark, sample_dir, tmp_path):
     risks = models.low_stock_risk(spark, sample_dir).toArrow()
     facts = """

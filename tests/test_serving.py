@@ -14,6 +14,7 @@ from tillbook.queries.serving import compact_backup
 from tillbook.schemas import SALES, SALES_TABLE, STOCK_LIST, STOCKS_TABLE
 from tillbook.sources.backup import Backup
 from tillbook.sources.database import DatabaseTables, embedded_database
+from tillbook.sources.parquet_tables import AppendTable
 
 TOO_LONG = "x" * 41
 FIRST = [sale(1, "Hat", 2), sale(1, "Hat", 2), sale(2, None, 1, None, None), sale(3, TOO_LONG)]
@@ -38,6 +39,14 @@ def test_loads_add_up_but_never_twice(spark, serving, stock, tmp_path):
     assert_rows(serving.stocks(), [("Hat", 10, 4)])
 
 
+def test_an_empty_load_is_written_only_to_clear_an_earlier_one(spark, tmp_path):
+    quarantine = AppendTable(spark, str(tmp_path), SALES)
+    for load_id, rows in [("first", FIRST), ("second", []), ("first", [])]:
+        quarantine.append_if_any(table(spark, SALES, rows), load_id)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["load_id=first"]
+    assert quarantine.read().isEmpty()
+
+
 def test_new_tables_are_empty_typed_and_nullable(serving):
     serving.create()
     for rows, schema in [(serving.sales(), SALES_TABLE), (serving.stocks(), STOCKS_TABLE)]:

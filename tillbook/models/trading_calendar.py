@@ -21,9 +21,12 @@ _NEARBY_WEEKS = 3
 # Keeps effects for which there is little or no history near zero.
 _RIDGE = 1e-3
 
+# It takes this much history to tell a trend from the seasons, and a trend is followed no further beyond it.
+_YEAR = dt.timedelta(days=366)
 
-def _features(date: Column, cutoff: dt.date) -> list[Column]:
-    years = F.datediff(date, F.lit(cutoff)) / 365.25
+
+def _features(date: Column, trend_until: dt.date | None) -> list[Column]:
+    years = F.least(F.datediff(date, F.lit(trend_until)) / _YEAR.days, F.lit(0.0)) if trend_until else F.lit(0.0)
     weekdays = [F.weekday(date) == weekday for weekday in range(7)]
     months = [F.month(date) == month for month in range(1, 13)]
     return [years, *[flag.cast("double") for flag in weekdays + months]]
@@ -33,12 +36,12 @@ def _features(date: Column, cutoff: dt.date) -> list[Column]:
 class TradingCalendar:
     """A fitted model of a daily total."""
 
-    cutoff: dt.date
     level: float
     effects: Sequence[float] = ()
+    trend_until: dt.date | None = None
 
     def expected(self, date: Column) -> Column:
-        terms = [feature * effect for feature, effect in zip(_features(date, self.cutoff), self.effects)]
+        terms = [feature * effect for feature, effect in zip(_features(date, self.trend_until), self.effects)]
         return self.level * F.exp(sum(terms, F.lit(0.0)))
 
 
@@ -58,14 +61,15 @@ def fit_trading_calendar(days: DataFrame, cutoff: dt.date) -> TradingCalendar:
         .filter(F.col("date") < cutoff)
         .withColumn("total", F.least(total, usual * _SPIKE_FACTOR))
     )
-    mean, n_days = history.agg(F.zeroifnull(F.avg("total")), F.count("*")).first()
+    mean, n_days, last_day = history.agg(F.zeroifnull(F.avg("total")), F.count("*"), F.max("date")).first()
     if mean == 0 or n_days < TRAILING_DAYS:
-        return TradingCalendar(cutoff, mean)
+        return TradingCalendar(mean)
 
-    features = array_to_vector(F.array(*_features(F.col("date"), cutoff)))
+    trend_until = last_day + _YEAR if n_days > _YEAR.days else None
+    features = array_to_vector(F.array(*_features(F.col("date"), trend_until)))
     examples = history.select(features.alias("features"), (total / mean).alias("label"))
     model = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE, tol=1e-4).fit(examples)
-    return TradingCalendar(cutoff, mean * math.exp(model.intercept), model.coefficients.toArray().tolist())
+    return TradingCalendar(mean * math.exp(model.intercept), model.coefficients.toArray().tolist(), trend_until)
 
 
 def dates_from(spark: SparkSession, first: dt.date, n_days: int) -> DataFrame:

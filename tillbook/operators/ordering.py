@@ -49,6 +49,24 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return blocks.join(F.broadcast(shifts), "_block").select(*rows.columns, position)
 
 
+def _carried_sums(blocks: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans blocks, the sums of the pieces before it and of all the others.
+
+    Only a block's first and last group can continue in another block, so there are at most two rows per block.
+    """
+    group = Window.partitionBy(*by)
+    carried = []
+    for column in columns:
+        carried.append((F.sum(column).over(group.orderBy("_block")) - F.col(column)).alias(f"_before_{column}"))
+        carried.append((F.sum(column).over(group) - F.col(column)).alias(f"_elsewhere_{column}"))
+    return (
+        blocks.groupBy("_block", *by)
+        .agg(*[F.sum(column).alias(column) for column in columns])
+        .select("_block", *by, *carried, F.count("*").over(group).alias("_pieces"))
+        .filter(F.col("_pieces") > 1)
+    )
+
+
 def with_running_totals(
     rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -57,28 +75,18 @@ def with_running_totals(
     ``order`` must tell the rows of a group apart, and the summed columns must hold no nulls.
     """
     blocks = materialize(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
+    # Each block gets a task of its own. The window's hashing would pile several onto some tasks.
+    placed = blocks.repartitionById(shuffle_partitions(rows), "_block")
 
-    group = Window.partitionBy(*by)
-    carried, totals = [], []
     piece = Window.partitionBy("_block", *by).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = []
     for column in columns:
-        total, before, elsewhere = F.sum(column), f"_before_{column}", f"_elsewhere_{column}"
-        carried.append((total.over(group.orderBy("_block")) - F.col(column)).alias(before))
-        carried.append((total.over(group) - F.col(column)).alias(elsewhere))
-        totals.append((total.over(so_far) + F.zeroifnull(before)).alias(f"running_{column}"))
-        totals.append((total.over(whole) + F.zeroifnull(elsewhere)).alias(f"overall_{column}"))
-
-    # Only a block's first and last group can continue in another block: at most two rows per block.
-    split_groups = (
-        blocks.groupBy("_block", *by)
-        .agg(*[F.sum(column).alias(column) for column in columns])
-        .select("_block", *by, *carried, F.count("*").over(group).alias("_pieces"))
-        .filter(F.col("_pieces") > 1)
-    )
-    joined = join_on_equal(blocks, F.broadcast(split_groups), ["_block", *by], "left")
-    return joined.select(*rows.columns, *totals)
+        totals.append((F.sum(column).over(so_far) + F.zeroifnull(f"_before_{column}")).alias(f"running_{column}"))
+        totals.append((F.sum(column).over(whole) + F.zeroifnull(f"_elsewhere_{column}")).alias(f"overall_{column}"))
+    carried = F.broadcast(_carried_sums(blocks, columns, by))
+    return join_on_equal(placed, carried, ["_block", *by], "left").select(*rows.columns, *totals)
 
 
 def exact_quantiles(

@@ -64,12 +64,21 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        rows.select(*self.schema.names).write.parquet(f"{self.folder}/load_id={load_id}", mode="overwrite")
+        rows.select(*self.schema.names).write.parquet(self._folder_of(load_id), mode="overwrite")
+
+    def append_if_any(self, rows: DataFrame, load_id: str) -> None:
+        """Like :meth:`append`, for rare rows: a stream does not leave an empty load behind for every batch."""
+        rows = materialize(rows)
+        if not rows.isEmpty() or files.exists(self.spark, self._folder_of(load_id)):
+            self.append(rows, load_id)
 
     def read(self, load_id: str | None = None) -> DataFrame:
-        folder = self.folder if load_id is None else f"{self.folder}/load_id={load_id}"
+        folder = self.folder if load_id is None else self._folder_of(load_id)
         return read_or_empty(self.spark, self.schema, folder)
 
+    def _folder_of(self, load_id: str) -> str:
+        return f"{self.folder}/load_id={load_id}"
+
 
 @dataclass(frozen=True)
 class MergeTable:

@@ -28,7 +28,7 @@ def prepare_landing_files(streams: Streams, files: DataFrame, folder: str, quara
     def append(batch: Batch) -> None:
         with cached(type_cells(batch.rows)) as typed:
             prepared.append(usable_sales(typed), batch.load_id)
-            rejected.append(typed.filter(F.isnotnull("reason")), batch.load_id)
+            rejected.append_if_any(typed.filter(F.isnotnull("reason")), batch.load_id)
 
     streams.each_batch("prepare_extracts", unseen.select(*ORDER_CELLS, "source_file"), append)
     return prepared

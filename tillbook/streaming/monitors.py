@@ -49,7 +49,7 @@ def raise_low_stock_alerts(
                 .filter((F.col("n_alerts") == 0) & is_low(F.col("sold_before") + F.col("sold_at_most"), threshold))
                 .select("product", "stock_quantity", "sold_before")
             )
-            alerts.append(first_low_events(events, watched, threshold), batch.load_id)
+            alerts.append_if_any(first_low_events(events, watched, threshold), batch.load_id)
 
             sold = events.select("product", F.col("quantity_sold").alias("sold"))
             alerted = alerts.read(batch.load_id).select("product", F.lit(True).alias("alerted"))
@@ -89,7 +89,7 @@ def record_outages(streams: Streams, messages: DataFrame, folder: str, over_seco
     def record(batch: Batch) -> None:
         with cached(batch.rows) as arrived:
             seen = latest.before(batch).unionByName(arrived)
-            outages.append(silences(seen, over_seconds), batch.load_id)
+            outages.append_if_any(silences(seen, over_seconds), batch.load_id)
             latest.save(batch, seen.agg(F.max("broker_time").alias("broker_time")))
 
     streams.each_batch("feed_outages", times, record)
