@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import first_day_of, month_index, month_index_of, year_and_month
@@ -21,11 +21,11 @@ from tillbook.session import materialize
 # How sharply the season's smoothing favours the same month of the year; neighbours get a weight of 0.59.
 _SEASON_FOCUS = 4.0
 # A product's season is pulled towards the shop's as if by this many units.
-_PRIOR_UNITS = 3.0
+PRIOR_UNITS = 3.0
 # The weight of a month in the current level, relative to the month after it.
 _RECENCY = 0.8
 # A month counts for at most this many times the product's median month.
-_SPIKE_FACTOR = 5.0
+SPIKE_FACTOR = 5.0
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,19 @@ def _extrapolate(past: dict[int, float], future: dict[int, float]):
     # Nested, so that it travels to the workers by value.
     @F.pandas_udf("array<double>")
     def extrapolate(sold_in: pd.Series, sold: pd.Series) -> pd.Series:
+        # One row per product and one column per month. A product counts as on sale from its first line on.
         cells = np.repeat(np.arange(len(sold)), sold.map(len)), np.searchsorted(months, np.hstack(sold_in))
         units = np.full((len(sold), len(months)), np.nan)
         units[cells] = np.hstack(sold).clip(0)
         exposure = np.maximum.accumulate(~np.isnan(units), axis=1) * trade
         units = np.nan_to_num(units)
+
         usual_share = np.ma.median(np.ma.masked_equal(units / trade, 0), axis=1, keepdims=True).filled(0)
-        units = np.minimum(units, _SPIKE_FACTOR * usual_share * trade)
+        units = np.minimum(units, SPIKE_FACTOR * usual_share * trade)
 
+        # The season compares what sold around each month with what a constant share of trade would have sold.
         unseasonal = exposure * (units.sum(axis=1) / exposure.sum(axis=1))[:, None]
-        season = (units @ same_season + _PRIOR_UNITS) / (unseasonal @ same_season + _PRIOR_UNITS)
+        season = (units @ same_season + PRIOR_UNITS) / (unseasonal @ same_season + PRIOR_UNITS)
         level = (units @ recency) / ((exposure * season[:, : len(months)]) @ recency)
         return pd.Series(list(level[:, None] * season[:, len(months) :] * list(future.values())))
 
@@ -125,51 +128,3 @@ def demand_forecast(lines: DataFrame, cutoff: dt.date, n_months: int = 3) -> Dat
             F.col("expected").alias("forecast_units"),
         )
     )
-
-
-@dataclass(frozen=True)
-class DemandSpread:
-    """How far demand strays from its forecast: a log-logistic law with a relative variance of a / mean + b."""
-
-    chance: float
-    drift: float
-
-    def _location_and_scale(self, expected: Column) -> tuple[Column, Column]:
-        mean = F.greatest(expected, F.lit(0.1))
-        log_variance = F.log1p(self.chance / mean + self.drift)
-        return F.ln(mean) - log_variance / 2, F.sqrt(3 * log_variance) / np.pi
-
-    def chance_of_at_least(self, units: Column, expected: Column) -> Column:
-        location, scale = self._location_and_scale(expected)
-        return 1 / (1 + F.exp((F.ln(units - 0.5) - location) / scale))
-
-    def quantile(self, q: float, expected: Column) -> Column:
-        location, scale = self._location_and_scale(expected)
-        return F.exp(location + scale * float(np.log(q / (1 - q))))
-
-
-def learn_spread(history: DemandHistory, cutoff: dt.date, n_months: int, summed: bool) -> DemandSpread:
-    """Measure the forecast's error on the last ``n_months`` before the cutoff, month by month or ``summed``.
-
-    Slow sellers reveal the part that is chance. What remains for fast sellers is drift in their popularity.
-    """
-    forecast = expected_units(history, first_day_of(month_index_of(cutoff) - n_months), n_months)
-    outcomes = forecast.join(history.months, ["product", "month_index"], "left")
-    if summed:
-        outcomes = outcomes.groupBy("product").agg(F.sum("expected").alias("expected"), F.sum("units").alias("units"))
-
-    expected = F.col("expected")
-    units = F.least(F.greatest("units", F.lit(0)), _SPIKE_FACTOR * (expected + _PRIOR_UNITS))
-    dispersion, slow = F.pow(units - expected, 2) / expected, expected < 10
-    chance, fast_dispersion, fast_size = (
-        outcomes.filter(expected >= 1)
-        .agg(
-            F.avg(F.when(slow, dispersion)),
-            F.avg(F.when(~slow, dispersion / expected)),
-            F.avg(F.when(~slow, 1 / expected)),
-        )
-        .first()
-    )
-    chance = max(chance or 0.0, 1.0)
-    drift = max((fast_dispersion or 0.0) - chance * (fast_size or 0.0), 0.01)
-    return DemandSpread(round(chance, 4), round(drift, 4))

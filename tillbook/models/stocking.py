@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import LOW_STOCK_SHARE, is_low
 from tillbook.functions.periods import month_index_of, year_and_month
-from tillbook.models.product_demand import expected_units, learn_spread, require_month_start, summarize_demand
+from tillbook.models.product_demand import expected_units, require_month_start, summarize_demand
+from tillbook.models.uncertainty import learn_spread
 from tillbook.operators.frames import union_all
 from tillbook.operators.reports import by_product
 from tillbook.operators.stock import current_stock, is_complete_revision, units_by_product

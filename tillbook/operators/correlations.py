@@ -5,7 +5,7 @@ two such rows or one of the columns is constant on them.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,19 +79,20 @@ def spearman_correlations(rows: DataFrame) -> DataFrame:
     """
     columns = numeric_columns(rows)
     ranks = materialize(_centred_ranks(rows, columns))
-    sums = {
-        f"{name}_{a}_{b}": {a: (b, power_a), b: (a, power_b)}
-        for a, b in combinations(columns, 2)
-        for name, (power_a, power_b) in _RANK_POWERS.items()
-    }
+
+    def factor(column: str, a: str, b: str, powers: tuple[int, int]) -> Column:
+        """What ``column`` contributes to a sum of the pair. A missing value gives null, which drops the row."""
+        if column == a:
+            return F.pow(F.col("ranks")[b], powers[0])
+        return F.pow(F.col("ranks")[a], powers[1]) if column == b else F.lit(1)
+
     partial = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     for index, column in enumerate(columns):
-        terms = []
-        for name, factors in sums.items():
-            partner, power = factors.get(column, (None, None))
-            factor = F.lit(1) if partner is None else F.pow(F.col("ranks")[partner], power)
-            terms.append(F.sum(F.col(name if index else "_copies") * factor).alias(name))
-        partial = partial.join(ranks.select(column, "ranks"), column, "left").groupBy(columns[index + 1 :]).agg(*terms)
+        sums = []
+        for (a, b), (name, powers) in product(combinations(columns, 2), _RANK_POWERS.items()):
+            so_far = F.col("_copies" if index == 0 else f"{name}_{a}_{b}")
+            sums.append(F.sum(so_far * factor(column, a, b, powers)).alias(f"{name}_{a}_{b}"))
+        partial = partial.join(ranks.select(column, "ranks"), column, "left").groupBy(columns[index + 1 :]).agg(*sums)
 
     def measures(a: str, b: str) -> list[Column]:
         n, *moments = [F.col(f"{name}_{a}_{b}") for name in _RANK_POWERS]
