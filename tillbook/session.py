@@ -61,19 +61,31 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not runs_in_one_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
+        folder = f"{tempfile.gettempdir()}/tillbook-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _new_folder_name(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/tillbook_{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tillbook_{uuid.uuid4().hex}"
+    folder = _new_folder_name(spark)
     files.make_temporary_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it when the ``with`` block ends."""
+    with files.folder_for_a_while(spark, _new_folder_name(spark)) as folder:
+        yield folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

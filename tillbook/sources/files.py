@@ -1,6 +1,8 @@
 """Folders and small bookkeeping files on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,15 +32,30 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that must not exist yet, and have it removed when the application ends."""
+def _make_new_folder(spark: SparkSession, path: str):
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    return file_system, location
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that must not exist yet, and have it removed when the application ends."""
+    file_system, location = _make_new_folder(spark, path)
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def folder_for_a_while(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder that must not exist yet, and remove it when the ``with`` block ends."""
+    file_system, location = _make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     file_system, destination = _locate(spark, target)
