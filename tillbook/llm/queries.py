@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.jaccard_join import jaccard_join
+from tillbook.llm.katz import fit_katz, score_documents
 from tillbook.llm.license_templates import SHORT_STATEMENTS
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.line_dedup import dedup_lines
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.secret_scan import GENERIC_RULES, scan_secrets
+from tillbook.llm.top_k import quantize, top_k
 from tillbook.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from tillbook.llm.warc import normalise_archives, read_records, write_archives
+from tillbook.session import scratch_folder, short_lived_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,6 +79,29 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a Katz trigram model of six sevenths of them, beside a unigram yardstick."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(2, 7)
+    model = fit_katz(documents.filter(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimator.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product after quantization."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the generic rules find."""
     kinds = [rule.kind for rule in GENERIC_RULES]
@@ -114,6 +141,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file()))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's WARC record, as read back through the index after archiving and normalising."""
+    folder = scratch_folder(spark)
+    with short_lived_folder(spark) as drafts:
+        archives = write_archives(read_table(spark, data_dir, "pages"), f"{drafts}/streams")
+        index = normalise_archives(archives, f"{folder}/archives")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return read_records(index, with_payload=False).select(*columns)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links, on five-word shingles at 0.8."""
     return jaccard_join(read_table(spark, data_dir, "documents"))

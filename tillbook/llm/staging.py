@@ -12,12 +12,12 @@ from tillbook.session import scratch_folder, short_lived_folder, temporary_setti
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, folder: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, by default a scratch folder, and read them back."""
     spark = rows.sparkSession
     folder = folder or f"{scratch_folder(spark)}/rows"
     with temporary_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
