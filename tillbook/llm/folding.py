@@ -10,7 +10,7 @@ _HOMOGLYPHS = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx")),
     **dict(zip("αεικνορτυχ", "aeikvoptux")),
     **dict(zip("øđıłɡ", "odilg")),
-    **dict(zip("01345789!$@", "oieastbgisa")),
+    **dict(zip("0123456789!$@", "oizeasgtbgisa")),
 }
 
 # A whole number is no word, and these signs stand for a letter only inside one.

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import ids_and_texts, whole_text
@@ -117,14 +117,18 @@ def _folded(text: Column) -> Column:
 def _word_uses(examples: DataFrame) -> DataFrame:
     """How often each ``word`` is used in ``toxic`` and in ``clean`` examples.
 
-    A toxic use counts only if the word has new neighbours on both sides. Otherwise copies and near copies of
-    one toxic text would condemn every rare word in it.
+    Toxic uses count only as far as the word's neighbours vary, and less the more of them are mere repeats.
+    Otherwise the copies and near copies of one toxic text would condemn every rare word in it.
     """
-    worded = examples.filter(F.col("text") != "").select("toxic", F.split("text", " ").alias("words"))
-    uses = worded.select("*", F.posexplode("words").alias("position", "word"))
-    clean = uses.filter(~F.col("toxic")).groupBy("word").agg(F.count("*").alias("clean"))
+
+    def uses(texts: DataFrame) -> GroupedData:
+        worded = texts.filter(F.col("text") != "").select(F.split("text", " ").alias("words"))
+        return worded.select("words", F.posexplode("words").alias("position", "word")).groupBy("word")
+
     neighbours = [F.coalesce(F.get("words", F.col("position") + step), F.lit("")) for step in (-1, 1)]
-    toxic = uses.filter("toxic").groupBy("word").agg(F.least(*map(F.count_distinct, neighbours)).alias("toxic"))
+    varied = F.pow(F.least(*map(F.count_distinct, neighbours)), 2) / F.count("*")
+    toxic = uses(examples.filter("toxic").distinct()).agg(F.ceil(varied).alias("toxic"))
+    clean = uses(examples.filter("NOT toxic")).agg(F.count("*").alias("clean"))
     return toxic.join(clean, "word", "full").fillna(0)
 
 
