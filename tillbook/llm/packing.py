@@ -32,9 +32,9 @@ class CutPenalties:
     A sentence of more than ``clause_tokens`` tokens may also be cut after every so many.
     """
 
-    between_sentences: int = 16
-    inside_sentence: int = 64
-    clause_tokens: int = 64
+    between_sentences: int = 8
+    inside_sentence: int = 32
+    clause_tokens: int = 16
 
 
 def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
