@@ -18,8 +18,10 @@ def brute_force(rows, min_lines, min_chars):
             for end in range(start + 1, len(filled) + 1):
                 run = tuple(line for _, line in filled[start:end])
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
-                    removed.update(range(filled[start][0], filled[end - 1][0] + 1))
+                    removed.update(number for number, _ in filled[start:end])
                 seen.add(run)
+        for (above, _), (below, _) in zip(filled, filled[1:]):
+            removed.update(range(above, below) if {above, below} <= removed else [])
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         result.append((doc_id, kept, len(lines), sorted(removed)))
     return result

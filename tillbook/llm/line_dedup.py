@@ -2,7 +2,7 @@
 
 A run is a sequence of consecutive non-blank lines, compared without their outer white space. It is *long* if it
 has ``min_lines`` lines or ``min_chars`` characters. A line is deleted exactly if it lies in a long run that also
-stands earlier, in the same document or in one with a smaller id. Blank lines inside such a run go with it.
+stands earlier, in the same document or in one with a smaller id. Blank lines between deleted ones go too.
 
 1. Hash the lines. The window at a line is the shortest long run that starts there, and the window's smallest hash
    is a fingerprint. Every long run holds a window, so equal long runs are sure to share a fingerprint.
@@ -70,18 +70,14 @@ def _fingerprints(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFram
 def _extensions(seeded: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Every long run of up to ``min_lines`` lines that covers one of a document's ``seeds``."""
 
-    def describe(run: Column) -> Column:
-        return F.struct(
-            F.xxhash64(run["hash"]).alias("hash"),
-            F.xxhash64(run["check"]).alias("check"),
-            F.array_min(run["number"]).alias("first_line"),
-            F.array_max(run["number"]).alias("last_line"),
-        )
+    def describe(start: Column, length: int) -> Column:
+        run = _long_run(start, length, min_lines, min_chars)
+        hashes = [F.xxhash64(run[name]).alias(name) for name in ("hash", "check")]
+        return F.when(run.isNotNull(), F.struct(*hashes, start.alias("start"), run["number"].alias("numbers")))
 
     def of_length(length: int) -> Column:
         starts = F.array_distinct(F.flatten(F.transform("seeds", lambda seed: F.sequence(seed - length + 1, seed))))
-        runs = F.transform(starts, lambda start: _long_run(start, length, min_lines, min_chars))
-        return F.transform(F.array_compact(runs), describe)
+        return F.array_compact(F.transform(starts, lambda start: describe(start, length)))
 
     return seeded.select("document", F.inline(F.concat(*map(of_length, range(1, min_lines + 1)))))
 
@@ -96,15 +92,24 @@ def _repeated_lines(documents: DataFrame, min_lines: int, min_chars: int) -> Dat
     seeds = shared.groupBy("document").agg(F.collect_set("position").alias("seeds"))
 
     runs = stage(_extensions(hashed.join(seeds, "document"), min_lines, min_chars))
-    place = F.struct("document", "first_line")
-    matched = with_group_totals(runs, ["hash", "check"], {"earliest": (F.min, place)}, ["document", "first_line"])
-    return (
+    place = F.struct("document", "start")
+    matched = with_group_totals(runs, ["hash", "check"], {"earliest": (F.min, place)}, ["document", "start"])
+    line = F.struct((F.col("start") + F.col("shift")).alias("position"), "number")
+    deleted = (
         matched.filter((F.col("group_size") > 1) & (place > F.col("earliest")))
-        .select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
+        .select("document", "start", F.posexplode("numbers").alias("shift", "number"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+        .agg(F.collect_set(line).alias("deleted"))
     )
 
+    def with_blanks(line: Column, index: Column) -> Column:
+        following = F.get("sorted", index + 1)
+        last = F.when(following["position"] == line["position"] + 1, following["number"] - 1)
+        return F.sequence(line["number"], F.coalesce(last, line["number"]))
+
+    numbers = F.flatten(F.transform("sorted", with_blanks))
+    return compute_once(deleted, {"sorted": F.sort_array("deleted")}).select("document", numbers.alias("removed_lines"))
+
 
 def _cut(documents: DataFrame, carried: Column, min_lines: int, min_chars: int) -> DataFrame:
     """Each row's ``carried`` value beside its remaining ``text``, ``n_lines`` and ``removed_lines``."""
