@@ -11,7 +11,7 @@ from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.line_dedup import drop_repeated_lines
 from tillbook.llm.packing import pack_documents
-from tillbook.llm.queries import default_tokenizer_file, read_table, toxicity_lexicon, with_checksums
+from tillbook.llm.queries import default_tokenizer_file, read_table, toxicity_lexicon
 from tillbook.llm.staging import stage
 from tillbook.llm.toxicity import drop_toxic
 
@@ -38,8 +38,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 1,024 tokens, one row per piece."""
-    return with_checksums(pack_documents(docs, default_tokenizer_file()))
+    """Lay the documents out in sequences of 1,024 tokens, as one row per piece with its ids."""
+    return pack_documents(docs, default_tokenizer_file())
 
 
 STAGES = [

@@ -125,7 +125,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
+def _with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32``, the CRC-32 of their ids as little-endian 32-bit numbers, in place of the ids."""
 
     @F.arrow_udf("long")
@@ -138,7 +138,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every part of every document lies in sequences of 1,024 tokens."""
-    return with_checksums(pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file()))
+    return _with_checksums(pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file()))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
