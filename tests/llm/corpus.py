@@ -39,7 +39,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING_NAMES], F.lit(None).cast("string").alias("lang"))
+    return rows.select(
+        "*", *[F.lit("extra").alias(name) for name in CLASHING_NAMES], F.lit(None).cast("string").alias("lang")
+    )
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -40,7 +40,9 @@ def test_fingerprints_are_majority_votes(sizes):
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     stored = np.repeat(random_hashes(rng, 100), 2)
-    flips = [sum(1 << int(bit) for bit in rng.choice(64, rng.integers(0, radius + 3), replace=False)) for _ in range(5_000)]
+    flips = [
+        sum(1 << int(bit) for bit in rng.choice(64, rng.integers(0, radius + 3), replace=False)) for _ in range(5_000)
+    ]
     probes = rng.choice(stored, len(flips)) ^ np.array(flips, np.uint64)
     found = {pair for batch in HammingIndex(stored, radius).search(probes) for pair in zip(*batch)}
     assert found == set(zip(*np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)))
@@ -49,7 +51,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_copies_and_edited_copies_against_a_comparison_of_all_windows(spark):
     rng = random.Random(7)
     opening = "which of the following statements is true"
-    items = [f"{opening * (n % 2)} {prose(rng, rng.randint(8, 70))}".split() for n in range(30)] + [random_words(rng, 400)]
+    items = [f"{opening * (n % 2)} {prose(rng, rng.randint(8, 70))}".split() for n in range(30)]
+    items.append(random_words(rng, 400))
     rows, sources = [], []
     for number in range(300):
         sources.append(rng.randrange(len(items)))
@@ -57,7 +60,9 @@ def test_copies_and_edited_copies_against_a_comparison_of_all_windows(spark):
         for _ in range(number % 4):
             at = rng.randrange(len(words))
             words[at : at + rng.randint(0, 1)] = random_words(rng, rng.randint(0, 1))
-        rows.append((number, f"{prose(rng, rng.randint(0, 30))} “{', '.join(words).upper()}”\n{opening} {prose(rng, 9)}"))
+        rows.append(
+            (number, f"{prose(rng, rng.randint(0, 30))} “{', '.join(words).upper()}”\n{opening} {prose(rng, 9)}")
+        )
     holders = Counter(shingle for words in items for shingle in shingles(words))
 
     def similarity(item, window):
@@ -89,8 +94,11 @@ def test_odd_rows_and_a_very_long_text(spark):
     rows = with_clashing_columns(documents(spark, [(None, text), *clean, *leaky]))
 
     found = rows_of(find_leaks(rows, items), "item_id", "doc_id", "start_word")
-    assert found == [(item_id, *place) for item_id in (None, 1) for place in [(None, 0), (6, 0), (6, 0), (7, 2**18 - 5)]]
-    assert rows_of(drop_contaminated(rows, items)) == rows_of(with_clashing_columns(documents(spark, [(None, text), *clean])))
+    assert found == [
+        (item_id, *place) for item_id in (None, 1) for place in [(None, 0), (6, 0), (6, 0), (7, 2**18 - 5)]
+    ]
+    kept = with_clashing_columns(documents(spark, [(None, text), *clean]))
+    assert rows_of(drop_contaminated(rows, items)) == rows_of(kept)
     assert find_leaks(rows, benchmark(spark, [])).isEmpty() and find_leaks(documents(spark, []), items).isEmpty()
 
 

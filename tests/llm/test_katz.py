@@ -23,7 +23,10 @@ def tokens(text):
 
 def textbook_model(texts, order, min_count):
     grams = Counter(
-        tuple(line[at : at + n]) for line in map(tokens, texts) for n in range(1, order + 1) for at in range(len(line) - n + 1)
+        tuple(line[at : at + n])
+        for line in map(tokens, texts)
+        for n in range(1, order + 1)
+        for at in range(len(line) - n + 1)
     )
     events = {gram: count for gram, count in grams.items() if gram != (START,)}
     grams[()] = sum(count for gram, count in events.items() if len(gram) == 1)
@@ -120,5 +123,7 @@ def test_the_query_counts_exactly_and_learns_from_six_sevenths(spark, sample_dir
     for row in found:
         known = [counts[word] for word in tokens(texts[row.doc_id])[1:]]
         assert row[1:5] == (row.doc_id in held_out, len(known), sum(map(bool, known)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in known))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in known)
+        )
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0

@@ -27,7 +27,18 @@ def brute_force(doc_id, text):
 
 def test_the_query_matches_brute_force(spark, tmp_path):
     rng = random.Random(1)
-    bits = ["Under the MIT License", "CC BY-NC", "cc by", "nc", "apache_license,\nVERSION 2", "mit", "the", "É", "İ", "2.0"]
+    bits = [
+        "Under the MIT License",
+        "CC BY-NC",
+        "cc by",
+        "nc",
+        "apache_license,\nVERSION 2",
+        "mit",
+        "the",
+        "É",
+        "İ",
+        "2.0",
+    ]
     rows = [(n, rng.choice(" -é").join(rng.choices(bits + [prose(rng, 3)], k=rng.randint(0, 12)))) for n in range(200)]
     rows += [(200, None), (201, ""), (202, f"{prose(rng, 200_000)} " + "cc by nc " * 3_000)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -31,10 +31,11 @@ def brute_force(rows, min_lines, min_chars):
 def test_matches_brute_force_on_lines_that_recur_in_many_contexts(spark, min_lines, min_chars):
     rng = random.Random(min_lines)
     stock = ["", " ", "home", " home\r", "menu", "login", "é", prose(rng, 3), prose(rng, 4), prose(rng, 60)]
-    rows = [
-        (doc_id, "\n".join(rng.choice(stock) if rng.random() < 0.8 else prose(rng, 2) for _ in range(rng.randint(0, 14))))
-        for doc_id in rng.sample(range(-50, 1000), 120)
-    ]
+
+    def text():
+        return "\n".join(rng.choice(stock) if rng.random() < 0.8 else prose(rng, 2) for _ in range(rng.randint(0, 14)))
+
+    rows = [(doc_id, text()) for doc_id in rng.sample(range(-50, 1000), 120)]
     expected = brute_force(rows, min_lines, min_chars)
     assert 20 < sum(bool(removed) for *_, removed in expected) < len(rows)
     assert rows_of(dedup_lines(documents(spark, rows), min_lines, min_chars)) == expected
@@ -42,7 +43,15 @@ def test_matches_brute_force_on_lines_that_recur_in_many_contexts(spark, min_lin
 
 def test_odd_rows_and_a_very_long_text(spark):
     run, long = "a\nb\nc", "\n".join(f"line {number}" for number in range(60_000))
-    rows = [(None, run), (1, None), (2, ""), (3, f"x\n{run}"), (3, f"x\n{run}"), (4, f"{long}\n{long}\nend"), (5, "z\n" * 9)]
+    rows = [
+        (None, run),
+        (1, None),
+        (2, ""),
+        (3, f"x\n{run}"),
+        (3, f"x\n{run}"),
+        (4, f"{long}\n{long}\nend"),
+        (5, "z\n" * 9),
+    ]
     assert rows_of(dedup_lines(with_clashing_columns(documents(spark, rows))), "doc_id", "text") == in_order(
         [(None, run), (1, None), (2, ""), (3, "x"), (3, "x"), (4, f"{long}\nend"), (5, "z\n")]
     )

@@ -31,10 +31,12 @@ def ids_of(tokenizer_file):
 
 def test_the_encoder_gives_the_ids_of_the_tokenizers_library(tokenizer_file, ids_of):
     rng = random.Random(1)
-    bits = [*"  \n\r\t\x00\x1c\x85 　.!'é中😀7", "the", "'s", "'ll", "<|endoftext|>", " word", "1999", "é"]
+    bits = [*"  \n\r\t\x00\x1c\x85\xa0\u3000.!'é中😀7", "the", "'s", "'ll", "<|endoftext|>", " word", "1999", "e\u0301"]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 30))) for _ in range(3_000)]
     codes = [*range(0xD800), *range(0xE000, 0x20000)]
-    texts += ["".join(f"a{chr(code)}'s 1{chr(code)}" for code in codes[at : at + 64]) for at in range(0, len(codes), 64)]
+    texts += [
+        "".join(f"a{chr(code)}'s 1{chr(code)}" for code in codes[at : at + 64]) for at in range(0, len(codes), 64)
+    ]
     texts += ["ab" * 100_000, " " * 100_000 + "x"]
     ids, bounds = Encoder(read_vocabulary(tokenizer_file)).encode(pa.array(texts))
     assert [text for text, found in zip(texts, np.split(ids, bounds[1:-1])) if found.tolist() != ids_of(text)] == []
@@ -55,7 +57,9 @@ def test_the_cuts_are_the_cheapest_of_all_choices(steps):
         lengths = np.diff(cuts)
         return (10 - lengths).sum() + sum(map(penalty.get, cuts)) if lengths.max() <= 10 else np.inf
 
-    choices = [[0, *inner, positions[-1]] for size in range(len(steps)) for inner in combinations(positions[1:-1], size)]
+    choices = [
+        [0, *inner, positions[-1]] for size in range(len(steps)) for inner in combinations(positions[1:-1], size)
+    ]
     chosen = best_cuts(positions, list(penalty.values()), 10)
     assert chosen in choices and cost(chosen) == min(map(cost, choices))
 
@@ -72,13 +76,19 @@ def test_sequences_give_back_odd_rows_and_a_very_long_text_in_order(spark, token
     assert [token for _, ids, n_tokens in sequences for token in ids[:n_tokens]] == stream
     assert all(ids == stream[start : start + n_tokens] + [-1] * (128 - n_tokens) for start, ids, n_tokens in sequences)
     assert max(n_tokens for *_, n_tokens in sequences) <= 128
-    assert rows_of(pack_documents(table.repartition(7), tokenizer_file, window=128, segment_tokens=8_000)) == rows_of(pieces)
+    repartitioned = pack_documents(table.repartition(7), tokenizer_file, window=128, segment_tokens=8_000)
+    assert rows_of(repartitioned) == rows_of(pieces)
 
 
 def test_cuts_fall_between_documents_where_they_can_and_otherwise_between_sentences(spark, tokenizer_file):
     rows = [(1, "One two three. Four five six."), (2, "A b c d e f. G h i j. K l m."), (3, "Yes. No.")]
     pieces = pack_documents(documents(spark, rows), tokenizer_file, window=14)
-    assert rows_of(pieces, "doc_id", "start", "length", "offset") == [(1, 0, 9, 0), (2, 0, 12, 0), (2, 12, 5, 0), (3, 0, 5, 5)]
+    assert rows_of(pieces, "doc_id", "start", "length", "offset") == [
+        (1, 0, 9, 0),
+        (2, 0, 12, 0),
+        (2, 12, 5, 0),
+        (3, 0, 5, 5),
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark, tokenizer_file):

@@ -32,7 +32,7 @@ PATTERNS = st.recursive(
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.tuples(inner, inner).map(lambda pair: f"({pair[0]}|{pair[1]})"),
-        st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}", "{4,}", "{0}"])).map(lambda pair: f"(?:{pair[0]}){pair[1]}"),
+        st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{4,}", "{0}"])),
         inner.map(lambda pattern: f"(?i:{pattern})"),
     ),
     max_leaves=7,
@@ -67,7 +67,11 @@ def brute_force(doc_id, text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {"assign": (assign, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
     spans = [
-        [(match.start(), rank, f"{kind}:{match.start()}:{match.end()}") for match in re.finditer(pattern, text or "") if len(match[group]) >= least]
+        [
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= least
+        ]
         for rank, (kind, (pattern, group, least)) in enumerate(kinds.items())
     ]
     written = ",".join(span for *_, span in sorted(sum(spans, [])))
@@ -76,7 +80,21 @@ def brute_force(doc_id, text):
 
 def test_the_query_matches_a_full_scan(spark, tmp_path):
     rng = random.Random(6)
-    bits = ["token", "ToKen=", "toKen=", "secret: ", "passwd'", " = ", "AKIA", "X7X7X7X", "0123abcd", "0123456", " ", "é", "\n"]
+    bits = [
+        "token",
+        "ToKen=",
+        "to\N{KELVIN SIGN}en=",
+        "secret: ",
+        "passwd'",
+        " = ",
+        "AKIA",
+        "X7X7X7X",
+        "0123abcd",
+        "0123456",
+        " ",
+        "é",
+        "\n",
+    ]
     rows = [(n, "".join(rng.choices(bits, k=rng.randint(0, 25)))) for n in range(400)]
     rows += [(400, None), (401, f"{prose(rng, 800_000)} password={'f' * 16}")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

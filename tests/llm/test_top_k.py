@@ -19,14 +19,18 @@ def vectors(spark, rows):
 def brute_force(asked, rows, k):
     result = []
     for query_id, query in asked:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id
+        )
         result += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
     return sorted(result)
 
 
 def clustered(count):
     rng = np.random.default_rng(5)
-    return list(enumerate((1000 * np.eye(8, dtype=int)[rng.integers(0, 8, count)] + rng.integers(-9, 9, (count, 8))).tolist()))
+    return list(
+        enumerate((1000 * np.eye(8, dtype=int)[rng.integers(0, 8, count)] + rng.integers(-9, 9, (count, 8))).tolist())
+    )
 
 
 def test_clustered_data_is_pruned_and_still_exact(spark):
@@ -54,7 +58,9 @@ def test_unequal_lengths_ties_and_a_crowd_of_equal_vectors(spark):
 def test_odd_rows_and_scores_beyond_the_precision_of_doubles(spark):
     big = 2**30 + 1
     usable = [(1, [big, 1]), (2, [big, 2]), (3, [big]), (4, []), (5, [0, 3])]
-    rows = with_clashing_columns(vectors(spark, [*usable, (5, [0, 3]), (5, [0, 2]), (None, [9]), (6, None), (7, [1, None])]))
+    rows = with_clashing_columns(
+        vectors(spark, [*usable, (5, [0, 3]), (5, [0, 2]), (None, [9]), (6, None), (7, [1, None])])
+    )
     assert rows_of(top_k(rows, rows)) == brute_force(usable, usable, 10)
     assert top_k(vectors(spark, []), rows).isEmpty() and top_k(rows, vectors(spark, [])).isEmpty()
     with pytest.raises(OverflowError):
@@ -63,7 +69,8 @@ def test_odd_rows_and_scores_beyond_the_precision_of_doubles(spark):
 
 def test_quantizing_rounds_down_and_skips_what_is_not_finite(spark):
     rows = [(1, [0.5, -0.0001]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [math.inf]), (6, [-math.inf])]
-    assert rows_of(quantize(table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32())))) == [(1, [512, -1])]
+    embeddings = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    assert rows_of(quantize(embeddings)) == [(1, [512, -1])]
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):

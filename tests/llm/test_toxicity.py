@@ -18,7 +18,9 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
 
-@pytest.mark.parametrize("disguised", ["SILLY", "s1lly", "$i11y", "s!lly!", "ѕіllу", "sí​lly", "ｓｉｌｌｙ", "@silly", "5illy..."])
+@pytest.mark.parametrize(
+    "disguised", ["SILLY", "s1lly", "$i11y", "s!lly!", "ѕіllу", "sí\u200blly", "ｓｉｌｌｙ", "@silly", "5illy..."]
+)
 def test_disguises_fold_to_the_plain_word(disguised):
     assert fold(disguised) == fold("silly")
 
@@ -64,7 +66,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
 def test_learning_finds_stems_and_is_not_misled_by_near_copies_of_a_toxic_text(spark):
     rng = random.Random(3)
     insult = lambda: "xorq" + rng.choice("abcdefgh") + rng.choice("aeiou")
-    texts = [(prose(rng, 80), 0) for _ in range(400)] + [(f"{insult()} {prose(rng, 80)} {insult()}", 1) for _ in range(40)]
+    texts = [(prose(rng, 80), 0) for _ in range(400)]
+    texts += [(f"{insult()} {prose(rng, 80)} {insult()}", 1) for _ in range(40)]
     copied = [insult(), *[f"bystander{letter}x"[::-1] for letter in "abcdefghjkmn"], insult(), *random_words(rng, 30)]
     for _ in range(600):
         edited = [prose(rng, 1) if rng.random() < 0.05 and "xorq" not in word else word for word in copied]

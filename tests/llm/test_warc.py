@@ -33,7 +33,9 @@ def members(index):
 def test_the_query_reads_back_every_page_and_revisits_equal_payloads(spark, tmp_path):
     htmls = {5: "same", 3: "same", 8: None, 7: "", 9: LOOKS_LIKE_A_RECORD, -1: "x" * 5_000_000}
     htmls |= {number: "popular" for number in range(100, 400)}
-    rows = [(page_id, [None, "", "http://example.org/é a\r\nB: c"][page_id % 3], html) for page_id, html in htmls.items()]
+    rows = [
+        (page_id, [None, "", "http://example.org/é a\r\nB: c"][page_id % 3], html) for page_id, html in htmls.items()
+    ]
     rows += [(None, None, "same"), rows[0], rows[1]]
     with_clashing_columns(pages(spark, rows)).write.parquet(str(tmp_path / "pages.parquet"))
 
@@ -47,7 +49,12 @@ def test_the_query_reads_back_every_page_and_revisits_equal_payloads(spark, tmp_
 
 
 def test_payloads_come_back_and_only_large_ones_are_revisited(spark, tmp_path):
-    rows = [(1, "http://a.example", "hi"), (2, None, "hi"), (3, None, LOOKS_LIKE_A_RECORD), (4, None, LOOKS_LIKE_A_RECORD)]
+    rows = [
+        (1, "http://a.example", "hi"),
+        (2, None, "hi"),
+        (3, None, LOOKS_LIKE_A_RECORD),
+        (4, None, LOOKS_LIKE_A_RECORD),
+    ]
     archives = write_archives(pages(spark, rows), str(tmp_path / "with space"), min_revisit_bytes=3)
     index = normalise_archives(archives, str(tmp_path / "members"))
     assert rows_of(read_records(index), "page_id", "url", "payload", "refers_to") == [
@@ -56,7 +63,9 @@ def test_payloads_come_back_and_only_large_ones_are_revisited(spark, tmp_path):
         (3, "urn:page:3", LOOKS_LIKE_A_RECORD.encode(), None),
         (4, "urn:page:4", None, 3),
     ]
-    heads = {head["warc-page-id"]: head for head in (parse_fields(record.split(b"\r\n\r\n")[0]) for record in members(index))}
+    heads = {
+        head["warc-page-id"]: head for head in (parse_fields(record.split(b"\r\n\r\n")[0]) for record in members(index))
+    }
     assert heads["4"]["warc-refers-to"] == heads["3"]["warc-record-id"]
     with pytest.raises(FileExistsError):
         normalise_archives(archives, str(tmp_path / "members"))
@@ -64,14 +73,20 @@ def test_payloads_come_back_and_only_large_ones_are_revisited(spark, tmp_path):
 
 def test_foreign_archives_keep_their_bytes_and_get_a_member_per_record(spark, tmp_path):
     blocks = [b"software: test", b"", random.Random(9).randbytes(3_000_000), b"\r\n\r\n"]
-    records = [format_record({"warc-type": "resource", "WARC-Record-ID": f"<urn:x:{n}>"}, block) for n, block in enumerate(blocks)]
+    records = [
+        format_record({"warc-type": "resource", "WARC-Record-ID": f"<urn:x:{n}>"}, block)
+        for n, block in enumerate(blocks)
+    ]
     whole = b"".join(records)
-    for name, content in {"one": gzip.compress(whole), "two": gzip.compress(whole[:99]) + gzip.compress(whole[99:])}.items():
+    contents = {"one": gzip.compress(whole), "two": gzip.compress(whole[:99]) + gzip.compress(whole[99:])}
+    for name, content in contents.items():
         (tmp_path / "in" / name).mkdir(parents=True)
         (tmp_path / "in" / name / "same name.warc.gz").write_bytes(content)
 
     listed = list_archives(spark, str(tmp_path / "in"))
-    index = normalise_archives(listed.union(listed).union(table(spark, [(None,)], path=pa.string())), str(tmp_path / "out"))
+    index = normalise_archives(
+        listed.union(listed).union(table(spark, [(None,)], path=pa.string())), str(tmp_path / "out")
+    )
     assert list(members(index)) == records * 2
     assert [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.gz")] == [whole] * 2
     assert rows_of(read_records(index.filter("record_id = '<urn:x:3>'")), "payload") == [(blocks[3],)] * 2
@@ -79,7 +94,11 @@ def test_foreign_archives_keep_their_bytes_and_get_a_member_per_record(spark, tm
 
 @pytest.mark.parametrize(
     "content",
-    [gzip.compress(format_record({}, b"whole"))[:-12], gzip.compress(format_record({}, b"cut off")[:-6]), gzip.compress(b"text")],
+    [
+        gzip.compress(format_record({}, b"whole"))[:-12],
+        gzip.compress(format_record({}, b"cut off")[:-6]),
+        gzip.compress(b"text"),
+    ],
     ids=["stream cut off", "record cut off", "no record"],
 )
 def test_a_damaged_archive_fails_by_name(spark, tmp_path, content):

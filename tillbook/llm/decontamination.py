@@ -101,7 +101,8 @@ class _Items:
                 origin = words.bounds[text]
                 start, end = np.clip([start, start + self._lengths[item]], origin, words.bounds[text + 1])
                 similarity = self._similarity(shingles, item, start, end)
-                yield [column[similarity >= threshold] for column in (text, item, start - origin, end - origin, similarity)]
+                columns = text, item, start - origin, end - origin, similarity
+                yield [column[similarity >= threshold] for column in columns]
 
 
 def _search(

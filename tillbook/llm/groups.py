@@ -21,7 +21,8 @@ def with_group_totals(
     """
     totals = {"group_size": (F.sum, F.lit(1)), **totals}
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(shuffle_partitions(rows))))
-    per_salt = salted.groupBy(*keys, "_salt").agg(*[merge(value).alias(name) for name, (merge, value) in totals.items()])
+    partial = [merge(value).alias(name) for name, (merge, value) in totals.items()]
+    per_salt = salted.groupBy(*keys, "_salt").agg(*partial)
     group = Window.partitionBy(*keys)
     merged = per_salt.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
     return salted.join(merged, [*keys, "_salt"]).drop("_salt")

@@ -26,7 +26,8 @@ _INDEXED_WORDS = 2
 
 def _worded(documents: DataFrame) -> DataFrame:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return compute_once(keys_and_texts(documents), {"words": F.regexp_extract_all(lowered, F.lit(WORD), 0)}).drop("text")
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return compute_once(keys_and_texts(documents), {"words": words}).drop("text")
 
 
 def _idf(worded: DataFrame, templates: Sequence[Template]) -> dict[str, float]:

@@ -110,7 +110,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
 
     def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -126,7 +127,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with ``ids_crc32``, the CRC-32 of their ids as little-endian 32-bit numbers, in place of the ids."""
+    """Replace each piece's ids by ``ids_crc32``, their CRC-32 as little-endian 32-bit numbers."""
 
     @F.arrow_udf("long")
     def checksum(ids: pa.Array) -> pa.Array:

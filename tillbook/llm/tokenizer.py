@@ -70,7 +70,9 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._id_type = vocabulary.id_type
-        self._bpe = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.added)
+        self._bpe = tiktoken.Encoding(
+            "", pat_str=_SPLIT, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.added
+        )
         self._added = re.compile("|".join(map(re.escape, vocabulary.added)) or "(?!)")
         self._remembered: dict[str, list[int]] = {}
 
@@ -99,7 +101,8 @@ class Encoder:
         words = words.dictionary_encode()
 
         recall = self._remembered.get
-        merged = pa.array([recall(word) or self._merge(word) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
+        of_words = [recall(word) or self._merge(word) for word in words.dictionary.to_pylist()]
+        merged = pa.array(of_words, pa.list_(pa.int32()))
         bounds, chosen = merged.offsets.to_numpy(), words.indices.to_numpy()
         lengths = np.diff(bounds)[chosen]
         ids = merged.values.to_numpy().astype(self._id_type)[ranges(bounds[chosen], lengths)]

@@ -34,7 +34,7 @@ _SLACK = 1e-5
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` floor(scale * x) of each ``embedding`` that is there and finite throughout."""
+    """``vec_id`` and the integer ``vector`` floor(scale * x) of each ``embedding`` that is finite throughout."""
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return embeddings.filter(finite).select("vec_id", vector.alias("vector"))
@@ -186,7 +186,9 @@ def _best_in_tiles(queries: DataFrame, data: DataFrame, space: _Space, k: int) -
     def solve(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("vec_id")
         ids, query_ids = offered["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        vectors, probes = (_matrix(side["vector"].combine_chunks(), space.width).astype(number) for side in (offered, asked))
+        vectors, probes = (
+            _matrix(side["vector"].combine_chunks(), space.width).astype(number) for side in (offered, asked)
+        )
         n_kept, found = min(k + 1, len(ids)), [np.zeros((3, 0), np.int64)]
         for start in range(0, len(probes) if n_kept else 0, _ROWS_AT_ONCE):
             scores = probes[start : start + _ROWS_AT_ONCE] @ vectors.T
@@ -198,7 +200,8 @@ def _best_in_tiles(queries: DataFrame, data: DataFrame, space: _Space, k: int) -
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
     tile = ["group", "query_block", "data_block"]
-    return queries.groupBy(*tile).cogroup(data.groupBy(*tile)).applyInArrow(solve, "query_id long, vec_id long, score long")
+    tiles = queries.groupBy(*tile).cogroup(data.groupBy(*tile))
+    return tiles.applyInArrow(solve, "query_id long, vec_id long, score long")
 
 
 def tiled_sides(
