@@ -18,7 +18,7 @@ from tillbook.operators.events import decode_events
 from tillbook.operators.lines import with_calendar
 from tillbook.queries import models
 from tillbook.queries.baskets import BASKETS_SQL
-from tillbook.schemas import MESSAGES, SALES
+from tillbook.schemas import MESSAGES, SALES, STOCK_LIST, STOCK_REVISIONS
 from tillbook.sources.tables import read_sales_lines, read_table
 
 MONTHLY_UNITS = """
@@ -113,6 +113,40 @@ def test_recommended_stock_costs_less_than_repeating_last_year(spark, sample_dir
     assert plan.order_units.any() and plan.excess_units.any()
 
 
+def _steady_shop(*further_sales: tuple) -> list[tuple]:
+    """Three years in which 100 socks sell every day, and 300 capes every October but 3 in any other month."""
+    socks = [sale(1, "Sock", 100, time=at("2021-01-01") + dt.timedelta(day)) for day in range(1095)]
+    months = [dt.datetime(year, month, 15) for year in (2021, 2022, 2023) for month in range(1, 13)]
+    return [*socks, *[sale(2, "Cape", 300 if time.month == 10 else 3, time=time) for time in months], *further_sales]
+
+
+def test_every_product_is_planned_and_a_peak_that_recurs_stands(spark):
+    others = [sale(3, "Unlisted"), sale(4, "Undated", time=None), sale(5, "Sock", time="2095-12-31")]
+    lines = with_calendar(table(spark, SALES, _steady_shop(*others)))
+    stock = table(spark, STOCK_LIST, [("Sock", 10), ("Cape", 10), ("Unsold", 7)])
+    revisions = table(spark, STOCK_REVISIONS, [("Revised", 5, 1, at("2023-01-01"))])
+    plan = optimal_stock_levels(lines, stock, revisions, models.COMING_YEAR).toPandas()
+
+    products = ["Cape", "Revised", "Sock", "Undated", "Unlisted", "Unsold"]
+    months = plan.set_index(["product", "year", "month"]).sort_index()
+    assert list(months.index) == [(product, 2024, month) for product in products for month in range(1, 13)]
+    cape = months.loc["Cape", 2024]
+    assert 240 <= cape.expected_units[10] <= cape.recommended_stock[10] <= 400
+    assert cape.expected_units.drop(10).max() < 10
+    assert (months.loc["Unsold"].excess_units == 7).all() and not months.loc["Unsold"].recommended_stock.any()
+
+
+def test_the_calendar_counts_rush_days_and_closed_weeks_in_full(spark):
+    def units(day: dt.datetime) -> int:
+        return 0 if day.month == 11 else 3_200 if (day.month, day.day) == (10, 15) else 100
+
+    days = [at("2020-10-01") + dt.timedelta(day) for day in range(1095)]
+    lines = with_calendar(table(spark, SALES, [sale(1, "Hat", units(day), time=day) for day in days if units(day)]))
+    forecast = daily_revenue_forecast(lines, models.LAST_QUARTER, 92)
+    by_month = dict(rows_of(forecast.groupBy(F.month("date")).agg(F.sum("forecast_sales"))))
+    assert by_month == pytest.approx({10: 6_200, 11: 0, 12: 3_100}, abs=250)
+
+
 def test_segments_are_tight_stable_and_repeatable(spark, sample_dir):
     segments = models.seasonal_segments(spark, sample_dir).toArrow()
     result = segments.to_pandas().set_index("product")

@@ -21,11 +21,11 @@ from tillbook.session import materialize
 _LEVELS_PER_DOUBLING = 4
 
 
-def _traits() -> dict[str, Column]:
+def _traits(with_clock: bool) -> dict[str, Column]:
     """Aggregates over an order's distinct lines, each of which arrived ``copies`` times."""
     copies, quantity, price = F.col("copies"), F.col("quantity_sold"), F.col("each_price")
     price_ratio = share(F.abs(price) + 0.01, F.col("usual_price"))
-    return {
+    traits = {
         "many_lines": F.count("*"),
         "bulk_quantity": F.max(quantity),
         "large_refund": F.sum(F.when(F.col("sales") < 0, -F.col("sales"))),
@@ -35,8 +35,10 @@ def _traits() -> dict[str, Column]:
         "repeated_lines": F.sum(copies - 1),
         "missing_fields": F.max(sum(F.isnull(column).cast("int") for column in SALE_COLUMNS)),
         "spread_over_time": seconds_between(F.min("sale_date"), F.max("sale_date")) / 60,
-        "clock_mismatch": F.max(F.abs(seconds_between(F.col("sale_date"), F.col("first_arrival")))) / 60,
     }
+    if with_clock:
+        traits["clock_mismatch"] = F.max(F.abs(seconds_between(F.col("sale_date"), F.col("first_arrival")))) / 60
+    return traits
 
 
 def _level(trait: Column) -> Column:
@@ -44,13 +46,16 @@ def _level(trait: Column) -> Column:
 
 
 def describe_orders(events: DataFrame) -> DataFrame:
-    """One row per order among decoded events with their ``broker_time``, with a map of its trait ``levels``."""
+    """One row per order among decoded events, with a map of its trait ``levels``.
+
+    The six columns of the backup are enough. If there is a ``broker_time``, the tills' clocks are judged too.
+    """
+    with_clock = "broker_time" in events.columns
+    arrival = [F.min("broker_time").alias("first_arrival")] if with_clock else []
     lines = materialize(
-        events.filter(F.isnotnull("sale_id"))
-        .groupBy(*SALE_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.min("broker_time").alias("first_arrival"))
+        events.filter(F.isnotnull("sale_id")).groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"), *arrival)
     )
-    traits = _traits()
+    traits = _traits(with_clock)
     levels = F.map_from_arrays(F.lit(list(traits)), F.array(*map(_level, traits.values())))
     return (
         lines.join(broadcast_if_small(usual_prices(lines)), "product", "left")

@@ -2,7 +2,8 @@
 
 The shop's calendar is learned from all products together, so even a product with a handful of sales gets the
 right Christmas. Only its departure from that calendar is learned from its own history, and is trusted in
-proportion to the units behind it.
+proportion to the units behind it. That departure is smoothed over neighbouring months, except as far as it recurs
+from year to year. Every unit sold counts in full.
 """
 
 import datetime as dt
@@ -21,11 +22,9 @@ from tillbook.session import materialize
 # How sharply the season's smoothing favours the same month of the year; neighbours get a weight of 0.59.
 _SEASON_FOCUS = 4.0
 # A product's season is pulled towards the shop's as if by this many units.
-PRIOR_UNITS = 3.0
+_PRIOR_UNITS = 3.0
 # The weight of a month in the current level, relative to the month after it.
 _RECENCY = 0.8
-# A month counts for at most this many times the product's median month.
-SPIKE_FACTOR = 5.0
 
 
 @dataclass(frozen=True)
@@ -49,6 +48,8 @@ def _extrapolate(past: dict[int, float], future: dict[int, float]):
     months, trade = np.array(list(past)), np.array(list(past.values()))
     angle = 2 * np.pi * (months[:, None] - np.array([*past, *future])) / 12
     same_season = np.exp(_SEASON_FOCUS * (np.cos(angle) - 1))
+    same_month = ((months[:, None] - np.array([*past, *future])) % 12 == 0).astype(float)
+    other_years = same_month[:, : len(months)] - np.eye(len(months))
     recency = _RECENCY ** np.arange(len(months))[::-1]
 
     # Nested, so that it travels to the workers by value.
@@ -61,12 +62,17 @@ def _extrapolate(past: dict[int, float], future: dict[int, float]):
         exposure = np.maximum.accumulate(~np.isnan(units), axis=1) * trade
         units = np.nan_to_num(units)
 
-        usual_share = np.ma.median(np.ma.masked_equal(units / trade, 0), axis=1, keepdims=True).filled(0)
-        units = np.minimum(units, SPIKE_FACTOR * usual_share * trade)
-
         # The season compares what sold around each month with what a constant share of trade would have sold.
         unseasonal = exposure * (units.sum(axis=1) / exposure.sum(axis=1))[:, None]
-        season = (units @ same_season + PRIOR_UNITS) / (unseasonal @ same_season + PRIOR_UNITS)
+        smooth = (units @ same_season + _PRIOR_UNITS) / (unseasonal @ same_season + _PRIOR_UNITS)
+        sharp = (units @ same_month + _PRIOR_UNITS * smooth) / (unseasonal @ same_month + _PRIOR_UNITS)
+
+        # What the smoothing misses is believed as far as it correlates between years: fully for a peak in every
+        # October, and not at all for one bulk order.
+        missed = units - unseasonal * smooth[:, : len(months)]
+        recurring = (missed * (missed @ other_years)).sum(axis=1, keepdims=True)
+        varying = ((missed**2 + unseasonal) * ((exposure > 0) @ other_years)).sum(axis=1, keepdims=True)
+        season = smooth + (recurring / (varying + 1)).clip(0) * (sharp - smooth)
         level = (units @ recency) / ((exposure * season[:, : len(months)]) @ recency)
         return pd.Series(list(level[:, None] * season[:, len(months) :] * list(future.values())))
 
@@ -84,13 +90,17 @@ def _monthly_trade(history: DemandHistory, cutoff: dt.date, ahead: range) -> dic
     return dict(sorted(dates.groupBy(month_index("date")).agg(expected).collect()))
 
 
+def first_whole_month(cutoff: dt.date) -> int:
+    return month_index_of(cutoff - dt.timedelta(days=1)) + 1
+
+
 def expected_units(history: DemandHistory, cutoff: dt.date, n_months: int) -> DataFrame:
     """``product``, ``month_index`` and ``expected`` units for the ``n_months`` whole months from the cutoff.
 
     The cutoff must begin a month or lie beyond the history. Nothing from it on is used, and products without an
     earlier line get no forecast.
     """
-    first = month_index_of(cutoff - dt.timedelta(days=1)) + 1
+    first = first_whole_month(cutoff)
     trade = _monthly_trade(history, cutoff, range(first, first + n_months))
     extrapolate = _extrapolate(
         past={month: units for month, units in trade.items() if month < first},

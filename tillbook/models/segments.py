@@ -1,5 +1,7 @@
 """Groups of products that sell at the same times of year."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -27,7 +29,10 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     # Unlike the block solver, the row solver copes with fewer than k distinct profiles.
     learner = KMeans(k=k, predictionCol="segment", maxIter=_MOST_ITERATIONS, solver="row")
     fits = [learner.setSeed(seed).fit(points) for seed in _SEEDS]
-    return min(fits, key=lambda fit: round(fit.summary.trainingCost, 6)).transform(points)
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
+    if best.summary.numIter >= _MOST_ITERATIONS:
+        warnings.warn(f"The segments had not settled after {_MOST_ITERATIONS} iterations.", RuntimeWarning, 3)
+    return best.transform(points)
 
 
 def seasonal_segments(lines: DataFrame, k: int = 5, min_units: int = 100) -> DataFrame:

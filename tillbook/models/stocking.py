@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import LOW_STOCK_SHARE, is_low
 from tillbook.functions.periods import month_index_of, year_and_month
-from tillbook.models.product_demand import expected_units, require_month_start, summarize_demand
+from tillbook.models.product_demand import expected_units, first_whole_month, require_month_start, summarize_demand
 from tillbook.models.uncertainty import learn_spread
 from tillbook.operators.frames import union_all
 from tillbook.operators.reports import by_product
-from tillbook.operators.stock import current_stock, is_complete_revision, units_by_product
+from tillbook.operators.stock import is_complete_revision, latest_figure
 
 
 def low_stock_risk(
@@ -49,31 +49,32 @@ def low_stock_risk(
 
 
 def _on_hand(lines: DataFrame, stock: DataFrame, revisions: DataFrame, as_of: dt.date) -> DataFrame:
-    """Each listed product's stock in force at the start of a day, less its sales so far, and never negative."""
+    """For each product ever stocked, revised or sold: its stock in force as a day begins, less its sales so far."""
     in_force = revisions.filter(is_complete_revision() & (F.col("revised_at").cast("date") < as_of))
-    sold = units_by_product(lines.filter(F.isnull("date") | (F.col("date") < as_of)))
-    left = F.greatest(F.col("stock_quantity") - F.zeroifnull("total_quantity_sold"), F.lit(0))
-    listed = current_stock(union_all([stock, in_force]))
-    return listed.join(sold, "product", "left").select("product", left.alias("on_hand"))
+    so_far = F.when(F.isnull("date") | (F.col("date") < as_of), F.col("quantity_sold"))
+    sold = by_product(lines, F.sum(so_far).alias("sold"))
+    left = F.greatest(latest_figure()["stock_quantity"] - F.zeroifnull(F.sum("sold")), F.lit(0))
+    return by_product(union_all([stock, in_force, revisions.select("product"), sold]), left.alias("on_hand"))
 
 
 def optimal_stock_levels(
     lines: DataFrame,
     stock: DataFrame,
     revisions: DataFrame,
-    as_of: dt.date | None = None,
+    as_of: dt.date,
     n_months: int = 12,
     shortage_cost: float = 4.0,
 ) -> DataFrame:
-    """How much of each listed product to hold in each coming month, and what to order to get there.
+    """How much of each product to hold in each month from ``as_of`` on, and what to order to get there.
 
     ``shortage_cost`` is the cost of a lost sale in units of the cost of an item left over for a month. The
     expected total is least at the demand quantile ``shortage_cost / (shortage_cost + 1)``, which gives
     ``recommended_stock``. Starting from what is on hand and selling as forecast, ``order_units`` tops the stock
-    up to that level and ``excess_units`` is what lies above it. ``as_of`` defaults to the day after the last sale.
+    up to that level and ``excess_units`` is what lies above it.
+
+    Every product that was ever stocked, revised or sold is planned. One without earlier sales needs no stock, so
+    all that it has is excess.
     """
-    if as_of is None:
-        as_of = lines.agg(F.coalesce(F.date_add(F.max("date"), 1), F.current_date())).first()[0]
     history = summarize_demand(lines.filter(F.col("date") < as_of))
     spread = learn_spread(history, as_of, n_months, summed=False)
     expected, recommended = F.col("expected"), F.col("recommended_stock")
@@ -81,9 +82,12 @@ def optimal_stock_levels(
 
     months = Window.partitionBy("product").orderBy("month_index")
     sold_earlier = F.round(F.sum(expected).over(months) - expected).cast("bigint")
+    first = first_whole_month(as_of)
     return (
-        expected_units(history, as_of, n_months)
-        .join(_on_hand(lines, stock, revisions, as_of), "product")
+        _on_hand(lines, stock, revisions, as_of)
+        .withColumn("month_index", F.explode(F.sequence(F.lit(first), F.lit(first + n_months - 1))))
+        .join(expected_units(history, as_of, n_months), ["product", "month_index"], "left")
+        .fillna(0, ["expected"])
         .withColumn("recommended_stock", level)
         .withColumn("shortfall", recommended + sold_earlier - F.col("on_hand"))
         .withColumn("ordered", F.greatest(F.max("shortfall").over(months), F.lit(0)))

@@ -1,75 +1,75 @@
 """The whole shop's rhythm: a trend, an effect for each weekday and one for each month of the year."""
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import share
 from tillbook.operators.reports import TRAILING_DAYS, daily_sales
 from tillbook.session import materialize
 
-# A day counts for at most this many times the median of the same weekday in the weeks around it.
-_SPIKE_FACTOR = 2
-_NEARBY_WEEKS = 3
+_YEAR_DAYS = 365.25
 
-# Keeps effects for which there is little or no history near zero.
-_RIDGE = 1e-3
+# How firmly each effect is held at zero, in days of evidence: the level, the trend, the weekdays and the months.
+# It takes more than a year of history to outweigh the trend's, so a season or an opening rush is not extrapolated.
+_RIDGE = np.array([1e-6, 30.0, *[0.5] * 7, *[0.5] * 12])
 
-# It takes this much history to tell a trend from the seasons, and a trend is followed no further beyond it.
-_YEAR = dt.timedelta(days=366)
+_MAX_STEPS = 200
 
 
-def _features(date: Column, trend_until: dt.date | None) -> list[Column]:
-    years = F.least(F.datediff(date, F.lit(trend_until)) / _YEAR.days, F.lit(0.0)) if trend_until else F.lit(0.0)
+def _features(date: Column, cutoff: dt.date) -> list[Column]:
+    years = F.least(F.datediff(date, F.lit(cutoff)) / _YEAR_DAYS, F.lit(1.0))
     weekdays = [F.weekday(date) == weekday for weekday in range(7)]
     months = [F.month(date) == month for month in range(1, 13)]
-    return [years, *[flag.cast("double") for flag in weekdays + months]]
+    return [F.lit(1.0), years, *[flag.cast("double") for flag in weekdays + months]]
 
 
 @dataclass(frozen=True)
 class TradingCalendar:
-    """A fitted model of a daily total."""
+    """A fitted model of a daily total. Its trend is followed for a year beyond the cutoff."""
 
     level: float
-    effects: Sequence[float] = ()
-    trend_until: dt.date | None = None
+    effects: Sequence[float]
+    cutoff: dt.date
 
     def expected(self, date: Column) -> Column:
-        terms = [feature * effect for feature, effect in zip(_features(date, self.trend_until), self.effects)]
+        terms = [feature * effect for feature, effect in zip(_features(date, self.cutoff), self.effects)]
         return self.level * F.exp(sum(terms, F.lit(0.0)))
 
 
+def _poisson_regression(features: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Newton's method on the quasi-likelihood, which unlike MLlib's also takes a day of net refunds as it is."""
+    effects = np.zeros(len(_RIDGE))
+    for _ in range(_MAX_STEPS):
+        expected = np.exp(features @ effects)
+        curvature = features.T @ (features * expected[:, None]) + np.diag(_RIDGE)
+        step = np.linalg.solve(curvature, features.T @ (totals - expected) - _RIDGE * effects)
+        # Only a step that raises an expectation can overshoot.
+        effects += step / max((features @ step).max(), 1)
+        if np.abs(step).max() < 1e-9:
+            return effects.round(8)
+    raise ArithmeticError(f"The trading calendar did not converge in {_MAX_STEPS} steps.")
+
+
 def fit_trading_calendar(days: DataFrame, cutoff: dt.date) -> TradingCalendar:
-    """Fit a Poisson regression to the rows of ``date`` and ``total`` before the cutoff.
+    """Fit a ridge Poisson regression to the ``total`` of every ``date`` from the first one up to the cutoff.
 
-    A day without a row is a day without trade if the shop was open in the week before; longer gaps are taken
-    to be missing data. One-off spikes are damped, so that they do not pass for a season.
+    A day without a row is a day without trade. One row per day reaches the driver.
     """
-    week_after = days.filter(F.col("date") < cutoff).withColumn("ahead", F.explode(F.lit(list(range(7)))))
-    total = F.col("total")
-    nearby = Window.partitionBy(F.weekday("date")).orderBy("date").rowsBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS)
-    usual = F.percentile(F.when(total > 0, total), 0.5).over(nearby)
-    history = materialize(
-        week_after.groupBy(F.date_add("date", "ahead").alias("date"))
-        .agg(F.max(F.when((F.col("ahead") == 0) & (total > 0), total).otherwise(0)).cast("double").alias("total"))
-        .filter(F.col("date") < cutoff)
-        .withColumn("total", F.least(total, usual * _SPIKE_FACTOR))
-    )
-    mean, n_days, last_day = history.agg(F.zeroifnull(F.avg("total")), F.count("*"), F.max("date")).first()
-    if mean == 0 or n_days < TRAILING_DAYS:
-        return TradingCalendar(mean)
-
-    trend_until = last_day + _YEAR if n_days > _YEAR.days else None
-    features = array_to_vector(F.array(*_features(F.col("date"), trend_until)))
-    examples = history.select(features.alias("features"), (total / mean).alias("label"))
-    model = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE, tol=1e-4).fit(examples)
-    return TradingCalendar(mean * math.exp(model.intercept), model.coefficients.toArray().tolist(), trend_until)
+    known = days.filter(F.col("date") < cutoff)
+    first = known.agg(F.min("date")).first()[0] or cutoff
+    span = dates_from(days.sparkSession, first, (cutoff - first).days).join(known, "date", "left")
+    columns = span.select("date", F.zeroifnull("total").cast("double"), F.array(*_features(F.col("date"), cutoff)))
+    history = columns.toDF("date", "total", "features").toArrow().sort_by("date")
+    totals = history["total"].to_numpy()
+    if totals.sum() <= 0:
+        return TradingCalendar(0.0, [], cutoff)
+    features = history["features"].combine_chunks().flatten().to_numpy().reshape(len(totals), -1)
+    return TradingCalendar(float(totals.mean()), _poisson_regression(features, totals / totals.mean()).tolist(), cutoff)
 
 
 def dates_from(spark: SparkSession, first: dt.date, n_days: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import first_day_of, month_index_of
-from tillbook.models.product_demand import PRIOR_UNITS, SPIKE_FACTOR, DemandHistory, expected_units
+from tillbook.models.product_demand import DemandHistory, expected_units
 
 # A forecast below this many units marks a slow seller.
 _SLOW_UNITS = 10
@@ -52,14 +52,11 @@ def learn_spread(history: DemandHistory, cutoff: dt.date, n_months: int, summed:
     if summed:
         outcomes = outcomes.groupBy("product").agg(F.sum("expected").alias("expected"), F.sum("units").alias("units"))
 
-    expected = F.col("expected")
-    units = F.least(F.greatest("units", F.lit(0)), SPIKE_FACTOR * (expected + PRIOR_UNITS))
-    squared_error, slow = F.pow(units - expected, 2), expected < _SLOW_UNITS
-    averages = [
-        F.when(slow, squared_error / expected),
-        F.when(~slow, squared_error / F.pow(expected, 2)),
-        F.when(~slow, 1 / expected),
-    ]
+    # A month of net returns had no demand. Errors are measured by their Poisson deviance, in which a bulk order
+    # counts in full without drowning all other months, as its square would.
+    expected, units = F.col("expected"), F.greatest("units", F.lit(0))
+    deviance, slow = 2 * (F.zeroifnull(units * F.ln(units / expected)) - (units - expected)), expected < _SLOW_UNITS
+    averages = [F.when(slow, deviance), F.when(~slow, deviance / expected), F.when(~slow, 1 / expected)]
     measured = outcomes.filter(expected >= 1).agg(*[F.zeroifnull(F.avg(value)) for value in averages])
     slow_dispersion, fast_relative_variance, fast_inverse_mean = measured.first()
     chance = max(slow_dispersion, _LEAST_CHANCE)

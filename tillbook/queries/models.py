@@ -5,11 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import anomalies, product_demand, recommendations, segments, stocking, trading_calendar
-from tillbook.operators.events import decode_events
+from tillbook.session import scratch_folder
+from tillbook.sources.backup import Backup
 from tillbook.sources.tables import read_sales_lines, read_table
+from tillbook.streaming.ingest import keep_backup
+from tillbook.streaming.replay import in_arrival_order, replay
 
 LAST_QUARTER = dt.date(2023, 10, 1)
 LAST_HALF_YEAR = dt.date(2023, 7, 1)
+COMING_YEAR = dt.date(2024, 1, 1)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +33,9 @@ def low_stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optimal_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each product to hold and to order in each of the twelve months after the last sale."""
+    """How much of each product to hold and to order in each of the twelve months of 2024."""
     stock, revisions = read_table(spark, data_dir, "opening_stock"), read_table(spark, data_dir, "stock_revisions")
-    return stocking.optimal_stock_levels(read_sales_lines(spark, data_dir), stock, revisions)
+    return stocking.optimal_stock_levels(read_sales_lines(spark, data_dir), stock, revisions, COMING_YEAR)
 
 
 def seasonal_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +49,7 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checkout order's score for till errors or abuse, with the main reason."""
-    messages = read_table(spark, data_dir, "sale_messages")
-    return anomalies.unusual_orders(decode_events(messages, keep=["broker_time"]))
+    """Every order's score for till errors or abuse, with the main reason, from a backup of the checkout messages."""
+    messages = in_arrival_order(read_table(spark, data_dir, "sale_messages"))
+    backup = replay(keep_backup, messages, backup=Backup(f"{scratch_folder(spark)}/backup"))
+    return anomalies.unusual_orders(backup.read(spark))
