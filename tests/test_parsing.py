@@ -39,10 +39,9 @@ def test_cells_are_read_strictly(spark, read, expected):
     assert dict(rows_of(cells.select("cell", read(F.col("cell"))))) == expected
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 10**9])
-def test_extracts_are_split_as_the_csv_module_splits_them(spark, awkward_dir, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(extracts, "LARGE_FILE_BYTES", large_file_bytes)
-    monkeypatch.setattr(extracts, "LINES_PER_PIECE", 7)
+@pytest.mark.parametrize("lines_per_piece", [7, 10**6])
+def test_extracts_are_split_as_the_csv_module_splits_them(spark, awkward_dir, monkeypatch, lines_per_piece):
+    monkeypatch.setattr(extracts, "LINES_PER_PIECE", lines_per_piece)
     files = read_table(spark, awkward_dir, "extract_files")
     expected = []
     for name, text in rows_of(files):
@@ -82,6 +81,8 @@ def test_anything_but_one_complete_object_gives_only_nulls(spark):
     cut_off = [whole[:length] for length in range(len(whole))]
     others = [None, b"null", b"7", b"[" + whole + b"]", whole + whole, whole + b"}", whole.replace(b'"', b"'")]
     others += [whole.replace(b"Hat", b"\xff"), whole.lower()]
+    others += [whole + b',"x":1', whole + b',"complete":true} junk', whole + b"," + whole, whole + b',{"seal":0}] junk']
+    others += [b'{"Sale_ID":3,"Sales":NaN}', b'{"x":Infinity,"Sale_ID":3}', b'{"Sale_ID":3,"x":[0']
     assert set(_decode(spark, cut_off + others).values()) == {(None,) * 6}
 
 

@@ -11,6 +11,8 @@ from tillbook.schemas import SALE_HEADERS, SALES
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # How each field is parsed. Spark would read a quoted number as a decimal and guess at other time formats,
 # so money stays a variant, which remembers its JSON type, and the time stays text until both are checked.
 _PARSED_AS = {
@@ -34,23 +36,32 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload)
+
+
 def parse_payload(payload: Column, columns: Sequence[str]) -> Column:
-    """Parse the given sale columns into a struct for :func:`event_field`.
+    """Parse the given sale columns, for :func:`whole_event`.
 
-    ``from_json`` stops at the end of the first object and overlooks anything after it. Framing the payload
-    and requiring the frame's last key makes it read to the end.
+    ``from_json`` stops at the end of the first value and overlooks anything after it. So the payload is parsed as
+    the first element of an array whose second holds the payload's own hash, which no text inside it can supply.
     """
     fields = ", ".join(f"{SALE_HEADERS[column]}: {_PARSED_AS[column]}" for column in columns)
-    framed = F.concat(F.lit('{"event":'), payload_text(payload), F.lit(',"complete":true}'))
-    return F.from_json(framed, f"event struct<{fields}>, complete boolean", {"allowSingleQuotes": "false"})
+    framed = F.concat(F.lit("["), payload_text(payload), F.lit(',{"seal":'), _seal(payload).cast("string"), F.lit("}]"))
+    return F.from_json(framed, f"array<struct<{fields}, seal: bigint>>", _STRICT_JSON)
+
+
+def whole_event(parsed: Column, payload: Column) -> Column:
+    """The struct for :func:`event_field`, or null unless the payload is exactly one JSON object."""
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == _seal(payload)), F.get(parsed, 0))
 
 
-def event_field(parsed: Column, column: str) -> Column:
-    """One sale column of a parsed payload. It is null if absent, mistyped, invalid or too large."""
-    value = parsed["event"][SALE_HEADERS[column]]
+def event_field(event: Column, column: str) -> Column:
+    """One sale column of an event. It is null if absent, mistyped, invalid or too large."""
+    value = event[SALE_HEADERS[column]]
     data_type = SALES[column].dataType
     if isinstance(data_type, DecimalType):
         value = F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(data_type))
     elif isinstance(data_type, TimestampNTZType):
         value = iso_time_value(value)
-    return F.when(parsed["complete"], value)
+    return value

@@ -145,20 +145,24 @@ def frequent_sets(baskets: Baskets) -> DataFrame:
         pairs.select(F.array("item_a", "item_b").alias("items"), "n_orders"),
     ]
 
-    def extend(holders: DataFrame, candidates: DataFrame) -> DataFrame:
+    def extend(holders: DataFrame, candidates: DataFrame, contents: DataFrame) -> DataFrame:
         """The baskets that hold a set and also the item that a candidate adds to it."""
-        tried = holders.join(candidates, "items").join(baskets.contents, ["sale_id", "item"])
-        return tried.select("sale_id", F.array_append("items", F.col("item")).alias("items"))
+        tried = holders.join(candidates, "items").join(contents, ["sale_id", "item"])
+        return materialize_as_table(tried.select("sale_id", F.array_append("items", F.col("item")).alias("items")))
 
     holders = extend(
         baskets.contents.select("sale_id", F.array("item").alias("items")),
         pairs.select(F.array("item_a").alias("items"), F.col("item_b").alias("item")),
+        baskets.contents.join(pairs.select(F.col("item_b").alias("item")), "item", "left_semi"),
     )
     while not levels[-1].isEmpty():
-        overlap = len(levels) - 1
+        overlap, last_item = len(levels) - 1, F.array_max("items").alias("item")
         heads = levels[-1].select("items", F.slice("items", 2, overlap).alias("overlap"))
-        tails = levels[-1].select(F.slice("items", 1, overlap).alias("overlap"), F.array_max("items").alias("item"))
-        holders = materialize_as_table(extend(holders, heads.join(tails, "overlap").drop("overlap")))
+        tails = levels[-1].select(F.slice("items", 1, overlap).alias("overlap"), last_item)
+        # An item can only be added where it ends a frequent set, so all other baskets and items drop out.
+        holders = holders.join(levels[-1], "items", "left_semi")
+        contents = holders.select("sale_id", last_item).distinct()
+        holders = extend(holders, heads.join(tails, "overlap").drop("overlap"), contents)
         counts = holders.groupBy("items").agg(F.count("*").alias("n_orders"))
         levels.append(materialize_as_table(counts.filter(F.col("n_orders") >= baskets.min_orders)))
     return union_all(levels)

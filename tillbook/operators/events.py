@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.payloads import event_field, parse_payload, sale_as_json
+from tillbook.functions.payloads import event_field, parse_payload, sale_as_json, whole_event
 from tillbook.operators.cleaning import empty_to_null
 from tillbook.operators.frames import compute_once
 from tillbook.schemas import SALE_COLUMNS, SALE_HEADERS
@@ -25,7 +25,8 @@ def decode_events(
     stop a job. Only the fields in ``columns`` are converted.
     """
     parsed = compute_once(messages, {"_parsed": parse_payload(F.col("payload"), columns)})
-    return parsed.select(*keep, *[event_field(F.col("_parsed"), column).alias(column) for column in columns])
+    events = parsed.withColumn("_event", whole_event(F.col("_parsed"), F.col("payload")))
+    return events.select(*keep, *[event_field(F.col("_event"), column).alias(column) for column in columns])
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:

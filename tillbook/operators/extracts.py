@@ -12,29 +12,23 @@ from tillbook.operators.cleaning import empty_to_null
 from tillbook.operators.frames import compute_once, shuffle_partitions
 from tillbook.schemas import EXTRACT_HEADERS, OPTIONAL_EXTRACT_HEADERS
 
-LARGE_FILE_BYTES = 1_000_000
 LINES_PER_PIECE = 2_000
 
 _KNOWN_HEADERS = EXTRACT_HEADERS | OPTIONAL_EXTRACT_HEADERS
 
 
 def _header_and_body(files: DataFrame, distinct_lines: bool = False) -> DataFrame:
-    """Rows of a file's ``header`` cells and ``body`` lines. Only large files are shuffled, in several pieces."""
+    """Rows of a file's ``header`` cells and some of its ``body`` lines, dealt out evenly whatever the files' sizes."""
     body = F.slice("lines", 2, F.size("lines"))
-
-    def split(chosen: DataFrame) -> DataFrame:
-        return compute_once(chosen, {"lines": split_lines(F.col("csv_text"))}).select(
-            "file_name",
-            header_names(F.get("lines", 0)).alias("header"),
-            (F.array_distinct(body) if distinct_lines else body).alias("body"),
-        )
-
-    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    split = compute_once(files, {"lines": split_lines(F.col("csv_text"))}).select(
+        "file_name",
+        header_names(F.get("lines", 0)).alias("header"),
+        (F.array_distinct(body) if distinct_lines else body).alias("body"),
+    )
     starts = F.sequence(F.lit(1), F.greatest(F.size("body"), F.lit(1)), F.lit(LINES_PER_PIECE))
     pieces = F.posexplode(F.transform(starts, lambda start: F.slice("body", start, LINES_PER_PIECE)))
-    large = split(files.filter(is_large)).select("file_name", "header", pieces.alias("piece", "body"))
-    spread_out = large.repartition(shuffle_partitions(files), "file_name", "piece").drop("piece")
-    return split(files.filter(~is_large)).unionByName(spread_out)
+    cut = split.select("file_name", "header", pieces.alias("piece", "body"))
+    return cut.repartition(shuffle_partitions(files), "file_name", "piece").drop("piece")
 
 
 def union_extracts(files: DataFrame, distinct_within_file: bool = False) -> DataFrame:
