@@ -1,11 +1,14 @@
 """Sketches against exact answers, and profile alerts against planted faults."""
 
+import datetime as dt
+import random
 from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, run_sql, sale, table
+from tests.awkward_tables import write_tables
+from tests.support import assert_rows, at, payload, rows_of, run_sql, sale, table
 from tillbook.operators.lines import Period, with_calendar
 from tillbook.operators.quality import profile_alerts
 from tillbook.plans.summaries import estimate_order_counts, refresh_order_sketches
@@ -73,6 +76,15 @@ def test_best_sellers_are_found_within_the_error_bound(spark, data_dir):
         assert abs(estimate - exact[product]) <= 0.0025 * total
 
 
+def test_best_sellers_outlast_far_more_products_than_the_sketch_tracks(spark, tmp_path):
+    exact = {"Early": 700, "Steady": 2_000, "Late": 700}
+    halves = [[name] * 700 + ["Steady"] * 1_000 + [f"{name} {n}" for n in range(30_000)] for name in ("Early", "Late")]
+    sold = [product for half in halves for product in random.Random(0).sample(half, len(half))]
+    rows = [(0, n, at("2024-01-01") + dt.timedelta(seconds=n), payload(n, product)) for n, product in enumerate(sold)]
+    reported = rows_of(streams.approx_best_sellers(spark, write_tables(tmp_path, sale_messages=rows)))
+    assert {product: estimate for product, estimate, _ in reported} == pytest.approx(exact, abs=0.0025 * len(sold))
+
+
 def test_each_planted_fault_raises_its_alert_and_nothing_else(spark):
     n = F.col("id")
     rows = spark.range(1000).select(

@@ -7,11 +7,13 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, sale, table
 from tests.test_queries_match_sql import STATEMENTS
 from tillbook import session
 from tillbook.operators import frames
+from tillbook.operators.cleaning import sales_and_rejected_lines
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.lines import Period, filter_period, sales_lines
 from tillbook.operators.ordering import sort_evenly
-from tillbook.queries import baskets, messages, reports, stock
+from tillbook.queries import baskets, extracts, messages, reports, stock
 from tillbook.schemas import SALES
+from tillbook.sources.tables import read_table
 
 
 @pytest.fixture
@@ -34,8 +36,31 @@ def test_period_filters_reach_the_scan(spark, sample_dir, catalog_tables, plan_o
     catalog_tables.create()
     catalog_tables.append_sales(sales_lines(table(spark, SALES, [sale(1, "Hat")])), "first")
     plan = plan_of(filter_period(catalog_tables.sales(), Period(years=[2023], months=[4])))
-    assert "= 2023" in plan.split("PartitionFilters")[1].splitlines()[0]
-    assert "EqualTo(month,4)" in plan
+    partition_filters = plan.split("PartitionFilters")[1].splitlines()[0]
+    assert "= 2023" in partition_filters and "= 4)" in partition_filters
+
+
+@pytest.mark.parametrize("query", [extracts.union_extracts, extracts.infer_extract_types])
+def test_extract_files_are_scanned_once(spark, sample_dir, plan_of, query):
+    assert plan_of(query(spark, sample_dir)).count("ReadSchema") == 1
+
+
+def test_sales_and_rejects_come_from_one_reading_of_the_extracts(spark, sample_dir, plan_of):
+    for output in sales_and_rejected_lines(read_table(spark, sample_dir, "raw_orders")):
+        assert "ReadSchema" not in plan_of(output)
+
+
+def test_a_hot_key_is_split_on_a_session_that_the_caller_made(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.shuffle.partitions", "16")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        plain.conf.set(f"spark.sql.adaptive.{size}", "8k")
+    lines = plain.range(60_000).withColumn("product", F.greatest(F.col("id") % 1000 - 600, F.lit(0)))
+    lookup = frames.broadcast_if_small(plain.range(400).toDF("product"))
+    totals = lines.join(lookup, "product").groupBy("product").agg(F.sum("id"))
+    assert len(totals.collect()) == 400
+    assert "skew=true" in plan_of(totals)
 
 
 def test_monthly_leaders_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):

@@ -1,18 +1,24 @@
 """Loading, restoring and compacting the serving tables and the backup."""
 
 import dataclasses
+import shutil
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, rows_of, run_sql, sale, table
 from tillbook.operators.lines import sales_lines
 from tillbook.plans import maintenance
 from tillbook.plans.backfill import load_serving_tables, rebuild_from_backup
 from tillbook.queries.messages import EVENTS_SQL
-from tillbook.queries.serving import compact_backup
+from tillbook.queries.serving import LIVE_SALES_SQL, compact_backup, compact_sales_table
 from tillbook.schemas import SALES, SALES_TABLE, STOCK_LIST, STOCKS_TABLE
+from tillbook.sources import monthly_files
 from tillbook.sources.backup import Backup
+from tillbook.sources.csv_files import read_sales
 from tillbook.sources.database import DatabaseTables, embedded_database
 from tillbook.sources.parquet_tables import AppendTable
 
@@ -128,8 +134,106 @@ def test_compaction_can_be_repeated_and_notices_a_changed_event(spark, tmp_path,
         assert_rows(summary, [(2023, 1, 3, sold_at, sold_at, Decimal(5), 1), (None, None, 1, None, None, None, 1)])
     assert_rows(Backup(target).read(spark), FIRST)
 
-    store = maintenance.store
-    monkeypatch.setattr(maintenance, "store", lambda rows, *to, **how: store(rows.fillna("Cap"), *to, **how))
-    with pytest.raises(RuntimeError, match="differs from the backup"):
+    table(spark, SALES, FIRST).write.parquet(backup.folder, mode="append")
+    write = monthly_files.write_by_month
+    monkeypatch.setattr(monthly_files, "write_by_month", lambda rows, folder: write(rows.fillna("Cap"), folder))
+    with pytest.raises(RuntimeError, match="differs from the original"):
         maintenance.compact_backup(spark, backup, target)
-    assert_rows(backup.read(spark), FIRST)
+    assert_rows(backup.read(spark), FIRST * 2)
+
+
+def _during_the_next_fold(monkeypatch, action) -> None:
+    """Run ``action`` once, after the new monthly files are written and before they count."""
+    write = monthly_files.write_by_month
+
+    def write_and_act(rows, folder):
+        monkeypatch.setattr(monthly_files, "write_by_month", write)
+        write(rows, folder)
+        action()
+
+    monkeypatch.setattr(monthly_files, "write_by_month", write_and_act)
+
+
+def test_events_that_arrive_during_compaction_survive_a_rebuild(spark, catalog_tables, stock, tmp_path, monkeypatch):
+    backup = Backup(str(tmp_path / "the backup"))
+    table(spark, SALES, FIRST).write.parquet(backup.folder)
+    _during_the_next_fold(monkeypatch, lambda: table(spark, SALES, SECOND).write.parquet(backup.folder, mode="append"))
+    maintenance.compact_backup(spark, backup, str(tmp_path / "compacted"))
+    assert (retired := backup.retired_files(spark))
+    for path in retired:
+        Path(path).unlink()
+
+    rebuild_from_backup(backup, stock, catalog_tables, str(tmp_path / "quarantine"))
+    assert_rows(catalog_tables.sales().select("sale_id"), [(1,), (1,), (2,), (4,), (5,), (6,)])
+
+
+def test_folding_keeps_every_line_once_through_a_stop_new_loads_and_a_repeated_one(spark, catalog_tables, monkeypatch):
+    def deliver(batch, *sales):
+        catalog_tables.append_sales(sales_lines(table(spark, SALES, list(sales))), f"stream_{'0' * 32}_{batch}")
+
+    def assert_orders(*expected):
+        for lines in (catalog_tables.sales(), spark.table(f"{catalog_tables.database}.sales")):
+            assert_rows(lines.select("sale_id"), [(order,) for order in expected])
+
+    def files_by_month():
+        return dict(rows_of(catalog_tables.sales_with_files().groupBy("month").agg(F.collect_set("file"))))
+
+    catalog_tables.create()
+    deliver(9, sale(1, "Hat"), sale(2, "Hat", time=None))
+    deliver(10, sale(3, "Hat"), sale(4, "Hat", time="2023-02-01"))
+    _during_the_next_fold(monkeypatch, Mock(side_effect=ConnectionError))
+    with pytest.raises(ConnectionError):
+        catalog_tables.fold_sales()
+    assert_orders(1, 2, 3, 4)
+
+    opened_earlier = catalog_tables.sales()
+    _during_the_next_fold(monkeypatch, lambda: deliver(11, sale(5, "Hat")))
+    catalog_tables.fold_sales()
+    deliver(10, sale(3, "Hat"), sale(4, "Hat", time="2023-02-01"))
+    assert_orders(1, 2, 3, 4, 5)
+    assert opened_earlier.count() == 4
+
+    before = files_by_month()
+    catalog_tables.fold_sales()
+    after = files_by_month()
+    assert (len(before[1]), len(after[1])) == (2, 1) and (before[2], before[None]) == (after[2], after[None])
+    assert len(retired := catalog_tables.retired_sales()) == 7
+    for folder in retired:
+        shutil.rmtree(folder)
+    assert_orders(1, 2, 3, 4, 5)
+
+
+def test_a_folded_live_table_has_the_lines_of_an_unfolded_one(spark, awkward_dir):
+    months = f"SELECT year, month, count(*), sum(quantity_sold), sum(sales), 1 FROM ({LIVE_SALES_SQL}) GROUP BY ALL"
+    assert_rows(compact_sales_table(spark, awkward_dir), rows_of(run_sql(months, awkward_dir)))
+
+
+def test_a_failed_replacement_of_the_sales_leaves_both_tables(spark, serving, stock, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    load_serving_tables(table(spark, SALES, FIRST), stock, serving, quarantine)
+    (tmp_path / "sales.csv").write_text("Sale_ID,Product,Quantity_Sold,Each_Price,Sale_Date,Sales\n7,Hat,two,,,\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_serving_tables(read_sales(spark, str(tmp_path / "sales.csv")), stock, serving, quarantine)
+    assert_rows(serving.sales().select("sale_id"), [(1,), (1,), (2,)])
+    assert_rows(serving.stocks(), [("Hat", 10, 4)])
+
+
+def test_an_absent_database_is_created_with_the_named_connector_class(spark, tmp_path):
+    url = embedded_database(spark, str(tmp_path)).url.removesuffix(";create=true")
+    with pytest.raises(Exception, match="ClassNotFoundException"):
+        DatabaseTables(spark, url, {"driver": "no.such.Connector"}).create()
+    database = DatabaseTables(spark, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    assert not database.exists()
+    database.create()
+    assert database.exists() and database.sales().isEmpty()
+
+
+@pytest.mark.parametrize("product, default", [("mysql", ""), ("postgresql", "postgres")])
+def test_what_a_server_is_asked_to_create(spark, monkeypatch, product, default):
+    # The address is made up, and no connection is opened.
+    connect = Mock()
+    connect().getMetaData().getIdentifierQuoteString.return_value = "`"
+    monkeypatch.setattr(DatabaseTables, "_open", connect)
+    DatabaseTables(spark, f"jdbc:{product}://db.invalid:1/shop?ssl=true")._create_database()
+    connect.assert_called_with(f"jdbc:{product}://db.invalid:1/{default}?ssl=true")
+    connect().createStatement().execute.assert_called_once_with("CREATE DATABASE `shop`")

@@ -13,17 +13,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import assert_matches_sql, assert_rows, at, payload, rows_of, table
+from tests.support import assert_matches_sql, assert_rows, at, payload, rows_of, sale, table
 from tests.test_queries_match_sql import STATEMENTS
+from tillbook.plans.backfill import load_serving_tables
 from tillbook.queries import preparation
 from tillbook.queries import serving as serving_queries
 from tillbook.queries import streams as stream_queries
-from tillbook.schemas import MESSAGES, STOCK_LIST
+from tillbook.schemas import MESSAGES, SALES, STOCK_LIST
 from tillbook.sources.backup import Backup
+from tillbook.sources.csv_files import read_stock
 from tillbook.sources.serving import CatalogTables
 from tillbook.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic
 from tillbook.streaming import monitors, summaries
-from tillbook.streaming.ingest import live_ingest
+from tillbook.streaming.handover import history_to_live_serving
+from tillbook.streaming.ingest import live_ingest, show_sales
+from tillbook.streaming.receipts import keep_receipts
 from tillbook.streaming.runner import Streams
 
 OPENING = at("2024-03-10 00:00")
@@ -39,6 +43,7 @@ OPENING = at("2024-03-10 00:00")
         stream_queries.stream_low_stock_alerts,
         stream_queries.stream_drop_resends,
         stream_queries.stream_feed_outages,
+        stream_queries.stream_receipts,
     ],
 )
 def test_delivering_every_batch_twice_changes_nothing(spark, awkward_dir, monkeypatch, query):
@@ -93,6 +98,46 @@ def test_ingest_resumes_after_failing_between_a_write_and_its_commit(spark, serv
     assert_rows(serving.stocks(), [("Hat", 10, 7)])
 
 
+def test_ingest_goes_on_from_backfilled_totals(spark, catalog_tables, tmp_path):
+    shop = Shop(spark, tmp_path, catalog_tables)
+    (tmp_path / "stock.csv").write_text("Product,Stock_Quantity\nHat,10\nCap,5\n")
+    history = table(spark, SALES, [sale(1, "Hat", 9), sale(2, "Cap", 4)])
+    stock = read_stock(spark, str(tmp_path / "stock.csv"))
+    load_serving_tables(history, stock, catalog_tables, str(tmp_path / "quarantine"))
+    for order in (3, 4):
+        shop.send(f"order_{order}", payload(order, "Hat"))
+        shop.ingest()
+    assert_rows(catalog_tables.stocks(), [("Hat", 10, 11), ("Cap", 5, 4)])
+
+
+def test_going_live_skips_replays_and_survives_a_failure_between_the_two_tables(spark, serving, tmp_path, monkeypatch):
+    shop = Shop(spark, tmp_path, serving)
+    (tmp_path / "sales.csv").write_text("Sales,Sale_Date,Quantity_Sold,Product,Each_Price,Sale_ID\n,,4,Hat,,1\n")
+
+    def go_live():
+        with Streams(spark, str(tmp_path / "checkpoints"), interval=None) as streams:
+            messages = streams.subscribe(FolderTopic(str(tmp_path / "topic")))
+            inputs = str(tmp_path / "sales.csv"), str(tmp_path / "stock.csv")
+            history_to_live_serving(streams, messages, *inputs, shop.backup, serving, str(tmp_path / "quarantine"))
+
+    go_live()
+    assert_rows(serving.stocks(), [("Hat", 10, 4)])
+    shop.send("first", payload(1, "Hat", 4), payload(2, "Hat", 3), b"not json")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the line went dead"):
+        patch.setattr(type(serving), "replace_stocks", Mock(side_effect=ConnectionError("the line went dead")))
+        go_live()
+    go_live()
+    assert_rows(serving.sales().select("sale_id"), [(1,), (2,), (None,)])
+    assert_rows(serving.stocks(), [("Hat", 10, 7)])
+    assert shop.backup.read(spark).count() == 3
+
+
+def test_the_kept_debug_view_has_every_line_once(spark, awkward_dir):
+    shown = stream_queries.stream_sink_debug(spark, awkward_dir)
+    assert_matches_sql(shown.drop("batch_id"), stream_queries.EVENT_LINES_SQL, awkward_dir)
+    assert_rows(shown.select("batch_id").distinct(), [(0,), (1,)])
+
+
 def test_one_failing_output_ends_a_job_that_would_run_forever(spark, catalog_tables, tmp_path, monkeypatch):
     def refuse(self, position):
         raise PermissionError("stocks is read-only")
@@ -156,6 +201,43 @@ def test_an_alert_comes_in_its_own_batch_and_never_again(spark, run_batch):
     assert sell(20, at_second=2) == [(9, 3)]
 
 
+def test_the_debug_view_shows_as_many_lines_as_asked(run_batch):
+    assert run_batch(show_sales, [(0, payload(order, "Hat")) for order in range(30)], rows_shown=25).count() == 25
+
+
+@pytest.mark.parametrize(
+    "job, column, expected",
+    [
+        (monitors.drop_resends, "topic_offset", [0, 4]),
+        (monitors.record_outages, "silent_seconds", [4000]),
+        (monitors.raise_low_stock_alerts, "topic_offset", [2]),
+    ],
+)
+def test_a_partition_that_is_a_batch_behind_changes_nothing(spark, run_batch, job, column, expected):
+    options = {"delay_seconds": 3000}
+    if job is monitors.raise_low_stock_alerts:
+        options["stock"] = table(spark, STOCK_LIST, [("Hat", 10)])
+    sold = payload(1, "Hat", 5)
+    run_batch(job, [(0, sold), (5000, sold)], **options)
+    stored = run_batch(job, [(2500, sold), (12_000, payload(2, "Cap")), (9000, sold)], **options)
+    assert_rows(stored.select(column), [(value,) for value in expected])
+
+
+def test_a_message_beyond_the_delay_is_refused(run_batch):
+    run_batch(monitors.record_outages, [(0, None), (5000, None)], delay_seconds=60)
+    with pytest.raises(StreamingQueryException, match="LateMessageError"):
+        run_batch(monitors.record_outages, [(2500, None)], delay_seconds=60)
+
+
+def test_a_late_line_joins_two_receipts_into_one(run_batch):
+    def receipts(*lines):
+        stored = run_batch(keep_receipts, [(seconds, payload(1, product)) for seconds, product in lines])
+        return sorted(rows_of(stored.select("first_arrival", "n_lines", "n_products")))
+
+    assert receipts((0, "Hat"), (0, "Hat"), (3600, "Cap")) == [(OPENING, 2, 1), (at("2024-03-10 01:00"), 1, 1)]
+    assert receipts((1800, "Hat"), (5400.001, None)) == [(OPENING, 4, 2), (at("2024-03-10 01:30:00.001"), 1, 0)]
+
+
 def test_a_return_lets_a_product_without_new_sales_take_the_lead(run_batch):
     run_batch(summaries.keep_top_products, [(0, payload(1, "Hat", 9)), (0, payload(2, "Cap", 5))], n=1)
     ranking = run_batch(summaries.keep_top_products, [(1, payload(3, "Hat", -8))], n=1)

@@ -22,7 +22,7 @@ from tillbook.sources.database import DatabaseTables
 from tillbook.sources.serving import CatalogTables, ServingTables, open_existing
 from tillbook.sources.tables import CSV_FORMATS, import_csv
 from tillbook.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, Topic
-from tillbook.streaming import extracts, ingest, monitors, stock, summaries
+from tillbook.streaming import extracts, handover, ingest, monitors, receipts, stock, summaries
 from tillbook.streaming.runner import DEFAULT_INTERVAL, STARTS, Streams
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -55,11 +55,11 @@ SALES_WATCHES = {
 }
 FEED_WATCHES = {
     "feed_health": summaries.keep_feed_health,
-    "feed_outages": monitors.record_outages,
-    "first_sendings": monitors.drop_resends,
     "dead_letters": ingest.keep_dead_letters,
+    "receipts": receipts.keep_receipts,
 }
-WATCHES = SALES_WATCHES | FEED_WATCHES
+ORDERED_WATCHES = {"feed_outages": monitors.record_outages, "first_sendings": monitors.drop_resends}
+WATCHES = SALES_WATCHES | FEED_WATCHES | ORDERED_WATCHES
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -99,6 +99,16 @@ _OPTIONS = {
     },
     "append": {"--append-as": {"metavar": "NAME", "help": "add a load of this name instead of replacing all"}},
     "debug": {"--debug": {"action": "store_true", "help": "print the sales lines of each batch"}},
+    "shown": {"--debug-rows": {"type": int, "metavar": "N", "help": "lines to show per batch; default: all"}},
+    "kept": {"--table": {"help": "keep the lines in this folder instead of printing them"}},
+    "split": {
+        "--split-lines": {
+            "dest": "multi_line",
+            "action": "store_false",
+            "help": "read a huge CSV file in parallel; its cells must hold no line breaks",
+        }
+    },
+    "delay": {"--delay": {"type": float, "default": 0, "metavar": "SECONDS", "help": "how far a partition may lag"}},
     "topic": {
         "--topic": {"required": True, "help": "kafka://SERVERS/NAME, archive:FOLDER or a folder of JSON lines"},
         "--topic-option": {**_SETTINGS, "help": "passed to the connector"},
@@ -181,27 +191,33 @@ def _interval(args: argparse.Namespace) -> str | None:
     return None if args.drain else args.interval
 
 
+def _report_retired(paths: Sequence[str]) -> None:
+    for path in paths:
+        print(f"No longer needed: {path}")
+
+
 def _period(args: argparse.Namespace) -> Period:
     return Period(args.years, args.months, args.days)
 
 
-@_command("prepare-sales", "extracts", "sales", "quarantine", "strict", "layouts")
+@_command("prepare-sales", "extracts", "sales", "quarantine", "strict", "layouts", "split")
 def _prepare_sales(spark, args):
     """Clean and type order extracts into the prepared sales file."""
-    preparation.prepare_sales(spark, args.extracts, args.sales_file, args.quarantine, args.strict, args.mixed_layouts)
+    options = args.strict, args.mixed_layouts, args.multi_line
+    preparation.prepare_sales(spark, args.extracts, args.sales_file, args.quarantine, *options)
 
 
-@_command("seed-stock", "sales", "stock", "quantity")
+@_command("seed-stock", "sales", "stock", "quantity", "split")
 def _seed_stock(spark, args):
     """Write an opening stock file for the products that have been sold."""
     quantity = None if args.cover_best_seller else args.quantity
-    preparation.seed_stock(csv_files.read_sales(spark, args.sales_file), args.stock_file, quantity)
+    preparation.seed_stock(csv_files.read_sales(spark, args.sales_file, args.multi_line), args.stock_file, quantity)
 
 
-@_command("publish-events", "sales", "topic")
+@_command("publish-events", "sales", "topic", "split")
 def _publish_events(spark, args):
     """Publish every prepared sales line as a JSON message."""
-    preparation.publish_events(spark, args.sales_file, _topic(args))
+    preparation.publish_events(spark, args.sales_file, _topic(args), args.multi_line)
 
 
 @_command("create-tables", "serving")
@@ -210,18 +226,35 @@ def _create_tables(spark, args):
     _serving(spark, args).create()
 
 
-@_command("backfill", "sales", "stock", "serving", "quarantine", "append")
+@_command("backfill", "sales", "stock", "serving", "quarantine", "append", "split")
 def _backfill(spark, args):
     """Load the serving tables from prepared sales and the stock file."""
-    serving = _serving(spark, args)
-    backfill.batch_backfill(spark, args.sales_file, args.stock_file, serving, args.quarantine, args.append_as)
+    targets = _serving(spark, args), args.quarantine
+    backfill.batch_backfill(spark, args.sales_file, args.stock_file, *targets, args.append_as, args.multi_line)
 
 
-@_command("ingest", "topic", "stock", "backup", "serving", "quarantine", "stream", "start", "debug")
+@_command("ingest", "topic", "stock", "backup", "serving", "quarantine", "stream", "start", "debug", "shown")
 def _ingest(spark, args):
     """Keep the backup and the serving tables current from the checkout stream."""
     targets = _backup(args), _serving(spark, args), args.quarantine, args.checkpoints
-    ingest.live_ingest(spark, _topic(args), args.stock_file, *targets, args.start, _interval(args), args.debug)
+    options = args.start, _interval(args), args.debug, args.debug_rows
+    ingest.live_ingest(spark, _topic(args), args.stock_file, *targets, *options)
+
+
+@_command("go-live", "topic", "sales", "stock", "backup", "serving", "quarantine", "stream", "start", "split")
+def _go_live(spark, args):
+    """Load the history into the serving tables, then keep them current, skipping replayed orders."""
+    targets = _backup(args), _serving(spark, args), args.quarantine
+    with Streams(spark, args.checkpoints, _interval(args)) as streams:
+        inputs = _messages(streams, args), args.sales_file, args.stock_file
+        handover.history_to_live_serving(streams, *inputs, *targets, args.multi_line)
+
+
+@_command("show-sales", "topic", "kept", "shown", "stream", "start")
+def _show_sales(spark, args):
+    """Show every batch of live sales lines at full width."""
+    with Streams(spark, args.checkpoints, _interval(args)) as streams:
+        ingest.show_sales(streams, _messages(streams, args), args.debug_rows, args.table)
 
 
 @_command("extracts-to-dashboard", "extracts", "workspace", "serving", "output")
@@ -269,8 +302,21 @@ def _rebuild(spark, args):
 
 @_command("compact-backup", "backup", "table", "output")
 def _compact_backup(spark, args):
-    """Copy the event backup to few large files by month."""
-    return maintenance.compact_backup(spark, _backup(args), args.table)
+    """Gather the event backup in few large files by month."""
+    months = maintenance.compact_backup(spark, _backup(args), args.table)
+    _report_retired(_backup(args).retired_files(spark))
+    return months
+
+
+@_command("compact-sales", "serving", "output")
+def _compact_sales(spark, args):
+    """Fold the small loads of a Parquet sales table into monthly partitions."""
+    serving = open_existing(_serving(spark, args))
+    if not isinstance(serving, CatalogTables):
+        raise ValueError("Only Parquet tables need compacting.")
+    months = maintenance.compact_sales_table(serving)
+    _report_retired(serving.retired_sales())
+    return months
 
 
 @_command("merge-extracts", "extracts", "sales", "table", "quarantine", "layouts")
@@ -289,19 +335,22 @@ def _revise_stock(spark, args):
     maintenance.apply_stock_revisions(revisions, stock_list, args.quarantine)
 
 
-@_command("watch", "watch", "topic", "table", "stream", "start")
+@_command("watch", "watch", "topic", "table", "stream", "start", "delay")
 def _watch(spark, args):
     """Keep one summary or check of the checkout stream current in a table."""
     with Streams(spark, args.checkpoints, _interval(args)) as streams:
-        WATCHES[args.watch](streams, _messages(streams, args, with_offsets=args.watch in FEED_WATCHES), args.table)
+        messages = _messages(streams, args, with_offsets=args.watch not in SALES_WATCHES)
+        options = {"delay_seconds": args.delay} if args.watch in ORDERED_WATCHES else {}
+        WATCHES[args.watch](streams, messages, args.table, **options)
 
 
-@_command("watch-low-stock", "topic", "stock", "table", "stream", "start")
+@_command("watch-low-stock", "topic", "stock", "table", "stream", "start", "delay")
 def _watch_low_stock(spark, args):
     """Raise one alert per product when live sales take it to nine tenths of its stock."""
     listed = csv_files.read_stock(spark, args.stock_file)
     with Streams(spark, args.checkpoints, _interval(args)) as streams:
-        monitors.raise_low_stock_alerts(streams, _messages(streams, args, with_offsets=True), listed, args.table)
+        messages = _messages(streams, args, with_offsets=True)
+        monitors.raise_low_stock_alerts(streams, messages, listed, args.table, delay_seconds=args.delay)
 
 
 @_command("watch-revised-stock", "topic", "revisions", "stock", "table", "stream", "start")

@@ -2,35 +2,47 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import LOW_STOCK_SHARE, is_low
 from tillbook.functions.periods import clock_slot, seconds_between
-from tillbook.operators.frames import broadcast_if_small
+from tillbook.operators.frames import broadcast_if_small, union_all
 from tillbook.operators.ordering import with_running_totals
 from tillbook.schemas import ARRIVAL_ORDER, MESSAGES
 
 HOUR = 3600
 
 
-def without_resends(messages: DataFrame, within_seconds: int = HOUR) -> DataFrame:
+def _digest() -> Column:
+    return F.unhex(F.sha2("payload", 256)).alias("digest")
+
+
+def last_sendings(messages: DataFrame) -> DataFrame:
+    """The ``digest`` of each payload and the ``last_time`` that it arrived: all that later messages need to know."""
+    return messages.filter(F.isnotnull("payload")).groupBy(_digest()).agg(F.max("broker_time").alias("last_time"))
+
+
+def without_resends(messages: DataFrame, within_seconds: int = HOUR, earlier: DataFrame | None = None) -> DataFrame:
     """Drop each message whose payload last arrived at most ``within_seconds`` earlier. Null payloads stay.
 
+    ``earlier`` holds the :func:`last_sendings` of messages that came before these.
+
     In a clock slot of that length only a payload's first arrival can be new, and it is new unless the slot
     before ended with a recent copy. So copies are aggregated away before any shuffle, however many there are.
     """
     slots = (
         messages.filter(F.isnotnull("payload"))
-        .groupBy("payload", clock_slot(F.col("broker_time"), within_seconds).alias("slot"))
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.max("broker_time").alias("last_time"))
+        .groupBy(_digest(), clock_slot(F.col("broker_time"), within_seconds).alias("slot"))
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, "payload")).alias("first"), F.max("broker_time").alias("last_time"))
     )
-    previous = F.lag("last_time").over(Window.partitionBy("payload").orderBy("slot"))
+    if earlier is not None:
+        slots = union_all([slots, earlier])
+    previous = F.lag("last_time").over(Window.partitionBy("digest").orderBy(F.asc_nulls_first("slot"), "last_time"))
     new = slots.withColumn("pause", seconds_between(previous, F.col("first.broker_time"))).filter(
-        F.isnull("pause") | (F.col("pause") > within_seconds)
+        F.isnotnull("first") & (F.isnull("pause") | (F.col("pause") > within_seconds))
     )
-    kept = new.select("first.*", "payload").unionByName(messages.filter(F.isnull("payload")))
-    return kept.select(*MESSAGES.names)
+    return new.select("first.*").unionByName(messages.filter(F.isnull("payload"))).select(*MESSAGES.names)
 
 
 def silences(messages: DataFrame, over_seconds: int = HOUR) -> DataFrame:

@@ -27,6 +27,12 @@ def monthly_stocked_sales(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales_beside_stocks(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Lines, units and revenue per product and month, null included, beside what ``stocks`` says of the product."""
+    totals = line_count(), F.sum("quantity_sold").alias("units"), revenue()
+    return lines.groupBy("product", "year", "month").agg(*totals).join(stocks, "product", "left")
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A row count and a checksum that do not depend on the order of the rows."""
     digest = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.cells import integer_value, line_amount, price_value, sale_time_value
 from tillbook.operators.frames import compute_once
 from tillbook.schemas import EXTRACT_HEADERS, ORDER_CELLS, SALE_COLUMNS
+from tillbook.session import materialize
 
 
 def empty_to_null(rows: DataFrame, columns: Sequence[str] = ORDER_CELLS) -> DataFrame:
@@ -72,12 +73,21 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return usable_sales(type_cells(drop_copies(drop_header_rows(drop_empty_rows(raw)))))
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
-    """The distinct lines that :func:`clean_sales` cannot use, with the first file that held each and why."""
+def _rejected(typed: DataFrame) -> DataFrame:
     return (
-        type_cells(drop_header_rows(drop_empty_rows(raw)))
-        .filter(F.isnotnull("reason"))
+        typed.filter(F.isnotnull("reason"))
         .groupBy(*ORDER_CELLS, "reason")
         .agg(F.min("source_file").alias("source_file"))
         .select(*ORDER_CELLS, "source_file", "reason")
     )
+
+
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """The distinct lines that :func:`clean_sales` cannot use, with the first file that held each and why."""
+    return _rejected(type_cells(drop_header_rows(drop_empty_rows(raw))))
+
+
+def sales_and_rejected_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both :func:`clean_sales` and :func:`rejected_lines`, from reading and typing the lines once."""
+    typed = materialize(type_cells(drop_header_rows(drop_empty_rows(raw))))
+    return usable_sales(typed.drop("source_file").distinct()), _rejected(typed)

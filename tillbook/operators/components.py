@@ -7,7 +7,7 @@ steps grows with the logarithm of a chain's length, and no step gathers a node's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import materialize
+from tillbook.session import materialize, split_skewed_joins
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -35,6 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The roots themselves are not listed.
     """
+    # The root of a giant component is a hot key.
+    split_skewed_joins(links.sparkSession)
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.filter(F.col("high") != F.col("low")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from tillbook.session import materialize
+from tillbook.session import materialize, split_skewed_joins
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -34,10 +34,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table, measure it, and mark it for broadcast only if it is within the limit.
 
-    A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits.
+    A larger one is marked for a sort-merge join, and the session is told to split that join's hot keys.
     """
     lookup = materialize(lookup)
-    return lookup.hint("broadcast" if fits_broadcast(lookup) else "merge")
+    if fits_broadcast(lookup):
+        return lookup.hint("broadcast")
+    split_skewed_joins(lookup.sparkSession)
+    return lookup.hint("merge")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

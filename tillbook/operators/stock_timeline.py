@@ -6,6 +6,7 @@ have happened are then followed moment by moment, each by itself and with simult
 Undated lines have no place on a timeline and are ignored.
 """
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import LOW_STOCK_SHARE, is_low, revenue
 from tillbook.functions.periods import month_index, year_and_month
 from tillbook.operators.frames import fits_broadcast, union_all
-from tillbook.operators.stock import is_complete_revision
+from tillbook.operators.stock import is_complete_revision, units_by_product
 from tillbook.session import materialize
 
 
@@ -189,3 +190,36 @@ def refill_schedule(sales: DataFrame, stock: DataFrame, threshold: Decimal = LOW
     return histories.select("product", F.posexplode(refills).alias("index", "refill")).select(
         "product", (F.col("index") + 1).alias("refill_no"), "refill.*"
     )
+
+
+def stock_ageing(sales: DataFrame, stock: DataFrame, revisions: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Each delivery that is part of a listed product's stock at the cutoff, and how much of it is still unsold.
+
+    Revisions state the total stocked so far, and a downward one takes back the latest units. So what lasts of the
+    deliveries up to some moment is the lowest figure from then on. Sales, undated ones included, use up the oldest
+    units first. The opening stock has no ``received_at``.
+    """
+    revised = (
+        revisions.filter(is_complete_revision() & (F.col("revised_at").cast("date") < cutoff))
+        .groupBy("product", F.col("revised_at").alias("received_at"))
+        .agg(F.max_by("stock_quantity", "revision_id").alias("stock_quantity"))
+        .join(stock, "product", "left_semi")
+    )
+    sold = units_by_product(sales.filter(F.isnull("sale_date") | (F.col("sale_date").cast("date") < cutoff)))
+
+    latest_first = Window.partitionBy("product").orderBy(F.desc_nulls_last("received_at"))
+    last_unit, units_before = F.col("last_unit"), F.col("units_before")
+    return (
+        union_all([stock, revised])
+        .withColumn("last_unit", F.greatest(F.min("stock_quantity").over(latest_first), F.lit(0)))
+        .withColumn("units_before", F.lead(last_unit, default=0).over(latest_first))
+        .filter(last_unit > units_before)
+        .join(sold, "product", "left")
+        .select(
+            "product",
+            "received_at",
+            (last_unit - units_before).alias("units_received"),
+            (last_unit - F.least(F.greatest(units_before, "total_quantity_sold"), last_unit)).alias("units_left"),
+            F.datediff(F.lit(cutoff), F.col("received_at").cast("date")).alias("age_days"),
+        )
+    )

@@ -1,19 +1,19 @@
-"""Upkeep of stored data: merging corrections into it, and compacting the backup."""
+"""Upkeep of stored data: merging corrections into it, and compacting the backup and the sales table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import revenue
+from tillbook.functions.measures import line_count, revenue, units_sold
 from tillbook.operators.checks import fingerprint
-from tillbook.operators.cleaning import clean_sales, rejected_lines
+from tillbook.operators.cleaning import sales_and_rejected_lines
 from tillbook.operators.frames import union_all
-from tillbook.operators.lines import with_calendar
 from tillbook.operators.stock import checked_stock_list, current_stock, is_complete_revision
 from tillbook.schemas import SALE_COLUMNS, STOCK_REVISIONS
 from tillbook.session import materialize
-from tillbook.sources import files
 from tillbook.sources.backup import Backup
-from tillbook.sources.parquet_tables import AppendTable, MergeTable, by_month, by_product_bucket, store
+from tillbook.sources.change_log import ChangeLog
+from tillbook.sources.parquet_tables import AppendTable, MergeTable, by_month
+from tillbook.sources.serving import CatalogTables
 
 
 def _add_to_quarantine(rows: DataFrame, quarantine: str) -> None:
@@ -36,43 +36,42 @@ def merge_new_extracts(raw: DataFrame, history: MergeTable, quarantine: str) ->
     A correction may change a line's date, so matches are looked for in every month. Only the months that gain
     or lose a line are rewritten.
     """
-    _add_to_quarantine(rejected_lines(raw), quarantine)
-    history.merge(clean_sales(raw).withColumn("origin", F.lit("extract")), keys_can_move=True)
+    sales, rejected = sales_and_rejected_lines(raw)
+    _add_to_quarantine(rejected, quarantine)
+    history.merge(sales.withColumn("origin", F.lit("extract")))
 
 
-def open_stock_list(opening: DataFrame, folder: str) -> MergeTable:
+def open_stock_list(opening: DataFrame, folder: str) -> ChangeLog:
     """The stored stock list, with the revision behind each figure. ``opening`` fills it the first time only."""
-    table = MergeTable(opening.sparkSession, folder, STOCK_REVISIONS, ["product"], by_product_bucket())
+    table = ChangeLog(opening.sparkSession, folder, STOCK_REVISIONS, ["product"])
     unrevised = {name: F.lit(None).cast(STOCK_REVISIONS[name].dataType) for name in ("revision_id", "revised_at")}
     table.create(checked_stock_list(opening).withColumns(unrevised))
     return table
 
 
-def apply_stock_revisions(revisions: DataFrame, stock_list: MergeTable, quarantine: str) -> None:
+def apply_stock_revisions(revisions: DataFrame, stock_list: ChangeLog, quarantine: str) -> None:
     """Bring the stored list up to date. An older revision never replaces a newer one, in whatever run it comes."""
     _add_to_quarantine(revisions.filter(~is_complete_revision()), quarantine)
     complete = revisions.filter(is_complete_revision())
-    stock_list.recover()
-    stored = stock_list.read().join(complete.select("product").distinct(), "product", "left_semi")
-    stock_list.merge(current_stock(union_all([stored, complete])))
+    stored = stock_list.look_up(complete.select("product"))
+    stock_list.merge(current_stock(union_all([stored, complete])), "revisions")
+
+
+def _n_files() -> Column:
+    return F.count_distinct("file").alias("n_files")
 
 
 def compact_backup(spark: SparkSession, backup: Backup, target: str) -> DataFrame:
-    """Copy the backup to few large files in one folder per month, verify the copy, and describe its folders.
+    """Gather the backup's events in few large files per month, verify them, and describe each month.
 
-    The old backup is left as it is, so a stop midway loses nothing. Retire it once this has returned.
+    From then on the backup reads ``target`` in place of the files that were compacted, beside any newer ones.
     """
-    files.require_apart(spark, target, *filter(None, [backup.folder]))
-    events = backup.read(spark)
-    months = with_calendar(events).select(*SALE_COLUMNS, "year", "month")
-    compacted = store(months.hint("rebalance", "year", "month"), target, partitions=["year", "month"])
-    before, after = fingerprint(events), fingerprint(compacted.select(*SALE_COLUMNS))
-    if before != after:
-        raise RuntimeError(f"The copy in {target} differs from the backup: {after} instead of {before}.")
-    return compacted.groupBy("year", "month").agg(
-        F.count("*").alias("n_events"),
-        F.min("sale_date").alias("first_sale"),
-        F.max("sale_date").alias("last_sale"),
-        revenue(),
-        F.count_distinct("_metadata.file_path").alias("n_files"),
-    )
+    first, last = F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale")
+    months = backup.compact(spark, target).groupBy("year", "month")
+    return months.agg(F.count("*").alias("n_events"), first, last, revenue(), _n_files())
+
+
+def compact_sales_table(serving: CatalogTables) -> DataFrame:
+    """Fold the small loads of ``sales`` into its monthly partitions, and describe each month."""
+    serving.fold_sales()
+    return serving.sales_with_files().groupBy("year", "month").agg(line_count(), units_sold(), revenue(), _n_files())

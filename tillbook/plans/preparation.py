@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.cleaning import clean_sales, rejected_lines
+from tillbook.operators.cleaning import sales_and_rejected_lines
 from tillbook.operators.events import encode_events
 from tillbook.operators.ordering import TIME_ORDER, ascending, sort_evenly
 from tillbook.operators.stock import DEFAULT_OPENING_STOCK, with_opening_stock
@@ -15,9 +15,9 @@ class RejectedLinesError(ValueError):
     """Strict preparation met an order line that cannot be typed."""
 
 
-def quarantine_rejected_lines(raw: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+def quarantine_rejected_lines(rejected: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Store and return the raw lines that cannot be typed. If ``strict``, any such line is an error."""
-    rejected = store(rejected_lines(raw), quarantine)
+    rejected = store(rejected, quarantine)
     example = rejected.first() if strict else None
     if example is not None:
         raise RejectedLinesError(
@@ -34,12 +34,13 @@ def prepare_sales(
     quarantine: str,
     strict: bool = False,
     mixed_layouts: bool = False,
+    multi_line: bool = True,
 ) -> None:
     """Clean and type a folder of order extracts, and write the sales in time order, undated ones last."""
     files.require_apart(spark, extracts, sales_file, quarantine)
-    raw = csv_files.read_extracts(spark, extracts, mixed_layouts)
-    quarantine_rejected_lines(raw, quarantine, strict)
-    csv_files.write_sales(sort_evenly(clean_sales(raw), ascending(TIME_ORDER)), sales_file)
+    sales, rejected = sales_and_rejected_lines(csv_files.read_extracts(spark, extracts, mixed_layouts, multi_line))
+    quarantine_rejected_lines(rejected, quarantine, strict)
+    csv_files.write_sales(sort_evenly(sales, ascending(TIME_ORDER)), sales_file)
 
 
 def seed_stock(sales: DataFrame, stock_file: str, quantity: int | None = DEFAULT_OPENING_STOCK) -> None:
@@ -47,6 +48,6 @@ def seed_stock(sales: DataFrame, stock_file: str, quantity: int | None = DEFAULT
     csv_files.write_stock(with_opening_stock(sales, quantity), stock_file)
 
 
-def publish_events(spark: SparkSession, sales_file: str, topic: Topic) -> None:
+def publish_events(spark: SparkSession, sales_file: str, topic: Topic, multi_line: bool = True) -> None:
     """Publish every prepared line as one keyless JSON message, and return once all are delivered."""
-    topic.publish(encode_events(csv_files.read_sales(spark, sales_file)))
+    topic.publish(encode_events(csv_files.read_sales(spark, sales_file, multi_line)))

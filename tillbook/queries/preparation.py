@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import cells
-from tillbook.operators import ordering
-from tillbook.operators.cleaning import type_cells
+from tillbook.operators import cleaning, ordering
 from tillbook.plans import maintenance, preparation
 from tillbook.queries.extracts import ALIGNED_LINES_SQL, ORDER_LINES_SQL, drop_header_rows
 from tillbook.schemas import SALE_HEADERS
@@ -48,7 +47,7 @@ TYPED_ORDER_LINES_SQL = f"WITH lines AS ({ORDER_LINES_SQL}) {TYPED_LINES_SQL}"
 
 def cast_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's id, quantity and price, as text and as a number."""
-    typed = type_cells(drop_header_rows(spark, data_dir))
+    typed = cleaning.type_cells(drop_header_rows(spark, data_dir))
     return typed.select("order_id", "sale_id", "quantity_ordered", "quantity_sold", "price_each", "each_price")
 
 
@@ -59,7 +58,7 @@ SELECT order_id, sale_id, quantity_ordered, quantity_sold, price_each, each_pric
 
 def parse_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's time, as text in any of the known formats and as a timestamp."""
-    return type_cells(drop_header_rows(spark, data_dir)).select("order_id", "order_date", "sale_date")
+    return cleaning.type_cells(drop_header_rows(spark, data_dir)).select("order_id", "order_date", "sale_date")
 
 
 TYPED_TIMES_SQL = f"""
@@ -95,7 +94,7 @@ WHERE reason IS NULL
 def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined raw order lines, with the reason for each."""
     raw = read_table(spark, data_dir, "raw_orders")
-    return preparation.quarantine_rejected_lines(raw, f"{scratch_folder(spark)}/quarantine")
+    return preparation.quarantine_rejected_lines(cleaning.rejected_lines(raw), f"{scratch_folder(spark)}/quarantine")
 
 
 REJECTED_LINES_SQL = f"""

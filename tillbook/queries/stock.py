@@ -1,12 +1,13 @@
 """Stock levels, from the sales history, the stock list and its revisions."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import matching, pricing, stock, stock_timeline
-from tillbook.operators.frames import conform_to_schema
 from tillbook.plans import maintenance, preparation
 from tillbook.queries.reports import CALENDAR_LINES_SQL, PRODUCT_TOTALS_SQL, USUAL_PRICES_SQL
-from tillbook.schemas import STOCK_HEADERS, STOCK_LIST
+from tillbook.schemas import STOCK_HEADERS
 from tillbook.session import scratch_folder
 from tillbook.sources import csv_files
 from tillbook.sources.tables import export_csv, read_sales_lines, read_table
@@ -85,12 +86,12 @@ SEEDED_STOCK_SQL = "SELECT DISTINCT product, 31000::BIGINT AS stock_quantity FRO
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock list, after a trip through a CSV file that is read without a declared schema."""
+    """The stock list, after a trip through a CSV file whose quantities get the type that Spark infers."""
     path = export_csv(spark, data_dir, "opening_stock")
-    return conform_to_schema(csv_files.read_inferred(spark, path).toDF(*STOCK_HEADERS), STOCK_LIST)
+    return csv_files.read_inferred(spark, path, as_text=[STOCK_HEADERS["product"]]).toDF(*STOCK_HEADERS)
 
 
-STOCK_FILE_SQL = "SELECT nullif(product, '') AS product, stock_quantity FROM opening_stock"
+STOCK_FILE_SQL = "SELECT nullif(product, '') AS product, stock_quantity::INT AS stock_quantity FROM opening_stock"
 
 
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,3 +294,34 @@ def match_unstocked_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's units sold and remaining, once sales under misspelt names are counted too."""
     return matching.corrected_stock_position(*_sales_and_stock(spark, data_dir))
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's unsold units had been on the shelf at the start of 2024, delivery by delivery."""
+    sales, listed = _sales_and_stock(spark, data_dir)
+    return stock_timeline.stock_ageing(sales, listed, _revisions(spark, data_dir), dt.date(2024, 1, 1))
+
+
+STOCK_AGES_SQL = """
+WITH figures AS (
+    SELECT product, NULL::TIMESTAMP AS received_at, stock_quantity FROM opening_stock
+    UNION ALL
+    SELECT product, revised_at, arg_max(stock_quantity, revision_id)
+    FROM stock_revisions SEMI JOIN opening_stock USING (product)
+    WHERE revised_at < '2024-01-01' AND stock_quantity IS NOT NULL
+    GROUP BY ALL
+), lasting AS (
+    SELECT *, greatest(min(stock_quantity) OVER (later ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0) AS top,
+           greatest(coalesce(lag(stock_quantity) OVER later, 0), 0) AS bottom
+    FROM figures
+    WINDOW later AS (PARTITION BY product ORDER BY received_at NULLS FIRST)
+), sold AS (
+    SELECT product, sum(quantity_sold) AS units FROM sale_history
+    WHERE sale_date IS NULL OR sale_date < '2024-01-01' GROUP BY product
+)
+SELECT product, received_at, top - bottom AS units_received,
+       greatest(top - greatest(bottom, coalesce(units, 0)), 0)::BIGINT AS units_left,
+       (DATE '2024-01-01' - received_at::DATE)::INT AS age_days
+FROM lasting LEFT JOIN sold USING (product)
+WHERE top > bottom
+"""

@@ -12,7 +12,7 @@ from tillbook.queries.reports import CALENDAR_COLUMNS_SQL
 from tillbook.queries.stock import CURRENT_STOCK_SQL
 from tillbook.session import scratch_folder
 from tillbook.sources.tables import read_table
-from tillbook.streaming import ingest, monitors, stock, summaries
+from tillbook.streaming import ingest, monitors, receipts, stock, summaries
 from tillbook.streaming.replay import in_any_order, in_arrival_order, replay
 from tillbook.streaming.runner import Streams
 
@@ -38,6 +38,11 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_LINES_SQL = f"SELECT * EXCLUDE (sale_date), {CALENDAR_COLUMNS_SQL} FROM ({EVENTS_SQL})"
 
 
+def stream_sink_debug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the debug view showed of the live sales lines, each with the number of its batch."""
+    return _stored_by(ingest.show_sales, spark, data_dir, rows_shown=None)
+
+
 def stream_join_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity of every checkout event of a listed product, beside that product's opening stock."""
     listed = checked_stock_list(_stock(spark, data_dir))
@@ -79,7 +84,7 @@ WHERE len(missing) > 0 OR sales <> quantity_sold * each_price::DECIMAL(19, 2)
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock totals that start from the history and go on with live sales, replayed orders counted once."""
     inputs = {"history": read_table(spark, data_dir, "sale_history"), "stock": _stock(spark, data_dir)}
-    return _stored_by(stock.continue_from_history, spark, data_dir, **inputs).drop("load_id")
+    return _stored_by(stock.continue_from_history, spark, data_dir, **inputs).fillna(0)
 
 
 CONTINUED_STOCKS_SQL = f"""
@@ -212,3 +217,24 @@ SELECT lag(broker_time) OVER (ORDER BY broker_time) AS silent_from, broker_time
 FROM sale_messages
 QUALIFY silent_until > silent_from + INTERVAL 1 HOUR
 """
+
+
+def stream_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkout lines as whole receipts, which end when an order pauses for more than half an hour."""
+    return _stored_by(receipts.keep_receipts, spark, data_dir).drop("slot")
+
+
+RECEIPTS_SQL = f"""
+WITH marked AS (
+    SELECT *, broker_time > lag(broker_time) OVER arrival + INTERVAL 30 MINUTE AS opens
+    FROM ({DECODED_MESSAGES_SQL}) WHERE sale_id IS NOT NULL
+    WINDOW arrival AS (PARTITION BY sale_id ORDER BY broker_time)
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sale_id ORDER BY broker_time) AS receipt FROM marked
+)
+SELECT sale_id, min(broker_time) AS first_arrival, max(broker_time) AS last_arrival, count(*) AS n_lines,
+       count(DISTINCT product) AS n_products, sum(quantity_sold)::BIGINT AS total_quantity_sold,
+       sum(sales)::DECIMAL(28, 2) AS total_sales
+FROM numbered
+GROUP BY sale_id, receipt
+"""

@@ -24,9 +24,14 @@ _PREFERRED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 def build_session(app_name: str = "tillbook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that always splits skewed joins and clears away checkpoints that are no longer needed."""
     spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    split_skewed_joins(spark)
+    return spark
+
+
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have a session split the hot keys of every join from now on, unless the deployment has decided otherwise."""
     for key, value in unless_configured(spark, _PREFERRED_SETTINGS).items():
         spark.conf.set(key, value)
-    return spark
 
 
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
@@ -101,3 +106,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     folder = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a ``with`` block. It leaves nothing behind on any session."""
+    with short_lived_folder(rows.sparkSession) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -2,11 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tillbook.schemas import SALE_COLUMNS, SALES
+from tillbook.operators.lines import with_calendar
+from tillbook.schemas import SALE_COLUMNS, SALES, SALES_TABLE
+from tillbook.sources import files
+from tillbook.sources.monthly_files import Gathered, MonthlyFiles
+from tillbook.sources.parquet_tables import no_rows
+
+_DATED_EVENTS = StructType([*SALES, SALES_TABLE["year"], SALES_TABLE["month"]])
 
 
 @dataclass(frozen=True)
@@ -29,5 +37,53 @@ class Backup:
         writer = events.writeStream.format(self.format).options(**self.options)
         return writer if self.folder is None else writer.option("path", self.folder)
 
+    def _load(self, spark: SparkSession, paths: str | list[str] | None) -> DataFrame:
+        return spark.read.load(paths, self.format, SALES, **self.options).select(*SALE_COLUMNS)
+
+    def _compacted(self, spark: SparkSession) -> MonthlyFiles | None:
+        folder = self.folder and files.read_note(spark, f"{self.folder}/_compacted_to")
+        return MonthlyFiles(spark, folder, _DATED_EVENTS) if folder else None
+
+    def _files(self, spark: SparkSession, compacted: MonthlyFiles) -> dict[str, str]:
+        """The path of each file that the stream has committed, by its unique name."""
+        if files.qualified(spark, self.folder) == compacted.folder:
+            return {}
+        return {path.rpartition("/")[2]: unquote(path) for path in self._load(spark, self.folder).inputFiles()}
+
+    def _newer(self, spark: SparkSession, paths: dict[str, str], gathered: Gathered) -> DataFrame:
+        newer = [paths[name] for name in paths.keys() - gathered.taken.get("files", [])]
+        return self._load(spark, newer) if newer else no_rows(spark, SALES)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.folder, self.format, SALES, **self.options).select(*SALE_COLUMNS)
+        """Every event once: those that were compacted, and those that have come since."""
+        if (compacted := self._compacted(spark)) is None:
+            return self._load(spark, self.folder)
+        gathered = compacted.gathered()
+        older = compacted.read(gathered.partitions).select(*SALE_COLUMNS)
+        return older.unionByName(self._newer(spark, self._files(spark, compacted), gathered))
+
+    def compact(self, spark: SparkSession, target: str) -> DataFrame:
+        """Add the files not yet compacted to the monthly files in ``target``, and return all events there.
+
+        The stream may go on writing meanwhile. A store without files is copied whole and stays in use as it is.
+        """
+        compacted = MonthlyFiles(spark, files.qualified(spark, target), _DATED_EVENTS)
+        if self._compacted(spark) not in (None, compacted):
+            raise ValueError(f"This backup is compacted to {self._compacted(spark).folder}, not to {target}.")
+        if self.folder is None:
+            compacted.replace(with_calendar(self.read(spark)).hint("rebalance", "year", "month"), {})
+        else:
+            files.require_apart(spark, target, self.folder)
+            gathered, paths = compacted.gathered(), self._files(spark, compacted)
+            taken = {"files": sorted({*gathered.taken.get("files", []), *paths})}
+            compacted.absorb(with_calendar(self._newer(spark, paths, gathered)), taken)
+        for folder in filter(None, [target, self.folder]):
+            files.write_note(spark, f"{folder}/_compacted_to", compacted.folder)
+        return compacted.read(compacted.gathered().partitions)
+
+    def retired_files(self, spark: SparkSession) -> list[str]:
+        """The files whose events have been compacted. Nothing reads them any more, so the shop may delete them."""
+        if (compacted := self._compacted(spark)) is None:
+            return []
+        retired = set(compacted.gathered().taken.get("files", []))
+        return [f"{self.folder}/{name}" for name in files.names_in(spark, self.folder) if name in retired]

@@ -2,9 +2,12 @@
 
 All have a header line and double any quote inside a quoted cell. Text keeps its outer spaces, and an empty
 cell is null. A "file" that is written here is a folder of parts, and a rerun replaces it.
+
+A quoted cell may hold line breaks, so each part is read by one task. For a huge single file that has none, pass
+``multi_line=False`` to have it split at line ends and read in parallel.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.csv_text import header_names
 from tillbook.operators.frames import broadcast_if_small
-from tillbook.schemas import EXTRACT_HEADERS, ORDER_CELLS, RAW_ORDERS, SALE_HEADERS, SALES, STOCK_HEADERS, STOCK_LIST
+from tillbook.schemas import EXTRACT_HEADERS, ORDER_CELLS, SALE_HEADERS, SALES, STOCK_HEADERS, STOCK_LIST
 from tillbook.sources import files
 
 ROWS_PER_PART = 2_000_000
@@ -20,23 +23,24 @@ ROWS_PER_PART = 2_000_000
 _FILE = "_metadata.file_path"
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    # Parts that Spark wrote are small enough to read whole, which lets cells hold line breaks. Any other file
-    # may be huge, so it is split at line ends.
-    whole_parts = files.exists(spark, f"{path}/_SUCCESS")
-    return spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=whole_parts)
+def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
 
 
-def _read(
-    spark: SparkSession, path: str, headers: Mapping[str, str], schema: StructType, mode: str
+def _read_by_name(
+    spark: SparkSession, path: str, headers: Mapping[str, str], schema: StructType, multi_line: bool
 ) -> DataFrame:
-    """Read files that have exactly the given header. A file with any other header fails the job."""
-    in_file = StructType([StructField(header, schema[column].dataType) for column, header in headers.items()])
-    rows = _reader(spark, path).csv(path, in_file, mode=mode)
-    return rows.select(
-        *[F.col(header).alias(column) for column, header in headers.items()],
-        F.col("_metadata.file_name").alias("source_file"),
-    )
+    """Read typed columns wherever the header puts them, and ignore any others. All parts must have one header.
+
+    A cell that does not fit its type fails the job rather than turning into null.
+    """
+    found = _reader(spark, multi_line).csv(path).columns
+    types = {header.lower(): schema[column].dataType for column, header in headers.items()}
+    if missing := [header for header in headers.values() if header.lower() not in map(str.lower, found)]:
+        raise ValueError(f"The CSV header of {path} lacks {', '.join(missing)}.")
+    in_file = StructType([StructField(header, types.get(header.lower(), StringType())) for header in found])
+    rows = _reader(spark, multi_line).csv(path, in_file, mode="FAILFAST")
+    return rows.select(*[F.col(header).alias(column) for column, header in headers.items()])
 
 
 def _write(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
@@ -63,12 +67,12 @@ def _read_layouts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_aligned(spark: SparkSession, folder: str) -> DataFrame:
+def _read_aligned(spark: SparkSession, folder: str, multi_line: bool) -> DataFrame:
     """Read cells by position, then pick them out by the layout of their file."""
     layouts = broadcast_if_small(_read_layouts(spark, folder))
     width = layouts.agg(F.max(F.greatest(*ORDER_CELLS))).first()[0] or 1
     by_position = StructType([StructField(f"cell_{index}", StringType()) for index in range(width)])
-    lines = _reader(spark, folder).csv(folder, by_position, enforceSchema=True)
+    lines = _reader(spark, multi_line).csv(folder, by_position, enforceSchema=True)
     cells = F.array(*by_position.names)
     return (
         lines.select("*", F.col(_FILE).alias("file"), F.col("_metadata.file_name").alias("source_file"))
@@ -77,15 +81,17 @@ def _read_aligned(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_extracts(spark: SparkSession, folder: str, mixed_layouts: bool = False) -> DataFrame:
+def read_extracts(spark: SparkSession, folder: str, mixed_layouts: bool = False, multi_line: bool = True) -> DataFrame:
     """The lines of all extracts in the folder as six text cells and ``source_file``.
 
     By default a file whose header differs from the standard one is refused. With ``mixed_layouts`` each file's
     columns are aligned by name instead, at the cost of a pass that finds the headers.
     """
     if mixed_layouts:
-        return _read_aligned(spark, folder)
-    return _read(spark, folder, EXTRACT_HEADERS, RAW_ORDERS, "PERMISSIVE")
+        return _read_aligned(spark, folder, multi_line)
+    in_file = StructType([StructField(header, StringType()) for header in EXTRACT_HEADERS.values()])
+    lines = _reader(spark, multi_line).csv(folder, in_file)
+    return lines.select("*", "_metadata.file_name").toDF(*EXTRACT_HEADERS, "source_file")
 
 
 def watch_extract_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,23 +104,27 @@ def write_extracts(raw: DataFrame, folder: str) -> None:
     _write(raw, folder, EXTRACT_HEADERS)
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Prepared sales. A cell that does not fit its type fails the job rather than turning into null."""
-    return _read(spark, path, SALE_HEADERS, SALES, "FAILFAST").drop("source_file")
+def read_sales(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return _read_by_name(spark, path, SALE_HEADERS, SALES, multi_line)
 
 
 def write_sales(sales: DataFrame, path: str) -> None:
     _write(sales, path, SALE_HEADERS)
 
 
-def read_stock(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, STOCK_HEADERS, STOCK_LIST, "FAILFAST").drop("source_file")
+def read_stock(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return _read_by_name(spark, path, STOCK_HEADERS, STOCK_LIST, multi_line)
 
 
 def write_stock(stock: DataFrame, path: str) -> None:
     _write(stock, path, STOCK_HEADERS)
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV file, under its own header names. Inferring the types costs an extra pass."""
-    return _reader(spark, path).csv(path, inferSchema=True)
+def read_inferred(spark: SparkSession, path: str, as_text: Collection[str] = (), multi_line: bool = True) -> DataFrame:
+    """Any CSV file, under its own header names. Inferring the types costs an extra pass.
+
+    The columns in ``as_text`` stay text even if they look like numbers, so that the names 007 and 7 stay apart.
+    """
+    inferred = _reader(spark, multi_line).csv(path, inferSchema=True).schema
+    fields = [StructField(field.name, StringType()) if field.name in as_text else field for field in inferred]
+    return _reader(spark, multi_line).csv(path, StructType(fields))

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # What Spark puts in an output folder: data parts, its own bookkeeping and partition folders.
-_OUTPUT_ENTRY = re.compile(r"part-|_SUCCESS|_temporary|\.spark-staging|\w+=")
-_ENTRIES_INSPECTED = 20
+_OUTPUT_ENTRY = re.compile(r"\.?(part-|_SUCCESS)|_temporary|\.spark-staging|\w+=")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +26,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all entries of a folder, or none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -73,12 +84,8 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier output, so that a mistyped one destroys nothing."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
-        return
-    entries = file_system.listLocatedStatus(location)
-    for _ in range(_ENTRIES_INSPECTED):
-        if entries.hasNext() and not _OUTPUT_ENTRY.match(name := entries.next().getPath().getName()):
+    for name in names_in(spark, path):
+        if not _OUTPUT_ENTRY.match(name):
             raise FileExistsError(f"{path} holds {name}, so it is not an earlier output and will not be replaced.")
 
 
@@ -95,9 +102,21 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    """Write a small file under a hidden name and then rename it, so that nobody reads half a note."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = _locate(spark, qualified(spark, path))
+    if is_local := location.toUri().getScheme() == "file":
+        # A local file's checksum lies in a second file, and the two cannot be renamed in one step.
+        file_system = hadoop.FileSystem.getLocal(file_system.getConf()).getRawFileSystem()
+    draft = hadoop.Path(location.getParent(), f".{location.getName()}.draft")
+    stream = file_system.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if is_local and file_system.rename(draft, location):
+        return
+    rename = getattr(hadoop, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf()).rename(draft, location, overwrite)

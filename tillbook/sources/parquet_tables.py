@@ -12,14 +12,16 @@ from tillbook.operators.frames import broadcast_if_small, join_on_equal
 from tillbook.session import materialize
 from tillbook.sources import files
 
-PRODUCT_BUCKETS = 16
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
 def read_or_empty(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
     """The rows in those of the folders that exist."""
     existing = [folder for folder in folders if files.exists(spark, folder)]
     if not existing:
-        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*existing).select(*schema.names)
 
 
@@ -36,10 +38,6 @@ def by_month(date: Column | str) -> Column:
     return F.zeroifnull(F.year(date) * 100 + F.month(date))
 
 
-def by_product_bucket() -> Column:
-    return F.pmod(F.hash("product"), PRODUCT_BUCKETS)
-
-
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table that is always replaced as a whole."""
@@ -113,27 +111,24 @@ class MergeTable:
         writer = self._placed(rows).hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/data", mode="overwrite", partitionBy="part")
 
-    def merge(self, changes: DataFrame, keys_can_move: bool = False) -> set[int]:
+    def merge(self, changes: DataFrame) -> set[int]:
         """Replace all stored rows that share a key with ``changes``, and return the partitions touched.
 
-        Set ``keys_can_move`` if a row's partition does not follow from its key. The key columns of the whole
-        table are then searched for matches.
+        A row's partition need not follow from its key, so the key columns of the whole table are searched.
         """
         self.recover()
         changes = materialize(changes.select(*self.schema.names))
-        replaced, touched = changes, self._partitions_of(changes)
-        if keys_can_move:
-            stored_keys = self.read().select(*self.keys, self.partition.alias("part"))
-            matches = join_on_equal(stored_keys, changes.select(*self.keys).distinct(), self.keys, "left_semi")
-            replaced = broadcast_if_small(matches.distinct())
-            touched |= {row.part for row in replaced.select("part").distinct().collect()}
+        stored_keys = self.read().select(*self.keys, self.partition.alias("part"))
+        matches = join_on_equal(stored_keys, changes.select(*self.keys).distinct(), self.keys, "left_semi")
+        replaced = broadcast_if_small(matches.distinct())
+        touched = self._partitions_of(changes) | {row.part for row in replaced.select("part").distinct().collect()}
         if not any(files.exists(self.spark, self._folder_of(part)) for part in touched):
             self.overwrite_partitions(changes)
             return touched
 
         kept = join_on_equal(self.read(touched), replaced.select(*self.keys), self.keys, "left_anti")
         staged = store(kept.unionByName(changes), f"{self.folder}/staged")
-        emptied = touched - self._partitions_of(staged) if keys_can_move else set()
+        emptied = touched - self._partitions_of(staged)
         files.write_note(self.spark, f"{self.folder}/pending", json.dumps({"emptied": sorted(emptied)}))
         self.recover()
         return touched

@@ -5,14 +5,19 @@ output is a query of its own, so it recovers by itself and a slow one does not h
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tillbook.functions.measures import units_sold
 from tillbook.operators.events import dead_letters, decode_events
 from tillbook.operators.lines import fits_serving_tables, sales_lines
+from tillbook.operators.reports import by_product
 from tillbook.operators.stock import checked_stock_list, join_stock, units_by_product
 from tillbook.plans.backfill import load_sales
-from tillbook.session import materialize
+from tillbook.session import materialized_briefly
 from tillbook.sources import csv_files
 from tillbook.sources.backup import Backup
+from tillbook.sources.change_log import ChangeLog
 from tillbook.sources.parquet_tables import AppendTable
 from tillbook.sources.serving import ServingTables
 from tillbook.sources.topics import Topic
@@ -47,17 +52,21 @@ def keep_sales(streams: Streams, messages: DataFrame, serving: ServingTables, qu
 def keep_stocks(streams: Streams, messages: DataFrame, stock: DataFrame, serving: ServingTables) -> ServingTables:
     """Replace the rows of ``stocks`` with the running totals after each batch.
 
-    The totals are kept for every product and meet the stock list only on their way out, so the list may change
-    between runs without disturbing them.
+    They start from what ``sales`` held before the first run, so a backfill keeps counting. They are kept for every
+    product and meet the stock list only on their way out, so the list may change between runs.
     """
     stock = checked_stock_list(stock).filter(fits_serving_tables())
     serving.create()
+    totals = units_by_product(decode_events(messages, ["product", "quantity_sold"]))
+    opening = ChangeLog(streams.spark, f"{streams.checkpoints}/stocks/opening", totals.schema, ["product"])
+    opening.create(units_by_product(serving.sales()))
 
     def replace(batch: Batch) -> None:
         # State is saved only as it is read to the end, which a join with an empty list would skip.
-        serving.replace_stocks(join_stock(materialize(batch.rows), stock))
+        with materialized_briefly(batch.rows) as live:
+            sold = by_product(live.unionByName(opening.read()), units_sold("total_quantity_sold"))
+            serving.replace_stocks(join_stock(sold, stock))
 
-    totals = units_by_product(decode_events(messages, ["product", "quantity_sold"]))
     streams.each_batch("stocks", totals, replace, mode="complete")
     return serving
 
@@ -67,10 +76,28 @@ def keep_dead_letters(streams: Streams, messages: DataFrame, folder: str) -> App
     return append_stream(streams, "dead_letters", dead_letters(messages), folder)
 
 
-def show_sales(streams: Streams, messages: DataFrame) -> None:
-    """Print the first sales lines of each batch at full width."""
+def show_sales(
+    streams: Streams, messages: DataFrame, rows_shown: int | None = None, folder: str | None = None
+) -> AppendTable | None:
+    """Show each batch's sales lines under its number, with uncut cells: all of them, or the first ``rows_shown``.
+
+    They are printed, one partition at a time, unless a ``folder`` is given. Then they are kept there to be read back.
+    """
     lines = sales_lines(decode_events(messages))
-    streams.each_batch("debug", lines, lambda batch: batch.rows.show(truncate=False))
+    numbered = StructType([StructField("batch_id", LongType()), *lines.schema])
+    view = AppendTable(streams.spark, folder, numbered) if folder else None
+
+    def show(batch: Batch) -> None:
+        shown = batch.rows if rows_shown is None else batch.rows.limit(rows_shown)
+        if view:
+            view.append(shown.withColumn("batch_id", F.lit(batch.number).cast("bigint")), batch.load_id)
+            return
+        print(f"Batch {batch.number}\n{' | '.join(shown.columns)}")
+        for row in shown.toLocalIterator():
+            print(*["NULL" if cell is None else cell for cell in row], sep=" | ")
+
+    streams.each_batch("debug", lines, show)
+    return view
 
 
 def ingest(
@@ -98,10 +125,11 @@ def live_ingest(
     start: str = "latest",
     interval: str | None = DEFAULT_INTERVAL,
     debug: bool = False,
+    debug_rows: int | None = None,
 ) -> None:
     """Run :func:`ingest` on a topic until an output fails or, with ``interval=None``, the topic is drained."""
     with Streams(spark, checkpoints, interval) as streams:
         messages = streams.subscribe(topic, start)
         ingest(streams, messages, csv_files.read_stock(spark, stock_file), backup, serving, quarantine)
         if debug:
-            show_sales(streams, messages)
+            show_sales(streams, messages, debug_rows)

@@ -1,8 +1,10 @@
 """Streaming jobs that follow messages in order of arrival.
 
-Each expects batches to come in that order, as a topic delivers them; the order inside a batch does not matter.
-A per-key state function would send all messages of a best seller, or of the whole topic, through one task.
-These jobs run ordinary distributed operators on each batch instead and carry a summary over to the next.
+A per-key state function would send all messages of a best seller, or of the whole topic, through one task. These
+jobs run ordinary distributed operators on each batch instead, and store only what the batch changed.
+
+``delay_seconds`` is how far one partition of the topic may lag behind another. Results trail the stream by that
+much, and a message that lags further stops the job rather than spoiling them.
 """
 
 import datetime as dt
@@ -13,84 +15,95 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from tillbook.functions.measures import LOW_STOCK_SHARE, is_low
-from tillbook.operators.arrivals import HOUR, first_low_events, silences, without_resends
+from tillbook.operators.arrivals import HOUR, first_low_events, last_sendings, silences, without_resends
 from tillbook.operators.events import decode_events
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import broadcast_if_small, union_all
 from tillbook.operators.stock import checked_stock_list
 from tillbook.schemas import ARRIVAL_ORDER, MESSAGES, STOCKS_TABLE
+from tillbook.session import materialize
+from tillbook.sources.change_log import ChangeLog
 from tillbook.sources.parquet_tables import AppendTable
-from tillbook.streaming.runner import Batch, Streams, cached
+from tillbook.streaming.recent import each_batch_in_order, recent_rows
+from tillbook.streaming.runner import Batch, Streams
 
 _ALERTS = StructType([*STOCKS_TABLE, *[field for field in MESSAGES if field.name in ARRIVAL_ORDER]])
 _PROGRESS = StructType().add("product", StringType()).add("sold", LongType()).add("alerted", BooleanType())
 
 
 def raise_low_stock_alerts(
-    streams: Streams, messages: DataFrame, stock: DataFrame, folder: str, threshold: Decimal = LOW_STOCK_SHARE
+    streams: Streams,
+    messages: DataFrame,
+    stock: DataFrame,
+    folder: str,
+    threshold: Decimal = LOW_STOCK_SHARE,
+    delay_seconds: float = 0,
 ) -> AppendTable:
     """Append one alert per product, for the message that first takes it to ``threshold`` of its stock."""
     stock = checked_stock_list(stock)
     alerts = AppendTable(streams.spark, folder, _ALERTS)
-    progress = streams.carried_rows("low_stock_alerts", _PROGRESS)
-
-    def check(batch: Batch) -> None:
-        before = progress.before(batch)
-        with cached(batch.rows) as events:
-            # Only products that would be low without the batch's returns need their events put in order.
-            watched = (
-                union_all([before, events])
-                .groupBy("product")
-                .agg(
-                    F.zeroifnull(F.sum("sold")).alias("sold_before"),
-                    F.sum(F.greatest("quantity_sold", F.lit(0))).alias("sold_at_most"),
-                    F.count_if("alerted").alias("n_alerts"),
-                )
-                .join(stock, "product")
-                .filter((F.col("n_alerts") == 0) & is_low(F.col("sold_before") + F.col("sold_at_most"), threshold))
-                .select("product", "stock_quantity", "sold_before")
+    progress = ChangeLog(streams.spark, f"{streams.checkpoints}/low_stock_alerts/progress", _PROGRESS, ["product"])
+
+    def check(batch: Batch, _: dt.datetime) -> None:
+        if progress.has_merged(batch.load_id):
+            return
+        events = batch.rows
+        products = materialize(
+            union_all([events, progress.look_up(events.select("product"))])
+            .groupBy("product")
+            .agg(
+                F.zeroifnull(F.sum("sold")).alias("sold_before"),
+                F.sum("quantity_sold").alias("sold_now"),
+                F.sum(F.greatest("quantity_sold", F.lit(0))).alias("sold_at_most"),
+                (F.count_if("alerted") > 0).alias("alerted_before"),
             )
-            alerts.append_if_any(first_low_events(events, watched, threshold), batch.load_id)
-
-            sold = events.select("product", F.col("quantity_sold").alias("sold"))
-            alerted = alerts.read(batch.load_id).select("product", F.lit(True).alias("alerted"))
-            after = union_all([before, sold, alerted]).groupBy("product")
-            progress.save(batch, after.agg(F.sum("sold").alias("sold"), F.bool_or("alerted").alias("alerted")))
+        )
+        # Only products that would be low without the batch's returns need their events put in order.
+        may_be_low = ~F.col("alerted_before") & is_low(F.col("sold_before") + F.col("sold_at_most"), threshold)
+        watched = products.join(stock, "product").filter(may_be_low).select("product", "stock_quantity", "sold_before")
+        alerts.append_if_any(first_low_events(events, watched, threshold), batch.load_id)
+
+        after = products.join(alerts.read(batch.load_id), "product", "left").select(
+            "product",
+            (F.col("sold_before") + F.col("sold_now")).alias("sold"),
+            (F.col("alerted_before") | F.isnotnull("broker_time")).alias("alerted"),
+        )
+        progress.merge(after, batch.load_id)
 
     counted = decode_events(messages, ["product", "quantity_sold"], keep=ARRIVAL_ORDER).dropna()
-    streams.each_batch("low_stock_alerts", counted, check)
+    each_batch_in_order(streams, "low_stock_alerts", counted, check, delay_seconds)
     return alerts
 
 
-def drop_resends(streams: Streams, messages: DataFrame, folder: str, within_seconds: int = HOUR) -> AppendTable:
+def drop_resends(
+    streams: Streams, messages: DataFrame, folder: str, within_seconds: int = HOUR, delay_seconds: float = 0
+) -> AppendTable:
     """Copy the stream without payloads that a till sent again within ``within_seconds`` of its last attempt."""
     kept = AppendTable(streams.spark, folder, MESSAGES)
-    recent = streams.carried_rows("drop_resends", messages.select("payload", "broker_time").schema)
+    recent = recent_rows(streams, "drop_resends", "digests", last_sendings(messages).schema)
+    memory = dt.timedelta(seconds=within_seconds)
 
-    def copy(batch: Batch) -> None:
-        with cached(batch.rows) as arrived:
-            # Carried payloads have no offset, so they sort ahead of the batch and can be told apart from it.
-            seen = union_all([recent.before(batch), arrived])
-            kept.append(without_resends(seen, within_seconds).filter(F.isnotnull("topic_offset")), batch.load_id)
+    def copy(batch: Batch, horizon: dt.datetime) -> None:
+        sendings = broadcast_if_small(last_sendings(batch.rows))
+        earlier = recent.before(batch).join(sendings, "digest", "left_semi")
+        kept.append(without_resends(batch.rows, within_seconds, earlier), batch.load_id)
+        recent.advance(batch, max(horizon, dt.datetime.min + memory) - memory, sendings, horizon)
 
-            horizon = seen.agg(F.max("broker_time") - dt.timedelta(seconds=within_seconds)).scalar()
-            still_recent = seen.filter(F.col("broker_time") >= horizon).groupBy("payload")
-            recent.save(batch, still_recent.agg(F.max("broker_time").alias("broker_time")))
-
-    streams.each_batch("drop_resends", messages, copy)
+    each_batch_in_order(streams, "drop_resends", messages, copy, delay_seconds)
     return kept
 
 
-def record_outages(streams: Streams, messages: DataFrame, folder: str, over_seconds: int = HOUR) -> AppendTable:
+def record_outages(
+    streams: Streams, messages: DataFrame, folder: str, over_seconds: int = HOUR, delay_seconds: float = 0
+) -> AppendTable:
     """Append each silence of the whole topic that lasted more than ``over_seconds``, once it has ended."""
     times = messages.select("broker_time")
     latest = streams.carried_rows("feed_outages", times.schema)
     outages = AppendTable(streams.spark, folder, silences(times).schema)
 
-    def record(batch: Batch) -> None:
-        with cached(batch.rows) as arrived:
-            seen = latest.before(batch).unionByName(arrived)
-            outages.append_if_any(silences(seen, over_seconds), batch.load_id)
-            latest.save(batch, seen.agg(F.max("broker_time").alias("broker_time")))
+    def record(batch: Batch, _: dt.datetime) -> None:
+        seen = batch.rows.unionByName(latest.before(batch))
+        outages.append_if_any(silences(seen, over_seconds), batch.load_id)
+        latest.save(batch, seen.agg(F.max("broker_time").alias("broker_time")))
 
-    streams.each_batch("feed_outages", times, record)
+    each_batch_in_order(streams, "feed_outages", times, record, delay_seconds)
     return outages

@@ -4,7 +4,8 @@ The tables are delivered in instalments. The job drains each one and stops, and
 checkpoints, just as it would be after a deployment or a failure.
 """
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -26,15 +27,23 @@ def in_arrival_order(messages: DataFrame) -> DataFrame:
     return spread(messages).withColumn("instalment", F.when(F.col("broker_time") <= middle, 0).otherwise(1))
 
 
+def cut_at(messages: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Assign every message to an ``instalment``, of which a new one begins on each of the dates."""
+    passed = [(F.col("broker_time").cast("date") >= date).cast("int") for date in dates]
+    return spread(messages).withColumn("instalment", sum(passed, F.lit(0)))
+
+
 def in_any_order(rows: DataFrame, key: str) -> DataFrame:
     """Assign every row to an ``instalment``, for jobs whose result does not depend on order."""
     return spread(rows).withColumn("instalment", F.when(F.xxhash64(key) < 0, 0).otherwise(1))
 
 
-def replay(job: Callable[..., Result], *feeds: DataFrame, **arguments) -> Result:
-    """Call ``job(streams, *one stream per feed, **arguments)`` for each instalment; return its last result."""
+def replay_in_steps(
+    job: Callable[..., Result], *feeds: DataFrame, instalments: int = INSTALMENTS, **arguments
+) -> Iterator[Result]:
+    """Call ``job(streams, *one stream per feed, **arguments)`` for each instalment, and yield once it is drained."""
     spark = feeds[0].sparkSession
-    folder, cores = scratch_folder(spark), spark.sparkContext.defaultParallelism
+    folder = scratch_folder(spark)
     for index, feed in enumerate(feeds):
         feed.write.parquet(f"{folder}/waiting/{index}", partitionBy="instalment")
 
@@ -46,8 +55,15 @@ def replay(job: Callable[..., Result], *feeds: DataFrame, **arguments) -> Result
         schema = feeds[index].drop("instalment").schema
         return spark.readStream.schema(schema).parquet(landed, recursiveFileLookup=True)
 
-    for instalment in range(INSTALMENTS):
+    # State is partitioned as the session says. Only where it says nothing is there one partition per core.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    for instalment in range(instalments):
         inputs = [deliver(index, instalment) for index in range(len(feeds))]
-        with Streams(spark, f"{folder}/checkpoints", interval=None, state_partitions=cores) as streams:
+        with Streams(spark, f"{folder}/checkpoints", interval=None, state_partitions=partitions) as streams:
             result = job(streams, *inputs, **arguments)
-    return result
+        yield result
+
+
+def replay(job: Callable[..., Result], *feeds: DataFrame, **arguments) -> Result:
+    """Run :func:`replay_in_steps` to its end, and return the job's last result."""
+    return list(replay_in_steps(job, *feeds, **arguments))[-1]

@@ -11,12 +11,14 @@ from tillbook.operators.reports import by_product
 from tillbook.operators.stock import (
     checked_stock_list,
     is_complete_revision,
+    join_stock,
     latest_figure,
     stock_position,
+    units_by_product,
     with_remaining,
 )
 from tillbook.sources import files
-from tillbook.sources.parquet_tables import MergeTable, by_product_bucket
+from tillbook.sources.change_log import ChangeLog
 from tillbook.sources.serving import ServingTables
 from tillbook.streaming.runner import Batch, Streams, cached
 
@@ -29,16 +31,40 @@ def _store_order_ids(history: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(ids.schema).parquet(folder)
 
 
-def _not_yet_counted(events: DataFrame, counted_orders: DataFrame) -> DataFrame:
-    """The events' units per order and product, without the orders in ``counted_orders``.
+class ContinuedStocks:
+    """Each stocked product's units in the history, and those of the live sales added since, kept in ``folder``."""
 
-    The batch's ids are sent to the stored ones, so an ordinary batch never shuffles the history.
-    """
-    orders = broadcast_if_small(events.select("sale_id").distinct())
-    lowest, highest = orders.agg(F.min("sale_id"), F.max("sale_id")).first()
-    candidates = counted_orders.filter(F.col("sale_id").between(F.lit(lowest), F.lit(highest)))
-    lines = events.groupBy("sale_id", "product").agg(F.sum("quantity_sold").alias("quantity_sold"))
-    return lines.join(candidates.join(orders, "sale_id", "left_semi"), "sale_id", "left_anti")
+    def __init__(self, history: DataFrame, stock: DataFrame, folder: str) -> None:
+        self._stock = checked_stock_list(stock).filter(fits_serving_tables())
+        self._counted_orders = _store_order_ids(history, f"{folder}/counted_orders")
+        backfilled = stock_position(history, self._stock).select(
+            "product",
+            "stock_quantity",
+            F.col("total_quantity_sold").alias("history_units"),
+            F.lit(None).cast("bigint").alias("live_units"),
+            "total_quantity_sold",
+        )
+        self.table = ChangeLog(history.sparkSession, f"{folder}/stocks", backfilled.schema, ["product"])
+        self.table.create(backfilled)
+
+    def not_replayed(self, events: DataFrame) -> DataFrame:
+        """The events of orders that the history does not hold.
+
+        The batch's ids are sent to the stored ones, so an ordinary batch never shuffles the history.
+        """
+        orders = broadcast_if_small(events.select("sale_id").distinct())
+        lowest, highest = orders.agg(F.min("sale_id"), F.max("sale_id")).first()
+        candidates = self._counted_orders.filter(F.col("sale_id").between(F.lit(lowest), F.lit(highest)))
+        return events.join(candidates.join(orders, "sale_id", "left_semi"), "sale_id", "left_anti")
+
+    def add(self, events: DataFrame, load_id: str) -> None:
+        """Add a batch's units to its products, unless that has been done. Sums are null while they have no values."""
+        if self.table.has_merged(load_id):
+            return
+        sold = units_by_product(events).withColumn("live_units", F.col("total_quantity_sold"))
+        both = union_all([sold, self.table.look_up(events.select("product"))])
+        sums = [F.sum(column).alias(column) for column in ("history_units", "live_units", "total_quantity_sold")]
+        self.table.merge(join_stock(by_product(both, *sums), self._stock), load_id)
 
 
 def continue_from_history(
@@ -48,53 +74,32 @@ def continue_from_history(
     stock: DataFrame,
     folder: str,
     serving: ServingTables | None = None,
-) -> MergeTable:
+) -> ChangeLog:
     """Fill a stocks table from the history on the first run, then add live sales to it.
 
-    Events of orders that the history holds are replays and are skipped. Each row remembers the last batch that
-    it received, so a repeated batch adds nothing. If ``serving`` is given, its ``stocks`` follows the table.
+    Events of orders that the history holds are replays and are skipped. If ``serving`` is given, its ``stocks``
+    follows the table.
     """
-    stock = checked_stock_list(stock).filter(fits_serving_tables())
-    counted_orders = _store_order_ids(history, f"{folder}/counted_orders")
-    backfilled = stock_position(history, stock).select(
-        "product",
-        "stock_quantity",
-        F.col("total_quantity_sold").alias("history_units"),
-        F.lit(0).cast("bigint").alias("live_units"),
-        "total_quantity_sold",
-        F.lit("history").alias("load_id"),
-    )
-    table = MergeTable(streams.spark, folder, backfilled.schema, ["product"], by_product_bucket())
-    table.create(backfilled)
-    table.recover()
+    stocks = ContinuedStocks(history, stock, folder)
 
     def publish() -> None:
         if serving is not None:
             serving.create()
-            serving.replace_stocks(table.read())
+            serving.replace_stocks(stocks.table.read())
 
     def add(batch: Batch) -> None:
-        with cached(batch.rows) as events:
-            sold = stock_position(_not_yet_counted(events, counted_orders), stock)
-            stored = table.read().select("product", "history_units", "live_units", "load_id")
-            table.merge(
-                stored.join(sold, "product", "right")
-                .filter(~F.col("load_id").eqNullSafe(batch.load_id))
-                .fillna(0)
-                .withColumn("live_units", F.col("live_units") + F.col("total_quantity_sold"))
-                .withColumn("total_quantity_sold", F.col("history_units") + F.col("live_units"))
-                .withColumn("load_id", F.lit(batch.load_id))
-            )
+        with cached(batch.rows) as events, cached(stocks.not_replayed(events)) as new:
+            stocks.add(new, batch.load_id)
         publish()
 
     publish()
     streams.each_batch("continued_stocks", decode_events(messages, ["sale_id", "product", "quantity_sold"]), add)
-    return table
+    return stocks.table
 
 
 def keep_revised_stock(
     streams: Streams, messages: DataFrame, revisions: DataFrame, stock: DataFrame, folder: str
-) -> MergeTable:
+) -> ChangeLog:
     """Keep each product's remaining stock current from a stream of sales and a stream of stock revisions.
 
     Both streams feed one aggregate, a sum and a maximum per product, so their interleaving cannot matter and
@@ -102,7 +107,7 @@ def keep_revised_stock(
     """
     stock = checked_stock_list(stock)
     unsold = with_remaining(stock.withColumn("total_quantity_sold", F.lit(0).cast("bigint")))
-    table = MergeTable(streams.spark, folder, unsold.schema, ["product"], by_product_bucket())
+    table = ChangeLog(streams.spark, folder, unsold.schema, ["product"])
     table.create(unsold)
 
     sales = decode_events(messages, ["product", "quantity_sold"])
@@ -115,7 +120,7 @@ def keep_revised_stock(
             F.coalesce("revised_to", "stock_quantity").alias("stock_quantity"),
             F.zeroifnull("total_quantity_sold").alias("total_quantity_sold"),
         )
-        table.merge(with_remaining(changed.filter(F.isnotnull("stock_quantity"))))
+        table.merge(with_remaining(changed.filter(F.isnotnull("stock_quantity"))), batch.load_id)
 
     streams.each_batch("revised_stock", totals, update, mode="update")
     return table

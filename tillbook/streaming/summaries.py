@@ -1,22 +1,26 @@
 """Summaries of the checkout stream, each kept current in a Parquet table.
 
 The totals live in Spark's state store, without a watermark, so a late sale corrects its own period. Each batch
-yields only the totals that it changed, and only the partitions that hold those are rewritten.
+yields only the totals that it changed, and only those are written.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillbook.functions.measures import line_count, revenue, units_sold
 from tillbook.functions.periods import seconds_between
 from tillbook.operators.events import decode_events
+from tillbook.operators.frames import union_all
 from tillbook.operators.lines import with_calendar
 from tillbook.operators.reports import monthly_leaders, monthly_product_sales
-from tillbook.sources.parquet_tables import MergeTable, SnapshotTable, by_month
+from tillbook.sources.change_log import ChangeLog
+from tillbook.sources.parquet_tables import MergeTable, SnapshotTable
 from tillbook.streaming.runner import Batch, Streams
 
 LATE_SECONDS = 3600
@@ -25,35 +29,52 @@ LATE_SECONDS = 3600
 TRACKED_PRODUCTS = 4000
 
 
-def _keep_totals(
-    streams: Streams, name: str, totals: DataFrame, folder: str, keys: Sequence[str], partition: Column
-) -> MergeTable:
-    table = MergeTable(streams.spark, folder, totals.schema, keys, partition)
-    streams.each_batch(name, totals, lambda batch: table.merge(batch.rows), mode="update")
+def _keep_totals(streams: Streams, name: str, totals: DataFrame, folder: str, keys: Sequence[str]) -> ChangeLog:
+    table = ChangeLog(streams.spark, folder, totals.schema, keys)
+    streams.each_batch(name, totals, lambda batch: table.merge(batch.rows, batch.load_id), mode="update")
     return table
 
 
-def keep_daily_sales(streams: Streams, messages: DataFrame, folder: str) -> MergeTable:
+def keep_daily_sales(streams: Streams, messages: DataFrame, folder: str) -> ChangeLog:
     """Lines, units and revenue per date of sale. Undated events share one row."""
     lines = with_calendar(decode_events(messages, ["quantity_sold", "sale_date", "sales"]))
     totals = lines.groupBy("date").agg(line_count(), units_sold(), revenue())
-    return _keep_totals(streams, "daily_sales", totals, folder, ["date"], by_month("date"))
+    return _keep_totals(streams, "daily_sales", totals, folder, ["date"])
 
 
-def keep_sliding_demand(streams: Streams, messages: DataFrame, folder: str, days: int = 7) -> MergeTable:
-    """Each product's lines and units in every period of ``days`` consecutive dates."""
-    events = decode_events(messages, ["product", "quantity_sold", "sale_date"]).dropna()
-    periods = with_calendar(events).withColumn("age", F.explode(F.lit(list(range(days)))))
-    totals = periods.groupBy("product", F.date_sub("date", "age").alias("period_start")).agg(
-        line_count(), F.sum("quantity_sold").alias("units")
-    )
-    keys = ["product", "period_start"]
-    return _keep_totals(streams, "sliding_demand", totals, folder, keys, by_month("period_start"))
+def keep_sliding_demand(streams: Streams, messages: DataFrame, folder: str, days: int = 7) -> ChangeLog:
+    """Each product's lines and units in every period of ``days`` consecutive dates.
+
+    The state holds daily totals. The periods around the days that a batch changed are summed again from those.
+    """
+    events = with_calendar(decode_events(messages, ["product", "quantity_sold", "sale_date"]).dropna())
+    daily = events.groupBy("date", "product").agg(line_count(), F.sum("quantity_sold").alias("units"))
+
+    def by_period(totals: DataFrame) -> GroupedData:
+        aged = totals.withColumn("age", F.explode(F.lit(list(range(days)))))
+        return aged.groupBy("product", F.date_sub("date", "age").alias("period_start"))
+
+    sums = [F.sum(column).alias(column) for column in ("n_lines", "units")]
+    stored = ChangeLog(streams.spark, f"{folder}/days", daily.schema, ["date", "product"])
+    schema = by_period(stored.read()).agg(*sums).schema
+    periods = ChangeLog(streams.spark, f"{folder}/periods", schema, ["period_start", "product"])
+
+    def update(batch: Batch) -> None:
+        changed = stored.merge(batch.rows, batch.load_id)
+        first, last = changed.agg(F.min("date"), F.max("date")).first()
+        nearby = F.col("date").between(F.date_sub(F.lit(first), days - 1), F.date_add(F.lit(last), days - 1))
+        marks = changed.select("date", "product", F.lit(True).alias("changed"))
+        around = union_all([stored.look_up(changed.select("product"), where=nearby), marks])
+        summed = by_period(around).agg(*sums, F.bool_or("changed").alias("changed"))
+        periods.merge(summed.filter("changed"), batch.load_id)
+
+    streams.each_batch("sliding_demand", daily, update, mode="update")
+    return periods
 
 
 def keep_feed_health(
     streams: Streams, messages: DataFrame, folder: str, late_seconds: int = LATE_SECONDS
-) -> MergeTable:
+) -> ChangeLog:
     """Volume, undated events and delay from till to broker, per topic partition and day of arrival."""
     events = decode_events(messages, ["sale_date"], keep=["topic_partition", "broker_time"])
     delay = F.floor(seconds_between(F.col("sale_date"), F.col("broker_time"))).cast("bigint")
@@ -67,8 +88,7 @@ def keep_feed_health(
             F.max("delay").alias("max_delay_seconds"),
         )
     )
-    keys = ["topic_partition", "arrival_date"]
-    return _keep_totals(streams, "feed_health", totals, folder, keys, by_month("arrival_date"))
+    return _keep_totals(streams, "feed_health", totals, folder, ["arrival_date", "topic_partition"])
 
 
 def keep_top_products(streams: Streams, messages: DataFrame, folder: str, n: int = 3) -> MergeTable:
@@ -79,12 +99,14 @@ def keep_top_products(streams: Streams, messages: DataFrame, folder: str, n: int
     """
     totals = monthly_product_sales(with_calendar(decode_events(messages, ["product", "sale_date", "sales"])))
     keys, month = ["year", "month", "product"], F.col("year") * 100 + F.col("month")
-    stored = MergeTable(streams.spark, f"{folder}/totals", totals.schema, keys, month)
+    stored = ChangeLog(streams.spark, f"{folder}/totals", totals.schema, keys)
     ranked = StructType([*totals.schema, StructField("sales_rank", IntegerType())])
     ranking = MergeTable(streams.spark, folder, ranked, keys, month)
 
     def refresh(batch: Batch) -> None:
-        ranking.overwrite_partitions(monthly_leaders(stored.read(stored.merge(batch.rows)), n))
+        months = stored.merge(batch.rows, batch.load_id).select("year", "month").distinct().collect()
+        touched = [(F.col("year") == row.year) & (F.col("month") == row.month) for row in months]
+        ranking.overwrite_partitions(monthly_leaders(stored.read(reduce(or_, touched, F.lit(False))), n))
 
     streams.each_batch("top_products", totals, refresh, mode="update")
     return ranking
