@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tillbook.llm.arrays import slices_by_weight
+from tillbook.llm.arrays import group_hashes, slices_by_weight
 from tillbook.llm.groups import with_group_totals
 from tillbook.llm.words import Words, plain_words, spaced_words
 from tillbook.session import temporary_settings
 
-TEXTS = st.lists(st.text("abAB éÉ中.,\n\t\x00 “—。", max_size=60), max_size=6)
+TEXTS = st.lists(st.text("abAB éÉ中.,\n\t\x00\xa0“—。", max_size=60), max_size=6)
 LENIENT = settings(deadline=None, database=None)
 
 
@@ -50,6 +50,15 @@ def test_slices_cover_everything_within_the_limit(weights, limit):
     assert all(part and sum(part[:-1]) <= limit for part in parts)
 
 
+@LENIENT
+@given(st.lists(st.sampled_from([0, 1, 2, 3, 2**63, 2**63 + 1, 2**64 - 1]), max_size=30))
+def test_hashes_are_grouped_even_if_only_their_lowest_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    order, starts = group_hashes(hashes)
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert hashes[order[starts]].tolist() == sorted(set(values))
+
+
 def test_group_totals_spread_a_hot_group_without_adaptive_execution(spark):
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with temporary_settings(spark, {**plain, "spark.sql.shuffle.partitions": "32"}):

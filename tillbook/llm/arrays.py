@@ -46,6 +46,23 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts 64-bit hashes, and where each run of equal ones starts in that order.
+
+    Sorting the hashes with their positions in the low bits is several times faster than ``np.argsort``. A second,
+    nearly idle sort settles the few that differ only in those bits.
+    """
+    bits = len(hashes).bit_length()
+    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64) & (1 << bits) - 1
+    ordered = hashes.take(order)
+    if np.any(ordered[1:] < ordered[:-1]):
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    return order, run_starts(ordered)
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values a sorted array holds, and where it holds them."""
     places = np.searchsorted(ordered, wanted)

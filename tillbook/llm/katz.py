@@ -10,7 +10,7 @@ hash of the whole n-gram. Documents are held in blocks. Blocks and shards exchan
 - **Scoring.** Each block asks for its distinct n-grams, and runs the recursion for each token on the answers.
 
 A block names an n-gram or context only once, however often it holds it, so frequent words and phrases make no hot
-keys. Nothing but the counts of counts reaches the driver, and nothing is broadcast.
+keys. Nothing but the counts of counts is collected, and no part of the model is broadcast.
 """
 
 import json
@@ -25,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import find, owners, run_starts
+from tillbook.llm.arrays import find, group_hashes, run_starts
 from tillbook.llm.good_turing import LARGEST_DISCOUNTED, Estimator, log_backoff
-from tillbook.llm.ngram_blocks import Block, gather_blocks, start_key
+from tillbook.llm.ngram_blocks import NO_NGRAM, Block, gather_blocks, start_key
 from tillbook.llm.parcels import ADDRESS, PARCELS, Route, pack, records, unpack
 from tillbook.llm.staging import stage, staging_area
 from tillbook.operators.frames import shuffle_partitions, union_all
@@ -79,7 +79,7 @@ class _Exchange:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, cell in zip(batch["part"].to_pylist(), batch["documents"]):
-                    occurrences = np.sort(Block(cell).ngrams(n)[1])
+                    occurrences = np.sort(Block(cell).ngrams(n))
                     starts = run_starts(occurrences)
                     keys, count = occurrences[starts], np.diff(starts, append=len(occurrences)) if with_counts else 0
                     asked = records(_QUESTION, len(keys), to=self.shard_of(keys), sender=part, key=keys, count=count)
@@ -99,17 +99,14 @@ class _Exchange:
             block, along = Block(stored["documents"][0]), []
             for n in range(1, order + 1):
                 answers = self.answers.receive(parcels.filter(pc.field("n") == n))
-                answers = answers.take(np.argsort(answers["sender"], kind="stable"))
-                ends, keys = block.ngrams(n)
-                by_key = np.argsort(keys)
-                ends, starts = ends[by_key], run_starts(keys[by_key])
-                number = owners(np.diff(starts, append=len(ends)))
-
-                fields = {name: np.zeros(len(block.depths), _ANSWER[name]) for name in ("count", "log_backoff", "owner")}
-                fields["count"][ends] = answers["count"][number]
-                fields["log_backoff"][ends] = answers["log_backoff"][number]
-                fields["owner"][ends[starts[answers["owner"]]]] = True
-                along.append(fields)
+                by_key, starts = group_hashes(block.ngrams(n))
+                in_key_order = np.argsort(answers["sender"], kind="stable")
+                repeated = answers.take(np.repeat(in_key_order, np.diff(starts, append=len(by_key))))
+                owned = starts[repeated["owner"][starts]]
+                repeated["owner"] = False
+                repeated["owner"][owned] = True
+                along.append(np.empty_like(repeated))
+                along[-1].put(by_key, repeated)
             return use(stored["part"][0].as_py(), block, along)
 
         numbered = [self.answers.relayed(parcels).withColumn("n", F.lit(n)) for n, parcels in enumerate(replies, 1)]
@@ -126,25 +123,24 @@ def _counted(blocks: DataFrame, exchange: _Exchange, n: int, min_count: int) ->
 
     def count(parcels: pa.Table) -> pa.Table:
         asked = exchange.questions.receive(parcels)
-        by_key = np.argsort(asked["key"])
-        keys, senders = asked["key"][by_key], asked["sender"][by_key]
-        starts = run_starts(keys)
-        number = owners(np.diff(starts, append=len(keys)))
-        keys, totals = keys[starts], np.add.reduceat(asked["count"][by_key].astype(np.int64), starts)
-        held = totals >= min_count
+        by_key, starts = group_hashes(asked["key"].copy())
+        ordered = asked.take(by_key)
+        keys, senders = ordered["key"][starts], ordered["sender"]
+        totals = np.add.reduceat(ordered["count"].astype(np.int64), starts) * (keys != NO_NGRAM)
+        held, n_senders = totals >= min_count, np.diff(starts, append=len(asked))
 
         count, owner = np.empty(len(asked), np.int64), np.empty(len(asked), bool)
-        count[by_key] = (totals * held)[number]
-        owner[by_key] = held[number] & (senders == np.minimum.reduceat(senders, starts)[number])
+        count[by_key] = np.repeat(totals * held, n_senders)
+        owner[by_key] = senders == np.repeat(np.minimum.reduceat(senders, starts), n_senders)
 
-        events = totals[keys != start_key()]
+        events = totals[(keys != start_key()) & (keys != NO_NGRAM)]
         shard = {
             "part": parcels["part"][:1],
             "records": [pack(records(_COUNT, held.sum(), key=keys[held], count=totals[held]))],
             "n_tokens": [events.sum()],
             "spectrum": [np.bincount(np.minimum(events, _SPECTRUM_SIZE), minlength=_SPECTRUM_SIZE + 1)],
         }
-        replies = exchange.reply(asked, count=count, owner=owner)
+        replies = exchange.reply(asked, count=count, owner=owner & (count > 0))
         return pa.concat_tables([pa.table(shard), replies], promote_options="default")
 
     columns = f"{PARCELS}, n_tokens long, spectrum array<long>"
@@ -154,12 +150,11 @@ def _counted(blocks: DataFrame, exchange: _Exchange, n: int, min_count: int) ->
 def _backoffs(blocks: DataFrame, replies: Sequence[DataFrame], exchange: _Exchange, estimator: Estimator) -> DataFrame:
     """A row per shard and context length ``n``, with the weights of the contexts that hold any follower."""
 
-    def context_masses(part: int, block: Block, along: list[dict]) -> pa.Table:
-        counts, masses = [fields["count"] for fields in along], []
+    def context_masses(part: int, block: Block, along: list[np.ndarray]) -> pa.Table:
+        counts, masses = [answers["count"] for answers in along], []
         for n in range(2, len(along) + 1):
-            ends, contexts = block.ngrams(n - 1)
             owned = np.flatnonzero(along[n - 1]["owner"])
-            keys, context = np.unique(contexts[np.searchsorted(ends, owned - 1)], return_inverse=True)
+            keys, context = np.unique(block.ngrams(n - 1)[owned - 1], return_inverse=True)
             held, lower = (np.bincount(context, estimator.discounted(m, counts, owned)) for m in (n, n - 1))
             address = {"to": exchange.shard_of(keys), "sender": part}
             masses.append(records(_MASS, len(keys), **address, n=n - 1, key=keys, held=held, lower=lower))
@@ -197,8 +192,8 @@ def fit_katz(
     A null or empty text is its end mark alone, texts of any length are read whole, and repeated rows count each
     time. Ids and other columns are ignored. An empty table gives a model to which every word is unknown.
     """
-    if order < 2:
-        raise ValueError("A backoff model needs an order of at least 2")
+    if order < 2 or min_count < 1:
+        raise ValueError("order must be at least 2, and min_count at least 1")
     spark = documents.sparkSession
     folder = folder or scratch_folder(spark)
     with staging_area(spark) as stage_briefly:
@@ -245,11 +240,14 @@ def _looked_up(blocks: DataFrame, exchange: _Exchange, model: KatzModel, n: int)
         return exchange.reply(asked, **fields)
 
     tables = {"count": model.counts, "log_backoff": model.backoffs}
-    shards = union_all([table.filter(F.col("n") == n).withColumn("field", F.lit(name)) for name, table in tables.items()])
-    return exchange.ask(blocks, n, with_counts=False).cogroup(_by_part(shards)).applyInArrow(look_up, PARCELS)
+    stored = union_all([table.withColumn("field", F.lit(name)) for name, table in tables.items()])
+    shards = _by_part(stored.filter(F.col("n") == n))
+    return exchange.ask(blocks, n, with_counts=False).cogroup(shards).applyInArrow(look_up, PARCELS)
 
 
-def score_documents(documents: DataFrame, model: KatzModel, per_token: bool = False, sizes: Sizes = Sizes()) -> DataFrame:
+def score_documents(
+    documents: DataFrame, model: KatzModel, per_token: bool = False, sizes: Sizes = Sizes()
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` of them, and two log10 probabilities.
 
     ``score`` is that of the model, and ``unigram_score`` that of add-one smoothed word counts, as a yardstick.
@@ -260,8 +258,8 @@ def score_documents(documents: DataFrame, model: KatzModel, per_token: bool = Fa
     """
     estimator, order = model.estimator, len(model.estimator.spectra)
 
-    def score(part: int, block: Block, along: list[dict]) -> pa.Table:
-        counts, log_backoffs = ([fields[name] for fields in along] for name in ("count", "log_backoff"))
+    def score(part: int, block: Block, along: list[np.ndarray]) -> pa.Table:
+        counts, log_backoffs = ([answers[name].copy() for answers in along] for name in ("count", "log_backoff"))
         tokens, scores = np.flatnonzero(block.depths), np.zeros(len(block.depths))
         scores[tokens] = estimator.log_probability(order, counts, log_backoffs, tokens)
         add_one = np.log10((counts[0] + 1) / (estimator.n_tokens + estimator.n_words + 1))

@@ -17,6 +17,8 @@ from tillbook.operators.frames import broadcast_if_small
 # Words have no capitals, so no text can imitate these marks.
 _START, _END = "<S>", "</S>"
 
+NO_NGRAM = 0
+
 
 def start_key() -> np.uint64:
     """The key of the start mark, which is counted as a context but is no token."""
@@ -35,8 +37,9 @@ def gather_blocks(documents: DataFrame, block_bytes: int, store: Callable[[DataF
             place = {"split": [TaskContext.get().partitionId()], "number": [number]}
             yield pa.record_batch({**place, "n_bytes": [batch.nbytes], "documents": [packed.getvalue().to_pybytes()]})
 
-    blocks = store(ids_and_texts(documents).mapInArrow(gather, "split long, number long, n_bytes long, documents binary"))
-    # One row per input task, so this is no larger than the driver's own list of those tasks.
+    columns = "split long, number long, n_bytes long, documents binary"
+    blocks = store(ids_and_texts(documents).mapInArrow(gather, columns))
+    # One row per input task, so this is no larger than Spark's own list of those tasks.
     splits = blocks.groupBy("split").count()
     before = splits.select("split", (F.sum("count").over(Window.orderBy("split")) - F.col("count")).alias("before"))
     part = (F.col("before") + F.col("number")).cast("int")
@@ -53,10 +56,12 @@ class Block:
         self._hashes, self.bounds = spaced_words(marked)
         self.depths = ranges(0, np.diff(self.bounds)).astype(np.int32)
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which an n-gram ends within a document, and the keys of those n-grams."""
-        ends = np.flatnonzero(self.depths >= n - 1)
-        return ends, ngram_hashes(self._hashes, n)[ends - (n - 1)]
+    def ngrams(self, n: int) -> np.ndarray:
+        """The key of the n-gram that ends at each token, or ``NO_NGRAM`` where its document began too recently."""
+        keys = np.full(len(self._hashes), NO_NGRAM, np.uint64)
+        keys[n - 1 :] = ngram_hashes(self._hashes, n)
+        keys[self.depths < n - 1] = NO_NGRAM
+        return keys
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """Sum a value over each document's tokens. The start mark is no token."""

@@ -28,18 +28,31 @@ def records(kind: np.dtype, size: int, **fields) -> np.ndarray:
 
 
 def pack(rows: np.ndarray) -> bytes:
-    """Compress records one byte position at a time, since those bytes resemble each other."""
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(rows.nbytes)
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(-1, rows.itemsize).T
-    blocks = [compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, compressor.flush()])
+    """Compress records one byte position at a time, since those bytes resemble each other.
+
+    Positions that are zero throughout, as most of a small number's are, take only a flag.
+    """
+    planes = np.ascontiguousarray(rows.view(np.uint8).reshape(-1, rows.itemsize).T)
+    used = planes.max(axis=1, initial=0) > 0
+    # One position always goes along, to tell the number of records.
+    used[0] = True
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(int(used.sum()) * len(rows))
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [compressor.compress(plane) + compressor.flush(end_block) for plane in planes[used]]
+    return b"".join([used.tobytes(), *blocks, compressor.flush()])
 
 
 def unpack(cells: Iterable[pa.BinaryScalar], kind: np.dtype) -> np.ndarray:
     """The records of any number of packed cells, one cell after another."""
-    planes = [zstandard.decompress(cell.as_py()) for cell in cells]
-    rows = [np.frombuffer(of_cell, np.uint8).reshape(kind.itemsize, -1).T for of_cell in planes or [b""]]
-    return np.ascontiguousarray(np.concatenate(rows)).reshape(-1).view(kind)
+    parts = [np.zeros((0, kind.itemsize), np.uint8)]
+    for cell in cells:
+        packed = memoryview(cell.as_buffer())
+        used = np.flatnonzero(packed[: kind.itemsize])
+        planes = np.frombuffer(zstandard.decompress(packed[kind.itemsize :]), np.uint8).reshape(len(used), -1)
+        parts.append(np.zeros((planes.shape[1], kind.itemsize), np.uint8))
+        for position, plane in zip(used, planes):
+            parts[-1][:, position] = plane
+    return np.concatenate(parts).reshape(-1).view(kind)
 
 
 class Route:
