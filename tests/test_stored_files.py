@@ -54,8 +54,9 @@ def test_a_line_break_in_a_cell_reads_the_same_with_or_without_a_marker_file(spa
     header = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address"
     (tmp_path / "march.csv").write_text(f'{header}\n1,Hat,1,2,,"High Street\nFlat 2"\n2,Cap,1,2,,\n')
     for _ in range(2):
-        addresses = csv_files.read_extracts(spark, str(tmp_path)).select("order_id", "purchase_address")
-        assert_rows(addresses, [("1", "High Street\nFlat 2"), ("2", None)])
+        lines = csv_files.read_extracts(spark, str(tmp_path), multi_line=True)
+        assert_rows(lines.select("order_id", "purchase_address"), [("1", "High Street\nFlat 2"), ("2", None)])
+        assert csv_files.read_extracts(spark, str(tmp_path), multi_line=False).count() == 3
         (tmp_path / "_SUCCESS").touch()
 
 

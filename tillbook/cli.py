@@ -18,6 +18,7 @@ from tillbook.schemas import STOCK_REVISIONS
 from tillbook.session import build_session
 from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
+from tillbook.sources.change_log import ChangeLog
 from tillbook.sources.database import DatabaseTables
 from tillbook.sources.serving import CatalogTables, ServingTables, open_existing
 from tillbook.sources.tables import CSV_FORMATS, import_csv
@@ -86,6 +87,7 @@ _NUMBERS = {"type": int, "nargs": "+", "metavar": "N"}
 _OPTIONS = {
     "extracts": {"--extracts": {"required": True, "help": "folder of order extracts (CSV)"}},
     "layouts": {"--mixed-layouts": {"action": "store_true", "help": "align each file's columns by name"}},
+    "breaks": {"--multi-line": {"action": "store_true", "help": "let quoted cells of the extracts hold line breaks"}},
     "strict": {"--strict": {"action": "store_true", "help": "fail if any line is rejected"}},
     "sales": {"--sales-file": {"required": True, "help": "prepared sales (CSV)"}},
     "stock": {"--stock-file": {"required": True, "help": "stock list (CSV)"}},
@@ -105,7 +107,7 @@ _OPTIONS = {
         "--split-lines": {
             "dest": "multi_line",
             "action": "store_false",
-            "help": "read a huge CSV file in parallel; its cells must hold no line breaks",
+            "help": "read a huge sales file in parallel; its cells must hold no line breaks",
         }
     },
     "delay": {"--delay": {"type": float, "default": 0, "metavar": "SECONDS", "help": "how far a partition may lag"}},
@@ -200,7 +202,7 @@ def _period(args: argparse.Namespace) -> Period:
     return Period(args.years, args.months, args.days)
 
 
-@_command("prepare-sales", "extracts", "sales", "quarantine", "strict", "layouts", "split")
+@_command("prepare-sales", "extracts", "sales", "quarantine", "strict", "layouts", "breaks")
 def _prepare_sales(spark, args):
     """Clean and type order extracts into the prepared sales file."""
     options = args.strict, args.mixed_layouts, args.multi_line
@@ -257,10 +259,10 @@ def _show_sales(spark, args):
         ingest.show_sales(streams, _messages(streams, args), args.debug_rows, args.table)
 
 
-@_command("extracts-to-dashboard", "extracts", "workspace", "serving", "output")
+@_command("extracts-to-dashboard", "extracts", "workspace", "serving", "breaks", "output")
 def _extracts_to_dashboard(spark, args):
     """Run every stage from raw extracts to per-product revenue and stock status."""
-    return chain.extracts_to_dashboard(spark, args.extracts, args.workspace, _serving(spark, args))
+    return chain.extracts_to_dashboard(spark, args.extracts, args.workspace, _serving(spark, args), args.multi_line)
 
 
 @_command("dashboard", "serving", "period", "output")
@@ -319,11 +321,11 @@ def _compact_sales(spark, args):
     return months
 
 
-@_command("merge-extracts", "extracts", "sales", "table", "quarantine", "layouts")
+@_command("merge-extracts", "extracts", "sales", "table", "quarantine", "layouts", "breaks")
 def _merge_extracts(spark, args):
     """Merge new extracts into the stored history, which the sales file fills on the first run."""
     history = maintenance.open_history(csv_files.read_sales(spark, args.sales_file), args.table)
-    raw = csv_files.read_extracts(spark, args.extracts, args.mixed_layouts)
+    raw = csv_files.read_extracts(spark, args.extracts, args.mixed_layouts, args.multi_line)
     maintenance.merge_new_extracts(raw, history, args.quarantine)
 
 
@@ -380,6 +382,12 @@ def _watch_extracts(spark, args):
         extracts.prepare_landing_files(streams, landing, args.table, args.quarantine)
 
 
+@_command("show-table", "table", "output")
+def _show_table(spark, args):
+    """Show or export the current rows of a keyed table, such as a stock list or a streaming summary."""
+    return ChangeLog.open(spark, args.table).read()
+
+
 @_command("import-table", "import", "data")
 def _import_table(spark, args):
     """Turn extracts, prepared sales or a stock file into a table for the ready-made queries."""

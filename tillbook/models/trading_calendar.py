@@ -58,7 +58,7 @@ def _poisson_regression(features: np.ndarray, totals: np.ndarray) -> np.ndarray:
 def fit_trading_calendar(days: DataFrame, cutoff: dt.date) -> TradingCalendar:
     """Fit a ridge Poisson regression to the ``total`` of every ``date`` from the first one up to the cutoff.
 
-    A day without a row is a day without trade. One row per day reaches the driver.
+    A day without a row is a day without trade. One row per day is collected.
     """
     known = days.filter(F.col("date") < cutoff)
     first = known.agg(F.min("date")).first()[0] or cutoff

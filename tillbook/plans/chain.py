@@ -16,16 +16,18 @@ from tillbook.sources.topics import FolderTopic
 from tillbook.streaming.ingest import live_ingest
 
 
-def extracts_to_dashboard(spark: SparkSession, extracts: str, workspace: str, serving: ServingTables) -> DataFrame:
+def extracts_to_dashboard(
+    spark: SparkSession, extracts: str, workspace: str, serving: ServingTables, multi_line: bool = False
+) -> DataFrame:
     """Prepare, seed the stock, publish and ingest; then report each product's revenue and stock status.
 
     Everything in between is kept under ``workspace``, which belongs to this one set of extracts. A rerun skips
     the stages that finished and repeats the one that did not, so nothing is counted twice.
     """
     sales_file, stock_file = f"{workspace}/sales", f"{workspace}/stock"
-    topic = FolderTopic(f"{workspace}/messages")
+    topic, unreadable = FolderTopic(f"{workspace}/messages"), f"{workspace}/quarantine/unreadable"
     stages: dict[str, Callable[[], None]] = {
-        "prepare": lambda: prepare_sales(spark, extracts, sales_file, f"{workspace}/quarantine/unreadable"),
+        "prepare": lambda: prepare_sales(spark, extracts, sales_file, unreadable, multi_line=multi_line),
         "seed": lambda: seed_stock(csv_files.read_sales(spark, sales_file), stock_file, quantity=None),
         "publish": lambda: topic.publish(encode_events(csv_files.read_sales(spark, sales_file)), replace=True),
         "ingest": lambda: live_ingest(

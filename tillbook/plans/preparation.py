@@ -34,7 +34,7 @@ def prepare_sales(
     quarantine: str,
     strict: bool = False,
     mixed_layouts: bool = False,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> None:
     """Clean and type a folder of order extracts, and write the sales in time order, undated ones last."""
     files.require_apart(spark, extracts, sales_file, quarantine)

@@ -15,7 +15,8 @@ def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order lines, after a trip through a folder of CSV extracts."""
-    return csv_files.read_extracts(spark, export_csv(spark, data_dir, "raw_orders")).select(*ORDER_CELLS)
+    folder = export_csv(spark, data_dir, "raw_orders")
+    return csv_files.read_extracts(spark, folder, multi_line=True).select(*ORDER_CELLS)
 
 
 ORDER_CELLS_SQL = """

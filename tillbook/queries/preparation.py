@@ -80,7 +80,7 @@ SELECT *, try_cast(quantity_sold * each_price::DECIMAL(19, 2) AS DECIMAL(18, 2))
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared sales file that the preparation job makes from the raw order lines as CSV extracts."""
     folder, extracts = scratch_folder(spark), export_csv(spark, data_dir, "raw_orders")
-    preparation.prepare_sales(spark, extracts, f"{folder}/sales", f"{folder}/quarantine")
+    preparation.prepare_sales(spark, extracts, f"{folder}/sales", f"{folder}/quarantine", multi_line=True)
     return csv_files.read_sales(spark, f"{folder}/sales")
 
 

@@ -1,6 +1,8 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -66,8 +68,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not runs_in_one_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = f"{tempfile.gettempdir()}/tillbook-{uuid.uuid4().hex}"
-        files.make_temporary_folder(spark, folder)
+        folder = tempfile.mkdtemp(prefix="tillbook-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -20,19 +20,28 @@ class ChangeLog:
 
     Once there are more than ``max_parts``, the small recent parts are combined. A large one is rewritten only when
     as much data has come after it. A note lists the parts that count, so a merge that stops halfway has no
-    effect. It takes one writer at a time. Keys whose latest row fails ``is_present`` are deleted.
+    effect. It takes one writer at a time. Keys whose latest row fails the SQL condition ``is_present`` are deleted.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    is_present: Column | str = "true"
+    is_present: str = "true"
     max_parts: int = 30
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "ChangeLog":
+        """The table that some job keeps in a folder."""
+        if (text := files.read_note(spark, f"{folder}/_parts")) is None:
+            raise FileNotFoundError(f"No job has stored a keyed table in {folder}.")
+        note = json.loads(text)
+        return cls(spark, folder, StructType.fromJson(note["schema"]), note["keys"], note["is_present"])
+
     def _state(self) -> tuple[list[list[int]], str | None]:
         """The number and the size of each part, oldest first, and the name of the latest merge."""
-        return tuple(json.loads(files.read_note(self.spark, f"{self.folder}/_parts") or "[[], null]"))
+        note = json.loads(files.read_note(self.spark, f"{self.folder}/_parts") or "{}")
+        return note.get("parts", []), note.get("load_id")
 
     def _latest(self, parts: list[list[int]], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         if not parts:
@@ -87,5 +96,7 @@ class ChangeLog:
             sizes = [size for _, size in parts]
             first = next((at for at in range(len(parts) - 1) if sizes[at] <= sum(sizes[at + 1 :])), len(parts) - 2)
             parts[first:] = [self._write(self._latest(parts[first:]).orderBy(*self.keys), parts)]
-        files.write_note(self.spark, f"{self.folder}/_parts", json.dumps([parts, load_id]))
+        layout = {"schema": self.schema.jsonValue(), "keys": list(self.keys), "is_present": self.is_present}
+        note = {"parts": parts, "load_id": load_id, **layout}
+        files.write_note(self.spark, f"{self.folder}/_parts", json.dumps(note))
         return self._latest([added])

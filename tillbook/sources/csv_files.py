@@ -3,8 +3,9 @@
 All have a header line and double any quote inside a quoted cell. Text keeps its outer spaces, and an empty
 cell is null. A "file" that is written here is a folder of parts, and a rerun replaces it.
 
-A quoted cell may hold line breaks, so each part is read by one task. For a huge single file that has none, pass
-``multi_line=False`` to have it split at line ends and read in parallel.
+With ``multi_line`` a quoted cell may hold line breaks, and each part is read by one task. Without it every line is
+a row, and a huge file is read in parallel. It is on by default for sales and stock, which the jobs write in
+bounded parts, and off for extracts, where a stray quote or line end must not swallow the lines after it.
 """
 
 from collections.abc import Collection, Mapping
@@ -81,7 +82,7 @@ def _read_aligned(spark: SparkSession, folder: str, multi_line: bool) -> DataFra
     )
 
 
-def read_extracts(spark: SparkSession, folder: str, mixed_layouts: bool = False, multi_line: bool = True) -> DataFrame:
+def read_extracts(spark: SparkSession, folder: str, mixed_layouts: bool = False, multi_line: bool = False) -> DataFrame:
     """The lines of all extracts in the folder as six text cells and ``source_file``.
 
     By default a file whose header differs from the standard one is refused. With ``mixed_layouts`` each file's

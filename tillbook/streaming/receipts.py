@@ -65,7 +65,7 @@ def keep_receipts(streams: Streams, messages: DataFrame, folder: str, pause_seco
     lines = _as_pieces(messages, pause_seconds)
     pieces = ChangeLog(streams.spark, f"{folder}/pieces", lines.schema, _PIECE)
     schema = _receipts(no_rows(streams.spark, lines.schema), pause_seconds).schema
-    receipts = ChangeLog(streams.spark, f"{folder}/receipts", schema, ["sale_id", "slot"], F.isnotnull("n_lines"))
+    receipts = ChangeLog(streams.spark, folder, schema, ["sale_id", "slot"], is_present="n_lines IS NOT NULL")
 
     def assemble(batch: Batch) -> None:
         if pieces.has_merged(batch.load_id):

@@ -44,7 +44,7 @@ class ContinuedStocks:
             F.lit(None).cast("bigint").alias("live_units"),
             "total_quantity_sold",
         )
-        self.table = ChangeLog(history.sparkSession, f"{folder}/stocks", backfilled.schema, ["product"])
+        self.table = ChangeLog(history.sparkSession, folder, backfilled.schema, ["product"])
         self.table.create(backfilled)
 
     def not_replayed(self, events: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def keep_sliding_demand(streams: Streams, messages: DataFrame, folder: str, days
     sums = [F.sum(column).alias(column) for column in ("n_lines", "units")]
     stored = ChangeLog(streams.spark, f"{folder}/days", daily.schema, ["date", "product"])
     schema = by_period(stored.read()).agg(*sums).schema
-    periods = ChangeLog(streams.spark, f"{folder}/periods", schema, ["period_start", "product"])
+    periods = ChangeLog(streams.spark, folder, schema, ["period_start", "product"])
 
     def update(batch: Batch) -> None:
         changed = stored.merge(batch.rows, batch.load_id)
