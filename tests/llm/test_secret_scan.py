@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
-from tillbook.llm import queries
+from tillbook.llm.__main__ import main
 from tillbook.llm.secret_scan import RULES, redact_secrets, scan_secrets
 from tillbook.llm.trigrams import ANYTHING, TrigramIndex, trigram_query
 
@@ -78,7 +78,7 @@ def brute_force(doc_id, text):
     return doc_id, *map(len, spans), hashlib.sha256(written.encode()).hexdigest(), written
 
 
-def test_the_query_matches_a_full_scan(spark, tmp_path):
+def test_the_query_on_the_command_line_matches_a_full_scan(spark, tmp_path):
     rng = random.Random(6)
     bits = [
         "token",
@@ -98,7 +98,8 @@ def test_the_query_matches_a_full_scan(spark, tmp_path):
     rows = [(n, "".join(rng.choices(bits, k=rng.randint(0, 25)))) for n in range(400)]
     rows += [(400, None), (401, f"{prose(rng, 800_000)} password={'f' * 16}")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(queries.secret_scan(spark, str(tmp_path))) == [brute_force(*row) for row in rows]
+    main(["secret_scan", "--data", str(tmp_path), "--output", str(tmp_path / "found")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "found"))) == [brute_force(*row) for row in rows]
 
 
 def test_redaction_and_odd_rows(spark):

@@ -4,9 +4,9 @@ Nothing else in the library imports this package. Its operators read ``doc_id``
 other column, whatever its name. Reports return columns of their own; filters return those of their input.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need the third-party libraries but no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tillbook
+
+# Task code travels with the job, so executors need the third-party libraries but no copy of this one.
+cloudpickle.register_pickle_by_value(tillbook)

@@ -31,7 +31,7 @@ def _worded(documents: DataFrame) -> DataFrame:
 
 
 def _idf(worded: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
-    """The IDF of each template word over all documents. One row per such word reaches the driver."""
+    """The IDF of each template word over all documents. One row per such word is collected."""
     vocabulary = sorted({word for template in templates for word in template.words})
     # Every document also counts towards the empty word, which thus gives their number.
     present = F.array_append(F.array_intersect("words", F.lit(vocabulary)), "")

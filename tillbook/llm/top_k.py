@@ -10,7 +10,7 @@ one with the highest inner product. The scores themselves are computed on the in
 3. Neighbouring query cells form groups, and a vector is replicated only to the groups whose bound it can meet.
 4. Groups are cut into tiles of bounded size, however crowded a cell is. Each tile is one matrix product.
 
-The driver holds only pivots and summaries, which ``max_pivots`` bounds. On data without clusters the bounds prune
+Only pivots and summaries are collected, which ``max_pivots`` bounds. On data without clusters the bounds prune
 little, and the join becomes a scan of all vectors for each block of queries.
 """
 
