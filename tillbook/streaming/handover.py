@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillbook.operators.events import decode_events
-from tillbook.plans.backfill import batch_backfill, load_sales
+from tillbook.plans.backfill import load_sales, load_serving_tables
+from tillbook.session import materialize
 from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
 from tillbook.sources.serving import ServingTables
@@ -27,13 +28,14 @@ def history_to_live_serving(
     Every event reaches the backup. Events of orders that the history holds are replays, and stay out of the serving
     tables. One query writes both tables, so ``stocks`` agrees with ``sales`` after every batch.
     """
-    loaded = f"{streams.checkpoints}/history_loaded"
-    if not files.exists(streams.spark, loaded):
-        batch_backfill(streams.spark, sales_file, stock_file, serving, quarantine, multi_line=multi_line)
-        files.write_note(streams.spark, loaded, "")
+    spark, loaded = streams.spark, f"{streams.checkpoints}/history_loaded"
+    history, stock = csv_files.read_sales(spark, sales_file, multi_line), csv_files.read_stock(spark, stock_file)
+    if not files.exists(spark, loaded):
+        history = materialize(history)
+        load_serving_tables(history, stock, serving, quarantine)
+        files.write_note(spark, loaded, "")
     serving.create()
-    history = csv_files.read_sales(streams.spark, sales_file, multi_line)
-    stocks = ContinuedStocks(history, csv_files.read_stock(streams.spark, stock_file), f"{streams.checkpoints}/totals")
+    stocks = ContinuedStocks(history, stock, f"{streams.checkpoints}/totals")
 
     def serve(batch: Batch) -> None:
         with cached(batch.rows) as events, cached(stocks.not_replayed(events)) as new:
