@@ -67,7 +67,7 @@ def _tokenized(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> Dat
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(**shared.value))
-        for batch in small_batches(batches, 4 << 20):
+        for batch in small_batches(batches, 16 << 20):
             ids, bounds = encoder.encode(batch["text"])
             ends = encoder.ends_sentence(ids)
             # The end id stays with the last sentence.
@@ -157,7 +157,7 @@ def pack_documents(
 
     A document is its text's ids followed by ``end_id``, ``doc_tokens`` in all. A piece has ``doc_id``, its
     ``start`` in the document, its ``length`` and ``ids``, its ``sequence_id`` and its ``offset`` in that sequence.
-    A sequence's id is the number of tokens before it in the stream. Only the driver reads ``tokenizer_file``.
+    A sequence's id is the number of tokens before it in the stream. Executors need no ``tokenizer_file``.
 
     A null or empty text is the end id alone, and a text of any length is packed whole. A null id comes first,
     and texts under one id are ordered by their hash. Rows that are equal in id and text are packed once. Other

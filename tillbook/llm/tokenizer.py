@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from tillbook.llm.arrays import bounds_of, ranges
 from tillbook.llm.words import utf8_bytes
 
 # How a byte-level pre-tokenizer splits a text before any merging.
@@ -20,7 +20,10 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _FULL_STOP = re.compile(rb"""[.!?]["')\]]*\Z""")
 _HARD_STOPS = tuple(stop.encode() for stop in "\n。！？")
-_REMEMBERED_WORDS = 300_000
+
+# Stands between words that are merged in one call. It has a space after a visible character, so no word holds it.
+_SEPARATOR = "<| |>"
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Vocabulary(NamedTuple):
@@ -61,6 +64,18 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary({token.translate(byte_of).encode("latin-1"): number for token, number in plain.items()}, added)
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut between each visible ASCII character and a following space, and their bounds among the parts."""
+    data, text_bounds = utf8_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:] = data - 0x21 < 0x7F - 0x21
+    is_cut[:-1] &= data == 0x20
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(cuts, text_bounds.astype(np.int32))
+
+
 class Encoder:
     """Gives the ids that the tokenizers library gives without adding special tokens, at a fraction of its cost.
 
@@ -69,12 +84,9 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._id_type = vocabulary.id_type
-        self._bpe = tiktoken.Encoding(
-            "", pat_str=_SPLIT, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.added
-        )
-        self._added = re.compile("|".join(map(re.escape, vocabulary.added)) or "(?!)")
-        self._remembered: dict[str, list[int]] = {}
+        self._id_type, self._separator_id = vocabulary.id_type, vocabulary.size
+        special = {**vocabulary.added, _SEPARATOR: self._separator_id}
+        self._bpe = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=vocabulary.ids, special_tokens=special)
 
         self._full_stop, self._hard_stop, self._spaced = np.zeros((3, vocabulary.size), bool)
         for token, number in vocabulary.ids.items():
@@ -82,31 +94,22 @@ class Encoder:
             self._hard_stop[number] = token.endswith(_HARD_STOPS)
             self._spaced[number] = token[:1].isspace()
 
-    def _merge(self, word: str) -> list[int]:
-        if self._added.search(word):
-            return self._bpe.encode(word, allowed_special="all")
-        ids = self._bpe.encode_ordinary(word)
-        if len(word) < 32 and len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered[word] = ids
-        return ids
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        parts = [np.array([self._separator_id], np.uint32)]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            joined = utf8_bytes(pc.binary_join_element_wise(words.slice(start, _WORDS_AT_ONCE), "", _SEPARATOR))[0]
+            parts.append(self._bpe.encode_to_numpy(joined.tobytes().decode(), allowed_special="all"))
+        ids = np.concatenate(parts)
+        separators = np.flatnonzero(ids == self._separator_id)
+        bounds = separators - np.arange(len(separators))
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, separators).astype(self._id_type))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, and the bounds of each text among them."""
-        data, text_bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-
-        recall = self._remembered.get
-        of_words = [recall(word) or self._merge(word) for word in words.dictionary.to_pylist()]
-        merged = pa.array(of_words, pa.list_(pa.int32()))
-        bounds, chosen = merged.offsets.to_numpy(), words.indices.to_numpy()
-        lengths = np.diff(bounds)[chosen]
-        ids = merged.values.to_numpy().astype(self._id_type)[ranges(bounds[chosen], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        words, word_bounds = _words(texts)
+        ids = self._merge(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[word_bounds].astype(np.int64)
 
     def ends_sentence(self, ids: np.ndarray) -> np.ndarray:
         """Whether each token ends a line, or a sentence that white space follows."""
