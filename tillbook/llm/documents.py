@@ -1,4 +1,4 @@
-"""What the operators take a table of documents to be, and how their verdicts are applied to it."""
+"""What the operators take a table of documents to be, and how their decisions are applied to it."""
 
 from collections.abc import Iterable, Iterator
 

@@ -68,7 +68,7 @@ def toxicity_lexicon(documents: DataFrame, data_dir: str) -> Lexicon:
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score and verdict, and whether its label was held out from learning."""
+    """Every document's toxicity score and predicted label, and whether its label was held out from learning."""
     documents = read_table(spark, data_dir, "documents")
     return score_toxicity(documents, toxicity_lexicon(documents, data_dir)).select(
         "doc_id",
