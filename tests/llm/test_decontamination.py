@@ -26,12 +26,12 @@ def random_hashes(rng, count):
     return rng.integers(0, 2**64, count, dtype=np.uint64)
 
 
-@pytest.mark.parametrize("sizes", [[1, 14, 255], [7, 300, 900]])
+@pytest.mark.parametrize("sizes", [[1, 14, 255], [7, 300], [7, 3_000]])
 def test_fingerprints_are_majority_votes(sizes):
-    hashes = random_hashes(np.random.default_rng(1), 700)
+    hashes = random_hashes(np.random.default_rng(1), 2_500)
     hashes[100:420] = 2**64 - 1
     bits = hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1
-    for size, found in window_fingerprints(hashes, sizes):
+    for size, found in window_fingerprints(hashes, sizes).items():
         votes = [2 * bits[start : start + size].sum(axis=0) > size for start in range(len(hashes) - size + 1)]
         assert found.tolist() == [sum(1 << int(bit) for bit in np.flatnonzero(vote)) for vote in votes]
 

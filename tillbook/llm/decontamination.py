@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, by SimHash on windows of the items' size.
 
 1. An item's window size is its length in words, rounded down by less than a fifth so that few sizes remain.
-   Each window of that size in the item gets a fingerprint, and all fingerprints go into one Hamming index.
+   Each window of that size in the item gets a fingerprint, which goes into that size's Hamming index.
 2. Every window of every size in a document is fingerprinted and looked up. A fingerprint within the radius
    proposes a place for the whole item.
 3. The proposal is verified exactly: its similarity is the share of the item's distinct word shingles that stand
@@ -31,8 +31,7 @@ from tillbook.session import materialize
 
 _LEAKS = "doc_id long, item_id long, start_word long, end_word long, similarity double"
 
-# Few enough windows for their counters to stay in the processor's cache.
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_AT_ONCE = 1 << 17
 _SHINGLES_AT_ONCE = 1 << 20
 
 
@@ -50,16 +49,14 @@ class _Items:
         self._shingle_size = shingle_size
         words = plain_words(items["text"].combine_chunks())
         self._lengths = np.diff(words.bounds)
-        self._item_sizes = window_sizes(self._lengths)
-        self._sizes = distinct(self._item_sizes).tolist()
+        sizes = window_sizes(self._lengths)
 
-        n_windows = self._lengths - self._item_sizes + 1
-        self._window_items, self._window_offsets = owners(n_windows), ranges(0, n_windows)
-        fingerprints = np.zeros(n_windows.sum(), np.uint64)
-        for size, of_size in window_fingerprints(words.hashes, self._sizes):
-            chosen = self._item_sizes[self._window_items] == size
-            fingerprints[chosen] = of_size[words.bounds[self._window_items[chosen]] + self._window_offsets[chosen]]
-        self._index = HammingIndex(fingerprints, radius)
+        # Per window size: the index, and the item and offset of each window in it.
+        self._windows = {}
+        for size, fingerprints in window_fingerprints(words.hashes, distinct(sizes).tolist()).items():
+            n_windows = np.where(sizes == size, self._lengths - size + 1, 0)
+            item, offset = owners(n_windows), ranges(0, n_windows)
+            self._windows[size] = HammingIndex(fingerprints[words.bounds[item] + offset], radius), item, offset
 
         shingles = items["shingles"].combine_chunks()
         item = owners(shingles.value_lengths().to_numpy())
@@ -75,13 +72,14 @@ class _Items:
     def _proposals(self, words: Words, first: int) -> np.ndarray:
         """Distinct rows (text, item, start of the item) that a stretch of windows proposes."""
         proposals = [np.zeros((0, 3), np.int64)]
-        stretch = words.hashes[first : first + _WINDOWS_AT_ONCE + self._sizes[-1] - 1]
-        for size, fingerprints in window_fingerprints(stretch, self._sizes):
-            for probe, window in self._index.search(fingerprints[:_WINDOWS_AT_ONCE]):
-                start, item = first + probe, self._window_items[window]
+        stretch = words.hashes[first : first + _WINDOWS_AT_ONCE + max(self._windows) - 1]
+        for size, fingerprints in window_fingerprints(stretch, list(self._windows)).items():
+            index, item, offset = self._windows[size]
+            for probe, window in index.search(fingerprints[:_WINDOWS_AT_ONCE]):
+                start = first + probe
                 text = np.searchsorted(words.bounds, start, side="right") - 1
-                fits = (self._item_sizes[item] == size) & (start + size <= words.bounds[text + 1])
-                proposals.append(np.column_stack([text, item, start - self._window_offsets[window]])[fits])
+                in_one_text = start + size <= words.bounds[text + 1]
+                proposals.append(np.column_stack([text, item[window], start - offset[window]])[in_one_text])
         return np.unique(np.concatenate(proposals), axis=0)
 
     def _similarity(self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

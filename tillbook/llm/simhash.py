@@ -5,26 +5,34 @@ from itertools import combinations
 
 import numpy as np
 
-from tillbook.llm.arrays import bounds_of, ranges, slices_by_weight
+from tillbook.llm.arrays import ranges, slices_by_weight
 
 # The lowest bit and the width of each block of a fingerprint.
 _BLOCKS = ((0, 22), (22, 21), (43, 21))
 _COMPARISONS_AT_ONCE = 1 << 20
 
+# Few enough windows for their counters to stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 11
 
-def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+
+def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> dict[int, np.ndarray]:
     """For each size, the SimHash of that many words from every position on: the majority vote on each bit.
 
     Votes are differences of running totals, so a window costs the same whatever its size. Several counters share
     a 64-bit word; their carries cancel in the difference.
     """
     counter = np.min_scalar_type(max(sizes))
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(counter, copy=False).view(np.uint64)
-    totals = np.zeros((len(hashes) + 1, bits.shape[1]), np.uint64)
-    np.cumsum(bits, axis=0, out=totals[1:])
-    for size in sizes:
-        votes = (totals[size:] - totals[:-size]).view(counter)
-        yield size, np.packbits(votes > size // 2).view(np.uint64)
+    fingerprints = {size: np.empty(max(len(hashes) - size + 1, 0), np.uint64) for size in sizes}
+    step = max(_WINDOWS_AT_ONCE, *sizes)
+    for first in range(0, len(hashes), step):
+        stretch = hashes[first : first + step + max(sizes) - 1]
+        bits = np.unpackbits(stretch.view(np.uint8)).reshape(-1, 64).astype(counter, copy=False).view(np.uint64)
+        totals = np.zeros((len(stretch) + 1, bits.shape[1]), np.uint64)
+        np.cumsum(bits, axis=0, out=totals[1:])
+        for size in sizes:
+            votes = (totals[size:][:step] - totals[:-size][:step]).view(counter)
+            fingerprints[size][first : first + step] = np.packbits(votes > size // 2).view(np.uint64)
+    return fingerprints
 
 
 class _Block:
@@ -35,19 +43,23 @@ class _Block:
         bits = [1 << bit for bit in range(width)]
         changes = np.array([sum(flipped) for n in range(flips + 1) for flipped in combinations(bits, n)])
         values = (self._values(fingerprints)[:, None] ^ changes).ravel()
-        self._members = (np.argsort(values) // len(changes)).astype(np.int32)
-        self._bounds = bounds_of(np.bincount(values, minlength=1 << width)).astype(np.int32)
-        self._filled = np.diff(self._bounds) > 0
+        order = np.argsort(values)
+        self._filed_under, self._members = values[order].astype(np.int32), (order // len(changes)).astype(np.int32)
+        # One bit per value turns most probes away, and is small enough to stay in the processor's cache.
+        filled = np.zeros(1 << width, bool)
+        filled[values] = True
+        self._filled = np.packbits(filled, bitorder="little")
 
     def _values(self, fingerprints: np.ndarray) -> np.ndarray:
         return fingerprints.view(np.int64) >> self._shift & self._mask
 
     def collisions(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         values = self._values(probes)
-        hits = np.flatnonzero(self._filled.take(values))
-        values = values[hits]
-        starts = self._bounds.take(values)
-        counts = self._bounds.take(values + 1) - starts
+        bits = self._filled.take(values >> 3) >> (values.astype(np.uint8) & 7) & 1
+        hits = np.flatnonzero(bits.view(bool))
+        values = values[hits].astype(np.int32)
+        starts = np.searchsorted(self._filed_under, values)
+        counts = np.searchsorted(self._filed_under, values, side="right") - starts
         for part in slices_by_weight(counts, _COMPARISONS_AT_ONCE):
             yield np.repeat(hits[part], counts[part]), self._members.take(ranges(starts[part], counts[part]))
 
