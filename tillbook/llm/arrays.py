@@ -6,15 +6,21 @@ import numpy as np
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
+_STRETCH = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
-    values = values ^ (values >> np.uint64(30))
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
+    mixed = values.copy()
+    # A stretch at a time, so that all five steps find it in the processor's cache.
+    for start in range(0, len(mixed), _STRETCH):
+        part = mixed[start : start + _STRETCH]
+        part ^= part >> np.uint64(30)
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= part >> np.uint64(27)
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= part >> np.uint64(31)
+    return mixed
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -1,8 +1,4 @@
-"""The arithmetic of Katz's backoff model (IEEE Trans. ASSP, 1987), on the n-gram counts along a run of tokens.
-
-Throughout, ``counts[n - 1][i]`` is the training count of the n-gram that ends at token ``i``, or 0 if the model
-does not hold it.
-"""
+"""The arithmetic of Katz's backoff model (IEEE Trans. ASSP, 1987), along a run of tokens."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -32,6 +28,30 @@ def discounts(spectrum: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], taken, [_LEAST_DISCOUNT]])
 
 
+class Ngrams(NamedTuple):
+    """The n-grams of one order along a run of tokens: which distinct one ends at each token, and what is known of it.
+
+    The count is 0 if the model does not hold the n-gram. Each one that it holds is owned by just one run.
+    """
+
+    ranks: np.ndarray
+    counts: np.ndarray
+    log_backoffs: np.ndarray
+    is_owned: np.ndarray
+
+    def count(self, at: np.ndarray) -> np.ndarray:
+        return self.counts.take(self.ranks.take(at))
+
+    def log_backoff(self, at: np.ndarray) -> np.ndarray:
+        return self.log_backoffs.take(self.ranks.take(at))
+
+    def one_token_of_each_owned(self) -> np.ndarray:
+        tokens = np.flatnonzero(self.is_owned.take(self.ranks))
+        token_of = np.empty(len(self.counts), np.int32)
+        token_of[self.ranks[tokens]] = tokens
+        return np.sort(token_of[self.is_owned])
+
+
 class Estimator(NamedTuple):
     """The few corpus-wide figures of a model: its training tokens, how many are distinct, and each order's spectrum."""
 
@@ -46,24 +66,23 @@ class Estimator(NamedTuple):
         taken, rare = discounts(self.spectra[0]), self.spectra[0][: LARGEST_DISCOUNTED + 1]
         return (taken[:-1] @ rare + taken[-1] * (self.n_words - sum(rare))) / self.n_tokens
 
-    def discounted(self, n: int, counts: Sequence[np.ndarray], at: np.ndarray) -> np.ndarray:
+    def discounted(self, n: int, along: Sequence[Ngrams], at: np.ndarray) -> np.ndarray:
         """The probability of the tokens ``at`` given the ``n - 1`` before them, where the model holds the n-gram."""
-        count = counts[n - 1][at]
-        context = counts[n - 2][at - 1] if n > 1 else self.n_tokens
+        count = along[n - 1].count(at)
+        context = along[n - 2].count(at - 1) if n > 1 else self.n_tokens
         return (count - discounts(self.spectra[n - 1]).take(count, mode="clip")) / context
 
-    def log_probability(
-        self, n: int, counts: Sequence[np.ndarray], log_backoffs: Sequence[np.ndarray], at: np.ndarray
-    ) -> np.ndarray:
+    def log_probability(self, n: int, along: Sequence[Ngrams], at: np.ndarray) -> np.ndarray:
         """Katz's recursion, in log10: the discounted estimate, or else the context's weight times the next lower."""
         result = np.empty(len(at))
-        held = counts[n - 1][at] > 0
-        result[held] = np.log10(self.discounted(n, counts, at[held]))
+        is_held = (along[n - 1].counts > 0).take(along[n - 1].ranks.take(at))
+        held, rest = np.flatnonzero(is_held), np.flatnonzero(~is_held)
+        result[held] = np.log10(self.discounted(n, along, at[held]))
         if n == 1:
-            result[~held] = np.log10(self._unknown_word())
+            result[rest] = np.log10(self._unknown_word())
         else:
-            rest = at[~held]
-            result[~held] = log_backoffs[n - 2][rest - 1] + self.log_probability(n - 1, counts, log_backoffs, rest)
+            at = at[rest]
+            result[rest] = along[n - 2].log_backoff(at - 1) + self.log_probability(n - 1, along, at)
         return result
 
 

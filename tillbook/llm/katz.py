@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import find, group_hashes, run_starts
-from tillbook.llm.good_turing import LARGEST_DISCOUNTED, Estimator, log_backoff
+from tillbook.llm.good_turing import LARGEST_DISCOUNTED, Estimator, Ngrams, log_backoff
 from tillbook.llm.ngram_blocks import NO_NGRAM, Block, gather_blocks, start_key
 from tillbook.llm.parcels import ADDRESS, PARCELS, Route, pack, records, unpack
 from tillbook.llm.staging import stage, staging_area
@@ -91,22 +91,16 @@ class _Exchange:
         return self.answers.post(records(_ANSWER, len(asked), to=asked["sender"], sender=asked["to"], **fields))
 
     def finish(self, blocks: DataFrame, replies: Sequence[DataFrame], use: Callable, columns: str) -> DataFrame:
-        """Call ``use(part, block, along)`` for each block, where ``along[n - 1][i]`` is the answer for the n-gram
-        that ends at token ``i``. An owner's mark stays on just one of the n-gram's occurrences."""
+        """Call ``use(part, block, along)`` for each block, with the answers for each order along its text."""
         order = len(replies)
 
         def align(stored: pa.Table, parcels: pa.Table) -> pa.Table:
             block, along = Block(stored["documents"][0]), []
             for n in range(1, order + 1):
                 answers = self.answers.receive(parcels.filter(pc.field("n") == n))
-                by_key, starts = group_hashes(block.ngrams(n))
                 in_key_order = np.argsort(answers["sender"], kind="stable")
-                repeated = answers.take(np.repeat(in_key_order, np.diff(starts, append=len(by_key))))
-                owned = starts[repeated["owner"][starts]]
-                repeated["owner"] = False
-                repeated["owner"][owned] = True
-                along.append(np.empty_like(repeated))
-                along[-1].put(by_key, repeated)
+                fields = [answers[name][in_key_order] for name in ("count", "log_backoff", "owner")]
+                along.append(Ngrams(block.ranks(n), *fields))
             return use(stored["part"][0].as_py(), block, along)
 
         numbered = [self.answers.relayed(parcels).withColumn("n", F.lit(n)) for n, parcels in enumerate(replies, 1)]
@@ -119,7 +113,7 @@ def _by_part(rows: DataFrame) -> GroupedData:
 
 
 def _counted(blocks: DataFrame, exchange: _Exchange, n: int, min_count: int) -> DataFrame:
-    """A row per shard with its counts, ``n_tokens`` and ``spectrum``, and without those two, its replies."""
+    """A row per shard with its counts, ``n_tokens`` and ``spectrum``. Rows in which those two are null are replies."""
 
     def count(parcels: pa.Table) -> pa.Table:
         asked = exchange.questions.receive(parcels)
@@ -150,12 +144,12 @@ def _counted(blocks: DataFrame, exchange: _Exchange, n: int, min_count: int) ->
 def _backoffs(blocks: DataFrame, replies: Sequence[DataFrame], exchange: _Exchange, estimator: Estimator) -> DataFrame:
     """A row per shard and context length ``n``, with the weights of the contexts that hold any follower."""
 
-    def context_masses(part: int, block: Block, along: list[np.ndarray]) -> pa.Table:
-        counts, masses = [answers["count"] for answers in along], []
+    def context_masses(part: int, block: Block, along: list[Ngrams]) -> pa.Table:
+        masses = []
         for n in range(2, len(along) + 1):
-            owned = np.flatnonzero(along[n - 1]["owner"])
+            owned = along[n - 1].one_token_of_each_owned()
             keys, context = np.unique(block.ngrams(n - 1)[owned - 1], return_inverse=True)
-            held, lower = (np.bincount(context, estimator.discounted(m, counts, owned)) for m in (n, n - 1))
+            held, lower = (np.bincount(context, estimator.discounted(m, along, owned)) for m in (n, n - 1))
             address = {"to": exchange.shard_of(keys), "sender": part}
             masses.append(records(_MASS, len(keys), **address, n=n - 1, key=keys, held=held, lower=lower))
         return exchange.masses.post(np.concatenate(masses))
@@ -258,21 +252,19 @@ def score_documents(
     """
     estimator, order = model.estimator, len(model.estimator.spectra)
 
-    def score(part: int, block: Block, along: list[np.ndarray]) -> pa.Table:
-        counts, log_backoffs = ([answers[name].copy() for answers in along] for name in ("count", "log_backoff"))
-        tokens, scores = np.flatnonzero(block.depths), np.zeros(len(block.depths))
-        scores[tokens] = estimator.log_probability(order, counts, log_backoffs, tokens)
-        add_one = np.log10((counts[0] + 1) / (estimator.n_tokens + estimator.n_words + 1))
+    def score(part: int, block: Block, along: list[Ngrams]) -> pa.Table:
+        tokens, bounds = block.predicted(), block.bounds - np.arange(len(block.bounds))
+        scores, counts = estimator.log_probability(order, along, tokens), along[0].count(tokens)
+        add_one = np.log10((counts + 1) / (estimator.n_tokens + estimator.n_words + 1))
         columns = {
             "doc_id": block.doc_ids,
-            "n_tokens": np.diff(block.bounds) - 1,
-            "n_known": block.per_document(counts[0] > 0),
-            "unigram_score": block.per_document(add_one),
-            "score": block.per_document(scores),
+            "n_tokens": np.diff(bounds),
+            "n_known": np.add.reduceat(counts > 0, bounds[:-1], dtype=np.int64),
+            "unigram_score": np.add.reduceat(add_one, bounds[:-1]),
+            "score": np.add.reduceat(scores, bounds[:-1]),
         }
         if per_token:
-            bounds = block.bounds - np.arange(len(block.bounds))
-            columns["token_scores"] = pa.ListArray.from_arrays(bounds, scores[tokens])
+            columns["token_scores"] = pa.ListArray.from_arrays(bounds, scores)
         return pa.table(columns)
 
     columns = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"

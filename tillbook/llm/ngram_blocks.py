@@ -5,18 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import ranges
+from tillbook.llm.arrays import bounds_of, group_hashes, ranges
 from tillbook.llm.documents import ids_and_texts, small_batches
-from tillbook.llm.words import ngram_hashes, spaced_words
+from tillbook.llm.parcels import pack, unpack
+from tillbook.llm.words import ngram_hashes, spaced_words, utf8_bytes
 from tillbook.operators.frames import broadcast_if_small
 
 # Words have no capitals, so no text can imitate these marks.
 _START, _END = "<S>", "</S>"
 
+_CODE = np.dtype([("code", "<i4")])
+_CONTENTS = "struct<doc_ids array<long>, lengths array<int>, words binary, codes binary>"
+
 NO_NGRAM = 0
 
 
@@ -25,19 +30,33 @@ def start_key() -> np.uint64:
     return ngram_hashes(spaced_words(pa.array([_START])).hashes, 1)[0]
 
 
+def _encode(batch: pa.RecordBatch) -> pa.StructArray:
+    """Texts as their distinct words, commonest first, and a code per token. Later passes need not split them again."""
+    marked = pc.binary_join_element_wise(_START, pc.ascii_lower(batch["text"].cast(pa.string())), _END, " ")
+    tokens = pc.ascii_split_whitespace(marked)
+    encoded = tokens.flatten().dictionary_encode()
+    commonest_first = np.argsort(-np.bincount(encoded.indices.to_numpy()), kind="stable")
+    code_of = np.empty(len(commonest_first), np.int32)
+    code_of[commonest_first] = np.arange(len(code_of))
+    words, _ = utf8_bytes(pc.binary_join_element_wise(encoded.dictionary.take(commonest_first), "", " "))
+    contents = {
+        "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+        "lengths": pa.ListArray.from_arrays([0, len(batch)], tokens.value_lengths()),
+        "words": [zstandard.compress(words)],
+        "codes": [pack(code_of.take(encoded.indices.to_numpy()).view(_CODE))],
+    }
+    return pa.record_batch(contents).to_struct_array()
+
+
 def gather_blocks(documents: DataFrame, block_bytes: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One stored row per block: its number ``part``, its ``n_bytes``, and its compressed ``documents``."""
+    """One stored row per block: its number ``part``, its ``n_bytes`` of input, and its encoded ``documents``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
         for number, batch in enumerate(small_batches(batches, block_bytes)):
-            packed = pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, batch.schema, options=options) as writer:
-                writer.write(batch)
             place = {"split": [TaskContext.get().partitionId()], "number": [number]}
-            yield pa.record_batch({**place, "n_bytes": [batch.nbytes], "documents": [packed.getvalue().to_pybytes()]})
+            yield pa.record_batch({**place, "n_bytes": [batch.nbytes], "documents": _encode(batch)})
 
-    columns = "split long, number long, n_bytes long, documents binary"
+    columns = f"split long, number long, n_bytes long, documents {_CONTENTS}"
     blocks = store(ids_and_texts(documents).mapInArrow(gather, columns))
     # One row per input task, so this is no larger than Spark's own list of those tasks.
     splits = blocks.groupBy("split").count()
@@ -46,23 +65,35 @@ def gather_blocks(documents: DataFrame, block_bytes: int, store: Callable[[DataF
     return blocks.join(broadcast_if_small(before), "split").select(part.alias("part"), "n_bytes", "documents")
 
 
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    by_key, starts = group_hashes(keys)
+    ranks, is_new = np.empty(len(keys), np.int32), np.zeros(len(keys), bool)
+    is_new[starts[1:]] = True
+    ranks[by_key] = np.cumsum(is_new, dtype=np.int32)
+    return ranks
+
+
 class Block:
     """The tokens of a block: for each document a start mark, its words with A-Z lower-cased, and an end mark."""
 
-    def __init__(self, cell: pa.BinaryScalar):
-        batch = pa.ipc.open_stream(cell.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-        self.doc_ids = batch["doc_id"]
-        marked = pc.binary_join_element_wise(_START, pc.ascii_lower(batch["text"].cast(pa.string())), _END, " ")
-        self._hashes, self.bounds = spaced_words(marked)
-        self.depths = ranges(0, np.diff(self.bounds)).astype(np.int32)
+    def __init__(self, cell: pa.StructScalar):
+        self.doc_ids = cell["doc_ids"].values
+        self.bounds = bounds_of(cell["lengths"].values.to_numpy())
+        self._words = spaced_words(pa.array([zstandard.decompress(cell["words"].as_py())])).hashes
+        self._codes = unpack([cell["codes"]], _CODE)["code"]
+        self._hashes = self._words.take(self._codes)
 
     def ngrams(self, n: int) -> np.ndarray:
         """The key of the n-gram that ends at each token, or ``NO_NGRAM`` where its document began too recently."""
-        keys = np.full(len(self._hashes), NO_NGRAM, np.uint64)
+        keys = np.empty(len(self._hashes), np.uint64)
         keys[n - 1 :] = ngram_hashes(self._hashes, n)
-        keys[self.depths < n - 1] = NO_NGRAM
+        keys[ranges(self.bounds[:-1], np.minimum(np.diff(self.bounds), n - 1))] = NO_NGRAM
         return keys
 
-    def per_document(self, values: np.ndarray) -> np.ndarray:
-        """Sum a value over each document's tokens. The start mark is no token."""
-        return np.add.reduceat(np.where(self.depths > 0, values, 0), self.bounds[:-1])
+    def ranks(self, n: int) -> np.ndarray:
+        """The place of each of those keys among the distinct ones, in ascending order."""
+        return _ranks(ngram_hashes(self._words, 1)).take(self._codes) if n == 1 else _ranks(self.ngrams(n))
+
+    def predicted(self) -> np.ndarray:
+        """The positions of all tokens but the start marks."""
+        return ranges(self.bounds[:-1] + 1, np.diff(self.bounds) - 1)

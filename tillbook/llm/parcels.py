@@ -32,13 +32,16 @@ def pack(rows: np.ndarray) -> bytes:
 
     Positions that are zero throughout, as most of a small number's are, take only a flag.
     """
-    planes = np.ascontiguousarray(rows.view(np.uint8).reshape(-1, rows.itemsize).T)
-    used = planes.max(axis=1, initial=0) > 0
+    set_bits = np.zeros(1, rows.dtype)
+    for name in rows.dtype.names:
+        unsigned = f"<u{rows.dtype[name].itemsize}"
+        set_bits[name].view(unsigned)[0] = np.bitwise_or.reduce(rows[name].view(unsigned))
+    used, planes = set_bits.view(np.uint8) > 0, rows.view(np.uint8).reshape(-1, rows.itemsize).T
     # One position always goes along, to tell the number of records.
     used[0] = True
     compressor = zstandard.ZstdCompressor(level=1).compressobj(int(used.sum()) * len(rows))
     end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [compressor.compress(plane) + compressor.flush(end_block) for plane in planes[used]]
+    blocks = [compressor.compress(planes[at].copy()) + compressor.flush(end_block) for at in np.flatnonzero(used)]
     return b"".join([used.tobytes(), *blocks, compressor.flush()])
 
 
