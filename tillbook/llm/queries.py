@@ -46,6 +46,40 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_removed", F.size("removed_lines"))
 
 
+# Like the other statements here, it takes ids to be unique and not null.
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, text, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), numbered AS (
+    SELECT doc_id, generate_subscripts(lines, 1) - 1 AS number,
+        regexp_replace(unnest(lines), '^[\s\v]+|[\s\v]+$', '', 'g') AS line
+    FROM split
+), filled AS (
+    SELECT doc_id, number, row_number() OVER onwards AS place, list(line) OVER onwards AS ahead
+    FROM numbered WHERE line <> ''
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, place, unnest([ahead[:n] FOR n IN generate_series(1, len(ahead))]) AS run FROM filled
+), repeats AS (
+    SELECT * FROM runs WHERE len(run) = 3 OR length(array_to_string(run, '')) >= 200
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
+), deleted AS (
+    SELECT doc_id, number, if(lead(place) OVER onwards = place + 1, lead(number) OVER onwards, number + 1) AS stop
+    FROM (SELECT DISTINCT doc_id, unnest(range(place, place + len(run))) AS place FROM repeats)
+    JOIN filled USING (doc_id, place)
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place)
+), removed AS (
+    SELECT doc_id, flatten(list(range(number, stop) ORDER BY number))::INT[] AS numbers FROM deleted GROUP BY doc_id
+)
+SELECT doc_id,
+    CASE WHEN numbers IS NULL THEN text ELSE coalesce(
+        array_to_string([lines[n + 1] FOR n IN range(len(lines)) IF NOT list_contains(numbers, n)], chr(10)), ''
+    ) END AS text,
+    len(lines)::INT AS n_lines, coalesce(numbers, []) AS removed_lines, len(removed_lines)::INT AS n_removed
+FROM split LEFT JOIN removed USING (doc_id)
+"""
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licences. The base columns cover the three commonest statements, ``labels`` all notices."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
@@ -102,6 +136,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT asked.vec_id AS query_id, other.vec_id, list_inner_product(asked.vector, other.vector)::BIGINT AS score
+    FROM vectors asked JOIN vectors other ON asked.vec_id <> other.vec_id
+    WHERE asked.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the generic rules find."""
     kinds = [rule.kind for rule in GENERIC_RULES]
@@ -152,6 +200,51 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(index, with_payload=False).select(*columns)
 
 
+# Five hexadecimal digits make four base32 digits.
+PAGE_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            ((('0x' || substr(digest, n // 4 * 5 + 1, 5))::BIGINT >> (15 - n % 4 * 5)) & 31) + 1
+        ] FOR n IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM payloads
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links, on five-word shingles at 0.8."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        lower(coalesce(text, '')), '[^\x00-\x2F\x3A-\x60\x7B-\xBF\x{2000}-\x{207F}\x{3000}-\x{303F}]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[n:n + 4] FOR n IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    FROM worded
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT own.doc_id, other.doc_id AS partner FROM sized own JOIN sized other USING (shingle)
+    GROUP BY own.doc_id, other.doc_id, own.size, other.size
+    HAVING 5 * count(*) >= 4 * (own.size + other.size - count(*))
+), reached AS (
+    SELECT doc_id, partner FROM links
+    UNION
+    SELECT reached.doc_id, links.partner FROM reached JOIN links ON reached.partner = links.doc_id
+)
+SELECT doc_id, class_id, n_links, min(doc_id) OVER (PARTITION BY words) AS copy_of
+FROM worded
+JOIN (SELECT doc_id, min(partner) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
+JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+"""
