@@ -2,6 +2,7 @@
 
 import dataclasses
 import shutil
+import sys
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
@@ -21,6 +22,7 @@ from tillbook.sources.backup import Backup
 from tillbook.sources.csv_files import read_sales
 from tillbook.sources.database import DatabaseTables, embedded_database
 from tillbook.sources.parquet_tables import AppendTable
+from tillbook.sources.serving import sum_by_load
 
 TOO_LONG = "x" * 41
 FIRST = [sale(1, "Hat", 2), sale(1, "Hat", 2), sale(2, None, 1, None, None), sale(3, TOO_LONG)]
@@ -45,6 +47,25 @@ def test_loads_add_up_but_never_twice(spark, serving, stock, tmp_path):
     assert_rows(serving.stocks(), [("Hat", 10, 4)])
 
 
+def test_an_appended_load_sums_only_lines_without_valid_sums(spark, serving, stock, tmp_path, monkeypatch):
+    lines_read = []
+
+    def count_and_sum(lines):
+        lines_read.append(lines.count())
+        return sum_by_load(lines)
+
+    def hats_after(name, *quantities):
+        sales = table(spark, SALES, [sale(1, "Hat", quantity) for quantity in quantities])
+        load_serving_tables(sales, stock, serving, str(tmp_path / "quarantine"), append_as=name)
+        return serving.stocks().first().total_quantity_sold
+
+    monkeypatch.setattr(sys.modules[type(serving).__module__], "sum_by_load", count_and_sum)
+    assert [hats_after("old", 1, 1, 1), hats_after("new", 10), hats_after("new", 20, 20)] == [3, 13, 43]
+    assert lines_read == [3, 1, 2]
+    serving.replace_sales(sales_lines(table(spark, SALES, [sale(1, "Hat", 100)])), "old")
+    assert hats_after("newest", 5) == 105
+
+
 def test_an_empty_load_is_written_only_to_clear_an_earlier_one(spark, tmp_path):
     quarantine = AppendTable(spark, str(tmp_path), SALES)
     for load_id, rows in [("first", FIRST), ("second", []), ("first", [])]:

@@ -1,13 +1,18 @@
-"""Keyed tables write only what changed, and CSV files read the same wherever they lie."""
+"""Keyed tables write only what changed, appended ones fold, and CSV files read the same wherever they lie."""
+
+import shutil
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, sale, table
+from tillbook import cli
 from tillbook.schemas import STOCK_LIST
 from tillbook.sources import csv_files, files
 from tillbook.sources.change_log import ChangeLog
+from tillbook.sources.parquet_tables import AppendTable
 
 
 def test_changing_a_hundred_of_many_products_writes_a_hundred_rows(spark, tmp_path):
@@ -40,6 +45,34 @@ def test_a_failed_merge_has_no_effect(spark, tmp_path):
     assert_rows(log.read(), [("Hat", 1), (None, 2)])
 
 
+def test_folding_an_appended_table_keeps_every_row_once(spark, tmp_path, monkeypatch):
+    alerts = AppendTable(spark, str(tmp_path / "alerts"), STOCK_LIST)
+
+    def deliver(*batches):
+        for batch in batches:
+            alerts.append(table(spark, STOCK_LIST, [("Hat", batch)]), f"stream_{'0' * 32}_{batch}")
+
+    alerts.append(table(spark, STOCK_LIST, [("Hat", 7)]), "by_hand")
+    deliver(8, 9, 10)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_note", Mock(side_effect=ConnectionError))
+        alerts.fold()
+    assert alerts.read().count() == 4
+
+    alerts.fold()
+    deliver(10, 11, 12)
+    cli.main(["compact-table", "--table", alerts.folder])
+    cli.main(["show-table", "--table", alerts.folder, "--output", str(tmp_path / "shown")])
+    expected = [("Hat", batch) for batch in range(7, 13)]
+    assert_rows(spark.read.parquet(str(tmp_path / "shown")), expected)
+
+    assert len(retired := alerts.retired()) == 5
+    for folder in retired:
+        shutil.rmtree(folder)
+    assert_rows(alerts.read(), expected)
+    assert_rows(spark.read.parquet(alerts.folder).drop("load_id"), expected)
+
+
 def test_one_foreign_file_among_many_partitions_stops_an_overwrite(spark, tmp_path):
     (tmp_path / "_SUCCESS").touch()
     for day in range(500):

@@ -20,6 +20,7 @@ from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
 from tillbook.sources.change_log import ChangeLog
 from tillbook.sources.database import DatabaseTables
+from tillbook.sources.parquet_tables import AppendTable
 from tillbook.sources.serving import CatalogTables, ServingTables, open_existing
 from tillbook.sources.tables import CSV_FORMATS, import_csv
 from tillbook.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, Topic
@@ -321,6 +322,14 @@ def _compact_sales(spark, args):
     return months
 
 
+@_command("compact-table", "table")
+def _compact_table(spark, args):
+    """Fold the batches of a table that a stream appends to, such as alerts, dead letters or a quarantine."""
+    table = AppendTable.open(spark, args.table)
+    table.fold()
+    _report_retired(table.retired())
+
+
 @_command("merge-extracts", "extracts", "sales", "table", "quarantine", "layouts", "breaks")
 def _merge_extracts(spark, args):
     """Merge new extracts into the stored history, which the sales file fills on the first run."""
@@ -384,8 +393,9 @@ def _watch_extracts(spark, args):
 
 @_command("show-table", "table", "output")
 def _show_table(spark, args):
-    """Show or export the current rows of a keyed table, such as a stock list or a streaming summary."""
-    return ChangeLog.open(spark, args.table).read()
+    """Show or export the current rows of a job's table, such as a stock list, a streaming summary or alerts."""
+    kind = ChangeLog if ChangeLog.exists(spark, args.table) else AppendTable
+    return kind.open(spark, args.table).read()
 
 
 @_command("import-table", "import", "data")

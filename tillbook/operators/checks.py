@@ -38,3 +38,10 @@ def fingerprint(rows: DataFrame) -> str:
     digest = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
     count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(20,0)"))).first()
     return f"{count}_rows_{int(total or 0) % 2**64:016x}"
+
+
+def require_same_rows(original: DataFrame, copy: DataFrame, folder: str) -> None:
+    """Refuse a copy, kept in ``folder``, in which any row was lost, added or changed."""
+    expected, found = fingerprint(original), fingerprint(copy)
+    if found != expected:
+        raise RuntimeError(f"The copy in {folder} differs from the original: {found} instead of {expected}.")

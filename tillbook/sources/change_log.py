@@ -30,6 +30,10 @@ class ChangeLog:
     is_present: str = "true"
     max_parts: int = 30
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return files.exists(spark, f"{folder}/_parts")
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "ChangeLog":
         """The table that some job keeps in a folder."""

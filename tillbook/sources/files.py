@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def unused_name(spark: SparkSession, prefix: str) -> str:
+    """The path ``prefix`` with the smallest number after it under which nothing exists."""
+    return next(path for number in count() if not exists(spark, path := f"{prefix}{number}"))
+
+
 def bytes_in(spark: SparkSession, folder: str) -> int:
     file_system, location = _locate(spark, folder)
     return file_system.getContentSummary(location).getLength()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.checks import fingerprint
+from tillbook.operators.checks import require_same_rows
 from tillbook.sources import files
 from tillbook.sources.parquet_tables import no_rows
 
@@ -65,10 +65,7 @@ class MonthlyFiles:
 
     def new_subfolder(self, name: str) -> str:
         """``load_id=<name>-<attempt>``, for the first attempt that has left nothing behind."""
-        attempt = 0
-        while files.exists(self.spark, f"{self.folder}/load_id={name}-{attempt}"):
-            attempt += 1
-        return f"load_id={name}-{attempt}"
+        return files.unused_name(self.spark, f"{self.folder}/load_id={name}-").rpartition("/")[2]
 
     def _write(self, rows: DataFrame) -> Gathered:
         subfolder = self.new_subfolder("months")
@@ -91,7 +88,5 @@ class MonthlyFiles:
         together = stored.drop("file").unionByName(rows.select(*self.schema.names))
 
         written = self._write(together.hint("rebalance", *_MONTH))
-        expected, found = fingerprint(together), fingerprint(self.read(written.partitions).drop("file"))
-        if found != expected:
-            raise RuntimeError(f"The copy in {self.folder} differs from the original: {found} instead of {expected}.")
+        require_same_rows(together, self.read(written.partitions).drop("file"), self.folder)
         self._commit(before.months | written.months, taken)

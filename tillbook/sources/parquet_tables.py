@@ -1,6 +1,7 @@
 """Plain Parquet tables that are safe to write twice, as a rerun or a repeated micro-batch will do."""
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -8,10 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.checks import require_same_rows
 from tillbook.operators.frames import broadcast_if_small, join_on_equal
 from tillbook.session import materialize
 from tillbook.sources import files
 
+# The name of a load that a stream wrote: the stream's id, then the number of the batch.
+STREAM_LOAD = r"^(stream_[0-9a-f]{32})_(\d+)$"
+
+# How the name of a fold begins. No other load has a hyphen in its name.
+_FOLD = "fold-"
+
+
+def place_in_series(load_id: str) -> tuple[str, int]:
+    """A stream's loads share a series and are numbered by their batch. Any other load is a series by itself."""
+    numbered = re.match(STREAM_LOAD, load_id)
+    return (numbered[1], int(numbered[2])) if numbered else (load_id, 0)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
@@ -55,24 +69,76 @@ class SnapshotTable:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by named loads. Writing a load again replaces it."""
+    """A table that grows by named loads. Writing a load again replaces it.
+
+    :meth:`fold` copies a stream's many small loads into one, which takes their place once a note says so. No file
+    is removed; :meth:`retired` lists the loads that nothing needs any more.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "AppendTable":
+        """The table that some job keeps in a folder."""
+        loads = (f"{folder}/{name}" for name in files.names_in(spark, folder) if re.fullmatch(r"load_id=\w+", name))
+        complete = next((load for load in loads if files.exists(spark, f"{load}/_SUCCESS")), None)
+        if complete is None:
+            raise FileNotFoundError(f"No job has appended rows to {folder}.")
+        return cls(spark, folder, spark.read.parquet(complete).schema)
+
     def append(self, rows: DataFrame, load_id: str) -> None:
         rows.select(*self.schema.names).write.parquet(self._folder_of(load_id), mode="overwrite")
 
     def append_if_any(self, rows: DataFrame, load_id: str) -> None:
         """Like :meth:`append`, for rare rows: a stream does not leave an empty load behind for every batch."""
-        rows = materialize(rows)
-        if not rows.isEmpty() or files.exists(self.spark, self._folder_of(load_id)):
+        if files.exists(self.spark, self._folder_of(load_id)) or not rows.isEmpty():
             self.append(rows, load_id)
 
     def read(self, load_id: str | None = None) -> DataFrame:
-        folder = self.folder if load_id is None else self._folder_of(load_id)
-        return read_or_empty(self.spark, self.schema, folder)
+        """All rows, each once, or those of one load that is not folded."""
+        loads = self._loads()[0] if load_id is None else [load_id]
+        return self._read(loads)
+
+    def fold(self) -> None:
+        """Gather all batches of each stream but its latest, the only one that can be unfinished or come again.
+
+        Streams and readers may carry on meanwhile, and a fold that stops halfway has no effect.
+        """
+        places = sorted(map(place_in_series, self._loads()[0]))
+        latest = dict(places)
+        settled = [(series, number) for series, number in places if number < latest[series]]
+        if len(settled) < 2:
+            return
+        note, target = self._note(), files.unused_name(self.spark, self._folder_of(_FOLD))
+        rows = self._read([f"{series}_{number}" for series, number in settled])
+        rows.hint("rebalance").write.parquet(target)
+        require_same_rows(rows, read_or_empty(self.spark, self.schema, target), target)
+        note = {"folds": [*note["folds"], target.rpartition("=")[2]], "through": note["through"] | dict(settled)}
+        files.write_note(self.spark, f"{self.folder}/_folded", json.dumps(note))
+
+    def retired(self) -> list[str]:
+        """The folders of folded loads and of unfinished folds, for the shop's own clean-up between folds."""
+        return [self._folder_of(load_id) for load_id in self._loads()[1]]
+
+    def _note(self) -> dict:
+        """The finished ``folds``, and for each stream the batch ``through`` which they reach."""
+        note = files.read_note(self.spark, f"{self.folder}/_folded")
+        return json.loads(note) if note else {"folds": [], "through": {}}
+
+    def _loads(self) -> tuple[list[str], list[str]]:
+        """The names of the stored loads that count, and of those that do not."""
+        note, counting, retired = self._note(), [], []
+        for name in files.names_in(self.spark, self.folder):
+            if name.startswith("load_id="):
+                series, number = place_in_series(load_id := name.removeprefix("load_id="))
+                is_unfinished = re.fullmatch(rf"{_FOLD}\d+", load_id) and load_id not in note["folds"]
+                (retired if is_unfinished or number <= note["through"].get(series, -1) else counting).append(load_id)
+        return counting, retired
+
+    def _read(self, loads: Iterable[str]) -> DataFrame:
+        return read_or_empty(self.spark, self.schema, *map(self._folder_of, loads))
 
     def _folder_of(self, load_id: str) -> str:
         return f"{self.folder}/load_id={load_id}"
