@@ -1,4 +1,4 @@
-"""SimHash windows find benchmark items, and the similarity that they report is exact."""
+"""Every benchmark item that a document holds is found, and the similarity reported for it is exact."""
 
 import math
 import random
@@ -84,6 +84,38 @@ def test_copies_and_edited_copies_against_a_comparison_of_all_windows(spark):
     assert rows_of(find_leaks(documents(spark, rows), table_of_items, part_bytes=4_000)) == found
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
+def test_cut_off_and_block_edited_copies_equal_a_comparison_of_all_windows(spark, threshold):
+    # The items and their damaged copies are made up for the test.
+    rng = random.Random(9)
+    opening = random_words(rng, 12)
+    items = [random_words(rng, length) for length in (5, 9, 20, 24, 32, 40, 48, 59)]
+    items += [opening + random_words(rng, length) for length in (0, 3, 8, 20)] + [random_words(rng, 7) * 4]
+    texts = []
+    for number in range(650):
+        words = list(items[number % len(items)])
+        size = rng.randint(0, len(words) // 4)
+        at = rng.choice([0, len(words) - size, rng.randint(0, len(words) - size)])
+        words[at : at + size] = random_words(rng, rng.choice([0, size, size + 1]))
+        before, after = (random_words(rng, rng.choice([0, 3, 25])) for _ in range(2))
+        texts.append((before + words + after) * rng.choice([1, 1, 2]))
+
+    holders, expected = Counter(shingle for item in items for shingle in shingles(item)), []
+    for item_id, item in enumerate(items):
+        weights = {shingle: math.log1p(len(items) / holders[shingle]) for shingle in shingles(item)}
+        for doc_id, words in enumerate(texts):
+            windows = [words[start : start + len(item)] for start in range(len(words))]
+            held = [math.fsum(weights.get(shingle, 0) for shingle in shingles(window)) for window in windows]
+            if (similarity := round(max(held) / sum(weights.values()), 9)) >= threshold:
+                start = held.index(max(held))
+                expected.append((doc_id, item_id, start, start + len(windows[start]), pytest.approx(similarity)))
+
+    rows = documents(spark, enumerate(map(" ".join, texts)))
+    found = rows_of(find_leaks(rows, benchmark(spark, enumerate(map(" ".join, items))), threshold))
+    assert len(found) == len(expected) > 100
+    assert found == sorted(expected)
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     rng = random.Random(8)
     item = random_words(rng, 16)

@@ -1,14 +1,15 @@
-"""Find benchmark items inside documents, by SimHash on windows of the items' size.
+"""Find benchmark items inside documents, by prefix filtering on weighted word shingles.
 
-1. An item's window size is its length in words, rounded down by less than a fifth so that few sizes remain.
-   Each window of that size in the item gets a fingerprint, which goes into that size's Hamming index.
-2. Every window of every size in a document is fingerprinted and looked up. A fingerprint within the radius
-   proposes a place for the whole item.
-3. The proposal is verified exactly: its similarity is the share of the item's distinct word shingles that stand
-   at that place, each weighted by its IDF among the items, so that wording common to many items counts little.
+A *window* is as many words of a document as the item has. Its similarity is the share of the item's distinct
+shingles that stand in it, each weighted by its IDF among the items, so that wording common to many items counts little.
 
-A copy is always found, whatever its case, spacing and punctuation. An edited copy is found if one of its windows
-stays within the radius. The documents are never shuffled.
+1. An item's *anchors* are its heaviest shingles, so many that all the others together stay under the threshold.
+   Every window that reaches the threshold therefore holds an anchor.
+2. Every shingle of a document is looked up among the anchors. The windows around the hits are joined into regions.
+3. Running totals give the similarity of every window in a region.
+
+The result equals a comparison of all windows with all items, whatever a copy's case, spacing and punctuation, and
+wherever it was edited or cut off. The documents are never shuffled.
 """
 
 import math
@@ -21,94 +22,115 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import ODD, distinct, find, owners, ranges, run_starts, slices_by_weight
+from tillbook.llm.arrays import ODD, bounds_of, find, owners, ranges, run_starts, slices_by_weight
 from tillbook.llm.documents import ids_and_texts, small_batches, whole_text, without
 from tillbook.llm.groups import with_group_totals
-from tillbook.llm.simhash import HammingIndex, window_fingerprints
 from tillbook.llm.words import Words, ngram_hashes, plain_words
 from tillbook.operators.frames import union_all
 from tillbook.session import materialize
 
 _LEAKS = "doc_id long, item_id long, start_word long, end_word long, similarity double"
 
-_WINDOWS_AT_ONCE = 1 << 17
-_SHINGLES_AT_ONCE = 1 << 20
-
+_SHINGLES_AT_ONCE = 1 << 18
+_FILTER_BITS = 20
 
-def window_sizes(lengths: np.ndarray) -> np.ndarray:
-    """Lengths rounded down to three significant binary digits: 8, 10, 12, 14, 16, 20, 24 and so on."""
-    dropped = np.maximum(np.frexp(lengths)[1] - 3, 0)
-    return lengths >> dropped << dropped
+# Shares are whole multiples of one part in this many, so that running totals gather no rounding errors.
+_WHOLE = 1 << 60
 
 
 class _Items:
     """A part of the benchmark, ready to be searched for in one task."""
 
-    def __init__(self, items: pa.Table, shingle_size: int, radius: int):
+    def __init__(self, items: pa.Table, shingle_size: int, threshold: float):
         self.ids = items["item_id"].combine_chunks()
-        self._shingle_size = shingle_size
-        words = plain_words(items["text"].combine_chunks())
-        self._lengths = np.diff(words.bounds)
-        sizes = window_sizes(self._lengths)
-
-        # Per window size: the index, and the item and offset of each window in it.
-        self._windows = {}
-        for size, fingerprints in window_fingerprints(words.hashes, distinct(sizes).tolist()).items():
-            n_windows = np.where(sizes == size, self._lengths - size + 1, 0)
-            item, offset = owners(n_windows), ranges(0, n_windows)
-            self._windows[size] = HammingIndex(fingerprints[words.bounds[item] + offset], radius), item, offset
+        self._shingle_size, self._threshold = shingle_size, threshold
+        self._lengths = np.diff(plain_words(items["text"].combine_chunks()).bounds)
 
         shingles = items["shingles"].combine_chunks()
         item = owners(shingles.value_lengths().to_numpy())
         hashes, weights = (field.to_numpy() for field in shingles.flatten().flatten())
+        shares = weights / np.bincount(item, weights)[item]
         keys = self._shingle_keys(item, hashes)
         order = np.argsort(keys)
-        self._keys, self._shares = keys[order], (weights / np.bincount(item, weights)[item])[order]
+        self._keys, self._shares = keys[order], (shares[order] * _WHOLE).astype(np.int64)
+
+        # Each earlier item adds 1 to the running total. The margin for rounding can only add anchors.
+        lightest_first = np.lexsort([shares, item])
+        anchors = lightest_first[np.cumsum(shares[lightest_first]) - item >= threshold - 1e-6]
+        anchors = anchors[np.argsort(hashes[anchors])]
+        self._anchors, self._anchored_items = hashes[anchors], item[anchors]
+        # A flag per value of the low bits turns most shingles away before the binary search.
+        self._may_be_anchor = np.zeros(1 << _FILTER_BITS, bool)
+        self._may_be_anchor[self._anchors & (1 << _FILTER_BITS) - 1] = True
 
     @staticmethod
     def _shingle_keys(item: np.ndarray, shingles: np.ndarray) -> np.ndarray:
         return shingles.view(np.uint64) + item.view(np.uint64) * ODD
 
-    def _proposals(self, words: Words, first: int) -> np.ndarray:
-        """Distinct rows (text, item, start of the item) that a stretch of windows proposes."""
-        proposals = [np.zeros((0, 3), np.int64)]
-        stretch = words.hashes[first : first + _WINDOWS_AT_ONCE + max(self._windows) - 1]
-        for size, fingerprints in window_fingerprints(stretch, list(self._windows)).items():
-            index, item, offset = self._windows[size]
-            for probe, window in index.search(fingerprints[:_WINDOWS_AT_ONCE]):
-                start = first + probe
-                text = np.searchsorted(words.bounds, start, side="right") - 1
-                in_one_text = start + size <= words.bounds[text + 1]
-                proposals.append(np.column_stack([text, item[window], start - offset[window]])[in_one_text])
-        return np.unique(np.concatenate(proposals), axis=0)
-
-    def _similarity(self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        counts = np.maximum(end - start - self._shingle_size + 1, 0)
-        proposal = owners(counts)
-        found, key = find(self._keys, self._shingle_keys(item[proposal], shingles[ranges(start, counts)]))
-        proposal, key = np.divmod(distinct(proposal[found] * len(self._keys) + key), len(self._keys))
-        return np.bincount(proposal, self._shares[key], len(item)).round(9)
-
-    def places(self, words: Words, threshold: float) -> Iterator[list[np.ndarray]]:
-        """Batches of the columns text, item, start word, end word and similarity, for each verified proposal."""
+    def _hits(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of (item, position of one of its anchors), each in that order."""
+        for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            stretch = shingles[first : first + _SHINGLES_AT_ONCE].view(np.int64)
+            likely = np.flatnonzero(self._may_be_anchor.take(stretch & (1 << _FILTER_BITS) - 1))
+            starts = np.searchsorted(self._anchors, stretch[likely])
+            counts = np.searchsorted(self._anchors, stretch[likely], side="right") - starts
+            for part in slices_by_weight(counts, _SHINGLES_AT_ONCE):
+                item = self._anchored_items[ranges(starts[part], counts[part])]
+                order = np.argsort(item, kind="stable")
+                yield item[order], first + np.repeat(likely[part], counts[part])[order]
+
+    def _regions(self, words: Words, item: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Rows (text, item, start, end) that cover every window with one of the hits in it."""
+        text = np.searchsorted(words.bounds, position, side="right") - 1
+        in_one_text = position + self._shingle_size <= words.bounds[text + 1]
+        text, item, position = text[in_one_text], item[in_one_text], position[in_one_text]
+        start = np.maximum(position + self._shingle_size - self._lengths[item], words.bounds[text])
+        end = np.minimum(position + self._lengths[item], words.bounds[text + 1])
+        apart = np.ones(len(item), bool)
+        apart[1:] = (item[1:] != item[:-1]) | (start[1:] >= end[:-1])
+        return np.column_stack([text[apart], item[apart], start[apart], end[np.roll(apart, -1)]])
+
+    def _best_windows(
+        self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the similarity of the first best window in each region."""
+        counts = end - start - self._shingle_size + 1
+        region, bounds = owners(counts), bounds_of(counts)
+        found, key = find(self._keys, self._shingle_keys(item[region], shingles[ranges(start, counts)]))
+        order = np.argsort(key, kind="stable")
+        found, key = found[order], key[order]
+
+        # A shingle counts from the first window that holds it and no earlier repeat, to the one that starts with it.
+        since = np.maximum(found + self._shingle_size - self._lengths[item[region[found]]], bounds[region[found]])
+        since[1:] = np.maximum(since[1:], np.where(key[1:] == key[:-1], found[:-1] + 1, 0))
+        changes = np.zeros(len(region) + 1, np.int64)
+        np.add.at(changes, since, self._shares[key])
+        changes[found + 1] -= self._shares[key]
+        similarity = (np.cumsum(changes[:-1]) / _WHOLE).round(9)
+
+        best = np.flatnonzero(similarity == np.maximum.reduceat(similarity, bounds[:-1])[region])
+        best = best[run_starts(region[best])]
+        return start + best - bounds[:-1], similarity[best]
+
+    def places(self, words: Words) -> Iterator[list[np.ndarray]]:
+        """Batches of the columns text, item, start word, end word and similarity, for each region with a leak."""
         shingles = ngram_hashes(words.hashes, self._shingle_size)
-        for first in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
-            proposals = self._proposals(words, first)
-            for part in slices_by_weight(self._lengths[proposals[:, 1]], _SHINGLES_AT_ONCE):
-                text, item, start = proposals[part].T
-                origin = words.bounds[text]
-                start, end = np.clip([start, start + self._lengths[item]], origin, words.bounds[text + 1])
-                similarity = self._similarity(shingles, item, start, end)
+        for hits in self._hits(shingles):
+            regions = self._regions(words, *hits)
+            for part in slices_by_weight(regions[:, 3] - regions[:, 2], _SHINGLES_AT_ONCE):
+                text, item, start, end = regions[part].T
+                start, similarity = self._best_windows(shingles, item, start, end)
+                origin, end = words.bounds[text], np.minimum(start + self._lengths[item], end)
                 columns = text, item, start - origin, end - origin, similarity
-                yield [column[similarity >= threshold] for column in columns]
+                yield [column[similarity >= self._threshold] for column in columns]
 
 
 def _search(
-    part: Broadcast, threshold: float, shingle_size: int, radius: int, batches: Iterator[pa.RecordBatch]
+    part: Broadcast, threshold: float, shingle_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    items = _Items(part.value, shingle_size, radius)
+    items = _Items(part.value, shingle_size, threshold)
     for batch in small_batches(batches):
-        if places := list(items.places(plain_words(batch["text"]), threshold)):
+        if places := list(items.places(plain_words(batch["text"]))):
             text, item, start, end, similarity = map(np.concatenate, zip(*places))
             order = np.lexsort([start, -similarity, item, text])
             best = order[run_starts((text * len(items.ids) + item)[order])]
@@ -146,7 +168,6 @@ def find_leaks(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_size: int = 5,
-    radius: int = 8,
     part_bytes: int = 1 << 19,
 ) -> DataFrame:
     """One row per input row and benchmark item that it holds with at least the given similarity.
@@ -161,13 +182,15 @@ def find_leaks(
     are read whole. Repeated documents each get their rows, repeated items count once, and null ids are passed
     through. Other columns are ignored, and if either table is empty there are no rows.
     """
+    if threshold <= 0:
+        raise ValueError("threshold must be above 0")
     spark = documents.sparkSession
     items = materialize(_weighted_items(benchmark, shingle_size))
     n_parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / part_bytes)
     leaks = []
     for number in range(n_parts):
         if len(part := items.filter(F.pmod("item", F.lit(n_parts)) == number).toArrow()):
-            search = partial(_search, spark.sparkContext.broadcast(part), threshold, shingle_size, radius)
+            search = partial(_search, spark.sparkContext.broadcast(part), threshold, shingle_size)
             leaks.append(ids_and_texts(documents).mapInArrow(search, _LEAKS))
     return union_all(leaks) if leaks else spark.createDataFrame([], _LEAKS)
 
