@@ -12,7 +12,7 @@ import pytest
 from tests.llm.corpus import documents, random_words, rows_of, with_clashing_columns
 from tillbook.llm import queries
 from tillbook.llm.good_turing import discounts
-from tillbook.llm.katz import Sizes, fit_katz, load_katz, score_documents
+from tillbook.llm.katz import Sizes, fit_and_score, fit_katz, load_katz, score_documents
 
 START, END = object(), object()
 
@@ -107,6 +107,14 @@ def test_a_higher_order_with_all_ngrams_in_many_blocks_sent_through_relays(spark
     assert [value for _, value in found] == pytest.approx(list(map(textbook_model(TRAINING, 4, 1), texts)), rel=1e-6)
 
 
+@pytest.mark.parametrize("training, held_out", [(TRAINING, TRAINING[-9:] + zipf_texts(5, 80)), ([], ["two words"])])
+def test_fitting_and_scoring_at_once_gives_the_scores_of_the_whole_model(spark, training, held_out):
+    tables = documents(spark, enumerate(training)), documents(spark, enumerate(held_out, len(training)))
+    scores, _ = fit_and_score(*tables, sizes=Sizes(block_bytes=12_000))
+    expected = list(map(textbook_model(training, 3, 1), training + held_out))
+    assert [value for _, value in rows_of(scores, "doc_id", "score")] == pytest.approx(expected, rel=1e-6)
+
+
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark, []), model).isEmpty()
     untrained = fit_katz(documents(spark, []), order=2)
@@ -127,3 +135,11 @@ def test_the_query_counts_exactly_and_learns_from_six_sevenths(spark, sample_dir
             sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in known)
         )
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
+
+
+def test_the_query_keeps_ngrams_that_were_seen_once(spark, tmp_path):
+    rows = list(enumerate(TRAINING))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    score = textbook_model([text for doc_id, text in rows if zlib.crc32(str(doc_id).encode()) % 7 != 2], 3, 1)
+    found = rows_of(queries.language_model_scores(spark, str(tmp_path)), "doc_id", "score")
+    assert [value for _, value in found] == pytest.approx(list(map(score, TRAINING)), rel=1e-6)

@@ -32,12 +32,14 @@ class Ngrams(NamedTuple):
     """The n-grams of one order along a run of tokens: which distinct one ends at each token, and what is known of it.
 
     The count is 0 if the model does not hold the n-gram. Each one that it holds is owned by just one run.
+    It is *wanted* if a text that is still to be scored may look it up.
     """
 
     ranks: np.ndarray
     counts: np.ndarray
     log_backoffs: np.ndarray
     is_owned: np.ndarray
+    is_wanted: np.ndarray
 
     def count(self, at: np.ndarray) -> np.ndarray:
         return self.counts.take(self.ranks.take(at))
@@ -45,6 +47,9 @@ class Ngrams(NamedTuple):
     def log_backoff(self, at: np.ndarray) -> np.ndarray:
         return self.log_backoffs.take(self.ranks.take(at))
 
+    def wanted(self, at: np.ndarray) -> np.ndarray:
+        return self.is_wanted.take(self.ranks.take(at))
+
     def one_token_of_each_owned(self) -> np.ndarray:
         tokens = np.flatnonzero(self.is_owned.take(self.ranks))
         token_of = np.empty(len(self.counts), np.int32)

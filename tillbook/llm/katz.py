@@ -31,13 +31,13 @@ from tillbook.llm.ngram_blocks import NO_NGRAM, Block, gather_blocks, start_key
 from tillbook.llm.parcels import ADDRESS, PARCELS, Route, pack, records, unpack
 from tillbook.llm.staging import stage, staging_area
 from tillbook.operators.frames import shuffle_partitions, union_all
-from tillbook.session import scratch_folder
+from tillbook.session import scratch_folder, short_lived_folder
 from tillbook.sources import files
 
 _COUNT = np.dtype([("key", "<u8"), ("count", "<i8")])
 _BACKOFF = np.dtype([("key", "<u8"), ("log_backoff", "<f4")])
 _QUESTION = np.dtype([*ADDRESS, ("key", "<u8"), ("count", "<u4")])
-_ANSWER = np.dtype([*ADDRESS, ("count", "<i8"), ("log_backoff", "<f4"), ("owner", "?")])
+_ANSWER = np.dtype([*ADDRESS, ("count", "<i8"), ("log_backoff", "<f4"), ("owner", "?"), ("wanted", "?")])
 _MASS = np.dtype([*ADDRESS, ("n", "u1"), ("key", "<u8"), ("held", "<f8"), ("lower", "<f8")])
 
 _SPECTRUM_SIZE = LARGEST_DISCOUNTED + 2
@@ -73,8 +73,8 @@ class _Exchange:
         """Shards are ranges of keys, so answers in the order of their shards are in the order of their keys."""
         return (keys >> np.uint64(32)) * np.uint64(self.n_shards) >> np.uint64(32)
 
-    def ask(self, blocks: DataFrame, n: int, with_counts: bool) -> GroupedData:
-        """The distinct n-grams of every block, grouped by shard."""
+    def ask(self, blocks: DataFrame, n: int, with_counts: bool) -> DataFrame:
+        """The distinct n-grams of every block, addressed to their shards."""
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -85,7 +85,7 @@ class _Exchange:
                     asked = records(_QUESTION, len(keys), to=self.shard_of(keys), sender=part, key=keys, count=count)
                     yield from self.questions.post(asked).to_batches()
 
-        return _by_part(self.questions.relayed(blocks.mapInArrow(post, PARCELS)))
+        return self.questions.relayed(blocks.mapInArrow(post, PARCELS))
 
     def reply(self, asked: np.ndarray, **fields) -> pa.Table:
         return self.answers.post(records(_ANSWER, len(asked), to=asked["sender"], sender=asked["to"], **fields))
@@ -99,7 +99,7 @@ class _Exchange:
             for n in range(1, order + 1):
                 answers = self.answers.receive(parcels.filter(pc.field("n") == n))
                 in_key_order = np.argsort(answers["sender"], kind="stable")
-                fields = [answers[name][in_key_order] for name in ("count", "log_backoff", "owner")]
+                fields = [answers[name][in_key_order] for name in ("count", "log_backoff", "owner", "wanted")]
                 along.append(Ngrams(block.ranks(n), *fields))
             return use(stored["part"][0].as_py(), block, along)
 
@@ -112,42 +112,53 @@ def _by_part(rows: DataFrame) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows), "part").groupBy("part")
 
 
-def _counted(blocks: DataFrame, exchange: _Exchange, n: int, min_count: int) -> DataFrame:
+def _counted(blocks: DataFrame, exchange: _Exchange, n: int, min_count: int, only_for: DataFrame | None) -> DataFrame:
     """A row per shard with its counts, ``n_tokens`` and ``spectrum``. Rows in which those two are null are replies."""
+    wants_all = only_for is None
 
     def count(parcels: pa.Table) -> pa.Table:
         asked = exchange.questions.receive(parcels)
         by_key, starts = group_hashes(asked["key"].copy())
         ordered = asked.take(by_key)
-        keys, senders = ordered["key"][starts], ordered["sender"]
+        # The blocks of ``only_for`` send no counts. They own nothing and get no reply.
+        only_asks = ordered["count"] == 0
+        keys, senders = ordered["key"][starts], np.where(only_asks, np.iinfo(np.int32).max, ordered["sender"])
         totals = np.add.reduceat(ordered["count"].astype(np.int64), starts) * (keys != NO_NGRAM)
         held, n_senders = totals >= min_count, np.diff(starts, append=len(asked))
+        is_wanted = np.logical_or.reduceat(only_asks, starts) | wants_all
+        stored = held & is_wanted
 
-        count, owner = np.empty(len(asked), np.int64), np.empty(len(asked), bool)
+        count, (owner, wanted) = np.empty(len(asked), np.int64), np.empty((2, len(asked)), bool)
+        wanted[by_key] = np.repeat(is_wanted, n_senders)
         count[by_key] = np.repeat(totals * held, n_senders)
         owner[by_key] = senders == np.repeat(np.minimum.reduceat(senders, starts), n_senders)
 
-        events = totals[(keys != start_key()) & (keys != NO_NGRAM)]
+        events = totals[(keys != start_key()) & (totals > 0)]
         shard = {
             "part": parcels["part"][:1],
-            "records": [pack(records(_COUNT, held.sum(), key=keys[held], count=totals[held]))],
+            "records": [pack(records(_COUNT, stored.sum(), key=keys[stored], count=totals[stored]))],
             "n_tokens": [events.sum()],
             "spectrum": [np.bincount(np.minimum(events, _SPECTRUM_SIZE), minlength=_SPECTRUM_SIZE + 1)],
         }
-        replies = exchange.reply(asked, count=count, owner=owner & (count > 0))
+        fields, trains = {"count": count, "owner": owner & (count > 0), "wanted": wanted}, asked["count"] > 0
+        replies = exchange.reply(asked.compress(trains), **{name: values[trains] for name, values in fields.items()})
         return pa.concat_tables([pa.table(shard), replies], promote_options="default")
 
     columns = f"{PARCELS}, n_tokens long, spectrum array<long>"
-    return exchange.ask(blocks, n, with_counts=True).applyInArrow(count, columns)
+    questions = exchange.ask(blocks, n, with_counts=True)
+    if only_for is not None:
+        questions = questions.unionByName(exchange.ask(only_for, n, with_counts=False))
+    return _by_part(questions).applyInArrow(count, columns)
 
 
 def _backoffs(blocks: DataFrame, replies: Sequence[DataFrame], exchange: _Exchange, estimator: Estimator) -> DataFrame:
-    """A row per shard and context length ``n``, with the weights of the contexts that hold any follower."""
+    """A row per shard and context length ``n``, with the weights of the wanted contexts that hold a follower."""
 
     def context_masses(part: int, block: Block, along: list[Ngrams]) -> pa.Table:
         masses = []
         for n in range(2, len(along) + 1):
             owned = along[n - 1].one_token_of_each_owned()
+            owned = owned[along[n - 2].wanted(owned - 1)]
             keys, context = np.unique(block.ngrams(n - 1)[owned - 1], return_inverse=True)
             held, lower = (np.bincount(context, estimator.discounted(m, along, owned)) for m in (n, n - 1))
             address = {"to": exchange.shard_of(keys), "sender": part}
@@ -174,6 +185,37 @@ def _estimator(counts: Sequence[DataFrame]) -> Estimator:
     return Estimator(totals[0][0], sum(totals[0][1]), [spectrum for _, spectrum in totals])
 
 
+def _exchange_for_fitting(blocks: DataFrame, sizes: Sizes) -> _Exchange:
+    n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    n_shards = max(math.ceil(n_bytes / sizes.block_bytes), blocks.sparkSession.sparkContext.defaultParallelism)
+    return _Exchange(blocks, n_shards, sizes.fan_out)
+
+
+def _fit(
+    blocks: DataFrame,
+    exchange: _Exchange,
+    order: int,
+    min_count: int,
+    folder: str,
+    store: Callable[[DataFrame], DataFrame],
+    only_for: DataFrame | None = None,
+) -> list[DataFrame]:
+    """Write the model, or the entries that the blocks ``only_for`` will look up. Return each order's replies."""
+    spark = blocks.sparkSession
+    # One order at a time, so that only one order's shuffle is on disk.
+    counts, replies = [], []
+    for n in range(1, order + 1):
+        with staging_area(spark) as stage_for_sorting:
+            counted = stage_for_sorting(_counted(blocks, exchange, n, min_count if n > 1 else 1, only_for))
+            is_reply = F.col("n_tokens").isNull()
+            counts.append(stage(counted.filter(~is_reply), f"{folder}/counts/n={n}"))
+            replies.append(store(counted.filter(is_reply).select("part", "records")))
+    estimator = _estimator(counts)
+    stage(_backoffs(blocks, replies, exchange, estimator), f"{folder}/backoffs", partition_by=["n"])
+    files.write_note(spark, f"{folder}/model.json", json.dumps({"n_shards": exchange.n_shards, **estimator._asdict()}))
+    return replies
+
+
 def fit_katz(
     documents: DataFrame, order: int = 3, min_count: int = 2, folder: str | None = None, sizes: Sizes = Sizes()
 ) -> KatzModel:
@@ -192,21 +234,7 @@ def fit_katz(
     folder = folder or scratch_folder(spark)
     with staging_area(spark) as stage_briefly:
         blocks = gather_blocks(documents, sizes.block_bytes, stage_briefly)
-        n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-        n_shards = max(math.ceil(n_bytes / sizes.block_bytes), spark.sparkContext.defaultParallelism)
-        exchange = _Exchange(blocks, n_shards, sizes.fan_out)
-
-        # One order at a time, so that only one order's shuffle is on disk.
-        counts, replies = [], []
-        for n in range(1, order + 1):
-            with staging_area(spark) as stage_for_sorting:
-                counted = stage_for_sorting(_counted(blocks, exchange, n, min_count if n > 1 else 1))
-                is_reply = F.col("n_tokens").isNull()
-                counts.append(stage(counted.filter(~is_reply), f"{folder}/counts/n={n}"))
-                replies.append(stage_briefly(counted.filter(is_reply).select("part", "records")))
-        estimator = _estimator(counts)
-        stage(_backoffs(blocks, replies, exchange, estimator), f"{folder}/backoffs", partition_by=["n"])
-    files.write_note(spark, f"{folder}/model.json", json.dumps({"n_shards": n_shards, **estimator._asdict()}))
+        _fit(blocks, _exchange_for_fitting(blocks, sizes), order, min_count, folder, stage_briefly)
     return load_katz(spark, folder)
 
 
@@ -236,21 +264,13 @@ def _looked_up(blocks: DataFrame, exchange: _Exchange, model: KatzModel, n: int)
     tables = {"count": model.counts, "log_backoff": model.backoffs}
     stored = union_all([table.withColumn("field", F.lit(name)) for name, table in tables.items()])
     shards = _by_part(stored.filter(F.col("n") == n))
-    return exchange.ask(blocks, n, with_counts=False).cogroup(shards).applyInArrow(look_up, PARCELS)
+    return _by_part(exchange.ask(blocks, n, with_counts=False)).cogroup(shards).applyInArrow(look_up, PARCELS)
 
 
-def score_documents(
-    documents: DataFrame, model: KatzModel, per_token: bool = False, sizes: Sizes = Sizes()
+def _scores(
+    blocks: DataFrame, replies: Sequence[DataFrame], exchange: _Exchange, estimator: Estimator, per_token: bool
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` of them, and two log10 probabilities.
-
-    ``score`` is that of the model, and ``unigram_score`` that of add-one smoothed word counts, as a yardstick.
-    ``per_token`` adds ``token_scores``, the terms of ``score``.
-
-    A null or empty text is its end mark alone, and texts of any length are read whole. A row's scores depend on
-    its text only, so null ids, repeated rows and other columns make no difference. An empty table gives no rows.
-    """
-    estimator, order = model.estimator, len(model.estimator.spectra)
+    order = len(replies)
 
     def score(part: int, block: Block, along: list[Ngrams]) -> pa.Table:
         tokens, bounds = block.predicted(), block.bounds - np.arange(len(block.bounds))
@@ -268,9 +288,48 @@ def score_documents(
         return pa.table(columns)
 
     columns = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-    with staging_area(documents.sparkSession) as stage_briefly:
-        blocks = gather_blocks(documents, sizes.block_bytes, stage_briefly)
-        exchange = _Exchange(blocks, model.n_shards, sizes.fan_out)
+    return exchange.finish(blocks, replies, score, columns + ", token_scores array<double>" * per_token)
+
+
+def _score_blocks(blocks: DataFrame, model: KatzModel, per_token: bool, sizes: Sizes) -> DataFrame:
+    exchange, order = _Exchange(blocks, model.n_shards, sizes.fan_out), len(model.estimator.spectra)
+    with staging_area(blocks.sparkSession) as stage_briefly:
         # The highest order has the largest shuffle, so it goes first, before any replies take up room.
         replies = [stage_briefly(_looked_up(blocks, exchange, model, n)) for n in range(order, 0, -1)][::-1]
-        return stage(exchange.finish(blocks, replies, score, columns + ", token_scores array<double>" * per_token))
+        return stage(_scores(blocks, replies, exchange, model.estimator, per_token))
+
+
+def score_documents(
+    documents: DataFrame, model: KatzModel, per_token: bool = False, sizes: Sizes = Sizes()
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` of them, and two log10 probabilities.
+
+    ``score`` is that of the model, and ``unigram_score`` that of add-one smoothed word counts, as a yardstick.
+    ``per_token`` adds ``token_scores``, the terms of ``score``.
+
+    A null or empty text is its end mark alone, and texts of any length are read whole. A row's scores depend on
+    its text only, so null ids, repeated rows and other columns make no difference. An empty table gives no rows.
+    """
+    with staging_area(documents.sparkSession) as stage_briefly:
+        return _score_blocks(gather_blocks(documents, sizes.block_bytes, stage_briefly), model, per_token, sizes)
+
+
+def fit_and_score(
+    training: DataFrame, held_out: DataFrame, order: int = 3, sizes: Sizes = Sizes()
+) -> tuple[DataFrame, Estimator]:
+    """The scores of both tables' rows under the model of all n-grams in ``training``, and that model's figures.
+
+    The rows are those of :func:`score_documents` after :func:`fit_katz` with ``min_count=1``, for much less disk.
+    Training texts never back off, so they are scored from the totals that counting gives them. Of the model, only
+    the entries that the held-out texts look up are written, and only for as long as the call lasts.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
+    spark = training.sparkSession
+    with staging_area(spark) as stage_briefly, short_lived_folder(spark) as folder:
+        blocks, unseen = (gather_blocks(rows, sizes.block_bytes, stage_briefly) for rows in (training, held_out))
+        exchange = _exchange_for_fitting(blocks.unionByName(unseen), sizes)
+        replies = _fit(blocks, exchange, order, 1, folder, stage_briefly, only_for=unseen)
+        model = load_katz(spark, folder)
+        scores = stage(_scores(blocks, replies, exchange, model.estimator, per_token=False))
+        return scores.unionByName(_score_blocks(unseen, model, False, sizes)), model.estimator

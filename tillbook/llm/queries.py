@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.jaccard_join import jaccard_join
-from tillbook.llm.katz import fit_katz, score_documents
+from tillbook.llm.katz import fit_and_score
 from tillbook.llm.license_templates import SHORT_STATEMENTS
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.line_dedup import dedup_lines
@@ -117,13 +117,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a Katz trigram model of six sevenths of them, beside a unigram yardstick."""
     documents = read_table(spark, data_dir, "documents")
     held_out = _in_fold(2, 7)
-    model = fit_katz(documents.filter(~held_out))
-    return score_documents(documents, model).select(
+    scores, estimator = fit_and_score(documents.filter(~held_out), documents.filter(held_out))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.estimator.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(estimator.n_tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
