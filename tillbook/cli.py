@@ -15,7 +15,7 @@ from tillbook.operators.stock import DEFAULT_OPENING_STOCK, low_stock
 from tillbook.plans import backfill, chain, maintenance, preparation
 from tillbook.plans.summaries import plan_refills, refresh_dashboard, refresh_sales_cube
 from tillbook.schemas import STOCK_REVISIONS
-from tillbook.session import build_session
+from tillbook.session import build_session, materialized_briefly
 from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
 from tillbook.sources.change_log import ChangeLog
@@ -293,7 +293,10 @@ def _refill_plan(spark, args):
 @_command("refresh-cube", "serving", "table")
 def _refresh_cube(spark, args):
     """Store revenue, units and orders for every period and product."""
-    refresh_sales_cube(open_existing(_serving(spark, args)).sales(), args.table)
+    lines = open_existing(_serving(spark, args)).sales().select("sale_id", "product", "date", "quantity_sold", "sales")
+    # A stream may be adding lines, and every pass of the cube must see the same ones.
+    with materialized_briefly(lines) as snapshot:
+        refresh_sales_cube(snapshot, args.table)
 
 
 @_command("rebuild", "backup", "stock", "serving", "quarantine")

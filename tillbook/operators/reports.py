@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import line_count, revenue, share, summed_totals, units_sold
 from tillbook.functions.periods import GRAINS, period_start
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import broadcast_if_small, join_on_equal, union_all
 from tillbook.operators.lines import Period, filter_period
 from tillbook.operators.ordering import exact_quantiles, with_position, with_running_totals
 from tillbook.schemas import REVENUE
@@ -19,6 +19,9 @@ from tillbook.session import materialize
 
 TRAILING_DAYS = 28
 
+# For each grain of the cube, the column that counts lines whose order has already appeared in the same period.
+_REPEATS = {grain: f"{grain}_repeats" for grain in GRAINS}
+
 
 def total_sales(lines: DataFrame) -> DataFrame:
     return lines.agg(revenue())
@@ -179,41 +182,68 @@ def trading_hours(sales: DataFrame) -> DataFrame:
     return sales.filter(F.isnotnull("sale_date")).groupBy(*hours).agg(line_count(), units_sold(), revenue())
 
 
+def _per_product_and_overall(lines: DataFrame) -> DataFrame:
+    """Each line under its product, if it has one, and again under null, which stands for all products."""
+    return lines.filter(F.isnotnull("product")).unionByName(lines.withColumn("product", F.lit(None)))
+
+
+def _repeats_within_days(lines: DataFrame) -> DataFrame:
+    """The lines that an order has on a day besides its first. They are repeats at every grain."""
+    order_days = _per_product_and_overall(lines).groupBy("sale_id", "product", "date").agg(line_count())
+    further = F.col("n_lines") - 1
+    return order_days.filter(further > 0).select("product", "date", *map(further.alias, _REPEATS.values()))
+
+
+def _repeats_across_days(lines: DataFrame) -> DataFrame:
+    """An order's first line of a later day is a repeat at the grains where its previous day is in the same period."""
+    # No date has so large a number, so undated lines make a day of their own.
+    day = F.coalesce(F.unix_date("date"), F.lit(2**31))
+    orders = lines.groupBy("sale_id").agg((F.min(day) < F.max(day)).alias("spans_days"))
+    spanning = broadcast_if_small(orders.filter("spans_days").select("sale_id"))
+    their_lines = join_on_equal(lines.select("sale_id", "product", "date"), spanning, ["sale_id"], "left_semi")
+    earlier = F.lag("date").over(Window.partitionBy("sale_id", "product").orderBy(F.asc_nulls_last("date")))
+    repeats = [
+        period_start(F.col("earlier"), grain).eqNullSafe(period_start(F.col("date"), grain)).cast("bigint").alias(name)
+        for grain, name in _REPEATS.items()
+    ]
+    order_days = _per_product_and_overall(their_lines).distinct().withColumn("earlier", earlier)
+    return order_days.filter(F.isnotnull("earlier")).select("product", "date", *repeats)
+
+
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, orders, units and revenue per day, month, year and overall, for each product and for all (null).
 
-    Distinct orders do not add up, but their first days do: an order is counted on the first day on which it
-    appears in a period. That keeps the counts exact without shuffling order ids once for every grain.
+    A period's orders are its lines less those that repeat an order, and both of these add up from days. So amounts
+    are summed before they are shuffled, and order ids travel without them. ``lines`` is read several times and must
+    not change meanwhile.
     """
-    scopes = F.array_distinct(F.array("product", F.lit(None)))
-    order_days = (
-        lines.withColumn("product", F.explode(scopes))
-        .groupBy("sale_id", "product", "date")
-        .agg(line_count(), units_sold(), revenue())
+    amounts = lines.select("product", "date", F.lit(1).alias("n_lines"), "quantity_sold", "sales")
+    counts = [F.sum(name).alias(name) for name in ("n_lines", *_REPEATS.values())]
+    days = (
+        union_all([_per_product_and_overall(amounts), _repeats_within_days(lines), _repeats_across_days(lines)])
+        .groupBy("product", "date")
+        .agg(units_sold(), revenue(), *counts)
     )
-    date = F.col("date")
-    earlier = F.lag("date").over(Window.partitionBy("sale_id", "product").orderBy(F.asc_nulls_last("date")))
-
-    def new_orders(grain: str) -> Column:
-        same_period = period_start(F.col("earlier"), grain).eqNullSafe(period_start(date, grain))
-        return F.count_if(F.isnull("earlier") | ~same_period)
-
     periods = [
         F.struct(
             F.lit(grain).alias("grain"),
-            period_start(date, grain).alias("period_start"),
-            new_orders(grain).alias("n_orders"),
+            period_start(F.col("date"), grain).alias("period_start"),
+            (F.col("n_lines") - F.zeroifnull(name)).alias("n_orders"),
         )
-        for grain in GRAINS
+        for grain, name in _REPEATS.items()
     ]
+    # Even a best seller has only one row per day by now, and with its days together no grain needs another shuffle.
+    cells = (
+        days.repartition("product")
+        .select("product", "n_lines", "total_quantity_sold", "total_sales", F.inline(F.array(*periods)))
+        .filter(F.isnotnull("period_start") | (F.col("grain") == "all"))
+    )
+    is_day = F.col("grain") == "day"
     return (
-        order_days.withColumn("earlier", earlier)
-        .groupBy("product", "date")
-        .agg(*summed_totals(), F.array(*periods).alias("periods"))
-        .select("*", F.inline("periods"))
-        .filter(date.isNotNull() | (F.col("grain") == "all"))
+        cells.filter(~is_day)
         .groupBy("grain", "period_start", "product")
         .agg(*summed_totals(), F.sum("n_orders").alias("n_orders"))
+        .unionByName(cells.filter(is_day))
         .select("grain", "period_start", "product", "n_lines", "n_orders", "total_quantity_sold", "total_sales")
     )
 
