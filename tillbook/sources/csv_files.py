@@ -44,10 +44,11 @@ def _read_by_name(
     return rows.select(*[F.col(header).alias(column) for column, header in headers.items()])
 
 
-def _write(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
+def _write(rows: DataFrame, path: str, headers: Mapping[str, str], compressed: bool) -> None:
     files.require_replaceable(rows.sparkSession, path)
     cells = rows.select(*[F.col(column).cast("string").alias(header) for column, header in headers.items()])
-    cells.write.option("maxRecordsPerFile", ROWS_PER_PART).csv(
+    layout = files.COMPRESSED_TEXT if compressed else {"maxRecordsPerFile": ROWS_PER_PART}
+    cells.write.options(**layout).csv(
         path,
         mode="overwrite",
         header=True,
@@ -101,24 +102,24 @@ def watch_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("csv_text"))
 
 
-def write_extracts(raw: DataFrame, folder: str) -> None:
-    _write(raw, folder, EXTRACT_HEADERS)
+def write_extracts(raw: DataFrame, folder: str, compressed: bool = False) -> None:
+    _write(raw, folder, EXTRACT_HEADERS, compressed)
 
 
 def read_sales(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     return _read_by_name(spark, path, SALE_HEADERS, SALES, multi_line)
 
 
-def write_sales(sales: DataFrame, path: str) -> None:
-    _write(sales, path, SALE_HEADERS)
+def write_sales(sales: DataFrame, path: str, compressed: bool = False) -> None:
+    _write(sales, path, SALE_HEADERS, compressed)
 
 
 def read_stock(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     return _read_by_name(spark, path, STOCK_HEADERS, STOCK_LIST, multi_line)
 
 
-def write_stock(stock: DataFrame, path: str) -> None:
-    _write(stock, path, STOCK_HEADERS)
+def write_stock(stock: DataFrame, path: str, compressed: bool = False) -> None:
+    _write(stock, path, STOCK_HEADERS, compressed)
 
 
 def read_inferred(spark: SparkSession, path: str, as_text: Collection[str] = (), multi_line: bool = True) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # What Spark puts in an output folder: data parts, its own bookkeeping and partition folders.
 _OUTPUT_ENTRY = re.compile(r"\.?(part-|_SUCCESS)|_temporary|\.spark-staging|\w+=")
 
+# Writer options for text that Spark reads back unaided. A gzip part cannot be split among tasks, so parts are short.
+COMPRESSED_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "250000"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

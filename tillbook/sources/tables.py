@@ -8,7 +8,7 @@ from tillbook import schemas
 from tillbook.operators.frames import spread
 from tillbook.operators.lines import with_calendar
 from tillbook.session import scratch_folder
-from tillbook.sources import csv_files
+from tillbook.sources import csv_files, files
 from tillbook.sources.parquet_tables import store
 
 TABLES = {
@@ -27,6 +27,9 @@ CSV_FORMATS = {
     "opening_stock": (csv_files.read_stock, csv_files.write_stock),
 }
 
+# A smaller table may be a single row group, which only one task can read. A larger one is not worth a shuffle.
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -44,8 +47,10 @@ def import_csv(spark: SparkSession, data_dir: str, name: str, path: str) -> None
 
 
 def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Copy a table, rows unchanged, to a scratch folder in its CSV format, and return that folder."""
+    """Copy a table, rows unchanged, to a scratch folder in its CSV format, compressed, and return that folder."""
     _, write = CSV_FORMATS[name]
     folder = f"{scratch_folder(spark)}/{name}"
-    write(spread(read_table(spark, data_dir, name)), folder)
+    rows = read_table(spark, data_dir, name)
+    is_small = files.bytes_in(spark, f"{data_dir}/{name}.parquet") <= SMALL_TABLE_BYTES
+    write(spread(rows) if is_small else rows, folder, compressed=True)
     return folder

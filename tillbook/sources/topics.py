@@ -56,7 +56,11 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Text files with one message per line. They carry a ``payload`` but no offsets or broker times."""
+    """Text files with one message per line. They carry a ``payload`` but no offsets or broker times.
+
+    Messages are published in gzip files, unless ``options`` name another ``compression``, such as ``none``. Plain and
+    compressed files may lie side by side.
+    """
 
     folder: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -72,7 +76,8 @@ class FolderTopic:
     def publish(self, messages: DataFrame, replace: bool = False) -> None:
         if replace:
             files.require_replaceable(messages.sparkSession, self.folder)
-        messages.select("message").write.mode("overwrite" if replace else "append").text(self.folder)
+        writer = messages.select("message").write.options(**files.COMPRESSED_TEXT).options(**self.options)
+        writer.mode("overwrite" if replace else "append").text(self.folder)
 
 
 @dataclass(frozen=True)
