@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillbook.functions.measures import share
+from tillbook.operators.frames import broadcast_if_small, union_all
 from tillbook.operators.ordering import exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -166,27 +167,49 @@ def histograms(rows: DataFrame, bins: int = 10) -> DataFrame:
     return rows.agg(F.array(*counters).cast(f"array<struct<{layout}>>").alias("bins")).select(F.inline("bins"))
 
 
+def _column_cardinality(rows: DataFrame, column: str) -> DataFrame:
+    counted = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    filled = F.when(F.isnotnull("value"), F.col("n"))
+    return counted.agg(
+        F.lit(column).alias("column_name"),
+        F.sum("n").alias("n_rows"),
+        F.sum(filled).alias("non_null"),
+        F.count(filled).alias("n_distinct"),
+        F.max(filled).alias("top_count"),
+    )
+
+
+def _possible_copies(rows: DataFrame) -> DataFrame:
+    """The rows that share their hash with another. Every other row is sure to occur only once."""
+    # Equal maps, and texts that are equal under a collation, need not have equal hashes.
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "collate" not in data_type]
+    row_hash = F.xxhash64(F.lit(0), *hashable)
+    hashes = rows.groupBy(row_hash.alias("_hash")).agg(F.count("*").alias("n"))
+    shared = broadcast_if_small(hashes.filter(F.col("n") > 1).select("_hash"))
+    return rows.join(shared, row_hash == shared["_hash"], "left_semi")
+
+
+def _row_cardinality(rows: DataFrame) -> DataFrame:
+    """Possible copies are compared in full, so that a collision of hashes changes no figure."""
+    cells = rows.toDF(*[f"cell_{index}" for index in range(len(rows.columns))])
+    copies = _possible_copies(cells).groupBy(*cells.columns).agg(F.count("*").alias("n")).select("n")
+    n_rows = F.sum("n_rows")
+    return union_all([table_shape(rows), copies]).agg(
+        F.lit(WHOLE_ROW).alias("column_name"),
+        n_rows.alias("n_rows"),
+        n_rows.alias("non_null"),
+        (n_rows - F.zeroifnull(F.sum(F.col("n") - 1))).alias("n_distinct"),
+        F.greatest(F.max("n"), F.least(n_rows, F.lit(1))).alias("top_count"),
+    )
+
+
 def cardinalities(rows: DataFrame) -> DataFrame:
-    """``n_rows``, ``non_null``, ``n_distinct`` and ``top_count`` of each column, and of whole rows."""
-    columns = rows.columns
-    sets = [[column] for column in columns] + ([columns] if len(columns) > 1 else [])
-    counted = rows.groupingSets(sets, *columns).agg(F.grouping_id().alias("_set"), F.count("*").alias("_n"))
-
-    def counts(column: str, with_null: bool = False) -> Column:
-        if column == WHOLE_ROW:
-            return F.when(F.col("_set") == 0, F.col("_n"))
-        # A grouping id has one bit per column, first column first, which is clear where it is grouped by.
-        in_set = F.col("_set") == int("".join("0" if name == column else "1" for name in columns), 2)
-        return F.when(in_set if with_null else in_set & F.isnotnull(column), F.col("_n"))
-
-    return per_column(
-        counted,
-        [*columns, WHOLE_ROW],
-        n_rows=lambda column: F.sum(counts(column, with_null=True)),
-        non_null=lambda column: F.sum(counts(column)),
-        n_distinct=lambda column: F.count(counts(column)),
-        top_count=lambda column: F.max(counts(column)),
-    ).fillna(0)
+    """``n_rows``, ``non_null``, ``n_distinct`` and ``top_count`` of each column, and of whole rows.
+
+    Each column is read and counted by itself, so that a task holds the values of one column only, and whole rows
+    only where they may have copies.
+    """
+    return union_all([*[_column_cardinality(rows, name) for name in rows.columns], _row_cardinality(rows)]).fillna(0)
 
 
 def profile_table(rows: DataFrame) -> DataFrame:
