live_ingest: decode each message once for all outputs

Symptom: Ingest read the topic and parsed every JSON message three times, once each for the backup, sales and stocks.
Evidence: On 1.14 million messages, the six decoding stages took 42 of the tasks' 54 CPU seconds.
Fix: One query decodes a batch and hands it to the three outputs, each of which is safe to repeat. Existing checkpoints carry on. A backup behind a connector, or one that Spark's file sink began, keeps its own query.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 950 -> 658 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.72 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3392 -> 1940 s, shuffle 1.08 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 17.27 -> 17.98 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 907 -> 671 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.72 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,7 @@ from tillbook.sources.monthly_files import Gathered, MonthlyFiles
 from tillbook.sources.parquet_tables import no_rows
 
 _DATED_EVENTS = StructType([*SALES, SALES_TABLE["year"], SALES_TABLE["month"]])
+_FILE_FORMATS = ("parquet", "json")
 
 
 @dataclass(frozen=True)
@@ -30,13 +32,38 @@ class Backup:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
-        if self.folder is None and self.format in ("parquet", "json"):
+        if self.folder is None and self.format in _FILE_FORMATS:
             raise ValueError(f"A {self.format} backup needs a folder.")
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        writer = events.writeStream.format(self.format).options(**self.options)
+    def writer(self, events: DataFrame) -> DataStreamWriter | DataFrameWriter:
+        writer = events.writeStream if events.isStreaming else events.write
+        writer = writer.format(self.format).options(**self.options)
         return writer if self.folder is None else writer.option("path", self.folder)
 
+    def takes_batches(self, spark: SparkSession) -> bool:
+        """Whether :meth:`append` may be used. Where Spark's file sink keeps a log, readers see only its own files."""
+        return self.format in _FILE_FORMATS and not files.exists(spark, f"{self.folder}/_spark_metadata")
+
+    def append(self, events: DataFrame, load_id: str) -> None:
+        """Add a stream's latest batch to the files, once however often it comes.
+
+        It is written to a hidden draft folder, noted as complete, and only then moved in. A repeat moves what is left.
+        """
+        spark, note = events.sparkSession, f"{self.folder}/_drafted"
+        drafted, _, draft = (files.read_note(spark, note) or "").partition(" ")
+        if drafted != load_id:
+            draft = self._empty_draft(spark)
+            self.writer(events).option("path", f"{self.folder}/{draft}").save(mode="append")
+            files.write_note(spark, note, f"{load_id} {draft}")
+        for name in files.names_in(spark, f"{self.folder}/{draft}"):
+            if name.startswith("part-"):
+                files.move(spark, f"{self.folder}/{draft}/{name}", f"{self.folder}/{name}")
+
+    def _empty_draft(self, spark: SparkSession) -> str:
+        """The first draft folder in which no failed attempt has left anything."""
+        drafts = (f"_draft_{number}" for number in count())
+        return next(draft for draft in drafts if set(files.names_in(spark, f"{self.folder}/{draft}")) <= {"_SUCCESS"})
+
     def _load(self, spark: SparkSession, paths: str | list[str] | None) -> DataFrame:
         return spark.read.load(paths, self.format, SALES, **self.options).select(*SALE_COLUMNS)
 

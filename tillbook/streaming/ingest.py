@@ -1,7 +1,8 @@
 """The live path from checkout messages to the backup and the serving tables.
 
-There is no watermark: a sale counts however late it arrives, and the only state is one total per product. Each
-output is a query of its own, so it recovers by itself and a slow one does not hold up the rest.
+There is no watermark: a sale counts however late it arrives, and the only state is one total per product. An
+output runs as a query of its own, unless it is given a ``feed`` of decoded events to share with the others. Decoding
+is the costliest step, so :func:`ingest` does it once for all three.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,13 @@ from tillbook.operators.reports import by_product
 from tillbook.operators.stock import checked_stock_list, join_stock, units_by_product
 from tillbook.plans.backfill import load_sales
 from tillbook.session import materialized_briefly
-from tillbook.sources import csv_files
+from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
 from tillbook.sources.change_log import ChangeLog
 from tillbook.sources.parquet_tables import AppendTable
 from tillbook.sources.serving import ServingTables
 from tillbook.sources.topics import Topic
-from tillbook.streaming.runner import DEFAULT_INTERVAL, Batch, Streams, cached
+from tillbook.streaming.runner import DEFAULT_INTERVAL, Batch, CarriedRows, Feed, Streams
 
 
 def append_stream(streams: Streams, name: str, rows: DataFrame, folder: str) -> AppendTable:
@@ -31,35 +32,56 @@ def append_stream(streams: Streams, name: str, rows: DataFrame, folder: str) ->
     return table
 
 
-def keep_backup(streams: Streams, messages: DataFrame, backup: Backup) -> Backup:
-    """Archive every message as a decoded event, with its time of day."""
-    streams.start("backup", backup.writer(decode_events(messages)))
+def keep_backup(streams: Streams, messages: DataFrame, backup: Backup, feed: Feed | None = None) -> Backup:
+    """Archive every message as a decoded event, with its time of day.
+
+    A backup that only a stream can write to gets a query of its own, even if there is a ``feed``.
+    """
+    if feed and backup.takes_batches(streams.spark):
+        files.make_folder(streams.spark, backup.folder)
+        feed.outputs.append(lambda batch: backup.append(batch.rows, batch.load_id))
+    else:
+        streams.start("backup", backup.writer(decode_events(messages)))
     return backup
 
 
-def keep_sales(streams: Streams, messages: DataFrame, serving: ServingTables, quarantine: str) -> ServingTables:
+def keep_sales(
+    streams: Streams, messages: DataFrame, serving: ServingTables, quarantine: str, feed: Feed | None = None
+) -> ServingTables:
     """Append every event to ``sales`` exactly once, or to the quarantine if its name is too long."""
     serving.create()
 
     def append(batch: Batch) -> None:
-        with cached(batch.rows) as events:
-            load_sales(events, serving, quarantine, batch.load_id)
+        load_sales(batch.rows, serving, quarantine, batch.load_id)
 
-    streams.each_batch("sales", decode_events(messages), append)
+    if feed:
+        feed.outputs.append(append)
+    else:
+        with streams.shared("sales", decode_events(messages)) as own:
+            own.outputs.append(append)
     return serving
 
 
-def keep_stocks(streams: Streams, messages: DataFrame, stock: DataFrame, serving: ServingTables) -> ServingTables:
+def keep_stocks(
+    streams: Streams, messages: DataFrame, stock: DataFrame, serving: ServingTables, feed: Feed | None = None
+) -> ServingTables:
     """Replace the rows of ``stocks`` with the running totals after each batch.
 
     They start from what ``sales`` held before the first run, so a backfill keeps counting. They are kept for every
-    product and meet the stock list only on their way out, so the list may change between runs.
+    product and meet the stock list only on their way out, so the list may change between runs. A ``feed`` must be
+    given to :func:`keep_sales` first.
     """
     stock = checked_stock_list(stock).filter(fits_serving_tables())
     serving.create()
-    totals = units_by_product(decode_events(messages, ["product", "quantity_sold"]))
-    opening = ChangeLog(streams.spark, f"{streams.checkpoints}/stocks/opening", totals.schema, ["product"])
-    opening.create(units_by_product(serving.sales()))
+    backfilled = units_by_product(serving.sales())
+    opening = ChangeLog(streams.spark, f"{streams.checkpoints}/stocks/opening", backfilled.schema, ["product"])
+    opening.create(backfilled)
+
+    def add(batch: Batch) -> None:
+        carried = streams.carried_rows(feed.name, opening.schema)
+        with materialized_briefly(_totals_after(batch, carried, opening, serving)) as sold:
+            carried.save(batch, sold)
+            serving.replace_stocks(join_stock(sold, stock))
 
     def replace(batch: Batch) -> None:
         # State is saved only as it is read to the end, which a join with an empty list would skip.
@@ -67,10 +89,27 @@ def keep_stocks(streams: Streams, messages: DataFrame, stock: DataFrame, serving
             sold = by_product(live.unionByName(opening.read()), units_sold("total_quantity_sold"))
             serving.replace_stocks(join_stock(sold, stock))
 
-    streams.each_batch("stocks", totals, replace, mode="complete")
+    if feed:
+        feed.outputs.append(add)
+    else:
+        totals = units_by_product(decode_events(messages, ["product", "quantity_sold"]))
+        streams.each_batch("stocks", totals, replace, mode="complete")
     return serving
 
 
+def _totals_after(batch: Batch, carried: CarriedRows, opening: ChangeLog, serving: ServingTables) -> DataFrame:
+    """Each product's units up to and including a batch of events."""
+    if batch.number == 0:
+        earlier = opening.read()
+    elif carried.saved_before(batch):
+        earlier = carried.before(batch)
+    else:
+        # Until now this query kept only ``sales``, which already holds the batch.
+        return units_by_product(serving.sales())
+    earlier = earlier.withColumnRenamed("total_quantity_sold", "quantity_sold")
+    return units_by_product(batch.rows.select(*earlier.columns).unionByName(earlier))
+
+
 def keep_dead_letters(streams: Streams, messages: DataFrame, folder: str) -> AppendTable:
     """Keep faulty messages with their original bytes, which the backup does not hold."""
     return append_stream(streams, "dead_letters", dead_letters(messages), folder)
@@ -108,10 +147,11 @@ def ingest(
     serving: ServingTables,
     quarantine: str,
 ) -> None:
-    """Keep the backup and both serving tables current."""
-    keep_stocks(streams, messages, stock, serving)
-    keep_sales(streams, messages, serving, quarantine)
-    keep_backup(streams, messages, backup)
+    """Keep the backup and both serving tables current, from one reading of the messages."""
+    with streams.shared("sales", decode_events(messages)) as feed:
+        keep_backup(streams, messages, backup, feed)
+        keep_sales(streams, messages, serving, quarantine, feed)
+        keep_stocks(streams, messages, stock, serving, feed)
 
 
 def live_ingest(

@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,6 +50,9 @@ class CarriedRows:
     folder: str
     schema: StructType
 
+    def saved_before(self, batch: Batch) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{(batch.number - 1) % 2}")
+
     def before(self, batch: Batch) -> DataFrame:
         return read_or_empty(self.spark, self.schema, f"{self.folder}/{(batch.number - 1) % 2}")
 
@@ -66,6 +69,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The micro-batches of the query ``name``, each computed once and handed to the ``outputs`` in turn.
+
+    If one output fails, all of them get that batch again after the restart.
+    """
+
+    name: str
+    outputs: list[Callable[[Batch], object]] = field(default_factory=list)
+
+    def deliver(self, batch: Batch) -> None:
+        with cached(batch.rows):
+            for output in self.outputs:
+                output(batch)
+
+
 class Streams:
     """Streaming queries that run and fail together.
 
@@ -140,6 +159,13 @@ class Streams:
 
         self.start(name, stream.writeStream.outputMode(mode).foreachBatch(deliver))
 
+    @contextmanager
+    def shared(self, name: str, stream: DataFrame) -> Iterator[Feed]:
+        """Read a stream once for all outputs that are added inside the ``with`` block. Leaving it starts the query."""
+        feed = Feed(name)
+        yield feed
+        self.each_batch(name, stream, feed.deliver)
+
     def carried_rows(self, name: str, schema: StructType) -> CarriedRows:
         """State for the query ``name``, kept inside its checkpoint so that the two are reset together."""
         return CarriedRows(self.spark, f"{self.checkpoints}/{name}/carried", schema)
