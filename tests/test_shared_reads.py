@@ -14,10 +14,11 @@ from tests.test_streaming import Shop
 from tillbook.schemas import SALES
 from tillbook.sources import files
 from tillbook.sources.backup import Backup
-from tillbook.sources.csv_files import read_stock
+from tillbook.sources.csv_files import read_stock, write_sales
 from tillbook.sources.serving import CatalogTables
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import ingest
+from tillbook.streaming.handover import history_to_live_serving
 from tillbook.streaming.runner import CarriedRows, Streams
 
 TOO_LONG = "x" * 41
@@ -31,6 +32,15 @@ ODD_MESSAGES = [
     payload(5, TOO_LONG),
     b"not json",
 ]
+ODD_HISTORY = [
+    sale(1, "Hat", 2),
+    sale(1, "Hat", 2),
+    sale(None, "Hat", 5),
+    sale(3, TOO_LONG),
+    sale(6, "Kite", None, None, None),
+    sale(7, None),
+    sale(8, ""),
+]
 
 
 @pytest.fixture
@@ -132,3 +142,28 @@ def test_a_batch_reaches_the_backup_once_through_stops_and_a_compaction(spark, t
 
 def test_a_backup_behind_a_connector_is_left_to_its_own_stream(spark, tmp_path):
     assert not any(backup.takes_batches(spark) for backup in (Backup(None, "mongodb"), Backup(str(tmp_path), "delta")))
+
+
+def go_live(shop):
+    """Load the shop's ``history`` and drain its topic. Return how often a message was read."""
+    with Streams(shop.spark, str(shop.folder / "checkpoints"), interval=None) as streams:
+        messages, reads = counting(streams.subscribe(FolderTopic(str(shop.folder / "topic"))), "payload")
+        inputs = str(shop.folder / "history"), str(shop.folder / "stock.csv")
+        history_to_live_serving(streams, messages, *inputs, shop.backup, shop.serving, str(shop.folder / "quarantine"))
+    return reads.value
+
+
+@pytest.mark.parametrize(
+    "history, n_lines, stocks",
+    [
+        (ODD_HISTORY, 10, [("Hat", 10, 8), ("Cap", 5, None), ("Kite", 1, None)]),
+        ([], 7, [("Hat", 10, 5), ("Cap", 5, None)]),
+    ],
+)
+def test_going_live_reads_each_message_once(spark, shop, tmp_path, history, n_lines, stocks):
+    write_sales(table(spark, SALES, history), str(tmp_path / "history"))
+    shop.send("first", *ODD_MESSAGES)
+    reads = go_live(shop)
+    assert (shop.backup.read(spark).count(), shop.serving.sales().count()) == (8, n_lines)
+    assert_rows(shop.serving.stocks(), stocks)
+    assert reads == len(ODD_MESSAGES)

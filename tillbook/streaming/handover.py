@@ -38,10 +38,11 @@ def history_to_live_serving(
     stocks = ContinuedStocks(history, stock, f"{streams.checkpoints}/totals")
 
     def serve(batch: Batch) -> None:
-        with cached(batch.rows) as events, cached(stocks.not_replayed(events)) as new:
+        with cached(stocks.not_replayed(batch.rows)) as new:
             load_sales(new, serving, quarantine, batch.load_id)
             stocks.add(new, batch.load_id)
         serving.replace_stocks(stocks.table.read())
 
-    streams.each_batch("serving", decode_events(messages), serve)
-    keep_backup(streams, messages, backup)
+    with streams.shared("serving", decode_events(messages)) as feed:
+        keep_backup(streams, messages, backup, feed)
+        feed.outputs.append(serve)
