@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, payload, sale, table
 from tests.test_streaming import Shop
+from tillbook.plans.preparation import seed_stock
 from tillbook.schemas import SALES
 from tillbook.sources import files
 from tillbook.sources.backup import Backup
@@ -167,3 +168,20 @@ def test_going_live_reads_each_message_once(spark, shop, tmp_path, history, n_li
     assert (shop.backup.read(spark).count(), shop.serving.sales().count()) == (8, n_lines)
     assert_rows(shop.serving.stocks(), stocks)
     assert reads == len(ODD_MESSAGES)
+
+
+@pytest.mark.parametrize(
+    "lines, stock",
+    [
+        (ODD_HISTORY, [("Hat", 1000), ("Kite", 1000), (TOO_LONG, 1000)]),
+        ([sale(1, "Hat", 600), sale(1, "Hat", 600), sale(2, None, 9000), sale(3, "", 9000)], [("Hat", 2000)]),
+        ([sale(1, "Hat", -1500)], [("Hat", -1000)]),
+        ([sale(1, "Hat", None, None)], [("Hat", None)]),
+        ([], []),
+    ],
+)
+def test_covering_the_best_seller_reads_the_sales_once(spark, tmp_path, lines, stock):
+    sales, reads = counting(table(spark, SALES, lines), "product")
+    seed_stock(sales, str(tmp_path), quantity=None)
+    assert_rows(read_stock(spark, str(tmp_path)), stock)
+    assert reads.value == len(lines)

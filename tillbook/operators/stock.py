extracts_to_dashboard: seed the stock list from one scan

Symptom: Seeding enough stock for the best seller parsed the prepared sales file twice, for the product names and for the level.
Evidence: Two stages each read all 1,592,338 lines (116 MB of CSV) and shuffled them by product.
Fix: The lines are summed per product once, and both the names and the level come from those totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1575 -> 1163 s, shuffle 2.34 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.33 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7612 -> 5665 s, shuffle 16.34 -> 15.63 GB, spill 7.93 -> 7.51 GB, read 42.00 -> 40.73 GB, longest task 48 -> 58 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1652 -> 1156 s, shuffle 2.26 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 6.08 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,6 +13,7 @@ from tillbook.functions.measures import LOW_STOCK_SHARE, is_low, line_count, rev
 from tillbook.operators.cleaning import empty_to_null
 from tillbook.operators.frames import broadcast_if_small
 from tillbook.operators.reports import by_product
+from tillbook.session import materialize
 
 DEFAULT_OPENING_STOCK = 31_000
 STOCK_LEVEL_STEP = 1_000
@@ -41,8 +42,13 @@ def opening_stock_level(sales: DataFrame, step: int = STOCK_LEVEL_STEP) -> DataF
 def with_opening_stock(sales: DataFrame, quantity: int | None = DEFAULT_OPENING_STOCK) -> DataFrame:
     """A stock list with the same quantity of every product sold; ``None`` takes :func:`opening_stock_level`."""
     sales = empty_to_null(sales, ["product"])
-    level = opening_stock_level(sales).select("stock_quantity").scalar() if quantity is None else F.lit(quantity)
-    return sales.select("product").dropna().distinct().withColumn("stock_quantity", level.cast("bigint"))
+    if quantity is None:
+        # The names and the level both come from one total per product, so the lines are read once.
+        sold = materialize(units_by_product(sales)).withColumnRenamed("total_quantity_sold", "quantity_sold")
+        products, level = sold.select("product"), opening_stock_level(sold).select("stock_quantity").scalar()
+    else:
+        products, level = sales.select("product").dropna().distinct(), F.lit(quantity)
+    return products.withColumn("stock_quantity", level.cast("bigint"))
 
 
 def join_stock(rows: DataFrame, stock: DataFrame) -> DataFrame:
