@@ -13,13 +13,12 @@ from tests.support import assert_rows, payload, sale, table
 from tests.test_streaming import Shop
 from tillbook.plans.preparation import seed_stock
 from tillbook.schemas import SALES
-from tillbook.sources import files
+from tillbook.sources import csv_files, files
 from tillbook.sources.backup import Backup
 from tillbook.sources.csv_files import read_stock, write_sales
 from tillbook.sources.serving import CatalogTables
 from tillbook.sources.topics import FolderTopic
-from tillbook.streaming import ingest
-from tillbook.streaming.handover import history_to_live_serving
+from tillbook.streaming import handover, ingest
 from tillbook.streaming.runner import CarriedRows, Streams
 
 TOO_LONG = "x" * 41
@@ -150,7 +149,8 @@ def go_live(shop):
     with Streams(shop.spark, str(shop.folder / "checkpoints"), interval=None) as streams:
         messages, reads = counting(streams.subscribe(FolderTopic(str(shop.folder / "topic"))), "payload")
         inputs = str(shop.folder / "history"), str(shop.folder / "stock.csv")
-        history_to_live_serving(streams, messages, *inputs, shop.backup, shop.serving, str(shop.folder / "quarantine"))
+        targets = shop.backup, shop.serving, str(shop.folder / "quarantine")
+        handover.history_to_live_serving(streams, messages, *inputs, *targets)
     return reads.value
 
 
@@ -185,3 +185,33 @@ def test_covering_the_best_seller_reads_the_sales_once(spark, tmp_path, lines, s
     seed_stock(sales, str(tmp_path), quantity=None)
     assert_rows(read_stock(spark, str(tmp_path)), stock)
     assert reads.value == len(lines)
+
+
+def test_going_live_works_out_the_opening_position_once(spark, shop, tmp_path, monkeypatch):
+    write_sales(table(spark, SALES, ODD_HISTORY), str(tmp_path / "history"))
+    stock, reads = counting(read_stock(spark, str(tmp_path / "stock.csv")), "product")
+    monkeypatch.setattr(csv_files, "read_stock", Mock(return_value=stock))
+    monkeypatch.setattr(CatalogTables, "sales", read_back := Mock(side_effect=shop.serving.sales))
+    go_live(shop)
+    assert_rows(shop.serving.stocks(), [("Hat", 10, 9), ("Kite", 1, None)])
+    assert (reads.value, read_back.call_count) == (4, 0)
+
+
+@pytest.mark.parametrize("step, units", [("load_serving_tables", 7), ("ContinuedStocks", 4)])
+def test_going_live_after_a_failed_start_counts_the_history_as_loaded(spark, shop, tmp_path, monkeypatch, step, units):
+    write_sales(table(spark, SALES, [sale(1, "Hat", 4)]), str(tmp_path / "history"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(handover, step, Mock(side_effect=ConnectionError))
+        go_live(shop)
+    write_sales(table(spark, SALES, [sale(1, "Hat", units)]), str(tmp_path / "history"))
+    shop.send("first", payload(2, "Hat"))
+    go_live(shop)
+    assert_rows(shop.serving.stocks(), [("Hat", 10, units + 1)])
+
+
+def test_going_live_refuses_a_repeated_product_before_it_loads_anything(spark, shop, tmp_path):
+    write_sales(table(spark, SALES, ODD_HISTORY), str(tmp_path / "history"))
+    (tmp_path / "stock.csv").write_text("Product,Stock_Quantity\nHat,10\nHat,10\n")
+    with pytest.raises(ValueError, match="2 rows for 'Hat'"):
+        go_live(shop)
+    assert not shop.serving.exists()

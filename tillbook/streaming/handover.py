@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillbook.operators.events import decode_events
+from tillbook.operators.lines import fits_serving_tables
+from tillbook.operators.stock import checked_stock_list, stock_position
 from tillbook.plans.backfill import load_sales, load_serving_tables
 from tillbook.session import materialize
 from tillbook.sources import csv_files, files
@@ -30,12 +32,14 @@ def history_to_live_serving(
     """
     spark, loaded = streams.spark, f"{streams.checkpoints}/history_loaded"
     history, stock = csv_files.read_sales(spark, sales_file, multi_line), csv_files.read_stock(spark, stock_file)
+    stock, position = checked_stock_list(stock), None
     if not files.exists(spark, loaded):
         history = materialize(history)
-        load_serving_tables(history, stock, serving, quarantine)
+        position = materialize(stock_position(history, stock.filter(fits_serving_tables())))
+        load_serving_tables(history, stock, serving, quarantine, position=position)
         files.write_note(spark, loaded, "")
     serving.create()
-    stocks = ContinuedStocks(history, stock, f"{streams.checkpoints}/totals")
+    stocks = ContinuedStocks(history, stock, f"{streams.checkpoints}/totals", position)
 
     def serve(batch: Batch) -> None:
         with cached(stocks.not_replayed(batch.rows)) as new:

@@ -32,12 +32,17 @@ def _store_order_ids(history: DataFrame, folder: str) -> DataFrame:
 
 
 class ContinuedStocks:
-    """Each stocked product's units in the history, and those of the live sales added since, kept in ``folder``."""
+    """Each stocked product's units in the history, and those of the live sales added since, kept in ``folder``.
 
-    def __init__(self, history: DataFrame, stock: DataFrame, folder: str) -> None:
-        self._stock = checked_stock_list(stock).filter(fits_serving_tables())
+    ``stock`` comes from :func:`checked_stock_list`. Give the history's stock ``position`` if it is already computed.
+    """
+
+    def __init__(self, history: DataFrame, stock: DataFrame, folder: str, position: DataFrame | None = None) -> None:
+        self._stock = stock.filter(fits_serving_tables())
         self._counted_orders = _store_order_ids(history, f"{folder}/counted_orders")
-        backfilled = stock_position(history, self._stock).select(
+        if position is None:
+            position = stock_position(history, self._stock)
+        backfilled = position.select(
             "product",
             "stock_quantity",
             F.col("total_quantity_sold").alias("history_units"),
@@ -80,7 +85,7 @@ def continue_from_history(
     Events of orders that the history holds are replays and are skipped. If ``serving`` is given, its ``stocks``
     follows the table.
     """
-    stocks = ContinuedStocks(history, stock, folder)
+    stocks = ContinuedStocks(history, checked_stock_list(stock), folder)
 
     def publish() -> None:
         if serving is not None:
